@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
 
 from holdover.operators.slicing import SLICE, WHOLE
 from holdover.operators.timers import (
@@ -39,7 +40,12 @@ from holdover.operators.timers import (
 # The clock of inherited rows, which come before all others.
 _INHERITED = EARLIEST - 1
 _UNCHANGED = NO_DEADLINE + 1
-_MAX_BROADCAST_SLICES = 100_000
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+
+def fired_schema(rows: DataFrame) -> StructType:
+    """The schema that ``fire`` returns for these timeline rows."""
+    return rows.schema.toNullable().add(MATCHED, BooleanType()).add(KEPT, BooleanType())
 
 
 @dataclass(frozen=True)
@@ -74,19 +80,19 @@ class Handover:
         summaries = hot.groupBy(*self.group).applyInArrow(lambda rows: self._summarise(rows), summary.toNullable())
         return summaries.groupBy(*self.keys).applyInArrow(lambda rows: self._inherit(rows), hot.schema.toNullable())
 
-    def settle(self, fired: DataFrame, hot: DataFrame, inherited: DataFrame, until: int, slices: int) -> DataFrame:
+    def settle(self, fired: DataFrame, hot: DataFrame, inherited: DataFrame, until: int) -> DataFrame:
         """Step 3: complete the cores that ``fired`` left waiting at the end of a slice."""
         outcome = [DEADLINE, EXPIRY, MATCHED, KEPT, *self.take]
-        schema = hot.withColumns({MATCHED: F.lit(True), KEPT: F.lit(True)}).schema.toNullable()
         stand_ins = (
             hot.groupBy(*self.group)
             .cogroup(inherited.groupBy(*self.group))
-            .applyInArrow(lambda rows, state: self._fire_stand_in(rows, state, until), schema)
+            .applyInArrow(lambda rows, state: self._fire_stand_in(rows, state, until), fired_schema(hot))
         )
         settled = F.when(~F.col(KEPT) | (F.col(SLICE) == WHOLE), F.struct(*outcome))
         later = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
         outcomes = stand_ins.select(*self.group, F.last(settled, ignorenulls=True).over(later).alias("_outcome"))
-        if slices <= _MAX_BROADCAST_SLICES:
+        if all(isinstance(hot.schema[name].dataType, _FIXED_WIDTH) for name in self.take):
+            # One short row per slice, and ``slicing`` bounds the number of slices.
             outcomes = F.broadcast(outcomes)
 
         def completed(name: str) -> Column:

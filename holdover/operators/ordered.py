@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdover.operators.slicing import SLICE, plan_slicing
+from holdover.operators.slicing import SLICE, slice_hot_keys
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,21 @@ def position() -> Running:
     return Running(
         inside=lambda window: F.row_number().over(window).cast("bigint"),
         summary=lambda _: F.count("*"),
-        across=lambda rows, window: F.sum(rows).over(_before(window)),
+        across=lambda rows, window: F.sum(rows).over(before(window)),
         combine=lambda inside, across: inside + F.coalesce(across, F.lit(0)),
     )
 
 
+def key_size() -> Running:
+    """The number of rows that the key has."""
+    return Running(
+        inside=lambda window: F.count("*").over(_entire(window)),
+        summary=lambda _: F.count("*"),
+        across=lambda rows, window: F.sum(rows).over(_entire(window)),
+        combine=lambda inside, across: F.coalesce(across, inside),
+    )
+
+
 def previous(value: Column) -> Running:
     """``value`` in the row before."""
     return _neighbour(value, F.lag, F.max_by)
@@ -54,57 +64,62 @@ def following(value: Column) -> Running:
 
 def highest_before(value: Column) -> Running:
     """The greatest ``value`` in the rows before."""
-    return _highest(value, _before)
+    return _highest(value, before)
 
 
 def highest_so_far(value: Column) -> Running:
     """The greatest ``value`` up to and including the row."""
-    return _highest(value, lambda window: window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _highest(value, so_far)
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, distinct: bool = False, **outputs: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False, **outputs: Running
 ) -> DataFrame:
     """Add one column per entry of ``outputs``, computed over each key's rows in ascending ``order``.
 
     Args:
         keys: The grouping columns. With none, all rows form one sequence.
-        order: The sort key. Its first term must be a bigint that is never null.
+        order: The sort columns. Nulls come first.
         distinct: Count identical rows once.
     """
-    columns = rows.columns
-    slicing = plan_slicing(rows, keys, order[0])
-    if not slicing:
-        if distinct:
-            # No key is large, so no group of copies is, and one shuffle serves both steps.
-            rows = (rows.repartition(*keys) if keys else rows).distinct()
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: one.combine(one.inside(window), F.lit(None)) for name, one in outputs.items()})
-
-    rows = slicing.assign(rows, keys, order[0])
-    hot = rows.where(slicing.is_hot(keys))
-    if distinct:
-        rows, hot = rows.distinct(), hot.distinct()
+    sliced = slice_hot_keys(rows, keys, order, distinct=distinct)
     group = [*keys, SLICE]
-    summaries = hot.groupBy(*group).agg(*[one.summary(F.struct(*order)).alias(name) for name, one in outputs.items()])
-    slices = Window.partitionBy(*keys).orderBy(SLICE)
-    received = summaries.select(
-        *group, *[one.across(F.col(name), slices).alias(f"_across_{name}") for name, one in outputs.items()]
-    )
     window = Window.partitionBy(*group).orderBy(*order)
-    finished = [one.combine(one.inside(window), F.col(f"_across_{name}")).alias(name) for name, one in outputs.items()]
-    return rows.join(received, group, "left").select(*columns, *finished)
+    # No slice is large, so no group of copies is, and one shuffle serves both steps.
+    placed = sliced.rows.repartition(*group).distinct() if distinct else sliced.rows
+    if sliced.hot is None:
+        received = dict.fromkeys(outputs, F.lit(None))
+    else:
+        hot = sliced.hot.distinct() if distinct else sliced.hot
+        summaries = hot.groupBy(*group).agg(*[f.summary(F.struct(*order)).alias(name) for name, f in outputs.items()])
+        slices = Window.partitionBy(*keys).orderBy(SLICE)
+        across = F.struct(*[f.across(F.col(name), slices).alias(name) for name, f in outputs.items()])
+        placed = placed.join(summaries.select(*group, across.alias("_across")), group, "left")
+        received = {name: F.col("_across")[name] for name in outputs}
+    return placed.select(
+        *rows.columns, *[f.combine(f.inside(window), received[name]).alias(name) for name, f in outputs.items()]
+    )
 
 
-def _before(window: WindowSpec) -> WindowSpec:
+def before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _entire(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _highest(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Running:
     return Running(
         inside=lambda window: F.max(value).over(frame(window)),
         summary=lambda _: F.max(value),
-        across=lambda highest, window: F.max(highest).over(_before(window)),
+        across=lambda highest, window: F.max(highest).over(before(window)),
         combine=F.greatest,
     )
 

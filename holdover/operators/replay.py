@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.times import SECOND, floor_to
-from holdover.operators.handover import Handover
-from holdover.operators.slicing import SLICE, plan_slicing
+from holdover.operators.handover import Handover, fired_schema
+from holdover.operators.slicing import SLICE, slice_hot_keys
 from holdover.operators.timers import (
     CLOCK,
     DEADLINE,
@@ -105,21 +105,21 @@ def _grain(rules: Rules) -> int:
 
 
 def _fire(rows: DataFrame, keys: Sequence[str], layout: Layout, rules: Collection[Rules], until: int) -> DataFrame:
-    def fire_sorted(sliced: DataFrame) -> DataFrame:
-        schema = sliced.withColumns({MATCHED: F.lit(True), KEPT: F.lit(True)}).schema.toNullable()
-        ordered = sliced.repartition(*keys, SLICE).sortWithinPartitions(*keys, SLICE, CLOCK, IS_CORE, *layout.sequence)
-        return ordered.mapInArrow(partial(fire_partition, keys=keys, take=list(layout.take), until=until), schema)
+    order, take = [CLOCK, IS_CORE, *layout.sequence], list(layout.take)
 
-    slicing = plan_slicing(rows, keys, F.col(CLOCK))
-    rows = slicing.assign(rows, keys, F.col(CLOCK))
-    if not slicing:
-        return fire_sorted(rows).drop(SLICE)
+    def fire_sorted(placed: DataFrame) -> DataFrame:
+        ordered = placed.repartition(*keys, SLICE).sortWithinPartitions(*keys, SLICE, *order)
+        return ordered.mapInArrow(partial(fire_partition, keys=keys, take=take, until=until), fired_schema(placed))
+
+    sliced = slice_hot_keys(rows, keys, order)
+    if sliced.hot is None:
+        return fire_sorted(sliced.rows).drop(SLICE)
 
     # A first lookup can double a wait. Deadlines counted from another clock can lie anywhere.
     one_clock = all(each.order is each.buffer_from for each in rules)
     reach = 2 * max(each.buffer_micros for each in rules) if one_clock else None
-    handover = Handover(keys, layout.sequence, list(layout.take), min(map(_grain, rules)), reach)
-    hot = rows.where(slicing.is_hot(keys)).select(*handover.columns)
+    handover = Handover(keys, layout.sequence, take, min(map(_grain, rules)), reach)
+    hot = sliced.hot.select(*handover.columns)
     inherited = handover.inherited_rows(hot)
-    fired = fire_sorted(rows.unionByName(inherited, allowMissingColumns=True))
-    return handover.settle(fired, hot, inherited, until, slicing.slice_count).drop(SLICE)
+    fired = fire_sorted(sliced.rows.unionByName(inherited, allowMissingColumns=True))
+    return handover.settle(fired, hot, inherited, until).drop(SLICE)

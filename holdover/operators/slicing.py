@@ -1,4 +1,4 @@
-"""Cut the rows of hot keys into slices of time, so that no task has to take a whole hot key.
+"""Cut the ordered rows of hot keys into slices, so that no task has to take a whole hot key.
 
 A sample finds the keys with more than ``spark.holdover.sliceRows`` rows and picks cut points that
 spread their rows evenly. The sample only steers the distribution of work: any choice of keys and
@@ -7,72 +7,105 @@ cuts gives the same results.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.columns import rank_among
-from holdover.storage import cached
+from holdover.storage import materialised
 
 SLICE_ROWS_SETTING = "spark.holdover.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 250_000
 
 SLICE = "_slice"
 # The slice number of keys that are not cut. It sorts after all others.
 WHOLE = 2**31 - 1
 
-# These bound the size of a plan. A key beyond the heaviest 4,096 holds under 1/4,096 of the rows.
-MAX_HOT_KEYS = 4_096
-MAX_SLICES = 65_536
+# These bound the size of a plan. A key beyond the heaviest 16,384 holds under 1/16,384 of the rows,
+# and slices grow past the setting when there would be more of them than this.
+MAX_HOT_KEYS = 16_384
+MAX_CUTS = 131_072
 
-_SAMPLED_PER_SLICE = 200
-_POINTS_PER_CUT = 20
+_SAMPLED_PER_SLICE = 20
+# Input that takes less storage than one slice of such rows is not worth a sampling job.
+_STORED_BYTES_PER_ROW = 32
+_ROW_NUMBER = "_row_number"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
-class Slicing:
-    """The hashes of the hot keys, and the ascending times at which their rows are cut."""
+class Sliced:
+    """Rows with a ``SLICE`` column that never falls along a key's order.
 
-    hot_hashes: tuple[int, ...] = ()
-    cuts: tuple[int, ...] = ()
+    Attributes:
+        rows: All rows.
+        hot: Only those of the keys that were cut, or None if there are no such keys.
+    """
 
-    def __bool__(self) -> bool:
-        return bool(self.hot_hashes)
+    rows: DataFrame
+    hot: DataFrame | None = None
 
-    @property
-    def slice_count(self) -> int:
-        """An upper bound on the number of slices of all hot keys together."""
-        return len(self.hot_hashes) * (len(self.cuts) + 1)
 
-    def is_hot(self, keys: Sequence[str]) -> Column:
-        return _key_hash(keys).isin(*self.hot_hashes) if self else F.lit(False)
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Sliced:
+    """Sample ``rows`` and number the slices of their hot keys.
 
-    def assign(self, rows: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
-        """Add the ``SLICE`` column. Rows of a key with equal ``time`` always share a slice."""
-        number = F.when(self.is_hot(keys), rank_among(time, self.cuts)).otherwise(WHOLE) if self else F.lit(WHOLE)
-        return rows.withColumn(SLICE, number)
-
-
-def plan_slicing(rows: DataFrame, keys: Sequence[str], time: Column) -> Slicing:
-    """Sample ``rows`` and decide where to cut. ``time`` is a bigint; without keys, all rows are one key."""
+    Args:
+        keys: The grouping columns. With none, all rows form one key, which is always cut.
+        order: The columns by which a key's rows are sorted, ascending.
+        distinct: The caller counts identical rows once, so they must not end up in different slices.
+    """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if keys:
+        is_hot, hot_rows = _find_hot_keys(rows, keys, slice_rows)
+    else:
+        is_hot, hot_rows = F.lit(True), rows.count()
+        slice_rows = min(slice_rows, hot_rows // rows.sparkSession.sparkContext.defaultParallelism + 1)
+    if not hot_rows:
+        return Sliced(rows.withColumn(SLICE, F.lit(WHOLE)))
+
+    slice_rows = max(slice_rows, math.ceil(hot_rows / MAX_CUTS))
+    place = F.struct(*keys, *order)
+    cuts = _pick_cuts(rows.where(is_hot), place, slice_rows)
+    if any(cut == following for cut, following in pairwise(cuts)):
+        # Rows that tie on the whole order fill more than a slice. A stored number tells them apart.
+        unnumbered = rows.distinct() if distinct else rows
+        rows = materialised(unnumbered.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
+        place = F.struct(*keys, *order, _ROW_NUMBER)
+        cuts = _pick_cuts(rows.where(is_hot), place, slice_rows)
+
+    bounds = F.from_json(F.lit(json.dumps(cuts)), rows.select(F.array(place)).schema[0].dataType, _EXACT_TIMES)
+    number = F.when(is_hot, rank_among(place, bounds, len(cuts))).otherwise(WHOLE)
+    sliced = rows.withColumn(SLICE, number).drop(_ROW_NUMBER)
+    return Sliced(sliced, sliced.where(is_hot))
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> tuple[Column, int]:
+    """A test for the keys with more than ``slice_rows`` rows, and about how many rows they have in all."""
+    if _stored_bytes(rows) <= slice_rows * _STORED_BYTES_PER_ROW:
+        return F.lit(False), 0
     share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
-    sampled_per_slice = slice_rows * share
-    with cached(rows.sample(share, seed=0).select(_key_hash(keys).alias("hash"), time.alias("time"))) as sample:
-        sizes = sample.groupBy("hash").count().where(F.col("count") > sampled_per_slice)
-        hot = dict(sizes.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS).collect())
-        if not hot:
-            return Slicing()
-        sampled = sum(hot.values())
-        slices = min(MAX_SLICES, math.ceil(sampled / sampled_per_slice))
-        points = sample.where(F.col("hash").isin(*hot)).sample(min(1.0, slices * _POINTS_PER_CUT / sampled), seed=0)
-        times = sorted(row.time for row in points.select("time").dropna().collect())
-    cuts = {times[len(times) * number // slices] for number in range(1, slices)} if times else set()
-    return Slicing(tuple(hot), tuple(sorted(cuts)))
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(key_hash)).count()
+    hot = dict(sizes.where(F.col("count") > slice_rows * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    if not hot:
+        return F.lit(False), 0
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})"), math.ceil(sum(hot.values()) / share)
+
+
+def _pick_cuts(hot: DataFrame, place: Column, slice_rows: int) -> list[dict]:
+    """Evenly spaced values of ``place``. The sample holds a fixed number of rows per cut."""
+    step = min(slice_rows, _SAMPLED_PER_SLICE)
+    sample = hot.select(place.alias("place")).sample(step / slice_rows, seed=0)
+    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % step == step - 1)
+    return json.loads(sample.select(F.to_json(cuts, _EXACT_TIMES)).first()[0])
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` come from; huge where Spark does not know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

@@ -37,3 +37,9 @@ def require_schema(rows: DataFrame, schema: str, label: str) -> DataFrame:
     if problems:
         raise TypeError(f"{label}: {'; '.join(problems)}")
     return rows.select(*declared)
+
+
+def require_messages(messages: DataFrame, label: str) -> DataFrame:
+    """``require_schema`` for raw messages, whose payload may be text or bytes."""
+    is_text = dict(messages.dtypes).get("payload") == "string"
+    return require_schema(messages, TEXT_MESSAGES if is_text else BYTE_MESSAGES, label)

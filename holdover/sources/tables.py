@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdover.sources.schemas import TABLES
-from holdover.storage import Location
+from holdover.sources.schemas import BYTE_MESSAGES, TABLES, TEXT_MESSAGES
+from holdover.storage import Folder
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options) -> DataFrame:
@@ -16,7 +16,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, file_format: str =
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a micro-batch.
     """
-    if Location(spark, path).is_file():
+    if Folder(spark, path).is_file():
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = folder + slash + "{" + re.sub(r"([^\w.-])", r"\\\1", name) + "}"
@@ -34,7 +34,21 @@ class Feeds:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        return self._spread(table, self.spark.read.schema(TABLES[table]).parquet(self.path(table)))
 
     def stream(self, table: str) -> DataFrame:
-        return stream_files(self.spark, self.path(table), TABLES[table])
+        return self._spread(table, stream_files(self.spark, self.path(table), TABLES[table]))
+
+    def read_typed(self) -> tuple[DataFrame, DataFrame]:
+        """The typed cores and their lookups, as tables."""
+        return self.read("core_events"), self.read("lookup_updates")
+
+    def stream_typed(self) -> tuple[DataFrame, DataFrame]:
+        """The typed cores and their lookups, as streams."""
+        return self.stream("core_events"), self.stream("lookup_updates")
+
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        """Decoding is costly, and a table that is a single file may be read by a single task."""
+        if TABLES[table] in (TEXT_MESSAGES, BYTE_MESSAGES) and Folder(self.spark, self.path(table)).is_file():
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows

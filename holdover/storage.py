@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,74 +12,79 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-class Location:
-    """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
+class Folder:
+    """A folder on a Hadoop-compatible file system: local, HDFS or an object store.
+
+    The object remembers the entries that were created through it, and can remove only those.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._java = spark.sparkContext._jvm
-        self._target = self._java.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._created: set[str] = set()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._target)
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._target)
+        return self._files.isFile(self._at(""))
 
-    def children(self) -> list[str]:
-        """The names in this folder, without hidden ones; none if the folder is absent."""
-        if not self.exists():
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def names(self) -> list[str]:
+        """The entries in ascending order, without hidden ones; none if the folder is absent."""
+        if not self.has(""):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._target))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._at("")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._target)
+    def make(self) -> None:
+        self._files.mkdirs(self._at(""))
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._target)
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create the file. It is written under a hidden name first, so it appears whole or not at all."""
-        draft = self._java.org.apache.hadoop.fs.Path(self._target.getParent(), f".{uuid.uuid4().hex}")
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file. It is written under a hidden name first, so it appears whole or not at all."""
+        draft = self._at(f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._target):
-            raise FileExistsError(f"{self.path} was written by another run of the same job")
-
-
-class WorkFolders:
-    """Creates working folders with unique names, and removes only those that it created."""
+        if self.has(name) or not self._files.rename(draft, self._at(name)):
+            raise FileExistsError(f"{self / name} was written by another run of the same job")
+        self._created.add(name)
+
+    def create_table(self, rows: DataFrame) -> str:
+        """Store rows as Parquet under a new name, and return the name."""
+        name = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(self / name)
+        self._created.add(name)
+        return name
 
-    def __init__(self, parent: Location) -> None:
-        self._parent = parent
-        self._created: dict[str, Location] = {}
+    def create_temporary(self, label: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        self._files.deleteOnExit(self._at(name))
+        return self / name
 
-    def write(self, rows: DataFrame, label: str) -> str:
-        """Store rows as Parquet in a new folder and return the folder's name."""
-        name = f"{label}-{uuid.uuid4().hex[:8]}"
-        folder = self._parent / name
-        rows.write.mode("errorifexists").parquet(folder.path)
-        self._created[name] = folder
-        return name
+    def remove_created(self, keep: Collection[str] = ()) -> None:
+        """Remove the files and tables that this object created, except those named in ``keep``."""
+        for name in self._created - set(keep):
+            self._files.delete(self._at(name), True)
+            self._created.remove(name)
 
-    def keep_only(self, names: set[str]) -> None:
-        """Remove the folders written through this object that are not among ``names``."""
-        for name in set(self._created) - names:
-            folder = self._created.pop(name)
-            folder._files.delete(folder._target, True)
+    def _at(self, name: str):
+        return self._hadoop_path(self / name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,18 +94,25 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="holdover-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder is not None:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdover-"))
+    return context.getCheckpointDir()
+
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one. It lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).create_temporary("holdover")
 
-def run_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder, for the tables and checkpoints of one run."""
-    return f"{shared_folder(spark)}/holdover/{label}-{uuid.uuid4().hex[:12]}"
+
+def materialised(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a scratch table. It cuts their lineage and survives lost executors."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -111,10 +123,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they survive lost executors."""
-    shared_folder(rows.sparkSession)
-    with cached(rows):
-        return rows.checkpoint()
