@@ -14,6 +14,13 @@ DAY = 24 * HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# Times that no timestamp reaches.
+EARLIEST = -(2**62)
+END_OF_INPUT = 2**62
+
+# Options under which a timestamp survives ``to_json`` and ``from_json``. The default keeps only milliseconds.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 # The accepted layout of a payload time: ISO 8601 to the second, an optional fraction of up to six
 # digits, and a mandatory offset of at most 18 hours.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -34,9 +41,9 @@ def floor_to(micros: Column, unit: int) -> Column:
     return micros - F.pmod(micros, F.lit(unit))
 
 
-def periods(micros: Column, unit: int) -> Column:
-    """The number of the period of length ``unit`` that holds ``micros``, counted from the epoch."""
-    return F.call_function("div", floor_to(micros, unit), F.lit(unit))
+def period_number(time: Column | str, unit: int) -> Column:
+    """The number of the period of length ``unit`` that holds a timestamp, counted from the epoch."""
+    return F.call_function("div", floor_to(F.unix_micros(time), unit), F.lit(unit))
 
 
 def period_start(time: Column | str, unit: int) -> Column:
@@ -46,12 +53,23 @@ def period_start(time: Column | str, unit: int) -> Column:
 
 def utc_date(time: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(periods(F.unix_micros(time), DAY).cast("int"))
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
+def month_number(time: Column | str) -> Column:
+    """The number of the UTC month that holds a timestamp, counted from the epoch."""
+    date = utc_date(time)
+    return (F.year(date) - EPOCH.year) * 12 + F.month(date) - 1
+
+
+def month_start(number: Column) -> Column:
+    """The timestamp at which the month with this ``month_number`` starts."""
+    return F.timestamp_micros(F.unix_date(F.add_months(F.date_from_unix_date(F.lit(0)), number)).cast("bigint") * DAY)
 
 
-def midnight(date: Column) -> Column:
-    """The timestamp at which a UTC date starts."""
-    return F.timestamp_micros(F.unix_date(date).cast("bigint") * DAY)
+def is_before(time: Column | str, moment: datetime) -> Column:
+    """Whether a timestamp lies before ``moment``, in a form that reaches a table scan as a filter."""
+    return F.timestamp_micros(F.lit(micros_of(moment))) > (F.col(time) if isinstance(time, str) else time)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

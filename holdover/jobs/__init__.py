@@ -1 +1,6 @@
-"""Deployable jobs. Each takes its inputs as DataFrames and its outputs as paths or sinks."""
+"""Jobs: from sources to tables or sinks.
+
+A batch job runs when it is called. A streaming job is returned unstarted: ``start`` runs it for good,
+``catch_up`` over the input that is there now, and ``finish`` to the end of a finite input. Its
+``work_folder`` holds the checkpoint, the state and side tables; given the same one again, it resumes.
+"""

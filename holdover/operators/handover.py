@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
 
+from holdover.functions.times import EARLIEST
 from holdover.operators.slicing import SLICE, WHOLE
 from holdover.operators.timers import (
     CLOCK,
     DEADLINE,
-    EARLIEST,
     EXPIRY,
     IS_CORE,
     KEPT,

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.columns import once
-from holdover.operators.ordered import highest_so_far, scan
+from holdover.operators.ordered import Ordered, highest_so_far
+from holdover.operators.slicing import reusable
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -27,5 +28,5 @@ def as_of(rows: DataFrame, at: Column, facts: DataFrame, since: Column, value: C
     asking = rows.withColumns({"_at": at, "_asks": F.lit(True)})
     telling = facts.select(key, since.alias("_at"), F.lit(False).alias("_asks"), value.alias("_value"))
     merged = asking.unionByName(telling, allowMissingColumns=True)
-    answered = scan(merged, [key], ["_at", "_asks"], found=highest_so_far(F.col("_value")))
-    return answered.where("_asks").select(*rows.columns, "found")
+    answered = Ordered(reusable(merged), [key], ["_at", "_asks"]).with_running(found=highest_so_far(F.col("_value")))
+    return answered.rows().where("_asks").select(*rows.columns, "found")

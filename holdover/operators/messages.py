@@ -14,6 +14,7 @@ from holdover.functions import payloads
 from holdover.functions.columns import once
 from holdover.functions.times import payload_instant
 from holdover.rules import CORE, KIND, LOOKUP
+from holdover.sources.schemas import require_messages
 
 UNKNOWN = "unknown"
 
@@ -26,11 +27,21 @@ _EXPECTED = "_expected"
 
 def from_source(messages: DataFrame, source: str, *kinds: str) -> DataFrame:
     """Label messages with their source and the kinds that it carries. Labelled sources can be united."""
-    return messages.withColumns(
+    return require_messages(messages, source).withColumns(
         {"source": F.lit(source), _EXPECTED: F.lit(list(kinds)), "payload": F.col("payload").cast("binary")}
     )
 
 
+def from_mixed(messages: DataFrame) -> DataFrame:
+    """Label a source that carries both kinds."""
+    return from_source(messages, "mixed_messages", CORE, LOOKUP)
+
+
+def from_topics(core_messages: DataFrame, lookup_messages: DataFrame) -> DataFrame:
+    """Label and unite a source of cores and a source of lookups. A message on the wrong one is ignored."""
+    return from_source(core_messages, "core_topic", CORE).unionByName(from_source(lookup_messages, "lookup_topic", LOOKUP))
+
+
 def with_members(messages: DataFrame) -> DataFrame:
     """Add ``members``, a map from the top-level names to their values; null if the message is unreadable."""
     payloads.accept_repeated_names(messages.sparkSession)

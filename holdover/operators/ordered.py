@@ -6,7 +6,8 @@ computed from one summary row per slice and joined back. Without hot keys this i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -72,33 +73,52 @@ def highest_so_far(value: Column) -> Running:
     return _highest(value, so_far)
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False, **outputs: Running
-) -> DataFrame:
-    """Add one column per entry of ``outputs``, computed over each key's rows in ascending ``order``.
+class Ordered:
+    """Each key's rows in ascending order, ready for ``Running`` columns. All rows are shuffled once.
 
     Args:
         keys: The grouping columns. With none, all rows form one sequence.
         order: The sort columns. Nulls come first.
         distinct: Count identical rows once.
     """
-    sliced = slice_hot_keys(rows, keys, order, distinct=distinct)
-    group = [*keys, SLICE]
-    window = Window.partitionBy(*group).orderBy(*order)
-    # No slice is large, so no group of copies is, and one shuffle serves both steps.
-    placed = sliced.rows.repartition(*group).distinct() if distinct else sliced.rows
-    if sliced.hot is None:
-        received = dict.fromkeys(outputs, F.lit(None))
-    else:
-        hot = sliced.hot.distinct() if distinct else sliced.hot
-        summaries = hot.groupBy(*group).agg(*[f.summary(F.struct(*order)).alias(name) for name, f in outputs.items()])
-        slices = Window.partitionBy(*keys).orderBy(SLICE)
-        across = F.struct(*[f.across(F.col(name), slices).alias(name) for name, f in outputs.items()])
-        placed = placed.join(summaries.select(*group, across.alias("_across")), group, "left")
-        received = {name: F.col("_across")[name] for name in outputs}
-    return placed.select(
-        *rows.columns, *[f.combine(f.inside(window), received[name]).alias(name) for name, f in outputs.items()]
-    )
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> None:
+        self._keys, self._order, self._group = list(keys), list(order), [*keys, SLICE]
+        sliced = slice_hot_keys(rows, keys, order, distinct=distinct)
+        self._rows, self._hot = sliced.rows, sliced.hot
+        if distinct:
+            # No slice is large, so no group of copies is, and the shuffle for the windows serves both.
+            self._rows = self._rows.repartition(*self._group).distinct()
+            self._hot = None if self._hot is None else self._hot.repartition(*self._group).distinct()
+
+    def with_running(self, **columns: Running) -> Ordered:
+        """Add one column per argument. A further call can build on these columns."""
+        window = Window.partitionBy(*self._group).orderBy(*self._order)
+        values = {
+            name: each.combine(each.inside(window), F.lit(None) if self._hot is None else F.col("_across")[name])
+            for name, each in columns.items()
+        }
+        extended = copy(self)
+        if self._hot is None:
+            extended._rows = self._rows.withColumns(values)
+        else:
+            received = self._received(columns)
+            extended._rows, extended._hot = (
+                rows.join(received, self._group, "left").withColumns(values).select(*rows.columns, *columns)
+                for rows in (self._rows, self._hot)
+            )
+        return extended
+
+    def rows(self) -> DataFrame:
+        return self._rows.drop(SLICE)
+
+    def _received(self, columns: Mapping[str, Running]) -> DataFrame:
+        """One row per slice of a hot key, with what it needs from the key's other slices."""
+        place = F.struct(*self._order)
+        summaries = self._hot.groupBy(*self._group).agg(*[each.summary(place).alias(name) for name, each in columns.items()])
+        slices = Window.partitionBy(*self._keys).orderBy(SLICE)
+        across = F.struct(*[each.across(F.col(name), slices).alias(name) for name, each in columns.items()])
+        return summaries.select(*self._group, across.alias("_across"))
 
 
 def before(window: WindowSpec) -> WindowSpec:

@@ -12,20 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdover.functions.times import SECOND, floor_to
+from holdover.functions.times import END_OF_INPUT, SECOND, floor_to
 from holdover.operators.handover import Handover, fired_schema
 from holdover.operators.slicing import SLICE, slice_hot_keys
-from holdover.operators.timers import (
-    CLOCK,
-    DEADLINE,
-    END_OF_INPUT,
-    EXPIRY,
-    IS_CORE,
-    KEPT,
-    MATCHED,
-    VERSION,
-    fire_partition,
-)
+from holdover.operators.timers import CLOCK, DEADLINE, EXPIRY, IS_CORE, KEPT, MATCHED, VERSION, fire_partition
 from holdover.rules import CORE, KIND, LOOKUP, Clock, Layout, Rules
 
 VARIANT = "variant"
@@ -50,9 +40,12 @@ def replay_variants(events: DataFrame, layout: Layout, variants: Mapping[int, Ru
     return released(_fire(rows, [layout.key, VARIANT], layout, variants.values(), END_OF_INPUT), layout, VARIANT)
 
 
-def timeline(events: DataFrame, layout: Layout, rules: Rules, *also: Column) -> DataFrame:
-    """Reduce cores and lookups to the columns that ``advance`` works on. A row of another kind fails."""
-    return events.select(*_shared_columns(layout), *_timer_columns(layout, rules), *also)
+def timeline(events: DataFrame, layout: Layout, rules: Rules, clock: Column | None = None) -> DataFrame:
+    """Reduce cores and lookups to the columns that ``advance`` works on. A row of another kind fails.
+
+    ``clock`` is the time at which a row is taken, in microseconds, if that is not its own stamp.
+    """
+    return events.select(*_shared_columns(layout), *_timer_columns(layout, rules, clock))
 
 
 def advance(rows: DataFrame, layout: Layout, rules: Rules, until: int = END_OF_INPUT) -> DataFrame:
@@ -91,10 +84,10 @@ def _shared_columns(layout: Layout) -> list[Column | str]:
     ]
 
 
-def _timer_columns(layout: Layout, rules: Rules) -> list[Column]:
+def _timer_columns(layout: Layout, rules: Rules, clock: Column | None = None) -> list[Column]:
     start = floor_to(F.unix_micros(layout.stamp(rules.buffer_from)), _grain(rules))
     return [
-        F.unix_micros(layout.stamp(rules.order)).alias(CLOCK),
+        (F.unix_micros(layout.stamp(rules.order)) if clock is None else clock).alias(CLOCK),
         (start + rules.buffer_micros).alias(DEADLINE),
         (F.unix_micros(layout.event_time) + rules.retention_micros).alias(EXPIRY),
     ]

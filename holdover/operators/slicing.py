@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.columns import rank_among
+from holdover.functions.times import EXACT_JSON_TIMES
 from holdover.storage import materialised
 
 SLICE_ROWS_SETTING = "spark.holdover.sliceRows"
@@ -35,7 +36,6 @@ _SAMPLED_PER_SLICE = 20
 # Input that takes less storage than one slice of such rows is not worth a sampling job.
 _STORED_BYTES_PER_ROW = 32
 _ROW_NUMBER = "_row_number"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         order: The columns by which a key's rows are sorted, ascending.
         distinct: The caller counts identical rows once, so they must not end up in different slices.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = _slice_rows(rows)
     if keys:
         is_hot, hot_rows = _find_hot_keys(rows, keys, slice_rows)
     else:
@@ -78,15 +78,28 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         place = F.struct(*keys, *order, _ROW_NUMBER)
         cuts = _pick_cuts(rows.where(is_hot), place, slice_rows)
 
-    bounds = F.from_json(F.lit(json.dumps(cuts)), rows.select(F.array(place)).schema[0].dataType, _EXACT_TIMES)
+    bounds = F.from_json(F.lit(json.dumps(cuts)), rows.select(F.array(place)).schema[0].dataType, EXACT_JSON_TIMES)
     number = F.when(is_hot, rank_among(place, bounds, len(cuts))).otherwise(WHOLE)
     sliced = rows.withColumn(SLICE, number).drop(_ROW_NUMBER)
     return Sliced(sliced, sliced.where(is_hot))
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare rows that are costly to compute for slicing: store them, if they are going to be sampled."""
+    return materialised(rows) if _worth_sampling(rows) else rows
+
+
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _worth_sampling(rows: DataFrame) -> bool:
+    return _stored_bytes(rows) > _slice_rows(rows) * _STORED_BYTES_PER_ROW
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> tuple[Column, int]:
     """A test for the keys with more than ``slice_rows`` rows, and about how many rows they have in all."""
-    if _stored_bytes(rows) <= slice_rows * _STORED_BYTES_PER_ROW:
+    if not _worth_sampling(rows):
         return F.lit(False), 0
     share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
@@ -102,7 +115,7 @@ def _pick_cuts(hot: DataFrame, place: Column, slice_rows: int) -> list[dict]:
     step = min(slice_rows, _SAMPLED_PER_SLICE)
     sample = hot.select(place.alias("place")).sample(step / slice_rows, seed=0)
     cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % step == step - 1)
-    return json.loads(sample.select(F.to_json(cuts, _EXACT_TIMES)).first()[0])
+    return json.loads(sample.select(F.to_json(cuts, EXACT_JSON_TIMES)).first()[0])
 
 
 def _stored_bytes(rows: DataFrame) -> int:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from holdover.functions.times import EARLIEST
 from holdover.operators.slicing import SLICE, WHOLE
 
 IS_CORE = "_is_core"
@@ -26,10 +27,7 @@ VERSION = "_version"
 MATCHED = "_matched"
 KEPT = "_kept"
 
-# Times in microseconds that no timestamp reaches.
 NO_DEADLINE = -(2**63)
-EARLIEST = -(2**62)
-END_OF_INPUT = 2**62
 
 _OUTPUT_BATCH_ROWS = 10_000
 

@@ -87,3 +87,12 @@ class Layout:
     def stamp(self, clock: Clock) -> str:
         """The column that holds a clock's stamp."""
         return self.event_time if clock is Clock.EVENT else self.arrival_time
+
+    def columns(self, rules: Rules) -> set[str]:
+        """The columns that an enrichment under these rules reads."""
+        stamps = (self.event_time, self.stamp(rules.order), self.stamp(rules.buffer_from), self.version)
+        return {KIND, self.key, *stamps, *self.sequence, *self.carry, *self.take}
+
+
+# The typed feeds, with every column of a core passed on.
+WHOLE_CORES = Layout(carry=("message_id", "color", "can_dance", "payload_time", "event_time", "publish_time"))

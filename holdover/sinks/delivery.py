@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from holdover.sinks.tables import AppendTable
 from holdover.storage import cached
 
-Sink = Callable[[DataFrame, str], None]
+Sink = Callable[[DataFrame, str], object]
 
 _log = logging.getLogger(__name__)
 
@@ -44,9 +44,17 @@ def with_warning(table: AppendTable, what: str) -> Sink:
     """Record every row in ``table``, and log one warning per delivery that says how many there were."""
 
     def deliver(rows: DataFrame, label: str) -> None:
-        table.append(rows, label)
-        path = table.path_of(label)
-        if count := table.spark.read.schema(rows.schema).parquet(path).count():
-            _log.warning("%s: %d, listed in %s", what, count, path)
+        if count := table.append(rows, label).count():
+            _log.warning("%s: %d, listed in %s under %s", what, count, table.path, label)
+
+    return deliver
+
+
+def refuse(what: str) -> Sink:
+    """Stop the job as soon as a delivery holds a row."""
+
+    def deliver(rows: DataFrame, _: str) -> None:
+        if (row := rows.first()) is not None:
+            raise ValueError(f"{what}: {row.asDict()}")
 
     return deliver

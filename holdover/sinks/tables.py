@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from holdover.storage import Folder
+from holdover.storage import Folder, materialised
 
 DELIVERY = "delivery"
-_OWNER_MARK = "_holdover"
 
 
 @dataclass(frozen=True)
@@ -22,12 +19,9 @@ class AppendTable:
     spark: SparkSession
     path: str
 
-    def path_of(self, label: str) -> str:
-        return f"{self.path}/{DELIVERY}={label}"
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add a delivery. A repeated one takes the place of its earlier attempt."""
-        rows.write.mode("overwrite").parquet(self.path_of(label))
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add a delivery and return it as stored. A repeated one takes the place of its earlier attempt."""
+        return Folder(self.spark, self.path).write_table(f"{DELIVERY}={label}", rows)
 
     def deliveries(self) -> int:
         return len(Folder(self.spark, self.path).names())
@@ -35,41 +29,41 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(DELIVERY)
 
-    def latest(self, *keys: str) -> DataFrame:
-        """Each key's last row, where one job delivers updates with at most one row per key each time."""
-        updates = self.spark.read.parquet(self.path)
-        columns = [name for name in updates.columns if name != DELIVERY]
-        if self.deliveries() == 1:
-            return updates.select(*columns)
-        return updates.groupBy(*keys).agg(F.max_by(F.struct(*columns), DELIVERY).alias("row")).select("row.*")
-
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys are not in the table yet, and return the whole table."""
     spark, fresh = rows.sparkSession, rows
     if Folder(spark, path).names():
-        fresh = rows.join(spark.read.parquet(path), list(keys), "left_anti").select(*rows.columns)
+        stored_keys = spark.read.parquet(path).select(*keys).distinct()
+        fresh = rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
     fresh.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def replace_days(rows: DataFrame, path: str, column: str, days: Collection[date]) -> None:
-    """Make ``rows`` the content of these days in a table divided by the date ``column``. Other days stay."""
-    table = Folder(rows.sparkSession, path)
-    stored = set(table.names()) & {f"{column}={day}" for day in days}
-    writer = rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
-    if stored:
-        # Spark replaces only the partitions that get rows. A day that has none now must be emptied too.
-        written = {f"{column}={day}" for (day,) in rows.select(column).distinct().collect()}
-        for name in stored - written:
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(table / name)
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Write the partitions that ``rows`` fall in, leave the others, and return the whole table.
 
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
+    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+    writer.options(partitionOverwriteMode="dynamic", timeZone="UTC").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).option("timeZone", "UTC").parquet(path).select(*rows.columns)
 
-def replace_export(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save to a folder that is new or holds an earlier export. A folder with other content is left alone."""
+
+def replace_days(rows: DataFrame, path: str, table: str, day: str) -> DataFrame:
+    """Write several tables that are divided by date, in one pass, and return all their rows.
+
+    A row goes to ``<path>/<table>=.../<day>=...``. Every day that occurs in ``rows`` is replaced in
+    all the tables, so a row that has moved from one table to another is not left behind.
+    """
+    spark = rows.sparkSession
     folder = Folder(spark, path)
-    if folder.is_file() or (folder.names() and not folder.has(_OWNER_MARK)):
-        raise FileExistsError(f"{path} holds something other than an earlier export")
-    writer.mode("overwrite" if folder.has(_OWNER_MARK) else "append").save(path)
-    folder.create_text(_OWNER_MARK, "")
+    stored = {(name, date) for name in folder.names() for date in Folder(spark, folder / name).names()}
+    if stored:
+        rows = materialised(rows)
+        written = {(f"{table}={name}", f"{day}={date}") for name, date in rows.select(table, day).distinct().collect()}
+        days = {date for _, date in written}
+        for name, date in stored - written:
+            if name.startswith(f"{table}=") and date in days:
+                folder.write_table(f"{name}/{date}", rows.drop(table, day).limit(0))
+    return replace_partitions(rows, path, table, day)

@@ -1,76 +1,91 @@
-"""A Parquet table that changes in atomic steps, for results that are computed from their own last state."""
+"""Updates to a plain Parquet table, which cannot be changed in place or overwritten while it is read."""
 
 from __future__ import annotations
 
-import json
-from collections import deque
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdover.storage import Folder
 
-
-@dataclass(frozen=True)
-class Version:
-    """The content of a table at one step. Number 0 stands for a table that does not exist yet.
-
-    Attributes:
-        parts: The names of the folders that hold the rows.
-        schema: Their schema, in Spark's JSON form.
-        notes: Small values that must change together with the rows.
-    """
-
-    number: int = 0
-    parts: list[str] = field(default_factory=list)
-    schema: dict | None = None
-    notes: dict = field(default_factory=dict)
-
-    @property
-    def file_name(self) -> str:
-        return f"{self.number:012d}.json"
+_FULL = "full"
+_CHANGES = "changes"
 
 
 class VersionedTable:
-    """Rows are written to new folders, and take effect when a small file that names them appears.
+    """A table whose every update is a new numbered folder, with all rows or only the changed ones.
+
+    A folder counts once Spark has marked it as complete, so a failed update leaves the table as it
+    was. Outdated folders are removed if this object wrote them; those of earlier runs stay.
 
-    A failure before that leaves the table as it was. Of the versions that this object wrote, the
-    last ``history`` stay, for readers that are still at work. It removes nothing else.
+    Args:
+        keys: The columns that identify a row. Only ``upsert`` and reading ``among`` need them.
+        compact_every: ``upsert`` writes all rows again when a reader would need more folders than this.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: int = 2) -> None:
-        self.spark = spark
-        self._parts = Folder(spark, f"{path}/parts")
-        self._versions = Folder(spark, f"{path}/versions")
-        self._recent: deque[Version] = deque(maxlen=history)
-
-    def current(self) -> Version:
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
-
-    def exists(self) -> bool:
-        return bool(self._versions.names())
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.current()
-        if version.schema is None:
-            raise FileNotFoundError(f"{self._versions.path} names no version of the table")
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*[self._parts / name for name in version.parts])
-
-    def extended(self, version: Version, rows: DataFrame) -> Version:
-        """Store rows, and return a draft that holds them in addition to those of ``version``."""
-        return replace(version, parts=[*version.parts, self._parts.create_table(rows)], schema=rows.schema.jsonValue())
-
-    def publish(self, draft: Version) -> None:
-        """Make a draft the successor of the version that it was derived from."""
-        version = replace(draft, number=draft.number + 1)
-        self._versions.create_text(version.file_name, json.dumps(asdict(version)))
-        self._recent.append(version)
-        self._versions.remove_created(keep=[recent.file_name for recent in self._recent])
-        self._parts.remove_created(keep=[name for recent in self._recent for name in recent.parts])
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the content. ``rows`` may be computed from the table itself."""
-        self.publish(self.extended(replace(self.current(), parts=[]), rows))
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_every: int = 16) -> None:
+        self.spark, self.keys, self._compact_every = spark, list(keys), compact_every
+        self._folder = Folder(spark, path)
+
+    def exists(self, version: int | None = None) -> bool:
+        return bool(self._needed(version))
+
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the last; with ``among``, only those whose keys it holds."""
+        names = self._needed(version)
+        if not names:
+            raise FileNotFoundError(f"{self._folder.path} holds no complete version")
+        reader = self.spark.read.schema(self.spark.read.parquet(self._folder / names[0]).schema)
+        parts = [reader.parquet(self._folder / name).withColumn("_age", F.lit(age)) for age, name in enumerate(names)]
+        rows = reduce(DataFrame.unionByName, parts)
+        columns = rows.columns[:-1]
+        if among is not None:
+            rows = rows.join(among.select(*self.keys).distinct(), self.keys, "left_semi")
+        if len(names) == 1:
+            return rows.select(*columns)
+        return rows.groupBy(*self.keys).agg(F.min_by(F.struct(*columns), "_age").alias("row")).select("row.*")
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the content. They may be computed from the table itself."""
+        self._write(rows, self._next_version() if version is None else version, _FULL)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, *, keep: Column | None = None) -> None:
+        """Insert or update the keys in ``rows``, which has one row for each.
+
+        Args:
+            version: The number of the update. Repeating a number repeats that update.
+            keep: Rows that do not meet this condition are left out whenever all rows are written.
+        """
+        version = self._next_version() if version is None else version
+        earlier = self._needed(version - 1)
+        if 0 < len(earlier) < self._compact_every:
+            self._write(rows, version, _CHANGES)
+            return
+        if earlier:
+            rows = rows.unionByName(self.read(version - 1).join(rows, self.keys, "left_anti"))
+        self._write(rows if keep is None else rows.where(keep), version, _FULL)
+
+    def _write(self, rows: DataFrame, version: int, extent: str) -> None:
+        name = f"{version:012d}-{extent}"
+        self._folder.write_table(name, rows)
+        # The version before stays readable, for readers at work and in case this update is repeated.
+        self._folder.remove_created(keep=[name, *self._needed(version - 1)])
+
+    def _needed(self, version: int | None) -> list[str]:
+        """The folders that make up a version, newest first."""
+        needed = []
+        for name in reversed(self._folder.names()):
+            if (version is None or _number(name) <= version) and self._folder.has(f"{name}/_SUCCESS"):
+                needed.append(name)
+                if name.endswith(_FULL):
+                    break
+        return needed
+
+    def _next_version(self) -> int:
+        return max(map(_number, self._needed(None)), default=-1) + 1
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])

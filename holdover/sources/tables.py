@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdover.sources.schemas import BYTE_MESSAGES, TABLES, TEXT_MESSAGES
 from holdover.storage import Folder
 
+# By default, Spark gives no scan task a smaller share of a file.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options) -> DataFrame:
     """Stream a folder, or one file, with a declared schema.
@@ -47,8 +50,13 @@ class Feeds:
         """The typed cores and their lookups, as streams."""
         return self.stream("core_events"), self.stream("lookup_updates")
 
+    def stream_topics(self) -> tuple[DataFrame, DataFrame]:
+        """The core topic and the lookup topic, as streams."""
+        return self.stream("core_topic"), self.stream("lookup_topic")
+
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Decoding is costly, and a table that is a single file may be read by a single task."""
-        if TABLES[table] in (TEXT_MESSAGES, BYTE_MESSAGES) and Folder(self.spark, self.path(table)).is_file():
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        """Decoding messages is costly, so spread those of a file that is too small to keep all cores busy."""
+        if TABLES[table] not in (TEXT_MESSAGES, BYTE_MESSAGES):
+            return rows
+        stored, cores = Folder(self.spark, self.path(table)), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if stored.is_file() and stored.stored_bytes() < cores * _LEAST_SPLIT_BYTES else rows

@@ -27,6 +27,10 @@ class FolderTopic:
     def publish(self, rows: DataFrame) -> None:
         require_schema(rows, self.schema, self.path).write.mode("append").parquet(self.path)
 
+    def read(self) -> DataFrame:
+        """All that has been published so far."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def subscribe(self, **options) -> DataFrame:
         Folder(self.spark, self.path).make()
         return stream_files(self.spark, self.path, self.schema, **options)

@@ -1,4 +1,4 @@
-"""Folders and small files on whatever file system Spark is configured for."""
+"""Folders of Parquet tables, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._at("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._created: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
@@ -31,6 +31,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._at(""))
 
+    def stored_bytes(self) -> int:
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -63,12 +66,11 @@ class Folder:
             raise FileExistsError(f"{self / name} was written by another run of the same job")
         self._created.add(name)
 
-    def create_table(self, rows: DataFrame) -> str:
-        """Store rows as Parquet under a new name, and return the name."""
-        name = uuid.uuid4().hex
-        rows.write.mode("errorifexists").parquet(self / name)
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of the table ``name`` in this folder, and return them as stored."""
+        rows.write.mode("overwrite").parquet(self / name)
         self._created.add(name)
-        return name
+        return self.spark.read.schema(rows.schema).parquet(self / name)
 
     def create_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
@@ -87,6 +89,11 @@ class Folder:
         return self._hadoop_path(self / name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
@@ -96,23 +103,20 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is not None:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="holdover-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder inside the shared one. It lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary("holdover")
+    return Folder(spark, Folder(spark, shared_folder(spark)).create_temporary("holdover"))
 
 
 def materialised(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table. It cuts their lineage and survives lost executors."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return scratch_folder(rows.sparkSession).write_table("rows", rows)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdover.session import temporary_settings
 from holdover.sinks.delivery import Sink
-from holdover.storage import Folder
+from holdover.storage import Folder, is_local
 
 # For state that grows with the number of keys: keep it on disk, and upload only its changes.
 LARGE_STATE = {
@@ -42,7 +42,10 @@ class StreamJob:
         settings: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = rows.sparkSession
-        self._rows, self._sink, self._output_mode, self._settings = rows, sink, output_mode, settings or {}
+        self._rows, self._sink, self._output_mode, self._settings = rows, sink, output_mode, dict(settings or {})
+        if is_local(self.spark):
+            # Adaptive execution does not merge the partitions of a state store.
+            self._settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         self._folder = Folder(self.spark, folder)
         if not self._folder.has(_IDENTITY):
             self._folder.create_text(_IDENTITY, uuid.uuid4().hex[:12])
@@ -74,5 +77,5 @@ class StreamJob:
         self._sink(batch, self._label(batch_id))
 
     def _label(self, number: int) -> str:
-        """Numbers start at 0 in every job. The identity keeps jobs apart that write to one table."""
+        """Numbers start afresh in every job. The identity keeps jobs apart that write to one table."""
         return f"job-{self._identity}-{number:010d}"

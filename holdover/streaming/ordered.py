@@ -1,25 +1,29 @@
-"""Streams whose rows must be applied in time order, whatever order they come in.
+"""Streaming jobs whose rows must be applied in time order, whatever order they come in.
 
-Spark's keyed state runs each key in one task and drops rows behind the watermark. Here the state is
-a table instead, and each micro-batch updates it with an ordinary batch operator, which can split a
-hot key over many tasks. The table holds the operator's state and the rows that are not due yet.
+Spark's keyed state runs each key in one task, drops rows behind the watermark and cannot be drained
+when an input ends. These jobs use ``foreachBatch`` instead. Arriving rows are stored until the
+watermark passes them and are then given to an ordinary batch operator, which can spread a hot key
+over many tasks. Their state is a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+import json
+from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdover.functions.times import SECOND
-from holdover.operators.timers import CLOCK, EARLIEST, END_OF_INPUT, KEPT
+from holdover.functions.times import EARLIEST, END_OF_INPUT, SECOND
+from holdover.rules import CORE, KIND, LOOKUP
 from holdover.sinks.delivery import Sink
-from holdover.sinks.versions import Version, VersionedTable
-from holdover.storage import cached
+from holdover.storage import Folder
 from holdover.streaming.job import StreamJob
 
+# The time at which a row is applied, in microseconds: its own, or the watermark if it came too late.
+TAKEN_AT = "_taken_at"
+
 
 @dataclass(frozen=True)
 class Watermark:
@@ -31,11 +35,14 @@ class Watermark:
     Attributes:
         delay_seconds: The watermark trails the newest row by this much. With None it stays put
             until the input ends, so the result is the same for any order and batching.
+        follows: The timestamp column that it trails, if not the one that orders the rows. The
+            arrival time suits producers whose clocks may run ahead.
         follow_slowest: Trail the input that is furthest behind, as Spark does by default. Turn this
             off to keep going while one input is silent.
     """
 
     delay_seconds: int | None = 60
+    follows: str | None = None
     follow_slowest: bool = True
 
     def __post_init__(self) -> None:
@@ -46,23 +53,6 @@ class Watermark:
 ANY_ORDER = Watermark(delay_seconds=None)
 
 
-@dataclass(frozen=True)
-class Fold:
-    """A batch operator whose state has the form of its input, so that it can be applied piece by piece.
-
-    Attributes:
-        prepare: Brings arriving rows into that form, which includes their time in ``CLOCK``.
-        apply: Works on the state and the rows before a time. ``KEPT`` marks the new state in its result.
-        emit: Selects the output from that result.
-        inputs: One condition per input that progresses on its own, true for the input's rows.
-    """
-
-    prepare: Callable[[DataFrame], DataFrame]
-    apply: Callable[[DataFrame, int], DataFrame]
-    emit: Callable[[DataFrame], DataFrame]
-    inputs: Sequence[str] = ("true",)
-
-
 @dataclass(frozen=True)
 class Diversion:
     """Arriving rows that meet ``condition`` go to ``sink`` at once and take no further part."""
@@ -72,106 +62,135 @@ class Diversion:
 
 
 @dataclass(frozen=True)
+class Step:
+    """One move of the watermark, in microseconds. It reads state version ``number - 1`` and writes ``number``."""
+
+    number: int
+    label: str
+    since: int
+    until: int
+
+    @property
+    def is_last(self) -> bool:
+        return self.until == END_OF_INPUT
+
+
+@dataclass
 class _Progress:
+    """How far a job has come. ``newest`` has a time per input, ``held`` the last time in each stored batch."""
+
+    revision: int = 0
     batch_id: int = -1
-    deliveries: int = 0
+    steps: int = 0
     watermark: int = EARLIEST
+    newest: dict[str, int] = field(default_factory=dict)
+    held: dict[str, int] = field(default_factory=dict)
+
 
+class OrderedStream(StreamJob, ABC):
+    """Calls ``_apply`` with the rows that the watermark has passed.
 
-class OrderedStream(StreamJob):
-    """Applies a fold to the rows that the watermark has passed, and delivers what it emits.
+    Progress is saved last, after the output and the state. A micro-batch that is run again therefore
+    either repeats its step from the same state, or is skipped.
 
-    State and progress are published in one step, after the delivery. A micro-batch that is run
-    again therefore either starts from the same state and repeats its delivery, or is skipped.
+    Args:
+        clock: The timestamp column that orders the rows.
+        watermark: If the rows are tagged by ``kind``, cores and lookups count as two inputs.
     """
 
     def __init__(
         self,
         rows: DataFrame,
-        fold: Fold,
         sink: Sink,
         folder: str,
+        clock: str,
         watermark: Watermark,
         diversion: Diversion | None = None,
     ) -> None:
-        super().__init__(rows, sink, folder)
-        self._fold, self._watermark, self._diversion = fold, watermark, diversion
-        self._pending = VersionedTable(self.spark, self._folder / "state", history=1)
-
-    def seed(self, rows: DataFrame, watermark: int = EARLIEST) -> None:
-        """Give a new job prepared rows or state to start from. A job that has run before keeps its own."""
-        if not self._pending.exists():
-            self._publish(self._pending.extended(Version(), rows), _Progress(watermark=watermark))
-
-    def pending(self) -> DataFrame:
-        """The state, and the rows that the watermark has not passed."""
-        return self._pending.read()
-
-    def release_until(self, until: int | None = None) -> None:
-        """Move the watermark of a stopped job to a time in microseconds, by default that of its newest row."""
-        version, progress = self._restore()
-        if version.schema is None:
-            version = self._hold(version, progress, self.spark.createDataFrame([], self._rows.schema))
-        if until is None:
-            until = max(self._newest_times(version))
-        self._publish(*self._release(version, progress, max(until, progress.watermark)))
+        super().__init__(rows.withColumn(TAKEN_AT, F.unix_micros(clock)), sink, folder)
+        self._watermark, self._followed, self._diversion = watermark, watermark.follows or clock, diversion
+        self._inputs = {"all": F.lit(True)}
+        if watermark.follow_slowest and KIND in rows.columns:
+            self._inputs = {kind: F.col(KIND) == kind for kind in (CORE, LOOKUP)}
+        self._held = Folder(self.spark, self._folder / "held")
+        self._log = Folder(self.spark, self._folder / "progress")
+
+    @abstractmethod
+    def _apply(self, due: DataFrame, step: Step) -> None:
+        """Deliver the output for the rows of one step and, unless it is the last, write the new state."""
+
+    def is_new(self) -> bool:
+        """Whether the job has neither run nor been given anything to start from."""
+        return not self._log.names()
 
     def finish(self) -> None:
-        """Process a finite input, then fire all timers. The job keeps no state and takes no more rows."""
+        """Process a finite input, then apply all rows that are held. The job takes no more rows after that."""
         self.catch_up()
-        if self._restore()[1].watermark != END_OF_INPUT:
-            self.release_until(END_OF_INPUT)
+        progress = self._restore()
+        if progress.watermark != END_OF_INPUT:
+            self._advance(progress, END_OF_INPUT)
+            self._save(progress)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        version, progress = self._restore()
+        progress = self._restore()
         if batch_id <= progress.batch_id:
             return
         if progress.watermark == END_OF_INPUT:
             raise RuntimeError(f"the job in {self._folder.path} has finished; start a new one for further input")
 
-        if self._diversion is None:
-            version = self._hold(version, progress, batch)
-        else:
-            with cached(batch):
-                self._diversion.sink(batch.where(self._diversion.condition), self._label(batch_id))
-                version = self._hold(version, progress, batch.where(~self._diversion.condition))
-
+        name = f"batch-{batch_id:010d}"
+        arrived = self._hold(progress, name, batch)
+        if self._diversion is not None:
+            self._diversion.sink(arrived.where(self._diversion.condition).drop(TAKEN_AT), self._label(batch_id))
         if self._watermark.delay_seconds is not None:
-            followed = min if self._watermark.follow_slowest else max
-            until = followed(self._newest_times(version)) - self._watermark.delay_seconds * SECOND
+            self._note_times(progress, name, self._undiverted(arrived))
+            until = min(progress.newest.values()) - self._watermark.delay_seconds * SECOND
             if until > progress.watermark:
-                version, progress = self._release(version, progress, until)
-        self._publish(version, replace(progress, batch_id=batch_id))
-
-    def _hold(self, version: Version, progress: _Progress, batch: DataFrame) -> Version:
-        rows = self._fold.prepare(batch).withColumn(CLOCK, F.greatest(CLOCK, F.lit(progress.watermark)))
-        return self._pending.extended(version, rows)
-
-    def _newest_times(self, version: Version) -> list[int]:
-        newest = [f"max({CLOCK}) FILTER (WHERE {condition})" for condition in self._fold.inputs]
-        return [EARLIEST if time is None else time for time in self._pending.read(version).selectExpr(*newest).first()]
-
-    def _release(self, version: Version, progress: _Progress, until: int) -> tuple[Version, _Progress]:
-        rows, successor = self._pending.read(version), replace(version, parts=[])
-        applied = self._fold.apply(rows.where(F.col(CLOCK) < until), until)
-        label = self._label(progress.deliveries)
-        if until == END_OF_INPUT:
-            self._sink(self._fold.emit(applied), label)
-        else:
-            with cached(applied):
-                self._sink(self._fold.emit(applied), label)
-                state = applied.where(KEPT).select(*rows.columns)
-                successor = self._pending.extended(successor, state.unionByName(self._not_due(rows, until)))
-        return successor, replace(progress, deliveries=progress.deliveries + 1, watermark=until)
-
-    @staticmethod
-    def _not_due(rows: DataFrame, until: int) -> DataFrame:
-        """These rows are a thin remainder of many files, so they are gathered into fewer."""
-        return rows.where(F.col(CLOCK) >= until).hint("rebalance")
-
-    def _restore(self) -> tuple[Version, _Progress]:
-        version = self._pending.current()
-        return version, _Progress(**version.notes)
-
-    def _publish(self, version: Version, progress: _Progress) -> None:
-        self._pending.publish(replace(version, notes=asdict(progress)))
+                self._advance(progress, until)
+        progress.batch_id = batch_id
+        self._save(progress)
+
+    def _begin(self, rows: DataFrame | None = None, watermark: int = EARLIEST) -> None:
+        """Let a new job start with ``rows`` as if they had arrived, or at a watermark."""
+        progress = _Progress(watermark=watermark)
+        if rows is not None:
+            complete = self._no_rows().unionByName(rows, allowMissingColumns=True)
+            self._hold(progress, "initial", complete.select(*self._rows.columns))
+        self._save(progress)
+
+    def _hold(self, progress: _Progress, name: str, rows: DataFrame) -> DataFrame:
+        progress.held[name] = END_OF_INPUT - 1
+        return self._held.write_table(name, rows.withColumn(TAKEN_AT, F.greatest(TAKEN_AT, F.lit(progress.watermark))))
+
+    def _note_times(self, progress: _Progress, name: str, arrived: DataFrame) -> None:
+        followed = [F.when(condition, F.unix_micros(self._followed)) for condition in self._inputs.values()]
+        last, *newest = arrived.agg(*[F.coalesce(F.max(time), F.lit(EARLIEST)) for time in (TAKEN_AT, *followed)]).first()
+        progress.held[name] = last
+        progress.newest = {
+            source: max(time, progress.newest.get(source, EARLIEST)) for source, time in zip(self._inputs, newest)
+        }
+
+    def _advance(self, progress: _Progress, until: int) -> None:
+        paths = [self._held / name for name in progress.held]
+        held = self.spark.read.schema(self._rows.schema).parquet(*paths) if paths else self._no_rows()
+        step = Step(progress.steps + 1, self._label(progress.steps + 1), progress.watermark, until)
+        self._apply(self._undiverted(held).where(F.col(TAKEN_AT).between(step.since, step.until - 1)), step)
+        progress.steps, progress.watermark = step.number, until
+        progress.held = {name: last for name, last in progress.held.items() if last >= until}
+
+    def _undiverted(self, rows: DataFrame) -> DataFrame:
+        return rows if self._diversion is None else rows.where(~self._diversion.condition)
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self._rows.schema).limit(0)
+
+    def _restore(self) -> _Progress:
+        names = self._log.names()
+        return _Progress(**json.loads(self._log.read_text(names[-1]))) if names else _Progress()
+
+    def _save(self, progress: _Progress) -> None:
+        progress.revision += 1
+        name = f"{progress.revision:012d}.json"
+        self._log.create_text(name, json.dumps(asdict(progress)))
+        self._log.remove_created(keep=[name])
+        self._held.remove_created(keep=progress.held)
