@@ -1,9 +1,10 @@
-"""The queries by name, for the command line."""
+"""The queries by name."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,3 +21,12 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def all_statements() -> dict[str, str]:
+    """The DuckDB statement of each query that has one exact result."""
+    statements = {
+        name: getattr(import_module(f"{function.__module__}_sql"), name.upper(), None)
+        for name, function in all_queries().items()
+    }
+    return {name: statement for name, statement in statements.items() if statement}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -21,6 +22,8 @@ LARGE_STATE = {
 }
 
 _IDENTITY = "identity"
+# Settings belong to the session, so jobs that start from several threads take turns.
+_STARTING = threading.Lock()
 
 
 class StreamJob:
@@ -70,7 +73,7 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self._rows.writeStream.outputMode(self._output_mode).foreachBatch(self._process).trigger(**trigger)
-        with temporary_settings(self.spark, self._settings):
+        with _STARTING, temporary_settings(self.spark, self._settings):
             return writer.option("checkpointLocation", self._folder / "checkpoint").start()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
