@@ -7,8 +7,23 @@ from pyspark import cloudpickle
 from holdover.operators.events import unite
 from holdover.operators.replay import replay
 from holdover.rules import Clock, Layout, Rules
+from holdover.sinks.tables import AppendTable
+from holdover.streaming.enrichment import EnrichmentStream
+from holdover.streaming.ordered import ANY_ORDER, Watermark
+from holdover.streaming.real_time import RealTimeEnrichment
 
-__all__ = ["Clock", "Layout", "Rules", "replay", "unite"]
+__all__ = [
+    "ANY_ORDER",
+    "AppendTable",
+    "Clock",
+    "EnrichmentStream",
+    "Layout",
+    "RealTimeEnrichment",
+    "Rules",
+    "Watermark",
+    "replay",
+    "unite",
+]
 
 # The few functions that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

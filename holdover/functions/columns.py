@@ -15,16 +15,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def rank_among(value: Column, bounds: Column, size: int) -> Column:
-    """How many of the ``size`` ascending ``bounds`` are at or below ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
-
-    def narrow(rank: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(bounds, rank + stride) <= value, rank + stride).otherwise(rank)
-
-    return F.aggregate(strides, F.lit(0), narrow)
-
-
 def exact_sum(micros: Column) -> Column:
     """A sum of durations that cannot overflow, however many rows there are."""
     return F.sum(micros.cast("decimal(28,0)"))

@@ -89,6 +89,6 @@ def payload_instant(text: Column) -> Column:
 
 def offset_minutes(text: Column) -> Column:
     """The offset written in a valid payload time, positive east of UTC."""
-    digits = F.regexp_extract(F.translate(text, ":", ""), r"[+-]\d{4}\z", 0).try_cast("int")
-    minutes = F.call_function("div", digits, F.lit(100)) * 60 + digits % 100
-    return F.coalesce(minutes, F.lit(0)).cast("int")
+    offset = F.when(F.substring(text, -3, 1) == ":", F.substring(text, -6, 6)).otherwise(F.substring(text, -5, 5))
+    minutes = F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, -2, 2).cast("int")
+    return F.when(text.endswith("Z"), 0).otherwise(F.when(offset.startswith("-"), -1).otherwise(1) * minutes)

@@ -19,7 +19,7 @@ from holdover.sinks.tables import AppendTable
 from holdover.sources.topics import FolderTopic
 from holdover.storage import Folder, cached
 from holdover.streaming.enrichment import EnrichmentStream
-from holdover.streaming.ordered import Watermark
+from holdover.streaming.ordered import ANY_ORDER, Watermark
 
 
 def rehearse_restart(
@@ -34,13 +34,13 @@ def rehearse_restart(
     topic = FolderTopic(events.sparkSession, f"{work_folder}/topic", events.schema.toNullable().toDDL())
     before_stop = is_before(layout.stamp(rules.order), stop_at)
 
-    def new_run() -> EnrichmentStream:
-        return EnrichmentStream(topic.subscribe(), table.append, f"{work_folder}/job", layout, rules, Watermark(0))
+    def new_run(watermark: Watermark) -> EnrichmentStream:
+        return EnrichmentStream(topic.subscribe(), table.append, f"{work_folder}/job", layout, rules, watermark)
 
     topic.publish(events.where(before_stop))
-    new_run().catch_up()
+    new_run(Watermark(delay_seconds=0)).catch_up()
     topic.publish(events.where(~before_stop))
-    new_run().finish()
+    new_run(ANY_ORDER).finish()
 
 
 def redeploy(

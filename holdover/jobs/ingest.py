@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.functions.times import payload_instant
 from holdover.operators import messages as decoding
 from holdover.operators.messages import accepted, from_mixed, from_source, rejected, validate
 from holdover.rules import CORE, KIND, LOOKUP
@@ -41,6 +42,7 @@ def ingest_lookups(messages: DataFrame, table: AppendTable, work_folder: str) ->
 def split_by_kind(messages: DataFrame, sink: Sink, work_folder: str) -> StreamJob:
     """Deliver a mixed stream as typed rows, tagged by kind. A message that is valid as both gives two."""
     typed = accepted(validate(from_mixed(messages)))
+    typed = typed.withColumn("payload_ts", F.coalesce("payload_ts", payload_instant(F.col("timestamp"))))
     columns = ["message_id", KIND, "id", "color", "can_dance", "serial_number", "timestamp", "payload_ts", "event_time"]
     return StreamJob(typed.select(*columns), sink, work_folder)
 

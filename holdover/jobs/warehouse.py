@@ -19,7 +19,7 @@ from holdover.storage import Folder, cached
 _CORE_CONTENT = ("color", "can_dance", "payload_time")
 
 # JSON allows these line separators unescaped, but some readers of lines split at them.
-_UNICODE_LINE_BREAKS = "\u0085  "
+_UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
 def backfill(cores: DataFrame, lookups: DataFrame, output_folder: str, rules: Rules = Rules()) -> DataFrame:

@@ -12,40 +12,39 @@ deadline of a buffer that is still open. It is a prefix computation in three ste
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from holdover.functions.times import EARLIEST
-from holdover.operators.slicing import SLICE, WHOLE
+from holdover.operators.slicing import SLICE, WHOLE, join_slice_facts
 from holdover.operators.timers import (
     CLOCK,
     DEADLINE,
     EXPIRY,
     IS_CORE,
     KEPT,
+    LENGTH,
     MATCHED,
-    NO_DEADLINE,
     VERSION,
     Timers,
-    fire,
+    TimerTask,
     group_starts,
 )
 
 # The clock of inherited rows, which come before all others.
 _INHERITED = EARLIEST - 1
-_UNCHANGED = NO_DEADLINE + 1
-_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+# Deadlines that stand for "no buffer is open" and "the inherited buffer is still open".
+_NO_DEADLINE = -(2**63)
+_UNCHANGED = _NO_DEADLINE + 1
 
-
-def fired_schema(rows: DataFrame) -> StructType:
-    """The schema that ``fire`` returns for these timeline rows."""
-    return rows.schema.toNullable().add(MATCHED, BooleanType()).add(KEPT, BooleanType())
+# What a slice's summary adds to the timeline columns. ``_inherits`` has the ascending lower bounds of the
+# cases; the other two arrays what is passed on in each, without and with a lookup remembered at the start.
+_SUMMARY = "_inherits array<long>, _passes_cold array<long>, _passes_warm array<long>, _one_lifetime boolean"
 
 
 @dataclass(frozen=True)
@@ -53,100 +52,92 @@ class Handover:
     """The steps above for one timeline.
 
     Attributes:
-        keys, sequence, take: Column names, as in ``Layout``.
         grain: Every deadline is a multiple of this many microseconds.
         reach: How far an inherited deadline can lie past a slice's first row, if that is known.
     """
 
-    keys: Sequence[str]
-    sequence: Sequence[str]
-    take: Sequence[str]
+    task: TimerTask
     grain: int
     reach: int | None
 
-    @property
-    def group(self) -> list[str]:
-        return [*self.keys, SLICE]
-
     @property
     def columns(self) -> list[str]:
         """The columns that the timers and the lookups need; carried ones are not among them."""
-        return list(dict.fromkeys([*self.group, IS_CORE, CLOCK, DEADLINE, EXPIRY, VERSION, *self.sequence, *self.take]))
+        return list(dict.fromkeys([*self._run, SLICE, *self.task.order, DEADLINE, EXPIRY, VERSION, *self.task.take]))
+
+    @property
+    def _run(self) -> list[str]:
+        return [self.task.key, LENGTH] if self.task.lengths else [self.task.key]
 
     def inherited_rows(self, hot: DataFrame) -> DataFrame:
         """Steps 1 and 2. The state after a key's last slice goes to the extra slice ``WHOLE``."""
-        tables = {name: F.array(F.col(CLOCK)) for name in ("_inherits", "_passes_cold", "_passes_warm")}
-        summary = hot.withColumns({**tables, "_has_lookup": F.lit(True), "_unbroken": F.lit(True)}).schema
-        summaries = hot.groupBy(*self.group).applyInArrow(lambda rows: self._summarise(rows), summary.toNullable())
-        return summaries.groupBy(*self.keys).applyInArrow(lambda rows: self._inherit(rows), hot.schema.toNullable())
+        timeline = hot.schema.toNullable()
+        summary = StructType([*timeline, *StructType.fromDDL(_SUMMARY)])
+        summaries = hot.groupBy(self.task.key, SLICE).applyInArrow(
+            lambda rows: pa.concat_tables(map(self._summarise, self.task.runs(rows))), summary
+        )
+        return summaries.groupBy(*self._run).applyInArrow(lambda rows: self._inherit(rows), timeline)
 
-    def settle(self, fired: DataFrame, hot: DataFrame, inherited: DataFrame, until: int) -> DataFrame:
+    def settle(self, fired: DataFrame, hot: DataFrame, inherited: DataFrame) -> DataFrame:
         """Step 3: complete the cores that ``fired`` left waiting at the end of a slice."""
-        outcome = [DEADLINE, EXPIRY, MATCHED, KEPT, *self.take]
-        stand_ins = (
-            hot.groupBy(*self.group)
-            .cogroup(inherited.groupBy(*self.group))
-            .applyInArrow(lambda rows, state: self._fire_stand_in(rows, state, until), fired_schema(hot))
+        slices = hot.groupBy(self.task.key, SLICE).cogroup(inherited.groupBy(self.task.key, SLICE))
+        stand_ins = slices.applyInArrow(
+            lambda rows, state: self._fire_stand_in(rows, state), self.task.fired_schema(hot.schema)
         )
+        outcome = [DEADLINE, EXPIRY, MATCHED, KEPT, *self.task.take]
         settled = F.when(~F.col(KEPT) | (F.col(SLICE) == WHOLE), F.struct(*outcome))
-        later = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        outcomes = stand_ins.select(*self.group, F.last(settled, ignorenulls=True).over(later).alias("_outcome"))
-        if all(isinstance(hot.schema[name].dataType, _FIXED_WIDTH) for name in self.take):
-            # One short row per slice, and ``slicing`` bounds the number of slices.
-            outcomes = F.broadcast(outcomes)
+        later = Window.partitionBy(*self._run).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        outcomes = stand_ins.select(*self._run, SLICE, F.last(settled, ignorenulls=True).over(later).alias("_outcome"))
 
         def completed(name: str) -> Column:
             open_ended = F.col(KEPT) & (F.col(SLICE) != WHOLE)
             return F.when(open_ended, F.col("_outcome")[name]).otherwise(F.col(name))
 
         real = fired.where(~F.col(IS_CORE) | (F.col(CLOCK) != _INHERITED))
-        joined = real.join(outcomes, self.group, "left")
+        joined = join_slice_facts(real, outcomes, self._run)
         return joined.withColumns({name: completed(name) for name in outcome}).select(*fired.columns)
 
-    def _sorted(self, rows: pa.Table) -> pa.Table:
-        return rows.sort_by([(name, "ascending") for name in (CLOCK, IS_CORE, *self.sequence)], null_placement="at_start")
-
     def _summarise(self, rows: pa.Table) -> pa.Table:
-        rows = self._sorted(rows)
+        """The slice's newest lookup, or any core if none is remembered at its end, with the columns of ``_SUMMARY``."""
         starts = group_starts(rows, [])
         cold, warm = Timers(rows, starts), Timers(rows, starts, remembered=True)
+        # Inherited deadlines differ in effect only if a row lies between them.
         head = cold.clock if self.reach is None else cold.clock[cold.clock <= cold.clock[0] + self.reach]
-        inherits = np.append(NO_DEADLINE, np.unique(head + -head % self.grain))
+        inherits = np.append(_NO_DEADLINE, np.unique(head + -head % self.grain))
         passes = np.stack([_passed_on(timers, inherits) for timers in (cold, warm)])
         changes = np.append(True, (passes[:, 1:] != passes[:, :-1]).any(axis=0))
-        newest = cold.newest[-1]
+        remembered = cold.newest[-1] if cold.newest[-1] >= 0 else cold.size - 1
         return pa.table(
             {
-                **{name: rows[name].take([max(newest, 0)]) for name in rows.column_names},
+                **{name: rows[name].take([remembered]) for name in rows.column_names},
                 CLOCK: cold.clock[:1],
                 EXPIRY: cold.expiry[-1:],
                 "_inherits": [inherits[changes]],
                 "_passes_cold": [passes[0, changes]],
                 "_passes_warm": [passes[1, changes]],
-                "_has_lookup": [newest >= 0],
-                "_unbroken": [cold.life_end[0] == cold.size],
+                "_one_lifetime": [cold.life_end[0] == cold.size],
             }
         )
 
     def _inherit(self, summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by(SLICE)
-        facts = summaries.select([SLICE, CLOCK, EXPIRY, VERSION, "_has_lookup", "_unbroken"]).to_pylist()
-        lookup, deadline, expiry = None, NO_DEADLINE, _INHERITED
+        facts = summaries.select([SLICE, IS_CORE, CLOCK, EXPIRY, VERSION, "_one_lifetime"]).to_pylist()
+        lookup, deadline, expiry = None, _NO_DEADLINE, _INHERITED
         entries = []
         for at, own in enumerate([*facts, {SLICE: WHOLE}]):
             if lookup is not None:
-                entries.append((lookup, own[SLICE], False, NO_DEADLINE, expiry))
+                entries.append((lookup, own[SLICE], False, _NO_DEADLINE, expiry))
             entries.append((0, own[SLICE], True, deadline, expiry))
             if own[SLICE] == WHOLE:
                 break
             if own[CLOCK] > expiry:
-                lookup, deadline = None, NO_DEADLINE
+                lookup, deadline = None, _NO_DEADLINE
             case = np.searchsorted(summaries["_inherits"][at].values.to_numpy(), deadline, "right") - 1
             passed = summaries["_passes_cold" if lookup is None else "_passes_warm"][at].values[case].as_py()
             deadline, expiry = deadline if passed == _UNCHANGED else passed, own[EXPIRY]
-            if not own["_unbroken"]:
+            if not own["_one_lifetime"]:
                 lookup = None
-            if own["_has_lookup"] and (lookup is None or own[VERSION] >= facts[lookup][VERSION]):
+            if not own[IS_CORE] and (lookup is None or own[VERSION] >= facts[lookup][VERSION]):
                 lookup = at
 
         source, *values = zip(*entries)
@@ -154,19 +145,20 @@ class Handover:
         rows = summaries.select(self.columns).take(list(source))
         return pa.table([changed.get(name, rows[name]) for name in self.columns], schema=rows.schema)
 
-    def _fire_stand_in(self, rows: pa.Table, state: pa.Table, until: int) -> pa.Table:
-        ordered = [self._sorted(state), self._sorted(rows).cast(state.schema)]
-        return fire(pa.concat_tables(ordered), self.keys, self.take, until).slice(0, 1)
+    def _fire_stand_in(self, rows: pa.Table, state: pa.Table) -> pa.Table:
+        runs = self.task.runs(pa.concat_tables([state, rows.cast(state.schema)]))
+        return pa.concat_tables(self.task.fire(run).take([0]) for run in runs)
 
 
 def _passed_on(timers: Timers, inherited: np.ndarray) -> np.ndarray:
     """For each inherited deadline, the deadline of the buffer that is open after the last row."""
     size = timers.size
+    # Follow every chain of openers to its end, doubling the stride each time.
     successor = timers.next_core[timers.stop]
     last_opener = np.where(successor < size, successor, np.arange(size))
     while not np.array_equal(further := last_opener[last_opener], last_opener):
         last_opener = further
-    from_opener = np.append(np.where(timers.stop == size, timers.deadline, NO_DEADLINE)[last_opener], NO_DEADLINE)
+    from_opener = np.append(np.where(timers.stop == size, timers.deadline, _NO_DEADLINE)[last_opener], _NO_DEADLINE)
 
     stop = np.minimum(np.searchsorted(timers.clock, inherited, "right"), timers.life_end[0])
     deadline = np.full(len(inherited), _UNCHANGED)

@@ -61,7 +61,7 @@ def has_shape(kind: str) -> Column:
 
 
 def with_values(decoded: DataFrame) -> DataFrame:
-    """After ``with_members``: add the typed members, ``payload_ts``, and each kind's first faulty member."""
+    """After ``with_members``: add the typed members, a lookup's ``payload_ts``, and each kind's first faulty member."""
     typed = decoded.withColumns(
         {
             "id": payloads.as_type(_member("id"), "bigint"),
@@ -71,7 +71,7 @@ def with_values(decoded: DataFrame) -> DataFrame:
             "timestamp": payloads.as_type(_member("timestamp"), "string"),
         }
     )
-    dated = typed.withColumn("payload_ts", payload_instant(F.col("timestamp")))
+    dated = typed.withColumn("payload_ts", F.when(F.isnotnull("serial_number"), payload_instant(F.col("timestamp"))))
     return dated.withColumns({_fault(kind): _first_fault(kind) for kind in MARKERS})
 
 
@@ -85,11 +85,16 @@ def by_kind(typed: DataFrame) -> DataFrame:
 
     ``reason`` is null in valid rows. The others keep their payload, and ``member`` names what failed.
     """
-    verdicts = [
-        _verdict(kind, has_shape(kind) & F.array_contains(_EXPECTED, kind), F.col(_fault(kind))) for kind in MARKERS
-    ]
-    rows = typed.select("*", F.inline(F.array(*verdicts, _verdict(UNKNOWN, ~is_readable(), F.lit(None)))))
-    return rows.where("_applies").selectExpr(
+    is_core, is_lookup = (has_shape(kind) & F.array_contains(_EXPECTED, kind) for kind in (CORE, LOOKUP))
+    kinds = (
+        F.when(~is_readable(), F.lit([UNKNOWN]))
+        .when(is_core & is_lookup, F.lit([CORE, LOOKUP]))
+        .when(is_core, F.lit([CORE]))
+        .when(is_lookup, F.lit([LOOKUP]))
+    )
+    fault = F.coalesce(*[F.when(F.col(KIND) == kind, F.col(_fault(kind))) for kind in MARKERS])
+    rows = typed.withColumn(KIND, F.explode(kinds)).withColumn("member", fault)
+    return rows.selectExpr(
         "source",
         "message_id",
         KIND,
@@ -150,7 +155,3 @@ def _acceptable(kind: str, name: str) -> Column:
     if kind == CORE and name != "id":
         return F.isnotnull(name) | F.is_variant_null(_member(name))
     return F.isnotnull(name)
-
-
-def _verdict(kind: str, applies: Column, member: Column) -> Column:
-    return F.struct(F.lit(kind).alias(KIND), applies.alias("_applies"), member.alias("member"))

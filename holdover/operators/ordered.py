@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdover.operators.slicing import SLICE, slice_hot_keys
+from holdover.operators.slicing import SLICE, join_slice_facts, slice_hot_keys
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Ordered:
         else:
             received = self._received(columns)
             extended._rows, extended._hot = (
-                rows.join(received, self._group, "left").withColumns(values).select(*rows.columns, *columns)
+                join_slice_facts(rows, received, self._keys).withColumns(values).select(*rows.columns, *columns)
                 for rows in (self._rows, self._hot)
             )
         return extended

@@ -6,20 +6,31 @@ The streaming jobs call ``advance`` once per micro-batch, so both modes share on
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.times import END_OF_INPUT, SECOND, floor_to
-from holdover.operators.handover import Handover, fired_schema
+from holdover.operators.handover import Handover
 from holdover.operators.slicing import SLICE, slice_hot_keys
-from holdover.operators.timers import CLOCK, DEADLINE, EXPIRY, IS_CORE, KEPT, MATCHED, VERSION, fire_partition
+from holdover.operators.timers import (
+    CLOCK,
+    DEADLINE,
+    EXPIRY,
+    FLAGS,
+    GROUP,
+    IS_CORE,
+    KEPT,
+    LENGTH,
+    MATCHED,
+    OPENS,
+    VERSION,
+    TimerTask,
+)
 from holdover.rules import CORE, KIND, LOOKUP, Clock, Layout, Rules
 
-VARIANT = "variant"
-
 
 def replay(events: DataFrame, layout: Layout = Layout(), rules: Rules = Rules()) -> DataFrame:
     """Enrich the cores of a finite union of cores and lookups. The end of the input fires all timers.
@@ -31,21 +42,37 @@ def replay(events: DataFrame, layout: Layout = Layout(), rules: Rules = Rules())
     return released(advance(timeline(events, layout, rules), layout, rules), layout)
 
 
-def replay_variants(events: DataFrame, layout: Layout, variants: Mapping[int, Rules]) -> DataFrame:
-    """``replay`` under several rules from one scan. ``variant`` holds the number of a row's rules."""
-    stamps = [
-        F.struct(F.lit(number).alias(VARIANT), *_timer_columns(layout, rules)) for number, rules in variants.items()
-    ]
-    rows = events.select(*_shared_columns(layout), F.inline(F.array(*stamps)))
-    return released(_fire(rows, [layout.key, VARIANT], layout, variants.values(), END_OF_INPUT), layout, VARIANT)
+def replay_lengths(events: DataFrame, layout: Layout, rules: Rules, lengths: Sequence[int]) -> DataFrame:
+    """``replay`` with each of several buffer lengths, from one shuffle.
+
+    Adds ``buffer_seconds``, and ``opened_buffer``, which is true for one core of every release.
+    """
+    longest = max((replace(rules, buffer_seconds=length) for length in lengths), key=lambda each: each.buffer_seconds)
+    rows = timeline(events, layout, replace(rules, buffer_seconds=0)).withColumn(LENGTH, F.lit(None).cast("int"))
+    fired = _fire(rows, TimerTask(layout.key, layout.sequence, layout.take, lengths=sorted(set(lengths))), longest)
+    return released(fired, layout, F.col(LENGTH), F.col(OPENS).alias("opened_buffer"))
 
 
 def timeline(events: DataFrame, layout: Layout, rules: Rules, clock: Column | None = None) -> DataFrame:
-    """Reduce cores and lookups to the columns that ``advance`` works on. A row of another kind fails.
+    """Reduce cores and lookups to the columns that ``advance`` works on.
 
-    ``clock`` is the time at which a row is taken, in microseconds, if that is not its own stamp.
+    A row of another kind fails the job, and so does a null key, time or lookup version.
+
+    Args:
+        clock: The time at which a row is taken, in microseconds, if that is not its own stamp.
     """
-    return events.select(*_shared_columns(layout), *_timer_columns(layout, rules, clock))
+    kind = F.col(KIND)
+    unknown = F.raise_error(F.format_string("neither a core nor a lookup: %s", kind))
+    start = floor_to(F.unix_micros(_required(layout.stamp(rules.buffer_from))), _grain(rules))
+    return events.select(
+        _required(layout.key).alias(layout.key),
+        *[name for name in dict.fromkeys([*layout.sequence, *layout.carry, *layout.take]) if name != layout.key],
+        F.when(kind == CORE, True).when(kind == LOOKUP, False).otherwise(unknown).alias(IS_CORE),
+        F.when(kind == LOOKUP, F.unix_micros(_required(layout.version))).alias(VERSION),
+        (F.unix_micros(_required(layout.stamp(rules.order))) if clock is None else clock).alias(CLOCK),
+        (start + rules.buffer_micros).alias(DEADLINE),
+        (F.unix_micros(_required(layout.event_time)) + rules.retention_micros).alias(EXPIRY),
+    )
 
 
 def advance(rows: DataFrame, layout: Layout, rules: Rules, until: int = END_OF_INPUT) -> DataFrame:
@@ -54,65 +81,47 @@ def advance(rows: DataFrame, layout: Layout, rules: Rules, until: int = END_OF_I
     ``released`` and ``remaining`` split the result. To continue later, unite the remaining rows
     with the timeline rows from ``until`` on.
     """
-    return _fire(rows, [layout.key], layout, [rules], until)
+    return _fire(rows, TimerTask(layout.key, layout.sequence, layout.take, until), rules)
 
 
-def released(fired: DataFrame, layout: Layout, *also: str) -> DataFrame:
+def released(fired: DataFrame, layout: Layout, *also: Column) -> DataFrame:
     """The cores that left their buffer, in the form that ``replay`` returns."""
     return fired.where(~F.col(KEPT)).select(
-        *also,
         layout.key,
         *layout.carry,
         *layout.take,
         F.col(MATCHED).alias("matched"),
         F.timestamp_micros(F.least(DEADLINE, EXPIRY)).alias("flushed_at"),
+        *also,
     )
 
 
 def remaining(fired: DataFrame) -> DataFrame:
     """The state, as timeline rows: waiting cores and one lookup per key, each with the key's timers."""
-    return fired.where(KEPT).drop(MATCHED, KEPT)
+    return fired.where(KEPT).drop(*FLAGS)
 
 
-def _shared_columns(layout: Layout) -> list[Column | str]:
-    kind = F.col(KIND)
-    unknown = F.raise_error(F.format_string("neither a core nor a lookup: %s", kind))
-    return [
-        *dict.fromkeys([layout.key, *layout.sequence, *layout.carry, *layout.take]),
-        F.when(kind == CORE, True).when(kind == LOOKUP, False).otherwise(unknown).alias(IS_CORE),
-        F.when(kind == LOOKUP, F.unix_micros(layout.version)).alias(VERSION),
-    ]
-
-
-def _timer_columns(layout: Layout, rules: Rules, clock: Column | None = None) -> list[Column]:
-    start = floor_to(F.unix_micros(layout.stamp(rules.buffer_from)), _grain(rules))
-    return [
-        (F.unix_micros(layout.stamp(rules.order)) if clock is None else clock).alias(CLOCK),
-        (start + rules.buffer_micros).alias(DEADLINE),
-        (F.unix_micros(layout.event_time) + rules.retention_micros).alias(EXPIRY),
-    ]
+def _required(name: str) -> Column:
+    return F.coalesce(name, F.raise_error(f"{name} is null in a row of the enrichment"))
 
 
 def _grain(rules: Rules) -> int:
     return SECOND if rules.buffer_from is Clock.EVENT else 1
 
 
-def _fire(rows: DataFrame, keys: Sequence[str], layout: Layout, rules: Collection[Rules], until: int) -> DataFrame:
-    order, take = [CLOCK, IS_CORE, *layout.sequence], list(layout.take)
-
-    def fire_sorted(placed: DataFrame) -> DataFrame:
-        ordered = placed.repartition(*keys, SLICE).sortWithinPartitions(*keys, SLICE, *order)
-        return ordered.mapInArrow(partial(fire_partition, keys=keys, take=take, until=until), fired_schema(placed))
+def _fire(rows: DataFrame, task: TimerTask, rules: Rules) -> DataFrame:
+    def fire_groups(sliced_rows: DataFrame) -> DataFrame:
+        # Spark sorts by a single number much faster than by several columns. The task does the rest.
+        grouped = sliced_rows.repartition(task.key, SLICE).withColumn(GROUP, F.xxhash64(task.key, SLICE))
+        return grouped.sortWithinPartitions(GROUP).mapInArrow(task.fire_partition, task.fired_schema(sliced_rows.schema))
 
-    sliced = slice_hot_keys(rows, keys, order)
+    sliced = slice_hot_keys(rows, [task.key], task.order)
     if sliced.hot is None:
-        return fire_sorted(sliced.rows).drop(SLICE)
+        return fire_groups(sliced.rows).drop(SLICE)
 
-    # A first lookup can double a wait. Deadlines counted from another clock can lie anywhere.
-    one_clock = all(each.order is each.buffer_from for each in rules)
-    reach = 2 * max(each.buffer_micros for each in rules) if one_clock else None
-    handover = Handover(keys, layout.sequence, take, min(map(_grain, rules)), reach)
+    # A first lookup can double a core's wait. A deadline that is counted from another clock can lie anywhere.
+    handover = Handover(task, _grain(rules), 2 * rules.buffer_micros if rules.order is rules.buffer_from else None)
     hot = sliced.hot.select(*handover.columns)
     inherited = handover.inherited_rows(hot)
-    fired = fire_sorted(sliced.rows.unionByName(inherited, allowMissingColumns=True))
-    return handover.settle(fired, hot, inherited, until).drop(SLICE)
+    fired = fire_groups(sliced.rows.unionByName(inherited, allowMissingColumns=True))
+    return handover.settle(fired, hot, inherited).drop(SLICE)

@@ -1,8 +1,8 @@
 """Cut the ordered rows of hot keys into slices, so that no task has to take a whole hot key.
 
-A sample finds the keys with more than ``spark.holdover.sliceRows`` rows and picks cut points that
-spread their rows evenly. The sample only steers the distribution of work: any choice of keys and
-cuts gives the same results.
+A sample finds the keys with several times ``spark.holdover.sliceRows`` rows, and cut points that
+spread their rows evenly. It only steers the distribution of work: any choice of keys and cuts gives
+the same results.
 """
 
 from __future__ import annotations
@@ -15,25 +15,27 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType, TimestampType
 
-from holdover.functions.columns import rank_among
 from holdover.functions.times import EXACT_JSON_TIMES
-from holdover.storage import materialised
+from holdover.storage import cached, materialised
 
 SLICE_ROWS_SETTING = "spark.holdover.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 100_000
 
 SLICE = "_slice"
 # The slice number of keys that are not cut. It sorts after all others.
 WHOLE = 2**31 - 1
 
-# These bound the size of a plan. A key beyond the heaviest 16,384 holds under 1/16,384 of the rows,
-# and slices grow past the setting when there would be more of them than this.
+# These bound what is collected and put into a plan. A key beyond the heaviest 16,384 holds under
+# 1/16,384 of the rows, and slices grow past the setting when there would be more cuts than this.
 MAX_HOT_KEYS = 16_384
 MAX_CUTS = 131_072
 
-_SAMPLED_PER_SLICE = 20
-# Input that takes less storage than one slice of such rows is not worth a sampling job.
+# Cutting a key costs extra passes over it, which fewer slices than this do not repay.
+_LEAST_SLICES = 4
+_SAMPLED_PER_SLICE = 16
+# Input that takes less storage than a hot key of such rows is not worth a sampling job.
 _STORED_BYTES_PER_ROW = 32
 _ROW_NUMBER = "_row_number"
 
@@ -59,29 +61,24 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         order: The columns by which a key's rows are sorted, ascending.
         distinct: The caller counts identical rows once, so they must not end up in different slices.
     """
-    slice_rows = _slice_rows(rows)
-    if keys:
-        is_hot, hot_rows = _find_hot_keys(rows, keys, slice_rows)
-    else:
-        is_hot, hot_rows = F.lit(True), rows.count()
-        slice_rows = min(slice_rows, hot_rows // rows.sparkSession.sparkContext.defaultParallelism + 1)
-    if not hot_rows:
+    if keys and not _worth_sampling(rows):
         return Sliced(rows.withColumn(SLICE, F.lit(WHOLE)))
-
-    slice_rows = max(slice_rows, math.ceil(hot_rows / MAX_CUTS))
-    place = F.struct(*keys, *order)
-    cuts = _pick_cuts(rows.where(is_hot), place, slice_rows)
+    place = [*keys, *order]
+    is_hot, cuts = _sample_cuts(rows, keys, place)
     if any(cut == following for cut, following in pairwise(cuts)):
         # Rows that tie on the whole order fill more than a slice. A stored number tells them apart.
         unnumbered = rows.distinct() if distinct else rows
         rows = materialised(unnumbered.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
-        place = F.struct(*keys, *order, _ROW_NUMBER)
-        cuts = _pick_cuts(rows.where(is_hot), place, slice_rows)
+        place.append(_ROW_NUMBER)
+        is_hot, cuts = _sample_cuts(rows, keys, place)
+
+    sliced = _numbered(rows, is_hot, F.struct(*place), cuts).drop(_ROW_NUMBER)
+    return Sliced(sliced, sliced.where(is_hot) if cuts else None)
+
 
-    bounds = F.from_json(F.lit(json.dumps(cuts)), rows.select(F.array(place)).schema[0].dataType, EXACT_JSON_TIMES)
-    number = F.when(is_hot, rank_among(place, bounds, len(cuts))).otherwise(WHOLE)
-    sliced = rows.withColumn(SLICE, number).drop(_ROW_NUMBER)
-    return Sliced(sliced, sliced.where(is_hot))
+def join_slice_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join one row of facts per slice. ``MAX_CUTS`` bounds their number, so short ones are broadcast."""
+    return rows.join(F.broadcast(facts) if _has_fixed_width(facts.schema) else facts, [*keys, SLICE], "left")
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -89,36 +86,51 @@ def reusable(rows: DataFrame) -> DataFrame:
     return materialised(rows) if _worth_sampling(rows) else rows
 
 
-def _slice_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Sequence[str]) -> tuple[Column, list[dict]]:
+    """A test for the hot keys, and evenly spaced values of the ``place`` columns among their rows."""
+    slice_rows = _slice_rows(rows)
+    if not keys:
+        slice_rows = min(slice_rows, rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1)
+    per_slice = min(slice_rows, _SAMPLED_PER_SLICE)
+    with cached(rows.select(*place).sample(per_slice / slice_rows, seed=0)) as sample:
+        is_hot, sampled = _hot_keys(sample, keys, _LEAST_SLICES * per_slice) if keys else (F.lit(True), sample.count())
+        if not sampled:
+            return is_hot, []
+        thinned = sample.where(is_hot).sample(1 / math.ceil(sampled / per_slice / MAX_CUTS), seed=1)
+        cuts = F.filter(F.sort_array(F.collect_list(F.struct(*place))), lambda _, at: at % per_slice == per_slice - 1)
+        return is_hot, json.loads(thinned.select(F.to_json(cuts, EXACT_JSON_TIMES)).first()[0])
+
+
+def _hot_keys(sample: DataFrame, keys: Sequence[str], limit: int) -> tuple[Column, int]:
+    """A test for the keys with more than ``limit`` rows in the sample, and the number of those rows."""
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = sample.groupBy(F.expr(key_hash)).count().where(F.col("count") > limit)
+    hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})" if hot else "false"), sum(hot.values())
 
 
-def _worth_sampling(rows: DataFrame) -> bool:
-    return _stored_bytes(rows) > _slice_rows(rows) * _STORED_BYTES_PER_ROW
+def _numbered(rows: DataFrame, is_hot: Column, place: Column, cuts: list[dict]) -> DataFrame:
+    """Give each hot row the number of cuts at or before it. Each step of the binary search adds one bit."""
+    array_type = rows.select(F.array(place)).schema[0].dataType
+    rows = rows.withColumn(SLICE, F.when(is_hot & F.lit(bool(cuts)), 0))
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        midpoints = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), array_type, EXACT_JSON_TIMES)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(F.get(midpoints, SLICE) <= place, 1).otherwise(0))
+    return rows.withColumn(SLICE, F.coalesce(SLICE, F.lit(WHOLE)))
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> tuple[Column, int]:
-    """A test for the keys with more than ``slice_rows`` rows, and about how many rows they have in all."""
-    if not _worth_sampling(rows):
-        return F.lit(False), 0
-    share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(key_hash)).count()
-    hot = dict(sizes.where(F.col("count") > slice_rows * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    if not hot:
-        return F.lit(False), 0
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})"), math.ceil(sum(hot.values()) / share)
+def _has_fixed_width(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_has_fixed_width(field.dataType) for field in data_type)
+    return isinstance(data_type, BooleanType | DateType | NumericType | TimestampType)
 
 
-def _pick_cuts(hot: DataFrame, place: Column, slice_rows: int) -> list[dict]:
-    """Evenly spaced values of ``place``. The sample holds a fixed number of rows per cut."""
-    step = min(slice_rows, _SAMPLED_PER_SLICE)
-    sample = hot.select(place.alias("place")).sample(step / slice_rows, seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % step == step - 1)
-    return json.loads(sample.select(F.to_json(cuts, EXACT_JSON_TIMES)).first()[0])
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` come from; huge where Spark does not know it."""
+def _worth_sampling(rows: DataFrame) -> bool:
+    """Goes by the size of the tables that ``rows`` come from, which is huge where Spark does not know it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    sizes = {int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())}
+    return sum(sizes) > _LEAST_SLICES * _slice_rows(rows) * _STORED_BYTES_PER_ROW

@@ -1,7 +1,7 @@
 """The sequential step of the enrichment, on Arrow tables inside a task.
 
 Where a buffer opens depends on where the one before it closed, which no window function can express.
-Spark groups and sorts the rows; this module follows that chain with array operations.
+Spark brings each key's rows together; this module follows that chain with array operations.
 
 Its rows form a *timeline*: each has the time at which it is taken, and the deadline and expiry that
 it would set. A key's state has the same form. It is the remembered lookup and the waiting cores,
@@ -10,24 +10,33 @@ with their timers, and is restored by putting those rows in front of the new one
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from holdover.functions.times import EARLIEST
+from holdover.functions.times import EARLIEST, END_OF_INPUT, SECOND
 from holdover.operators.slicing import SLICE, WHOLE
 
+# Timeline columns. Times are in microseconds.
 IS_CORE = "_is_core"
 CLOCK = "_clock"
 DEADLINE = "_deadline"
 EXPIRY = "_expiry"
 VERSION = "_version"
+# A hash of the key and the slice. The rows of a task come sorted by it.
+GROUP = "_group"
+# The buffer length that a row belongs to, where several are tried. Null in rows that belong to all.
+LENGTH = "buffer_seconds"
+
+# The columns that firing adds.
 MATCHED = "_matched"
+OPENS = "_opens"
 KEPT = "_kept"
-
-NO_DEADLINE = -(2**63)
+FLAGS = (MATCHED, OPENS, KEPT)
 
 _OUTPUT_BATCH_ROWS = 10_000
 
@@ -42,41 +51,29 @@ class Timers:
 
     Attributes:
         life_end: One past the last row before the state expires.
-        newest: The row of the newest lookup so far in the lifetime, or -1.
+        next_core: The first core at or after this row, with one more entry for the end.
         first_lookup: The row of the lifetime's first lookup; at or past ``life_end`` if none counts.
         deadline, stop: For a buffer opened at this row, its final deadline and one past its last row.
-        next_core: The first core at or after this row, with one more entry for the end.
+        newest: The row of the newest lookup so far in the lifetime, or -1.
     """
 
     def __init__(self, rows: pa.Table, starts: np.ndarray, remembered: bool = False) -> None:
-        self.size = size = rows.num_rows
-        self.is_core = rows[IS_CORE].to_numpy()
-        self.clock, own_deadline, self.expiry = (rows[name].to_numpy() for name in (CLOCK, DEADLINE, EXPIRY))
-        at = np.arange(size)
+        self.size = rows.num_rows
+        self.is_core, self.clock, self.expiry = (rows[name].to_numpy() for name in (IS_CORE, CLOCK, EXPIRY))
 
         begins = starts | np.append(False, self.clock[1:] > self.expiry[:-1])
         life = np.cumsum(begins) - 1
-        bounds = np.append(np.flatnonzero(begins), size)
+        bounds = np.append(np.flatnonzero(begins), self.size)
         self.life_end = bounds[life + 1]
         self.next_core = _next_true(self.is_core)
         self.first_lookup = _next_true(~self.is_core)[bounds[life]]
         if remembered:
-            self.first_lookup[life == 0] = size
-
-        # Adding an offset per lifetime lets one search, or one running maximum, serve all of them.
-        offset = life * (size + 1)
-        times, tick = np.unique(self.clock, return_inverse=True)
-        own_stop = np.searchsorted(offset + tick, offset + np.searchsorted(times, own_deadline, "right"))
-        own_stop = np.maximum(own_stop, at + 1)
-        setter = np.where((at < self.first_lookup) & (self.first_lookup < own_stop), self.first_lookup, at)
-        self.deadline, self.stop = own_deadline[setter], own_stop[setter]
+            self.first_lookup[life == 0] = self.size
 
-        lookups = np.flatnonzero(~self.is_core)
-        versions = rows[VERSION].fill_null(0).to_numpy()[lookups]
-        oldest_first = np.append(-1, lookups[np.argsort(versions, kind="stable")])
-        rank = np.zeros(size, np.int64)
-        rank[oldest_first[1:]] = np.arange(1, len(oldest_first))
-        self.newest = oldest_first[np.maximum.accumulate(offset + rank) - offset]
+        # Added to ranks, this lets one search, or one running maximum, serve all lifetimes at once.
+        offset = life * (self.size + 1)
+        self.deadline, self.stop = self._buffers(rows[DEADLINE].to_numpy(), offset)
+        self.newest = self._newest(rows[VERSION].fill_null(0).to_numpy(), offset)
 
     def openers(self) -> np.ndarray:
         """The cores that find none waiting."""
@@ -87,48 +84,98 @@ class Timers:
             row = successor[row]
         return np.array(found, np.int64)
 
+    def _buffers(self, own_deadline: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A buffer keeps its opener's deadline, unless the lifetime's first lookup falls inside it."""
+        at = np.arange(self.size)
+        times, rank = np.unique(self.clock, return_inverse=True)
+        first_past_deadline = np.searchsorted(offset + rank, offset + np.searchsorted(times, own_deadline, "right"))
+        own_stop = np.maximum(first_past_deadline, at + 1)
+        setter = np.where((at < self.first_lookup) & (self.first_lookup < own_stop), self.first_lookup, at)
+        return own_deadline[setter], own_stop[setter]
+
+    def _newest(self, versions: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """The sort is stable, so of equal versions the one taken last ranks highest. Cores have rank 0."""
+        lookups = np.flatnonzero(~self.is_core)
+        by_rank = np.append(-1, lookups[np.argsort(versions[lookups], kind="stable")])
+        rank = np.zeros(self.size, np.int64)
+        rank[by_rank[1:]] = np.arange(1, len(by_rank))
+        return by_rank[np.maximum.accumulate(offset + rank) - offset]
+
 
-def fire(rows: pa.Table, keys: Sequence[str], take: Sequence[str], until: int) -> pa.Table:
-    """Apply whole groups of sorted rows, then the timers that lie before ``until``.
+@dataclass(frozen=True)
+class TimerTask:
+    """What a task does with its timeline rows.
 
-    Returns every core with its buffer's timers and lookup, and each lookup that is still remembered.
-    ``KEPT`` marks the rows that remain as state. At the end of a slice of a hot key no timer fires,
-    because that depends on the slices after it.
+    Attributes:
+        key, sequence, take: Column names, as in ``Layout``.
+        until: The timers before this time fire.
+        lengths: Buffer lengths to try, in seconds. Each is added to the rows' deadlines in a run of its own.
     """
-    starts = group_starts(rows, [*keys, SLICE])
-    timers = Timers(rows, starts)
-    final = rows[SLICE].to_numpy() == WHOLE
-    ends = np.append(starts[1:], True)
-
-    cores = np.flatnonzero(timers.is_core)
-    openers = timers.openers()
-    opener = openers[np.searchsorted(openers, cores, "right") - 1]
-    last, deadline = timers.stop[opener] - 1, timers.deadline[opener]
-    waiting = ends[last] & (~final[last] | (np.minimum(deadline, timers.expiry[last]) >= until))
-
-    alive = np.flatnonzero(ends & final & (timers.newest >= 0) & (timers.expiry >= until))
-    unset = np.full(len(alive), EARLIEST)
-    newest = timers.newest[np.append(last, alive)]
-    lookups = rows.select(take).take(pa.array(newest, mask=newest < 0))
-    changed = {
-        CLOCK: np.append(timers.clock[cores], unset),
-        DEADLINE: np.append(deadline, unset),
-        EXPIRY: timers.expiry[np.append(last, alive)],
-        **{name: lookups[name] for name in take},
-        MATCHED: newest >= 0,
-        KEPT: np.append(waiting, np.ones(len(alive), bool)),
-    }
-    chosen = np.append(cores, timers.newest[alive])
-    names = [*rows.column_names, MATCHED, KEPT]
-    return pa.table({name: changed[name] if name in changed else rows[name].take(chosen) for name in names})
-
-
-def fire_partition(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], take: Sequence[str], until: int
-) -> Iterator[pa.RecordBatch]:
-    """``fire`` over a sorted partition. Only the group that a batch ends in is held back."""
-    for rows in _whole_groups(batches, [*keys, SLICE]):
-        yield from fire(rows, keys, take, until).to_batches(_OUTPUT_BATCH_ROWS)
+
+    key: str
+    sequence: Sequence[str]
+    take: Sequence[str]
+    until: int = END_OF_INPUT
+    lengths: Sequence[int] = ()
+
+    @property
+    def order(self) -> list[str]:
+        return [CLOCK, IS_CORE, *self.sequence]
+
+    @staticmethod
+    def fired_schema(timeline: StructType) -> StructType:
+        return StructType([*timeline.toNullable(), *[StructField(flag, BooleanType()) for flag in FLAGS]])
+
+    def fire_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``fire`` over a partition, a few groups at a time."""
+        for groups in _whole_groups(batches):
+            for rows in self.runs(groups.drop_columns(GROUP)):
+                yield from self.fire(rows).to_batches(_OUTPUT_BATCH_ROWS)
+
+    def runs(self, rows: pa.Table) -> Iterator[pa.Table]:
+        """The rows in the order in which they are taken: once, or once for each of the ``lengths``."""
+        order = [(name, "ascending") for name in (self.key, SLICE, *self.order)]
+        rows = rows.combine_chunks().sort_by(order, null_placement="at_start")
+        if not self.lengths:
+            yield rows
+        for length in self.lengths:
+            deadline = pc.add(rows[DEADLINE], pc.if_else(rows[LENGTH].is_null(), length * SECOND, 0))
+            run = _with_columns(rows, {DEADLINE: deadline, LENGTH: rows[LENGTH].fill_null(length)})
+            yield run.filter(pc.equal(run[LENGTH], length))
+
+    def fire(self, rows: pa.Table) -> pa.Table:
+        """Apply whole groups of sorted rows, then the timers that lie before ``until``.
+
+        Returns every core with its buffer's timers and lookup, and each lookup that is still remembered.
+        ``KEPT`` marks the rows that remain as state. At the end of a slice of a hot key no timer fires,
+        because that depends on the slices after it.
+        """
+        starts = group_starts(rows, [self.key, SLICE])
+        ends = np.append(starts[1:], True)
+        is_whole = rows[SLICE].to_numpy() == WHOLE
+        timers = Timers(rows, starts)
+
+        cores, openers = np.flatnonzero(timers.is_core), timers.openers()
+        opener = openers[np.searchsorted(openers, cores, "right") - 1]
+        last, deadline = timers.stop[opener] - 1, timers.deadline[opener]
+        waiting = ends[last] & (~is_whole[last] | (np.minimum(deadline, timers.expiry[last]) >= self.until))
+
+        remembering = np.flatnonzero(ends & is_whole & (timers.newest >= 0) & (timers.expiry >= self.until))
+        in_front, yes = np.full(len(remembering), EARLIEST), np.ones(len(remembering), bool)
+        state_at = np.append(last, remembering)
+        newest = timers.newest[state_at]
+        return _with_columns(
+            rows.take(np.append(cores, timers.newest[remembering])),
+            {
+                **{name: rows[name].take(pa.array(newest, mask=newest < 0)) for name in self.take},
+                CLOCK: np.append(timers.clock[cores], in_front),
+                DEADLINE: np.append(deadline, in_front),
+                EXPIRY: timers.expiry[state_at],
+                MATCHED: newest >= 0,
+                OPENS: np.append(opener == cores, ~yes),
+                KEPT: np.append(waiting, yes),
+            },
+        )
 
 
 def group_starts(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
@@ -139,10 +186,11 @@ def group_starts(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.
     return starts
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.Table]:
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Only the group that a batch ends in is held back."""
     pending = []
     for batch in batches:
-        cut = np.flatnonzero(group_starts(batch, columns)).max(initial=0)
+        cut = np.flatnonzero(group_starts(batch, [GROUP])).max(initial=0)
         if cut:
             yield pa.Table.from_batches([*pending, batch[:cut]])
             pending = []
@@ -151,6 +199,10 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) ->
         yield pa.Table.from_batches(pending)
 
 
+def _with_columns(rows: pa.Table, columns: Mapping[str, object]) -> pa.Table:
+    return pa.table({**dict(zip(rows.column_names, rows.columns)), **columns})
+
+
 def _next_true(flags: np.ndarray) -> np.ndarray:
     marks = np.append(np.where(flags, np.arange(len(flags)), len(flags)), len(flags))
     return np.minimum.accumulate(marks[::-1])[::-1]

@@ -104,23 +104,22 @@ def order_disagreements(cores: DataFrame, lookups: DataFrame, rules: Rules = Rul
 
 
 def prewarm_gain(cores: DataFrame, lookups: DataFrame, archive: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per event date, how many cores find a lookup after a cold start and after one pre-warmed from ``archive``."""
+    """Per event date, how many cores find a lookup after a cold start and after one pre-warmed from ``archive``.
 
-    def run(known: DataFrame, warm: bool) -> DataFrame:
-        layout = Layout(carry=("event_time",))
-        return replay(unite(keyed(cores), known), layout, rules).withColumn("warm", F.lit(warm))
-
-    live = dated(lookups)
-    prewarmed = live.unionByName(prewarm_lookups(archive), allowMissingColumns=True)
-    warm, matched = F.col("warm"), F.col("matched")
+    One more lookup takes no match away, and the unmatched cores are the first of their lifetimes. So the
+    warm run needs only those cores and the archive.
+    """
+    layout = Layout(carry=("event_time",), sequence=(), take=())
+    missed = replay(usable_events(cores, lookups), layout, rules).where("NOT matched").select("id", "event_time")
+    retried = replay(reusable(unite(missed, prewarm_lookups(archive))), layout, rules)
+    all_cores, missed_cold, missed_warm = F.count_if(F.isnull("matched")), F.count("matched"), F.count_if(~F.col("matched"))
     return (
-        run(live, warm=False)
-        .unionByName(run(prewarmed, warm=True))
+        retried.unionByName(keyed(cores), allowMissingColumns=True)
         .groupBy(utc_date("event_time").alias("event_date"))
         .agg(
-            F.count_if(warm).alias("cores"),
-            F.count_if(matched & ~warm).alias("matched_cold"),
-            F.count_if(matched & warm).alias("matched_warm"),
+            all_cores.alias("cores"),
+            (all_cores - missed_cold).alias("matched_cold"),
+            (all_cores - missed_warm).alias("matched_warm"),
         )
     )
 

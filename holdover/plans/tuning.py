@@ -2,55 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdover.functions.columns import exact_sum
 from holdover.functions.times import DAY, SECOND, micros_between
 from holdover.operators.events import keyed, unite, usable_events
 from holdover.operators.joins import attach
-from holdover.operators.lifetimes import lifetimes, running_state, stretches
+from holdover.operators.lifetimes import lifetimes, stretches
 from holdover.operators.lookups import first_lookup_times
-from holdover.operators.replay import VARIANT, replay_variants
+from holdover.operators.ordered import before, so_far
+from holdover.operators.replay import replay, replay_lengths
+from holdover.operators.slicing import reusable
 from holdover.rules import Layout, Rules
 from holdover.storage import materialised
 
 # Whether a core finds a lookup, and when it leaves, depends neither on versions nor on the order of ties.
-_TIMES_ONLY = Layout(version="event_time", sequence=(), carry=("event_time",), take=())
+_TIMES_ONLY = Layout(version="event_time", sequence=(), take=())
 _PROBES_PER_PASS = 15
 
 
 def buffer_sweep(cores: DataFrame, lookups: DataFrame, lengths: Sequence[int], rules: Rules = Rules()) -> DataFrame:
     """Per buffer length in seconds: the cores with and without a lookup, the releases and the mean wait."""
-    variants = {length: replace(rules, buffer_seconds=length) for length in lengths}
-    mean_wait = F.try_divide(F.col("wait_us").cast("double"), F.col("matched") + F.col("unmatched")) / SECOND
-    return _totals(usable_events(cores, lookups), variants).select(
-        F.col(VARIANT).alias("buffer_seconds"), "matched", "unmatched", "flushes", mean_wait.alias("mean_wait_seconds")
+    released = replay_lengths(usable_events(cores, lookups), replace(_TIMES_ONLY, carry=("event_time",)), rules, lengths)
+    return (
+        _with_blanks(released, "buffer_seconds", lengths)
+        .groupBy("buffer_seconds")
+        .agg(
+            F.count_if("matched").alias("matched"),
+            F.count_if(~F.col("matched")).alias("unmatched"),
+            F.count_if("opened_buffer").alias("flushes"),
+            (F.avg(micros_between("event_time", "flushed_at")) / SECOND).alias("mean_wait_seconds"),
+        )
     )
 
 
 def retention_sweep(cores: DataFrame, lookups: DataFrame, days: Sequence[int], rules: Rules = Rules()) -> DataFrame:
-    """Per retention in days: the cores with and without a lookup, and for how many days in all ids hold state."""
-    events = usable_events(cores, lookups)
-    variants = {length: replace(rules, retention_seconds=length * DAY // SECOND) for length in days}
-
-    # A longer retention keeps the lifetimes of the shortest one and more of each gap after them.
-    shortest = running_state(stretches(events), variants[min(days)])
-    ends = shortest.where("next_event_time IS NULL OR next_event_time > expires_at")
-    idle = F.least(micros_between("last_event_time", "next_event_time"), F.col(VARIANT) * F.lit(DAY))
-    held = (
-        ends.withColumn(VARIANT, F.explode(F.lit(list(variants))))
-        .groupBy(VARIANT)
-        .agg(exact_sum(micros_between("first_event_time", "last_event_time") + idle).alias("held_us"))
+    """Per retention in days: the cores with and without a lookup, and for how many days in all ids hold state.
+
+    One replay, under the shortest retention, is enough. A longer one joins some of its lifetimes. Each of
+    those either inherits a lookup, which serves all its cores, or runs exactly as before.
+    """
+    rules = replace(rules, retention_seconds=min(days) * DAY // SECOND)
+    lives = _stored_lifetimes(cores, lookups, rules)
+    early = replay(reusable(_cold_starts(cores, lives)), replace(_TIMES_ONLY, carry=("session_no",)), rules)
+    too_early = early.where("NOT matched").groupBy("id", "session_no").agg(F.count("*").alias("too_early"))
+
+    in_order = Window.partitionBy("id").orderBy("session_no")
+    since_lookup = so_far(Window.partitionBy("id", "lookups_before").orderBy("session_no"))
+    spaced = lives.join(too_early, ["id", "session_no"], "left").withColumns(
+        {
+            "gap": micros_between(F.lag("last_event_time").over(in_order), "first_event_time"),
+            "lookups_before": F.sum("lookups").over(before(in_order)),
+        }
     )
-    state_days = F.coalesce(F.col("held_us").cast("double") / DAY, F.lit(0.0))
-    return (
-        _totals(events, variants)
-        .join(held, VARIANT, "left")
-        .select(F.col(VARIANT).alias("retention_days"), "matched", "unmatched", state_days.alias("state_days"))
+    retention = F.col("retention_days") * F.lit(DAY)
+    inherits = (F.col("lookups_before") > 0) & (F.col("longest_gap") <= retention)
+    unmatched = F.when(inherits, 0).when(F.col("lookups") == 0, F.col("cores")).otherwise(F.col("too_early"))
+    held = micros_between("first_event_time", "last_event_time") + F.least("gap", retention)
+    cases = spaced.withColumn("longest_gap", F.max("gap").over(since_lookup)).withColumn(
+        "retention_days", F.explode(F.lit(sorted(set(days))))
+    )
+    totals = (
+        _with_blanks(cases, "retention_days", days)
+        .groupBy("retention_days")
+        .agg(F.sum("cores").alias("cores"), F.sum(unmatched).alias("unmatched"), exact_sum(held).alias("held"))
+    )
+    return totals.fillna(0).selectExpr(
+        "retention_days", "cores - unmatched AS matched", "unmatched", f"double(held) / {DAY} AS state_days"
     )
 
 
@@ -62,20 +84,27 @@ def sufficient_buffer(
     The matches need not rise with the length. The search keeps a length that misses the target and a
     greater one that reaches it, and narrows the two down until they are adjacent.
     """
-    matches = _MatchCounter(cores, lookups, rules)
-    low, high = 1, longest
-    counts = matches.at(_probes(low, high))
-    target = -(-((100 - percent) * counts[low] + percent * counts[high]) // 100)
-    if counts[low] >= target:
-        high = low
-    while high - low > 1:
-        probes = _probes(low, high)
-        counts |= matches.at(length for length in probes if length not in counts)
-        high = min(length for length in probes if counts[length] >= target)
-        low = max(length for length in probes if length < high)
+    lives = _stored_lifetimes(cores, lookups, rules)
+    cold_starts = materialised(_cold_starts(cores, lives))
+    possible = lives.where("lookups > 0").agg(F.sum("cores")).first()[0] or 0
+
+    def matches_between(low: int, high: int) -> dict[int, int]:
+        lengths = [low + (high - low) * step // (_PROBES_PER_PASS + 1) for step in range(_PROBES_PER_PASS + 2)]
+        released = replay_lengths(cold_starts, _TIMES_ONLY, rules, lengths)
+        missed = dict(released.where("NOT matched").groupBy("buffer_seconds").count().collect())
+        return {length: possible - missed.get(length, 0) for length in lengths}
+
+    matches = matches_between(1, longest)
+    target = ((100 - percent) * matches[1] + percent * matches[longest] + 99) // 100
+    while True:
+        enough = min(length for length, count in matches.items() if count >= target)
+        too_short = max((length for length in matches if length < enough), default=0)
+        if too_short == enough - 1:
+            break
+        matches = matches_between(too_short, enough)
     return cores.sparkSession.range(1).select(
-        F.lit(high).alias("buffer_seconds"),
-        F.lit(counts[high]).cast("bigint").alias("matched_cores"),
+        F.lit(enough).alias("buffer_seconds"),
+        F.lit(matches[enough]).cast("bigint").alias("matched_cores"),
         F.lit(target).cast("bigint").alias("target_cores"),
     )
 
@@ -90,45 +119,23 @@ def wait_quantiles(cores: DataFrame, lookups: DataFrame, percentiles: Sequence[i
     return rows.select("percentile", "waits", "wait_us")
 
 
-class _MatchCounter:
-    """Counts the cores that find a lookup, for many buffer lengths, without replaying all of them each time.
+def _stored_lifetimes(cores: DataFrame, lookups: DataFrame, rules: Rules) -> DataFrame:
+    return materialised(lifetimes(stretches(usable_events(cores, lookups)), rules).drop("newest_lookup", "expires_at"))
 
-    From its lifetime's first lookup on, every core finds one, and in a lifetime without lookups none
-    does. Only the cores before a first lookup depend on the buffer.
-    """
-
-    def __init__(self, cores: DataFrame, lookups: DataFrame, rules: Rules) -> None:
-        lives = lifetimes(stretches(usable_events(cores, lookups)), rules).where("lookups > 0")
-        lives = materialised(lives.select("id", "first_event_time", "first_lookup_time", "cores"))
-        cold = lives.where("first_event_time < first_lookup_time")
-        early = cores.join(cold, "id").where("first_event_time <= event_time AND event_time < first_lookup_time")
-        first_lookups = cold.select("id", F.col("first_lookup_time").alias("event_time"))
-        self._rules = rules
-        self._open = materialised(unite(early.select("id", "event_time"), first_lookups))
-        self._possible = lives.agg(F.sum("cores")).first()[0] or 0
-
-    def at(self, lengths: Iterable[int]) -> dict[int, int]:
-        variants = {length: replace(self._rules, buffer_seconds=length) for length in lengths}
-        missed = _totals(self._open, variants).select(VARIANT, "unmatched").collect() if variants else []
-        return {length: self._possible - unmatched for length, unmatched in missed}
 
+def _cold_starts(cores: DataFrame, lives: DataFrame) -> DataFrame:
+    """The cores that precede their lifetime's first lookup, and those lookups.
 
-def _probes(low: int, high: int) -> list[int]:
-    """``low``, ``high`` and evenly spaced lengths between them."""
-    return sorted({low + (high - low) * step // (_PROBES_PER_PASS + 1) for step in range(_PROBES_PER_PASS + 2)})
+    Only for these does the buffer decide whether they are matched. From the first lookup on every core
+    is, and in a lifetime without lookups none is.
+    """
+    cold = lives.where("first_event_time < first_lookup_time")
+    early = cores.join(cold, "id").where("first_event_time <= event_time AND event_time < first_lookup_time")
+    first_lookups = cold.select("id", "session_no", F.col("first_lookup_time").alias("event_time"))
+    return unite(early.select("id", "session_no", "event_time"), first_lookups)
 
 
-def _totals(events: DataFrame, variants: Mapping[int, Rules]) -> DataFrame:
-    """One row of totals per variant, also if there are no cores."""
-    released = replay_variants(events, _TIMES_ONLY, variants)
-    blanks = events.sparkSession.range(1).select(F.explode(F.lit(list(variants))).alias(VARIANT))
-    return (
-        released.unionByName(blanks, allowMissingColumns=True)
-        .groupBy(VARIANT)
-        .agg(
-            F.count_if("matched").alias("matched"),
-            F.count_if(~F.col("matched")).alias("unmatched"),
-            F.count_distinct("id", "flushed_at").alias("flushes"),
-            exact_sum(micros_between("event_time", "flushed_at")).alias("wait_us"),
-        )
-    )
+def _with_blanks(rows: DataFrame, column: str, values: Sequence[int]) -> DataFrame:
+    """Add an otherwise null row for each value, so that it gets a total also if there is no input."""
+    blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+    return rows.unionByName(blanks, allowMissingColumns=True)

@@ -13,12 +13,13 @@ from holdover.session import temporary_settings
 from holdover.sinks.delivery import Sink
 from holdover.storage import Folder, is_local
 
-# For state that grows with the number of keys: keep it on disk, and upload only its changes.
+# For state that grows with the number of keys: keep it on disk, upload only its changes, and write without reading.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _IDENTITY = "identity"

@@ -29,6 +29,8 @@ from holdover.streaming.job import LARGE_STATE, StreamJob
 
 _POLL_SECONDS = 0.05
 
+_Release = Row("key", "deadline", "content", "lookup", "now")
+
 
 class RealTimeEnrichment(StreamJob):
     """Enriches a streaming union of cores and lookups.
@@ -167,39 +169,48 @@ class _Buffer(StatefulProcessor):
         self._status = handle.getValueState("status", self._status_schema, ttlDurationMs=self._retention_ms)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.handleInputRows(key, [initialState], timerValues)
+        _, *newest = self._read_status()
+        self._status.update((None, *self._newer(newest, initialState)))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        armed, lookup, *rank = self._read_status()
-        had_lookup, core_deadlines, lookup_deadlines = lookup is not None, set(), set()
+        armed, *newest = self._read_status()
+        had_lookup, cores, lookup_deadlines = newest[0] is not None, [], []
         for parcel in rows:
             if parcel.is_core:
-                self._waiting.appendValue((parcel.content,))
-                core_deadlines.add(parcel.deadline)
-                continue
-            lookup_deadlines.add(parcel.deadline)
-            own_rank = [parcel[name] for name in self._status_schema.names[2:]]
-            if lookup is None or own_rank >= rank:
-                lookup, rank = parcel.content, own_rank
+                cores.append(parcel)
+            else:
+                lookup_deadlines.append(parcel.deadline)
+                newest = self._newer(newest, parcel)
 
         if armed is None:
-            deadline = min(core_deadlines, default=None)
+            deadline = min((parcel.deadline for parcel in cores), default=None)
         else:
             deadline = armed if had_lookup else min(lookup_deadlines, default=armed)
+
+        now = timerValues.getCurrentProcessingTimeInMs()
+        if armed is None and cores and deadline <= now:
+            # Cores that are overdue on arrival, as in a backlog, need not be stored first.
+            yield from (_Release(key[0], deadline, parcel.content, newest[0], now) for parcel in cores)
+            deadline = None
+        elif cores:
+            self._waiting.appendList([(parcel.content,) for parcel in cores])
+
         if deadline != armed:
             self._timers.registerTimer(deadline)
             if armed is not None:
                 self._timers.deleteTimer(armed)
-        self._status.update((deadline, lookup, *rank))
-        return iter(())
+        self._status.update((deadline, *newest))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        _, lookup, *rank = self._read_status()
+        _, *newest = self._read_status()
         deadline, now = expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentProcessingTimeInMs()
-        for (content,) in self._waiting.get():
-            yield Row(key=key[0], deadline=deadline, content=content, lookup=lookup, now=now)
+        yield from (_Release(key[0], deadline, content, newest[0], now) for (content,) in self._waiting.get())
         self._waiting.clear()
-        self._status.update((None, lookup, *rank))
+        self._status.update((None, *newest))
 
     def _read_status(self) -> Sequence:
         return self._status.get() or [None] * len(self._status_schema)
+
+    def _newer(self, newest: list, parcel: Row) -> list:
+        arrived = [parcel[name] for name in self._status_schema.names[1:]]
+        return arrived if newest[0] is None or arrived[1:] >= newest[1:] else newest

@@ -32,7 +32,10 @@ _SECONDS = (-3601, -60, -31, -30, -29.5, -20, -5, -0.000001, 0, 0, 0.000001, 0.5
 _DELAYS = (0, 0, 0, 0, 0.25, 2, -3, 30, 45, 600, 600.000001, 4000, 30 * 86_400, 45 * 86_400)
 _IDS = (None, 0, -1, 2**63 - 1, -(2**63), *range(2, 60))
 _HOT_ID = 1
-_COLORS = (None, "", "red", "Red", "red ", "rosé", "rosé", 'so-called "sand"\\', "two\nlines ", "\U0001f7e2")
+_COLORS = (
+    *(None, "", "red", "Red", "red ", "ros\xe9", "rose\N{COMBINING ACUTE ACCENT}"),
+    *('so-called "sand"\\', "two\nlines\N{LINE SEPARATOR}", "\N{LARGE GREEN CIRCLE}"),
+)
 _BAD_TIMES = (None, "", "2025-05-01T00:00:00", "2025-02-30T00:00:00Z", "2025-05-01T00:00:00.123456789Z")
 # Corrupted on purpose.
 _BAD_PAYLOADS = (None, "", "{", "[]", "{}", "null", "{} {}", "{'id': 1}", '{"id": 1, "color": 2}', '{"serial_number": "x"}')

@@ -42,12 +42,12 @@ def _micros(seconds: float) -> int:
     return int(f"{seconds:.6f}".replace(".", ""))
 
 
-def outcomes(events: list[Event], rules: Rules = Rules()) -> list[tuple[Event, Event | None, int]]:
-    """Each core with the lookup that it leaves with and the time of the timer that releases it."""
+def releases(events: list[Event], rules: Rules = Rules()) -> list[tuple[list[Event], Event | None, int]]:
+    """Each buffer's cores, with the lookup that they leave with and the time of the timer that releases them."""
     by_key = defaultdict(list)
     for event in events:
         by_key[event.id].append(event)
-    return [outcome for rows in by_key.values() for outcome in _one_key(rows, rules)]
+    return [release for rows in by_key.values() for release in _one_key(rows, rules)]
 
 
 def _one_key(rows: list[Event], rules: Rules):
@@ -57,7 +57,7 @@ def _one_key(rows: list[Event], rules: Rules):
     waiting, newest, deadline, expiry = [], None, None, None
     for row in sorted(rows, key=lambda row: (clock(row), row.kind == "core", row.message_id)):
         if waiting and clock(row) > min(deadline, expiry):
-            yield from ((one, newest, min(deadline, expiry)) for one in waiting)
+            yield waiting, newest, min(deadline, expiry)
             waiting = []
         if expiry is not None and clock(row) > expiry:
             newest = None
@@ -69,12 +69,14 @@ def _one_key(rows: list[Event], rules: Rules):
         elif newest is None or row.version >= newest.version:
             newest = row
         expiry = row.event + rules.retention_seconds * SECOND
-    yield from ((one, newest, min(deadline, expiry)) for one in waiting)
+    if waiting:
+        yield waiting, newest, min(deadline, expiry)
 
 
 def expected_rows(events: list[Event], rules: Rules = Rules()) -> list[tuple]:
     """(id, message id, serial number, release time) of every core."""
-    return [(one.id, one.message_id, found and found.serial, at) for one, found, at in outcomes(events, rules)]
+    buffers = releases(events, rules)
+    return [(one.id, one.message_id, found and found.serial, at) for cores, found, at in buffers for one in cores]
 
 
 def result_rows(released: DataFrame) -> list[tuple]:

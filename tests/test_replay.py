@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdover import Clock, Layout, Rules, replay
-from holdover.operators.replay import VARIANT, advance, released, remaining, replay_variants, timeline
+from holdover.operators.replay import advance, released, remaining, replay_lengths, timeline
 from holdover.operators.timers import CLOCK
 from holdover.session import temporary_settings
-from tests.model import SECOND, core, event_frame, expected_rows, lookup, random_events, result_rows
+from tests.model import SECOND, core, event_frame, expected_rows, lookup, random_events, releases, result_rows
 
 LAYOUT = Layout(carry=("message_id",))
 DAYS_30 = 30 * 86_400
@@ -95,11 +95,13 @@ def test_stopping_and_continuing_from_the_state_changes_nothing(spark, either_sl
     assert early and max(row[3] for row in early) < cut
 
 
-def test_variants_equal_separate_replays(spark, either_slicing):
-    events, variants = random_events(seed=4), {0: Rules(0, 20), 1: Rules(1, 5), 15: Rules(15, 60)}
-    result = spark.createDataFrame(replay_variants(event_frame(spark, events), LAYOUT, variants).toArrow())
-    for number, rules in variants.items():
-        assert Counter(result_rows(result.where(F.col(VARIANT) == number))) == Counter(expected_rows(events, rules))
+def test_several_lengths_equal_separate_replays(spark, either_slicing):
+    events, lengths = random_events(seed=4), (0, 1, 15)
+    result = spark.createDataFrame(replay_lengths(event_frame(spark, events), LAYOUT, Rules(5, 20), lengths).toArrow())
+    for length in lengths:
+        run, rules = result.where(F.col("buffer_seconds") == length), Rules(length, 20)
+        assert Counter(result_rows(run)) == Counter(expected_rows(events, rules))
+        assert run.where("opened_buffer").count() == len(releases(events, rules))
 
 
 def test_keys_may_be_text(spark, either_slicing):
@@ -120,6 +122,13 @@ def test_a_row_of_unknown_kind_fails(spark):
         replay(events, LAYOUT).collect()
 
 
+@pytest.mark.parametrize("column", ["id", "event_time", "payload_ts"])
+def test_a_row_without_a_key_or_time_fails(spark, column):
+    events = event_frame(spark, [lookup(7, 0)]).withColumn(column, F.nullif(F.col(column), F.col(column)))
+    with pytest.raises(PySparkException, match=f"{column} is null"):
+        replay(events, LAYOUT).collect()
+
+
 @pytest.mark.parametrize(("buffer", "retention"), [(30, 30), (31, 30), (-1, 30)])
 def test_the_buffer_must_be_shorter_than_the_retention(buffer, retention):
     with pytest.raises(ValueError, match="shorter than the retention"):

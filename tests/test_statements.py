@@ -23,7 +23,7 @@ def folder(request, spark, data_root, tmp_path_factory):
     elif request.param == "empty":
         yield write_tables(tmp_path_factory.mktemp("empty"))
     else:
-        with temporary_settings(spark, {SLICE_ROWS_SETTING: "20"}):
+        with temporary_settings(spark, {SLICE_ROWS_SETTING: "15"}):
             yield write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
