@@ -91,27 +91,28 @@ class ChangeFeed(OrderedStream):
 def publish_prewarm(archive: DataFrame, destination: str) -> FolderTopic:
     """Publish each id's newest archived lookup to a folder that a new job can read as its lookup topic.
 
-    The messages keep their original event times, and their ids number them in that order, from 1.
+    A message has its original event time as both of its stamps, so a job takes it before the live
+    messages on either clock. The message ids number them in that order, from 1.
     """
     newest = newest_usable(require_schema(archive, ARCHIVE, "archive"), "serial_number", "payload_time", "event_time")
     numbered = Ordered(materialised(newest), [], ["event_time", "id"]).with_running(message_id=position()).rows()
     payload = F.to_json(F.struct("id", "serial_number", F.col("payload_time").alias("timestamp")))
     topic = FolderTopic(archive.sparkSession, destination, f"{BYTE_MESSAGES}, id bigint")
-    topic.publish(numbered.withColumns({"payload": payload.cast("binary"), "publish_time": F.current_timestamp()}))
+    topic.publish(numbered.withColumns({"payload": payload.cast("binary"), "publish_time": F.col("event_time")}))
     return topic
 
 
 def compact_archive(archive: DataFrame, output_folder: str, rules: Rules = Rules()) -> DataFrame:
-    """Write and return the table ``compacted``: each id's newest lookup, and all from the last retention period.
+    """Create and return the table ``compacted``: each id's newest lookup, and all from the last retention period.
 
     Rows without an id or a valid payload time go to the table ``skipped``. The archive is not changed.
     """
     archive, output = require_schema(archive, ARCHIVE, "archive"), Folder(archive.sparkSession, output_folder)
-    output.write_table("skipped", with_payload_ts(archive).where("id IS NULL OR payload_ts IS NULL").drop("payload_ts"))
+    output.create_table("skipped", with_payload_ts(archive).where("id IS NULL OR payload_ts IS NULL").drop("payload_ts"))
 
     usable = dated(archive)
     horizon = usable.select(plus_seconds(F.max("event_time"), -rules.retention_seconds)).scalar()
     recent = usable.where(F.col("event_time") >= horizon).select(*archive.columns, F.lit(False).alias("is_newest"))
     newest = newest_per_id(usable, *archive.drop("id").columns).withColumn("is_newest", F.lit(True))
     kept = recent.unionByName(newest).groupBy(*archive.columns).agg(F.bool_or("is_newest").alias("is_newest"))
-    return output.write_table("compacted", kept)
+    return output.create_table("compacted", kept)

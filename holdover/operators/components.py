@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.operators.joins import attach
+from holdover.operators.slicing import reusable
 from holdover.storage import materialised
 
 
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFra
     edges = _simplified(edges)
     while edges.count() > task_edges:
         moves.append(materialised(_contraction(edges, seed=len(moves))))
-        edges = _simplified(_moved(_moved(edges, "a", moves[-1]), "b", moves[-1]))
+        edges = _simplified(_moved(reusable(_moved(edges, "a", moves[-1])), "b", moves[-1]))
 
     labels = edges.repartition(1).mapInArrow(_settle, "node bigint, component bigint")
     for move in reversed(moves):
@@ -52,7 +54,8 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
 
 def _moved(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
     targets = move.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    return rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+    moved = attach(rows, targets, column, "left")
+    return moved.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
 def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

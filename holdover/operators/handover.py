@@ -1,60 +1,38 @@
 """Run the timers of a hot key in parallel, one task per slice, with exact results.
 
-A slice needs three things from the slices before it: the remembered lookup, the expiry, and the
-deadline of a buffer that is still open. It is a prefix computation in three steps:
+Each slice needs the state that the slices before it leave. That is a prefix computation in three steps:
 
-1. Each slice tabulates the deadline that it would pass on for every deadline it might inherit.
-2. One pass over those tables, a row per slice, finds what each slice does inherit. That state is
-   written as rows: the lookup, and a *stand-in* core for the cores that wait in earlier slices.
+1. Each slice is reduced to its ``Effect``.
+2. Chaining the effects gives the state before each slice. It is written as timeline rows: the
+   remembered lookup, and a *stand-in* core for the cores that wait in earlier slices.
 3. Each slice fires with its inherited rows in front. Cores that still wait at its end share the
    outcome of the first later stand-in that is released.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdover.functions.times import EARLIEST
+from holdover.operators.effects import BEFORE_ALL, EFFECT_COLUMNS, Effect
 from holdover.operators.slicing import SLICE, WHOLE, join_slice_facts
-from holdover.operators.timers import (
-    CLOCK,
-    DEADLINE,
-    EXPIRY,
-    IS_CORE,
-    KEPT,
-    LENGTH,
-    MATCHED,
-    VERSION,
-    Timers,
-    TimerTask,
-    group_starts,
-)
-
-# The clock of inherited rows, which come before all others.
-_INHERITED = EARLIEST - 1
-# Deadlines that stand for "no buffer is open" and "the inherited buffer is still open".
-_NO_DEADLINE = -(2**63)
-_UNCHANGED = _NO_DEADLINE + 1
-
-# What a slice's summary adds to the timeline columns. ``_inherits`` has the ascending lower bounds of the
-# cases; the other two arrays what is passed on in each, without and with a lookup remembered at the start.
-_SUMMARY = "_inherits array<long>, _passes_cold array<long>, _passes_warm array<long>, _one_lifetime boolean"
+from holdover.operators.timers import CLOCK, DEADLINE, EXPIRY, IS_CORE, KEPT, LENGTH, MATCHED, VERSION, TimerTask
+from holdover.storage import materialised
+
+# The most effects that one task chains. More are chained as a tree.
+FAN_IN = 64
 
 
 @dataclass(frozen=True)
 class Handover:
-    """The steps above for one timeline.
-
-    Attributes:
-        grain: Every deadline is a multiple of this many microseconds.
-        reach: How far an inherited deadline can lie past a slice's first row, if that is known.
-    """
+    """The steps above for one timeline. ``grain`` and ``reach`` are as in ``Effect.of``."""
 
     task: TimerTask
     grain: int
@@ -69,21 +47,28 @@ class Handover:
     def _run(self) -> list[str]:
         return [self.task.key, LENGTH] if self.task.lengths else [self.task.key]
 
-    def inherited_rows(self, hot: DataFrame) -> DataFrame:
+    def inherited_rows(self, hot: DataFrame, slices: int) -> DataFrame:
         """Steps 1 and 2. The state after a key's last slice goes to the extra slice ``WHOLE``."""
-        timeline = hot.schema.toNullable()
-        summary = StructType([*timeline, *StructType.fromDDL(_SUMMARY)])
-        summaries = hot.groupBy(self.task.key, SLICE).applyInArrow(
-            lambda rows: pa.concat_tables(map(self._summarise, self.task.runs(rows))), summary
-        )
-        return summaries.groupBy(*self._run).applyInArrow(lambda rows: self._inherit(rows), timeline)
+
+        def effect_rows(rows: pa.Table) -> pa.Table:
+            number = rows[SLICE][0].as_py()
+            return pa.concat_tables(Effect.of(run, self.grain, self.reach).to_row(number) for run in self.task.runs(rows))
+
+        schema = StructType([*hot.schema.toNullable(), *StructType.fromDDL(EFFECT_COLUMNS)])
+        states = self._states_before(hot.groupBy(self.task.key, SLICE).applyInArrow(effect_rows, schema), slices)
+        kinds = F.when(F.isnull(VERSION), F.lit([True])).otherwise(F.lit([False, True]))
+        rows = states.withColumns({CLOCK: F.lit(BEFORE_ALL), DEADLINE: F.col("_cold")[0]})
+        return rows.withColumn(IS_CORE, F.explode(kinds)).select(*self.columns)
 
     def settle(self, fired: DataFrame, hot: DataFrame, inherited: DataFrame) -> DataFrame:
         """Step 3: complete the cores that ``fired`` left waiting at the end of a slice."""
+
+        def fire_stand_in(rows: pa.Table, state: pa.Table) -> pa.Table:
+            runs = self.task.runs(pa.concat_tables([state, rows], promote_options="default"))
+            return pa.concat_tables(self.task.fire(run).take([0]) for run in runs)
+
         slices = hot.groupBy(self.task.key, SLICE).cogroup(inherited.groupBy(self.task.key, SLICE))
-        stand_ins = slices.applyInArrow(
-            lambda rows, state: self._fire_stand_in(rows, state), self.task.fired_schema(hot.schema)
-        )
+        stand_ins = slices.applyInArrow(fire_stand_in, self.task.fired_schema(hot.schema))
         outcome = [DEADLINE, EXPIRY, MATCHED, KEPT, *self.task.take]
         settled = F.when(~F.col(KEPT) | (F.col(SLICE) == WHOLE), F.struct(*outcome))
         later = Window.partitionBy(*self._run).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
@@ -93,76 +78,36 @@ class Handover:
             open_ended = F.col(KEPT) & (F.col(SLICE) != WHOLE)
             return F.when(open_ended, F.col("_outcome")[name]).otherwise(F.col(name))
 
-        real = fired.where(~F.col(IS_CORE) | (F.col(CLOCK) != _INHERITED))
+        real = fired.where(~F.col(IS_CORE) | (F.col(CLOCK) != BEFORE_ALL))
         joined = join_slice_facts(real, outcomes, self._run)
         return joined.withColumns({name: completed(name) for name in outcome}).select(*fired.columns)
 
-    def _summarise(self, rows: pa.Table) -> pa.Table:
-        """The slice's newest lookup, or any core if none is remembered at its end, with the columns of ``_SUMMARY``."""
-        starts = group_starts(rows, [])
-        cold, warm = Timers(rows, starts), Timers(rows, starts, remembered=True)
-        # Inherited deadlines differ in effect only if a row lies between them.
-        head = cold.clock if self.reach is None else cold.clock[cold.clock <= cold.clock[0] + self.reach]
-        inherits = np.append(_NO_DEADLINE, np.unique(head + -head % self.grain))
-        passes = np.stack([_passed_on(timers, inherits) for timers in (cold, warm)])
-        changes = np.append(True, (passes[:, 1:] != passes[:, :-1]).any(axis=0))
-        remembered = cold.newest[-1] if cold.newest[-1] >= 0 else cold.size - 1
-        return pa.table(
-            {
-                **{name: rows[name].take([remembered]) for name in rows.column_names},
-                CLOCK: cold.clock[:1],
-                EXPIRY: cold.expiry[-1:],
-                "_inherits": [inherits[changes]],
-                "_passes_cold": [passes[0, changes]],
-                "_passes_warm": [passes[1, changes]],
-                "_one_lifetime": [cold.life_end[0] == cold.size],
-            }
-        )
-
-    def _inherit(self, summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by(SLICE)
-        facts = summaries.select([SLICE, IS_CORE, CLOCK, EXPIRY, VERSION, "_one_lifetime"]).to_pylist()
-        lookup, deadline, expiry = None, _NO_DEADLINE, _INHERITED
-        entries = []
-        for at, own in enumerate([*facts, {SLICE: WHOLE}]):
-            if lookup is not None:
-                entries.append((lookup, own[SLICE], False, _NO_DEADLINE, expiry))
-            entries.append((0, own[SLICE], True, deadline, expiry))
-            if own[SLICE] == WHOLE:
-                break
-            if own[CLOCK] > expiry:
-                lookup, deadline = None, _NO_DEADLINE
-            case = np.searchsorted(summaries["_inherits"][at].values.to_numpy(), deadline, "right") - 1
-            passed = summaries["_passes_cold" if lookup is None else "_passes_warm"][at].values[case].as_py()
-            deadline, expiry = deadline if passed == _UNCHANGED else passed, own[EXPIRY]
-            if not own["_one_lifetime"]:
-                lookup = None
-            if not own[IS_CORE] and (lookup is None or own[VERSION] >= facts[lookup][VERSION]):
-                lookup = at
-
-        source, *values = zip(*entries)
-        changed = {CLOCK: [_INHERITED] * len(source), **dict(zip((SLICE, IS_CORE, DEADLINE, EXPIRY), values))}
-        rows = summaries.select(self.columns).take(list(source))
-        return pa.table([changed.get(name, rows[name]) for name in self.columns], schema=rows.schema)
-
-    def _fire_stand_in(self, rows: pa.Table, state: pa.Table) -> pa.Table:
-        runs = self.task.runs(pa.concat_tables([state, rows.cast(state.schema)]))
-        return pa.concat_tables(self.task.fire(run).take([0]) for run in runs)
-
-
-def _passed_on(timers: Timers, inherited: np.ndarray) -> np.ndarray:
-    """For each inherited deadline, the deadline of the buffer that is open after the last row."""
-    size = timers.size
-    # Follow every chain of openers to its end, doubling the stride each time.
-    successor = timers.next_core[timers.stop]
-    last_opener = np.where(successor < size, successor, np.arange(size))
-    while not np.array_equal(further := last_opener[last_opener], last_opener):
-        last_opener = further
-    from_opener = np.append(np.where(timers.stop == size, timers.deadline, _NO_DEADLINE)[last_opener], _NO_DEADLINE)
-
-    stop = np.minimum(np.searchsorted(timers.clock, inherited, "right"), timers.life_end[0])
-    deadline = np.full(len(inherited), _UNCHANGED)
-    moved = timers.first_lookup[0] < stop
-    if moved.any():
-        stop[moved], deadline[moved] = timers.stop[timers.first_lookup[0]], timers.deadline[timers.first_lookup[0]]
-    return np.where(stop == size, deadline, from_opener[timers.next_core[stop]])
+    def _states_before(self, effects: DataFrame, slices: int) -> DataFrame:
+        """For effects with slice numbers below ``slices``, the chained effect of everything before each."""
+        if slices <= FAN_IN:
+            return effects.groupBy(*self._run).applyInArrow(lambda rows: _prefixes(rows, None), effects.schema)
+        blocks = materialised(effects).withColumn("_block", F.expr(f"int({SLICE} div {FAN_IN})")).groupBy(*self._run, "_block")
+        outer = materialised(self._states_before(blocks.applyInArrow(_chained, effects.schema), math.ceil(slices / FAN_IN)))
+        inner = blocks.cogroup(outer.where(F.col(SLICE) != WHOLE).groupBy(*self._run, SLICE))
+        return inner.applyInArrow(_prefixes, effects.schema).unionByName(outer.where(F.col(SLICE) == WHOLE))
+
+
+def _in_order(rows: pa.Table) -> tuple[list[int], list[Effect]]:
+    rows = rows.sort_by(SLICE).select([name for name in rows.column_names if name != "_block"])
+    return rows[SLICE].to_pylist(), [Effect.from_row(rows.slice(at, 1)) for at in range(rows.num_rows)]
+
+
+def _chained(block: pa.Table) -> pa.Table:
+    numbers, effects = _in_order(block)
+    return reduce(Effect.then, effects).to_row(numbers[0] // FAN_IN)
+
+
+def _prefixes(rows: pa.Table, before: pa.Table | None) -> pa.Table:
+    """The state before each effect. With no state ``before`` they are a whole key, and its last state is added."""
+    numbers, effects = _in_order(rows)
+    if before is None:
+        first, numbers = effects[0].nothing_before(), [*numbers, WHOLE]
+    else:
+        first = Effect.from_row(before)
+    states = accumulate(effects, Effect.then, initial=first)
+    return pa.concat_tables(state.to_row(number) for number, state in zip(numbers, states))

@@ -1,23 +1,25 @@
-"""Joins of many rows per key with one row per key, in forms that a hot key does not slow down."""
+"""Joins of many rows per key with few rows per key, in forms that a hot key does not slow down."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdover.functions.columns import once
 from holdover.operators.ordered import Ordered, highest_so_far
-from holdover.operators.slicing import reusable
+from holdover.operators.slicing import broadcast_if_narrow, find_hot_keys, reusable
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with an aggregate that has one row per key.
+    """An inner or left join with a summary that has one row per key, or a few.
 
-    Adaptive execution broadcasts the aggregate if it measures it as small, and otherwise splits the
-    partitions of hot keys. It splits only a join that reads a shuffle directly on both sides, so
-    the key is copied here, which makes Spark forget that the aggregate is partitioned by it.
+    The rows of hot keys are not shuffled at all. There are at most ``MAX_HOT_KEYS`` such keys, so their
+    part of the summary is broadcast. Spark picks the join for the other keys by their size.
     """
-    return rows.join(per_key.withColumn(key, once(F.col(key))), key, how)
+    is_hot = find_hot_keys(rows, [key])
+    if is_hot is None:
+        return rows.join(per_key, key, how)
+    hot = rows.where(is_hot).join(broadcast_if_narrow(per_key.where(is_hot)), key, how)
+    return hot.unionByName(rows.where(~is_hot).join(per_key.where(~is_hot), key, how))
 
 
 def as_of(rows: DataFrame, at: Column, facts: DataFrame, since: Column, value: Column, key: str) -> DataFrame:

@@ -122,6 +122,6 @@ def _fire(rows: DataFrame, task: TimerTask, rules: Rules) -> DataFrame:
     # A first lookup can double a core's wait. A deadline that is counted from another clock can lie anywhere.
     handover = Handover(task, _grain(rules), 2 * rules.buffer_micros if rules.order is rules.buffer_from else None)
     hot = sliced.hot.select(*handover.columns)
-    inherited = handover.inherited_rows(hot)
+    inherited = handover.inherited_rows(hot, sliced.slices)
     fired = fire_groups(sliced.rows.unionByName(inherited, allowMissingColumns=True))
     return handover.settle(fired, hot, inherited).drop(SLICE)

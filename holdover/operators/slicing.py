@@ -47,10 +47,12 @@ class Sliced:
     Attributes:
         rows: All rows.
         hot: Only those of the keys that were cut, or None if there are no such keys.
+        slices: The slices of those keys have numbers below this.
     """
 
     rows: DataFrame
     hot: DataFrame | None = None
+    slices: int = 0
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Sliced:
@@ -73,12 +75,27 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         is_hot, cuts = _sample_cuts(rows, keys, place)
 
     sliced = _numbered(rows, is_hot, F.struct(*place), cuts).drop(_ROW_NUMBER)
-    return Sliced(sliced, sliced.where(is_hot) if cuts else None)
+    return Sliced(sliced, sliced.where(is_hot) if cuts else None, len(cuts) + 1)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that ``slice_hot_keys`` would cut, or None if there are none."""
+    if not _worth_sampling(rows):
+        return None
+    per_slice = min(_slice_rows(rows), _SAMPLED_PER_SLICE)
+    sample = rows.select(*keys).sample(per_slice / _slice_rows(rows), seed=0)
+    is_hot, sampled = _hot_keys(sample, keys, _LEAST_SLICES * per_slice)
+    return is_hot if sampled else None
 
 
 def join_slice_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join one row of facts per slice. ``MAX_CUTS`` bounds their number, so short ones are broadcast."""
-    return rows.join(F.broadcast(facts) if _has_fixed_width(facts.schema) else facts, [*keys, SLICE], "left")
+    """Left-join one row of facts per slice. ``MAX_CUTS`` bounds their number."""
+    return rows.join(broadcast_if_narrow(facts), [*keys, SLICE], "left")
+
+
+def broadcast_if_narrow(few_rows: DataFrame) -> DataFrame:
+    """Broadcast a bounded number of rows, unless a column such as a text leaves their size open."""
+    return F.broadcast(few_rows) if _has_fixed_width(few_rows.schema) else few_rows
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ class TimerTask:
             yield rows
         for length in self.lengths:
             deadline = pc.add(rows[DEADLINE], pc.if_else(rows[LENGTH].is_null(), length * SECOND, 0))
-            run = _with_columns(rows, {DEADLINE: deadline, LENGTH: rows[LENGTH].fill_null(length)})
+            run = with_columns(rows, {DEADLINE: deadline, LENGTH: rows[LENGTH].fill_null(length)})
             yield run.filter(pc.equal(run[LENGTH], length))
 
     def fire(self, rows: pa.Table) -> pa.Table:
@@ -164,7 +164,7 @@ class TimerTask:
         in_front, yes = np.full(len(remembering), EARLIEST), np.ones(len(remembering), bool)
         state_at = np.append(last, remembering)
         newest = timers.newest[state_at]
-        return _with_columns(
+        return with_columns(
             rows.take(np.append(cores, timers.newest[remembering])),
             {
                 **{name: rows[name].take(pa.array(newest, mask=newest < 0)) for name in self.take},
@@ -186,6 +186,11 @@ def group_starts(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.
     return starts
 
 
+def with_columns(rows: pa.Table, columns: Mapping[str, object]) -> pa.Table:
+    """The table with these columns replaced or added."""
+    return pa.table({**dict(zip(rows.column_names, rows.columns)), **columns})
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Only the group that a batch ends in is held back."""
     pending = []
@@ -199,10 +204,6 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _with_columns(rows: pa.Table, columns: Mapping[str, object]) -> pa.Table:
-    return pa.table({**dict(zip(rows.column_names, rows.columns)), **columns})
-
-
 def _next_true(flags: np.ndarray) -> np.ndarray:
     marks = np.append(np.where(flags, np.arange(len(flags)), len(flags)), len(flags))
     return np.minimum.accumulate(marks[::-1])[::-1]

@@ -72,7 +72,7 @@ def version_conflicts(lookups: DataFrame) -> DataFrame:
         )
     )
     newest = usable.groupBy("id").agg(F.max("payload_ts").alias("newest_ts"))
-    conflicts = attach(instants.where(F.size("serial_numbers") > 1), newest, "id")
+    conflicts = attach(reusable(instants.where(F.size("serial_numbers") > 1)), newest, "id")
     return conflicts.select(*instants.columns, (F.col("payload_ts") == F.col("newest_ts")).alias("is_newest"))
 
 

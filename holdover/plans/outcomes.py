@@ -58,7 +58,7 @@ def unmatched_causes(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules(
         .otherwise("lookup_too_late")
     )
     return (
-        attach(dropped, first_lookup_times(lookups), "id", "left")
+        attach(reusable(dropped), first_lookup_times(lookups), "id", "left")
         .groupBy(utc_date("event_time").alias("event_date"), cause.alias("cause"))
         .agg(F.count("*").alias("cores"), F.count_distinct("id").alias("ids"))
     )

@@ -130,7 +130,7 @@ def _cold_starts(cores: DataFrame, lives: DataFrame) -> DataFrame:
     is, and in a lifetime without lookups none is.
     """
     cold = lives.where("first_event_time < first_lookup_time")
-    early = cores.join(cold, "id").where("first_event_time <= event_time AND event_time < first_lookup_time")
+    early = attach(cores, cold, "id").where("first_event_time <= event_time AND event_time < first_lookup_time")
     first_lookups = cold.select("id", "session_no", F.col("first_lookup_time").alias("event_time"))
     return unite(early.select("id", "session_no", "event_time"), first_lookups)
 

@@ -48,7 +48,7 @@ def compact_lookup_archive(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write each id's lookup versions, with the period in which each was in force, to a history table."""
     history = histories.version_periods(Feeds(spark, folder).read("lookup_updates"))
-    return scratch_folder(spark).write_table("lookup_history", history)
+    return scratch_folder(spark).create_table("lookup_history", history)
 
 
 def stale_lookup_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,7 @@ def approx_unknown_key_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Screen the ids of cores against a stored Bloom filter of the ids that have a usable lookup."""
     feeds = Feeds(spark, folder)
     known = dated(feeds.read("lookup_updates").unionByName(feeds.read("lookup_archive"), allowMissingColumns=True))
-    stored_filter = scratch_folder(spark).write_table("known_ids", build_filter(known, "id"))
+    stored_filter = scratch_folder(spark).create_table("known_ids", build_filter(known, "id"))
     senders = keyed(feeds.read("core_events")).groupBy("id").agg(F.count("*").alias("cores"))
     return screen(senders, "id", stored_filter, "maybe_known")
 

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdover.session import temporary_settings
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -66,11 +68,13 @@ class Folder:
             raise FileExistsError(f"{self / name} was written by another run of the same job")
         self._created.add(name)
 
+    def create_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as a new table in this folder, and return them as stored."""
+        return self._write(name, rows, "errorifexists")
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of the table ``name`` in this folder, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self / name)
-        self._created.add(name)
-        return self.spark.read.schema(rows.schema).parquet(self / name)
+        """``create_table`` for a step that may be repeated: the table takes the place of an earlier attempt."""
+        return self._write(name, rows, "overwrite")
 
     def create_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
@@ -85,6 +89,11 @@ class Folder:
             self._files.delete(self._at(name), True)
             self._created.remove(name)
 
+    def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
+        rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self / name)
+        self._created.add(name)
+        return self.spark.read.schema(rows.schema).parquet(self / name)
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
@@ -116,13 +125,15 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 def materialised(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table. It cuts their lineage and survives lost executors."""
-    return scratch_folder(rows.sparkSession).write_table("rows", rows)
+    return scratch_folder(rows.sparkSession).create_table("rows", rows)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    # Without this, Spark does not merge the small partitions of a cached plan, and each would become a file.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -95,9 +95,9 @@ class RealTimeEnrichment(StreamJob):
         return query
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        """Micro-batches also run only to check the timers. Those that release nothing are not delivered."""
+        """Micro-batches also run only to check the timers. After the first, empty ones are not delivered."""
         with cached(batch):
-            if batch.count():
+            if batch.count() or batch_id == 0:
                 super()._process(batch, batch_id)
 
     @property

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,41 +43,67 @@ def _micros(seconds: float) -> int:
     return int(f"{seconds:.6f}".replace(".", ""))
 
 
-def releases(events: list[Event], rules: Rules = Rules()) -> list[tuple[list[Event], Event | None, int]]:
-    """Each buffer's cores, with the lookup that they leave with and the time of the timer that releases them."""
+@dataclass
+class State:
+    """What one key holds."""
+
+    waiting: list[Event] = field(default_factory=list)
+    newest: Event | None = None
+    deadline: int | None = None
+    expiry: int | None = None
+
+    @property
+    def release_time(self) -> int:
+        return min(self.deadline, self.expiry)
+
+
+def clock(row: Event, rules: Rules) -> int:
+    return row.event if rules.order is Clock.EVENT else row.arrival
+
+
+def own_deadline(row: Event, rules: Rules) -> int:
+    start = row.event // SECOND * SECOND if rules.buffer_from is Clock.EVENT else row.arrival
+    return start + rules.buffer_seconds * SECOND
+
+
+def in_order(rows: list[Event], rules: Rules) -> list[Event]:
+    return sorted(rows, key=lambda row: (clock(row, rules), row.kind == "core", row.message_id))
+
+
+def states(rows: list[Event], rules: Rules) -> Iterator[State]:
+    """The state of one key whenever a timer releases its cores, and once more after its last row."""
+    state = State()
+    for row in in_order(rows, rules):
+        if state.waiting and clock(row, rules) > state.release_time:
+            yield state
+            state = replace(state, waiting=[])
+        if state.expiry is not None and clock(row, rules) > state.expiry:
+            state.newest = None
+        if not state.waiting if row.kind == "core" else state.newest is None:
+            state.deadline = own_deadline(row, rules)
+        if row.kind == "core":
+            state.waiting.append(row)
+        elif state.newest is None or row.version >= state.newest.version:
+            state.newest = row
+        state.expiry = row.event + rules.retention_seconds * SECOND
+    yield state
+
+
+def releases(events: list[Event], rules: Rules = Rules()) -> list[State]:
+    """The state at every release of cores, over all keys. The end of the input releases those that still wait."""
     by_key = defaultdict(list)
     for event in events:
         by_key[event.id].append(event)
-    return [release for rows in by_key.values() for release in _one_key(rows, rules)]
-
-
-def _one_key(rows: list[Event], rules: Rules):
-    def clock(row: Event) -> int:
-        return row.event if rules.order is Clock.EVENT else row.arrival
-
-    waiting, newest, deadline, expiry = [], None, None, None
-    for row in sorted(rows, key=lambda row: (clock(row), row.kind == "core", row.message_id)):
-        if waiting and clock(row) > min(deadline, expiry):
-            yield waiting, newest, min(deadline, expiry)
-            waiting = []
-        if expiry is not None and clock(row) > expiry:
-            newest = None
-        if not waiting if row.kind == "core" else newest is None:
-            start = row.event // SECOND * SECOND if rules.buffer_from is Clock.EVENT else row.arrival
-            deadline = start + rules.buffer_seconds * SECOND
-        if row.kind == "core":
-            waiting.append(row)
-        elif newest is None or row.version >= newest.version:
-            newest = row
-        expiry = row.event + rules.retention_seconds * SECOND
-    if waiting:
-        yield waiting, newest, min(deadline, expiry)
+    return [state for rows in by_key.values() for state in states(rows, rules) if state.waiting]
 
 
 def expected_rows(events: list[Event], rules: Rules = Rules()) -> list[tuple]:
     """(id, message id, serial number, release time) of every core."""
-    buffers = releases(events, rules)
-    return [(one.id, one.message_id, found and found.serial, at) for cores, found, at in buffers for one in cores]
+    return [
+        (one.id, one.message_id, state.newest and state.newest.serial, state.release_time)
+        for state in releases(events, rules)
+        for one in state.waiting
+    ]
 
 
 def result_rows(released: DataFrame) -> list[tuple]:

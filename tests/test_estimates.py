@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from dataclasses import replace
 from statistics import fmean, pvariance
 
 import pytest
@@ -98,7 +97,7 @@ def test_the_buffer_search_ends_where_the_target_is_just_reached(spark, folder):
     events = [Event(*row) for row in exact(folder, f"SELECT {columns} FROM used")]
 
     def matches(length: int) -> int:
-        return sum(len(cores) for cores, found, _ in releases(events, replace(Rules(), buffer_seconds=length)) if found)
+        return sum(len(state.waiting) for state in releases(events, Rules(buffer_seconds=length)) if state.newest)
 
     ((length, matched, target),) = sizing.search_buffer_length(spark, folder).collect()
     assert target == -(-(matches(1) + 9 * matches(3600)) // 10)

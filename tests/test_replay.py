@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdover import Clock, Layout, Rules, replay
+from holdover.operators import handover
 from holdover.operators.replay import advance, released, remaining, replay_lengths, timeline
 from holdover.operators.timers import CLOCK
 from holdover.session import temporary_settings
@@ -76,6 +77,14 @@ def test_random_rows_match_the_model(spark, either_slicing, rules):
     assert Counter(actual) == Counter(expected_rows(events, rules))
 
 
+@pytest.mark.parametrize("rules", SHORT_RULES.values(), ids=SHORT_RULES)
+def test_many_slices_are_chained_as_a_tree(spark, tiny_slices, monkeypatch, rules):
+    monkeypatch.setattr(handover, "FAN_IN", 6)
+    events = random_events(seed=9, keys=4, rows_per_key=250)
+    actual = result_rows(replay(event_frame(spark, events), LAYOUT, rules))
+    assert Counter(actual) == Counter(expected_rows(events, rules))
+
+
 def test_groups_may_span_arrow_batches(spark):
     events, rules = random_events(seed=2), SHORT_RULES["arrival order"]
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):

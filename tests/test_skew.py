@@ -22,7 +22,7 @@ ROWS, SLICE_ROWS = 60_000, 1000
 def skewed(spark):
     """Key 0 has a third of the rows."""
     with temporary_settings(spark, {SLICE_ROWS_SETTING: str(SLICE_ROWS)}):
-        yield spark.range(ROWS).selectExpr(
+        yield spark.range(ROWS, numPartitions=8).selectExpr(
             "if(id % 3 = 0, 0, 1 + id % 997) AS key", "xxhash64(id) AS place", "nullif(hash(id) % 5, 0) * id AS value"
         )
 
@@ -51,17 +51,14 @@ def test_sliced_windows_equal_plain_ones(skewed, keys):
     assert_same_rows(actual.toArrow(), skewed.withColumns({name: plain for name, (_, plain) in columns.items()}).toArrow())
 
 
-def test_a_join_with_an_aggregate_splits_the_hot_partition(spark, skewed):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_with_a_summary_leaves_the_hot_key_spread(spark, skewed, how):
+    rows, summary = skewed.replace(5, None, "key"), skewed.where("key < 900").groupBy("key").count()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with temporary_settings(spark, settings):
-        joined = attach(skewed, skewed.groupBy("key").count(), "key", "left")
-        assert len(joined.collect()) == ROWS
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        joined = attach(rows, summary, "key", how)
+        assert_same_rows(joined.toArrow(), rows.join(summary, "key", how).toArrow())
+        assert joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct().count() == 8
 
 
 @pytest.mark.parametrize("task_edges", [0, 100, 10_000])
