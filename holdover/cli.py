@@ -112,7 +112,8 @@ def _subscribe(spark: SparkSession, source: str, options: argparse.Namespace) ->
 
 
 def _rules(options: argparse.Namespace, **clocks: str) -> Rules:
-    return Rules(options.buffer_seconds, options.retention_seconds, **{use: Clock(name) for use, name in clocks.items()})
+    chosen = {use: Clock(name) for use, name in clocks.items()}
+    return Rules(options.buffer_seconds, options.retention_seconds, **chosen)
 
 
 def _watermark(options: argparse.Namespace, follow_slowest: bool) -> Watermark:

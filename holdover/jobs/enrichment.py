@@ -14,7 +14,7 @@ from holdover.operators.events import keyed, usable_events
 from holdover.operators.joins import attach
 from holdover.operators.lookups import prewarm_lookups
 from holdover.operators.messages import accepted, from_mixed, from_topics, is_rejected, rejected, validate
-from holdover.rules import CORE, KIND, Clock, Layout, Rules
+from holdover.rules import Clock, Layout, Rules
 from holdover.sinks.delivery import Sink, console, refuse, tee, through, with_warning
 from holdover.sinks.tables import AppendTable
 from holdover.sources.schemas import ARCHIVE, require_schema
@@ -23,6 +23,7 @@ from holdover.streaming.enrichment import EnrichmentStream
 from holdover.streaming.job import StreamJob
 from holdover.streaming.ordered import Diversion, Watermark
 from holdover.streaming.real_time import RealTimeEnrichment
+from holdover.streaming.taps import tap
 
 ARRIVAL_ORDER = Rules(order=Clock.ARRIVAL)
 
@@ -73,8 +74,9 @@ def enrich_topics(
 
     # An archived lookup that ties with a live one in everything else is taken first, and so loses.
     layout = replace(_MESSAGES, sequence=("message_id", "is_live"))
-    job = _enrich(validated.withColumn("is_live", F.lit(True)), table.append, work_folder, layout, rules, watermark, strict)
-    return job.prewarm(prewarm_lookups(require_schema(archive, ARCHIVE, "archive")).withColumn("is_live", F.lit(False)))
+    live = validated.withColumn("is_live", F.lit(True))
+    known = prewarm_lookups(require_schema(archive, ARCHIVE, "archive")).withColumn("is_live", F.lit(False))
+    return _enrich(live, table.append, work_folder, layout, rules, watermark, strict).prewarm(known)
 
 
 def enrich_topics_in_real_time(
@@ -89,9 +91,10 @@ def enrich_topics_in_real_time(
 ) -> RealTimeEnrichment:
     """Enrich a core topic with timers on the real clock. Rows in ``table`` are stamped with ``emitted_at``.
 
-    Bad messages are skipped. Cores that leave without a lookup go to ``unmatched`` in the work folder.
+    Cores that leave without a lookup go to ``unmatched`` in the work folder. Bad messages are only counted,
+    by the tap ``rejected``; ``ingest.quarantine`` collects them.
     """
-    events = accepted(validate(from_topics(core_messages, lookup_messages)))
+    events = accepted(tap(validate(from_topics(core_messages, lookup_messages)), rejected=is_rejected()))
     known = None if archive is None else prewarm_lookups(require_schema(archive, ARCHIVE, "archive"))
     outputs = _matched_and_unmatched(events.sparkSession, table.append, work_folder, "emitted_at")
     return RealTimeEnrichment(events, outputs, work_folder, _MESSAGES, rules, known=known, hot_keys=hot_ids)
@@ -117,7 +120,8 @@ def enrich_on_time(
     is_late = micros_between("event_time", "publish_time") > limit_seconds * SECOND
     diversion = Diversion(is_late, with_warning(late_table, f"rows more than {limit_seconds} s late"))
     watermark = watermark or Watermark(limit_seconds, follows="publish_time")
-    return EnrichmentStream(usable_events(cores, lookups), table.append, work_folder, layout, rules, watermark, diversion)
+    events = usable_events(cores, lookups)
+    return EnrichmentStream(events, table.append, work_folder, layout, rules, watermark, diversion)
 
 
 def enrich_from_archive(cores: DataFrame, archive: DataFrame, table: AppendTable, work_folder: str) -> StreamJob:

@@ -85,4 +85,5 @@ def read_without_copies(table: AppendTable) -> DataFrame:
 
 def _ingest(messages: DataFrame, columns: list, table: AppendTable, work_folder: str) -> StreamJob:
     typed = through(lambda rows: accepted(rows).select(*columns), table.append)
-    return StreamJob(validate(messages), tee(typed, through(rejected, quarantine_sink(messages, work_folder))), work_folder)
+    bad = through(rejected, quarantine_sink(messages, work_folder))
+    return StreamJob(validate(messages), tee(typed, bad), work_folder)

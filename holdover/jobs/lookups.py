@@ -108,7 +108,8 @@ def compact_archive(archive: DataFrame, output_folder: str, rules: Rules = Rules
     Rows without an id or a valid payload time go to the table ``skipped``. The archive is not changed.
     """
     archive, output = require_schema(archive, ARCHIVE, "archive"), Folder(archive.sparkSession, output_folder)
-    output.create_table("skipped", with_payload_ts(archive).where("id IS NULL OR payload_ts IS NULL").drop("payload_ts"))
+    skipped = with_payload_ts(archive).where("id IS NULL OR payload_ts IS NULL")
+    output.create_table("skipped", skipped.drop("payload_ts"))
 
     usable = dated(archive)
     horizon = usable.select(plus_seconds(F.max("event_time"), -rules.retention_seconds)).scalar()

@@ -85,7 +85,10 @@ class ExpiryNotices(OrderedStream):
         lives = lifetimes(parts, self._rules)
         now = parts.select(F.max("last_event_time")).scalar() if step.is_last else F.timestamp_micros(F.lit(step.until))
         notices = lives.where(F.col("expires_at") < now).selectExpr(
-            "id", "expires_at AS expired_at", "lookups AS erased_lookups", "newest_lookup.serial_number AS erased_serial"
+            "id",
+            "expires_at AS expired_at",
+            "lookups AS erased_lookups",
+            "newest_lookup.serial_number AS erased_serial",
         )
         self._sink(notices, step.label)
         if not step.is_last:
@@ -94,7 +97,8 @@ class ExpiryNotices(OrderedStream):
 
 def count_kinds(cores: DataFrame, lookups: DataFrame, table: VersionedTable, work_folder: str) -> StreamJob:
     """Keep each id's running ``kind_counts`` in a table that is keyed by ``id``."""
-    return StreamJob(kind_counts(cores, lookups), lambda changed, _: table.upsert(changed), work_folder, "update", LARGE_STATE)
+    counts = kind_counts(cores, lookups)
+    return StreamJob(counts, lambda changed, _: table.upsert(changed), work_folder, "update", LARGE_STATE)
 
 
 def track_delays(messages: DataFrame, table: VersionedTable, work_folder: str) -> StreamJob:

@@ -51,8 +51,8 @@ class Handover:
         """Steps 1 and 2. The state after a key's last slice goes to the extra slice ``WHOLE``."""
 
         def effect_rows(rows: pa.Table) -> pa.Table:
-            number = rows[SLICE][0].as_py()
-            return pa.concat_tables(Effect.of(run, self.grain, self.reach).to_row(number) for run in self.task.runs(rows))
+            effects = (Effect.of(run, self.grain, self.reach) for run in self.task.runs(rows))
+            return pa.concat_tables(effect.to_row(rows[SLICE][0].as_py()) for effect in effects)
 
         schema = StructType([*hot.schema.toNullable(), *StructType.fromDDL(EFFECT_COLUMNS)])
         states = self._states_before(hot.groupBy(self.task.key, SLICE).applyInArrow(effect_rows, schema), slices)
@@ -86,8 +86,10 @@ class Handover:
         """For effects with slice numbers below ``slices``, the chained effect of everything before each."""
         if slices <= FAN_IN:
             return effects.groupBy(*self._run).applyInArrow(lambda rows: _prefixes(rows, None), effects.schema)
-        blocks = materialised(effects).withColumn("_block", F.expr(f"int({SLICE} div {FAN_IN})")).groupBy(*self._run, "_block")
-        outer = materialised(self._states_before(blocks.applyInArrow(_chained, effects.schema), math.ceil(slices / FAN_IN)))
+        block = F.floor(F.col(SLICE) / FAN_IN).cast("int")
+        blocks = materialised(effects).withColumn("_block", block).groupBy(*self._run, "_block")
+        block_effects = blocks.applyInArrow(_chained, effects.schema)
+        outer = materialised(self._states_before(block_effects, math.ceil(slices / FAN_IN)))
         inner = blocks.cogroup(outer.where(F.col(SLICE) != WHOLE).groupBy(*self._run, SLICE))
         return inner.applyInArrow(_prefixes, effects.schema).unionByName(outer.where(F.col(SLICE) == WHOLE))
 

@@ -39,7 +39,8 @@ def from_mixed(messages: DataFrame) -> DataFrame:
 
 def from_topics(core_messages: DataFrame, lookup_messages: DataFrame) -> DataFrame:
     """Label and unite a source of cores and a source of lookups. A message on the wrong one is ignored."""
-    return from_source(core_messages, "core_topic", CORE).unionByName(from_source(lookup_messages, "lookup_topic", LOOKUP))
+    cores = from_source(core_messages, "core_topic", CORE)
+    return cores.unionByName(from_source(lookup_messages, "lookup_topic", LOOKUP))
 
 
 def with_members(messages: DataFrame) -> DataFrame:

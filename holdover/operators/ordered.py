@@ -114,8 +114,8 @@ class Ordered:
 
     def _received(self, columns: Mapping[str, Running]) -> DataFrame:
         """One row per slice of a hot key, with what it needs from the key's other slices."""
-        place = F.struct(*self._order)
-        summaries = self._hot.groupBy(*self._group).agg(*[each.summary(place).alias(name) for name, each in columns.items()])
+        passed_on = [each.summary(F.struct(*self._order)).alias(name) for name, each in columns.items()]
+        summaries = self._hot.groupBy(*self._group).agg(*passed_on)
         slices = Window.partitionBy(*self._keys).orderBy(SLICE)
         across = F.struct(*[each.across(F.col(name), slices).alias(name) for name, each in columns.items()])
         return summaries.select(*self._group, across.alias("_across"))

@@ -112,8 +112,9 @@ def _grain(rules: Rules) -> int:
 def _fire(rows: DataFrame, task: TimerTask, rules: Rules) -> DataFrame:
     def fire_groups(sliced_rows: DataFrame) -> DataFrame:
         # Spark sorts by a single number much faster than by several columns. The task does the rest.
-        grouped = sliced_rows.repartition(task.key, SLICE).withColumn(GROUP, F.xxhash64(task.key, SLICE))
-        return grouped.sortWithinPartitions(GROUP).mapInArrow(task.fire_partition, task.fired_schema(sliced_rows.schema))
+        placed = sliced_rows.repartition(task.key, SLICE)
+        grouped = placed.withColumn(GROUP, F.xxhash64(task.key, SLICE)).sortWithinPartitions(GROUP)
+        return grouped.mapInArrow(task.fire_partition, task.fired_schema(sliced_rows.schema))
 
     sliced = slice_hot_keys(rows, [task.key], task.order)
     if sliced.hot is None:

@@ -29,16 +29,13 @@ def hourly_load(cores: DataFrame, lookups: DataFrame, cutoff: datetime, hours: i
     hour, so the model works on a fixed number of rows.
     """
     start = micros_of(cutoff) // HOUR
-    first, last = start - _HISTORY_WEEKS * _WEEK_HOURS, start + hours - 1
+    counts = _hourly_counts(unite(cores, lookups), start - _HISTORY_WEEKS * _WEEK_HOURS, start + hours)
     hour, elements = F.col("hour"), F.col("elements")
-    rows = unite(cores, lookups).select(KIND, period_number("event_time", HOUR).alias("hour"), F.lit(1).alias("elements"))
-    empty_hours = cores.sparkSession.range(first, last + 1).select(F.explode(F.lit([CORE, LOOKUP])), "id", F.lit(0))
-    counts = rows.where(hour.between(first, last)).union(empty_hours).groupBy(KIND, hour).agg(F.sum(elements).alias("elements"))
-
-    # The history begins with the feed's first row. A lone spike is cut back to the usual range of its hour of the day.
     hour_of_day, day_of_week = F.pmod(hour, F.lit(24)), F.pmod(F.floor(hour / 24), F.lit(7))
+
     began = F.min(F.when(elements > 0, hour)).over(Window.partitionBy(KIND))
     past = counts.withColumn("past", F.when(hour.between(began, start - 1), elements))
+    # A lone spike, such as a storm of redeliveries, is cut back to the usual range of its hour of the day.
     ceiling = 2 * F.percentile("past", 0.9).over(Window.partitionBy(KIND, hour_of_day)) + 1
     history = past.withColumn("usual", F.when(F.col("past") > ceiling, ceiling).otherwise(F.col("past")))
 
@@ -70,6 +67,14 @@ def return_probabilities(cores: DataFrame, lookups: DataFrame, cutoff: datetime,
     return examples.select("id", "recent_elements", "returned", p_return.alias("p_return"))
 
 
+def _hourly_counts(events: DataFrame, start: int, end: int) -> DataFrame:
+    """``elements`` per kind and numbered hour from ``start`` to before ``end``, also for the hours without any."""
+    rows = events.select(KIND, period_number("event_time", HOUR).alias("hour"), F.lit(1).alias("elements"))
+    empty_hours = events.sparkSession.range(start, end).select(F.explode(F.lit([CORE, LOOKUP])), "id", F.lit(0))
+    within = rows.where(F.col("hour").between(start, end - 1)).union(empty_hours)
+    return within.groupBy(KIND, "hour").agg(F.sum("elements").alias("elements"))
+
+
 def _return_examples(events: DataFrame, cutoff: datetime, days: int) -> DataFrame:
     """The features count active days rather than rows, so that bursts and redeliveries do not sway them."""
     day = F.col("day")

@@ -11,6 +11,7 @@ from holdover.operators.events import dated, keyed, usable_events, with_payload_
 from holdover.operators.joins import attach
 from holdover.operators.lookups import ARRIVAL_VERSION_ORDER, VERSION_ORDER, version
 from holdover.operators.ordered import Ordered, following, highest_before, highest_so_far, position, previous
+from holdover.operators.slicing import reusable
 from holdover.rules import CORE, KIND, Rules
 from holdover.storage import materialised
 
@@ -28,7 +29,8 @@ def core_sequence(cores: DataFrame) -> DataFrame:
 
 def version_periods(lookups: DataFrame) -> DataFrame:
     """Each id's lookups as numbered versions, each in force from its payload instant to the next one's."""
-    ordered = Ordered(dated(lookups).select("id", "serial_number", *VERSION_ORDER), ["id"], VERSION_ORDER, distinct=True)
+    rows = dated(lookups).select("id", "serial_number", *VERSION_ORDER)
+    ordered = Ordered(rows, ["id"], VERSION_ORDER, distinct=True)
     numbered = ordered.with_running(version=position(), valid_to=following(F.col("payload_ts"))).rows()
     return numbered.select(
         "message_id",

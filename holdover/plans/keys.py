@@ -38,7 +38,8 @@ def busiest_ids(cores: DataFrame, lookups: DataFrame, top: int = 20) -> DataFram
     minute = period_start("event_time", MINUTE).alias("minute")
     minutes = events.join(F.broadcast(leaders), "id").groupBy(*facts, minute).count()
     peaks = minutes.groupBy(*facts).agg(
-        F.min_by("minute", F.struct(-F.col("count"), "minute")).alias("peak_minute"), F.max("count").alias("peak_elements")
+        F.min_by("minute", F.struct(-F.col("count"), "minute")).alias("peak_minute"),
+        F.max("count").alias("peak_elements"),
     )
     share = F.col("elements") / events.select(F.count("*")).scalar()
     return peaks.select(*facts, share.alias("share"), "peak_minute", "peak_elements")

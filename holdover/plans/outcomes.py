@@ -85,9 +85,8 @@ def serial_audit(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules()) -
     )
     instant = F.col("payload_ts")
     audited = as_of(checked, instant, dated(lookups), instant, version("serial_number"), "id")
-    in_force = F.col("found.serial_number")
-    agrees = in_force.eqNullSafe(F.col("current_serial"))
-    return audited.select("message_id", "id", "current_serial", in_force.alias("serial_in_force"), agrees.alias("agrees"))
+    compared = audited.selectExpr("message_id", "id", "current_serial", "found.serial_number AS serial_in_force")
+    return compared.withColumn("agrees", F.expr("current_serial IS NOT DISTINCT FROM serial_in_force"))
 
 
 def order_disagreements(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -112,16 +111,11 @@ def prewarm_gain(cores: DataFrame, lookups: DataFrame, archive: DataFrame, rules
     layout = Layout(carry=("event_time",), sequence=(), take=())
     missed = replay(usable_events(cores, lookups), layout, rules).where("NOT matched").select("id", "event_time")
     retried = replay(reusable(unite(missed, prewarm_lookups(archive))), layout, rules)
-    all_cores, missed_cold, missed_warm = F.count_if(F.isnull("matched")), F.count("matched"), F.count_if(~F.col("matched"))
-    return (
-        retried.unionByName(keyed(cores), allowMissingColumns=True)
-        .groupBy(utc_date("event_time").alias("event_date"))
-        .agg(
-            all_cores.alias("cores"),
-            (all_cores - missed_cold).alias("matched_cold"),
-            (all_cores - missed_warm).alias("matched_warm"),
-        )
-    )
+    event_date = utc_date("event_time").alias("event_date")
+    misses = retried.groupBy(event_date).agg(F.count("*").alias("cold"), F.count_if(~F.col("matched")).alias("warm"))
+    totals = keyed(cores).groupBy(event_date).agg(F.count("*").alias("cores"))
+    days = totals.join(misses, "event_date", "left").fillna(0)
+    return days.selectExpr("event_date", "cores", "cores - cold AS matched_cold", "cores - warm AS matched_warm")
 
 
 def hourly_counts(released: DataFrame) -> DataFrame:

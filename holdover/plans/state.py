@@ -22,7 +22,8 @@ def size_at_midnight(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules(
     """At each midnight within the input: the ids with state, those with a lookup, and their lookup versions."""
     events = usable_events(cores, lookups)
     day = period_number("last_event_time", DAY)
-    measures = {"live_ids": F.lit(1), "ids_with_lookup": F.least("lookups", F.lit(1)), "stored_lookups": F.col("lookups")}
+    stored = F.col("lookups")
+    measures = {"live_ids": F.lit(1), "ids_with_lookup": (stored > 0).cast("int"), "stored_lookups": stored}
 
     # States that hold over the same midnights are added up before they are spread over those.
     spans = (
@@ -55,7 +56,11 @@ def monthly_snapshots(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules
     waiting = (
         _one_row_each(released, "month", month_number("event_time") + 1, month_number("flushed_at"))
         .groupBy("id", "month")
-        .agg(F.count("*").alias("waiting"), F.min("event_time").alias("opened_at"), F.max("flushed_at").alias("flushed_at"))
+        .agg(
+            F.count("*").alias("waiting"),
+            F.min("event_time").alias("opened_at"),
+            F.max("flushed_at").alias("flushed_at"),
+        )
     )
     # Until its first lookup has come, a buffer still has the deadline that it was opened with.
     as_opened = plus_seconds(period_start("opened_at", SECOND), rules.buffer_seconds)

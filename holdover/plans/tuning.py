@@ -27,7 +27,8 @@ _PROBES_PER_PASS = 15
 
 def buffer_sweep(cores: DataFrame, lookups: DataFrame, lengths: Sequence[int], rules: Rules = Rules()) -> DataFrame:
     """Per buffer length in seconds: the cores with and without a lookup, the releases and the mean wait."""
-    released = replay_lengths(usable_events(cores, lookups), replace(_TIMES_ONLY, carry=("event_time",)), rules, lengths)
+    layout = replace(_TIMES_ONLY, carry=("event_time",))
+    released = replay_lengths(usable_events(cores, lookups), layout, rules, lengths)
     return (
         _with_blanks(released, "buffer_seconds", lengths)
         .groupBy("buffer_seconds")

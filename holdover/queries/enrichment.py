@@ -52,7 +52,8 @@ def enrich_live_real_time(spark: SparkSession, folder: str) -> DataFrame:
     """
     feeds = Feeds(spark, folder)
     hot_ids = dominant_senders(from_source(feeds.read("core_topic"), "core_topic", CORE))
-    return appended_by(spark, partial(enrichment.enrich_topics_in_real_time, *feeds.stream_topics(), hot_ids=hot_ids)).read()
+    job = partial(enrichment.enrich_topics_in_real_time, *feeds.stream_topics(), hot_ids=hot_ids)
+    return appended_by(spark, job).read()
 
 
 def enrich_on_arrival_clock(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,8 @@ faults AS (
     SELECT *, 'lookup', lookup_fault FROM messages WHERE lookup_shaped AND source <> 'core_topic'
 )
 SELECT DISTINCT source, message_id, kind,
-       CASE WHEN NOT readable THEN 'unreadable' WHEN types[member] IS NULL THEN 'missing' ELSE 'bad_value' END AS reason,
+       CASE WHEN NOT readable THEN 'unreadable' WHEN types[member] IS NULL THEN 'missing'
+            ELSE 'bad_value' END AS reason,
        member, size AS payload_bytes
 FROM faults WHERE NOT readable OR member IS NOT NULL"""
 
@@ -71,5 +72,6 @@ WITH {TYPED}
 SELECT message_id, id, color, can_dance, payload_time, make_timestamp(event_us) AS event_time,
        make_timestamp(publish_us) AS publish_time
 FROM feeds WHERE kind = 'core'
-QUALIFY row_number() OVER (PARTITION BY id, color, can_dance, payload_time, event_us ORDER BY publish_us, message_id) = 1
-"""
+QUALIFY row_number() OVER (
+    PARTITION BY id, color, can_dance, payload_time, event_us ORDER BY publish_us, message_id
+) = 1"""

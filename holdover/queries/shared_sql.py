@@ -66,7 +66,8 @@ MESSAGES = rf"""
 raw AS (
     SELECT *, coalesce(try(json_type(text)) = 'OBJECT', false) AS readable
     FROM (
-        SELECT 'mixed_messages' AS source, message_id, payload AS text, strlen(payload) AS size, event_time, publish_time
+        SELECT 'mixed_messages' AS source, message_id, payload AS text, strlen(payload) AS size,
+               event_time, publish_time
         FROM mixed_messages
         UNION ALL
         SELECT source, message_id, try(decode(payload)), octet_length(payload), event_time, publish_time

@@ -59,4 +59,5 @@ class Feeds:
         if TABLES[table] not in (TEXT_MESSAGES, BYTE_MESSAGES):
             return rows
         stored, cores = Folder(self.spark, self.path(table)), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if stored.is_file() and stored.stored_bytes() < cores * _LEAST_SPLIT_BYTES else rows
+        is_small_file = stored.is_file() and stored.stored_bytes() < cores * _LEAST_SPLIT_BYTES
+        return rows.repartition(cores) if is_small_file else rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdover.functions.times import EARLIEST, micros_of
 from holdover.operators.replay import advance, released, remaining, timeline
-from holdover.operators.timers import CLOCK, EXPIRY, IS_CORE
+from holdover.operators.timers import EXPIRY, IS_CORE
 from holdover.rules import KIND, LOOKUP, Layout, Rules
 from holdover.sinks.delivery import Sink
 from holdover.sinks.versions import VersionedTable

@@ -155,7 +155,9 @@ class OrderedStream(StreamJob, ABC):
         progress = _Progress(watermark=watermark)
         if rows is not None:
             complete = self._no_rows().unionByName(rows, allowMissingColumns=True)
-            self._hold(progress, "initial", complete.select(*self._rows.columns))
+            stored = self._hold(progress, "initial", complete.select(*self._rows.columns))
+            if self._watermark.delay_seconds is not None:
+                (progress.held["initial"],) = _greatest_times(stored, F.col(TAKEN_AT))
         self._save(progress)
 
     def _hold(self, progress: _Progress, name: str, rows: DataFrame) -> DataFrame:
@@ -164,8 +166,7 @@ class OrderedStream(StreamJob, ABC):
 
     def _note_times(self, progress: _Progress, name: str, arrived: DataFrame) -> None:
         followed = [F.when(condition, F.unix_micros(self._followed)) for condition in self._inputs.values()]
-        last, *newest = arrived.agg(*[F.coalesce(F.max(time), F.lit(EARLIEST)) for time in (TAKEN_AT, *followed)]).first()
-        progress.held[name] = last
+        progress.held[name], *newest = _greatest_times(arrived, F.col(TAKEN_AT), *followed)
         progress.newest = {
             source: max(time, progress.newest.get(source, EARLIEST)) for source, time in zip(self._inputs, newest)
         }
@@ -194,3 +195,7 @@ class OrderedStream(StreamJob, ABC):
         self._log.create_text(name, json.dumps(asdict(progress)))
         self._log.remove_created(keep=[name])
         self._held.remove_created(keep=progress.held)
+
+
+def _greatest_times(rows: DataFrame, *times: Column) -> tuple[int, ...]:
+    return tuple(rows.agg(*[F.coalesce(F.max(time), F.lit(EARLIEST)) for time in times]).first())

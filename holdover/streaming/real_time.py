@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import LongType, StringType, StructType
 
 from holdover.functions.times import EXACT_JSON_TIMES, SECOND, floor_to
@@ -79,17 +80,18 @@ class RealTimeEnrichment(StreamJob):
 
     def _run_until_idle(self, wait_for_timers: bool) -> StreamingQuery:
         """A query with processing-time timers never ends by itself, so its progress reports are watched."""
-        has_run = self._folder.has("checkpoint")
-        last_deadline = time.time() + self._rules.buffer_seconds if has_run else 0
+        not_before = time.time()
+        if wait_for_timers and self._folder.has("checkpoint"):
+            not_before += self._rules.buffer_seconds
         query = self.start(every="1 second")
         try:
             while not query.awaitTermination(_POLL_SECONDS):
                 reports = query.recentProgress
-                deadlines = [row.last_deadline or 0 for report in reports for row in report.observedMetrics.values()]
-                last_deadline = max(last_deadline, max(deadlines, default=0) / 1000)
-                if reports and reports[-1].numInputRows == 0:
-                    if not wait_for_timers or datetime.fromisoformat(reports[-1].timestamp).timestamp() > last_deadline:
-                        break
+                if wait_for_timers:
+                    not_before = max([not_before, *map(_last_deadline, reports)])
+                # A run may begin by repeating an interrupted micro-batch, which says nothing about the present input.
+                if len(reports) > 1 and reports[-1].numInputRows == 0 and _started_at(reports[-1]) > not_before:
+                    break
         finally:
             query.stop()
         return query
@@ -116,7 +118,8 @@ class RealTimeEnrichment(StreamJob):
         if self._rules.buffer_from is Clock.EVENT:
             start = F.least(start, floor_to(F.unix_micros(self._layout.event_time), SECOND))
         is_core = F.col(KIND) == CORE
-        carried, taken = (F.to_json(F.struct(*names), EXACT_JSON_TIMES) for names in (self._layout.carry, self._layout.take))
+        carried = F.to_json(F.struct(*self._layout.carry), EXACT_JSON_TIMES)
+        taken = F.to_json(F.struct(*self._layout.take), EXACT_JSON_TIMES)
         rows = events.select(
             F.col(self._layout.key).alias("key"),
             is_core.alias("is_core"),
@@ -128,8 +131,9 @@ class RealTimeEnrichment(StreamJob):
 
     def _by_shard(self, parcels: DataFrame) -> GroupedData:
         shards = F.when(F.col("key").isin(self._hot_keys), self._shards).otherwise(1)
-        chosen = F.when(F.col("is_core"), F.array(F.pmod(F.hash("content"), shards)))
-        return parcels.withColumn("shard", F.explode(chosen.otherwise(F.sequence(F.lit(0), shards - 1)))).groupBy("key", "shard")
+        one_shard, all_shards = F.array(F.pmod(F.hash("content"), shards)), F.sequence(F.lit(0), shards - 1)
+        shard = F.explode(F.when(F.col("is_core"), one_shard).otherwise(all_shards))
+        return parcels.withColumn("shard", shard).groupBy("key", "shard")
 
     def _unpacked(self, released: DataFrame, events: DataFrame) -> DataFrame:
         layout = self._layout
@@ -146,6 +150,15 @@ class RealTimeEnrichment(StreamJob):
         )
 
 
+def _started_at(report: StreamingQueryProgress) -> float:
+    return datetime.fromisoformat(report.timestamp).timestamp()
+
+
+def _last_deadline(report: StreamingQueryProgress) -> float:
+    timers = report.observedMetrics.get("timers")
+    return (timers and timers.last_deadline or 0) / 1000
+
+
 def _pack(batches: Iterable[pa.RecordBatch], rank: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Per batch, key and kind: the earliest deadline, with all cores as JSON lines or with the newest lookup."""
     reductions = [("deadline", "min"), ("content", "list"), *[(name, "last") for name in ("content", *rank)]]

@@ -21,14 +21,20 @@ SCHEMAS = {
     "core_events": {**_CORE, "payload_time": pa.string(), **_STAMPS},
     "lookup_updates": {**_LOOKUP, **_STAMPS},
     "lookup_archive": {**_LOOKUP, "event_time": _TIME},
-    "events": {"event_id": pa.int64(), "ts": _TIME, "user_id": pa.int64(), "event_type": pa.string(), "value": pa.float64()},
+    "events": {
+        "event_id": pa.int64(),
+        "ts": _TIME,
+        "user_id": pa.int64(),
+        "event_type": pa.string(),
+        "value": pa.float64(),
+    },
 }
 
 MAY = datetime(2025, 5, 1, tzinfo=UTC)
 
 # Rows cluster around month starts and around days that are exactly one retention apart.
 _DAYS = (-92, -61, -60, -30, -7, -1, 0, 0, 1, 3, 30, 31, 61)
-_SECONDS = (-3601, -60, -31, -30, -29.5, -20, -5, -0.000001, 0, 0, 0.000001, 0.5, 5, 10, 29.999999, 30, 31, 40, 60, 3600)
+_SECONDS = (-3601, -60, -31, -30, -29.5, -20, -5, -1e-6, 0, 0, 1e-6, 0.5, 5, 10, 29.999999, 30, 31, 40, 60, 3600)
 _DELAYS = (0, 0, 0, 0, 0.25, 2, -3, 30, 45, 600, 600.000001, 4000, 30 * 86_400, 45 * 86_400)
 _IDS = (None, 0, -1, 2**63 - 1, -(2**63), *range(2, 60))
 _HOT_ID = 1
@@ -38,7 +44,7 @@ _COLORS = (
 )
 _BAD_TIMES = (None, "", "2025-05-01T00:00:00", "2025-02-30T00:00:00Z", "2025-05-01T00:00:00.123456789Z")
 # Corrupted on purpose.
-_BAD_PAYLOADS = (None, "", "{", "[]", "{}", "null", "{} {}", "{'id': 1}", '{"id": 1, "color": 2}', '{"serial_number": "x"}')
+_BAD_PAYLOADS = (None, "", "{", "[]", "{}", "null", "{} {}", "{'id':1}", '{"id":1,"color":2}', '{"serial_number":"x"}')
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

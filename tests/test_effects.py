@@ -61,7 +61,10 @@ def test_chained_effects_give_the_models_state_for_any_cuts_and_grouping(events,
     reach = rules.buffer_micros if rules.order is rules.buffer_from else None
     bounds = sorted({0, len(events), *[cut for cut in cuts if cut < len(events)]})
     effects = [Effect.of(rows[start:end], grain, reach) for start, end in pairwise(bounds)]
-    chained = reduce(lambda later, one: one.then(later), effects[::-1]) if from_the_right else reduce(Effect.then, effects)
+    if from_the_right:
+        chained = reduce(lambda later, one: one.then(later), reversed(effects))
+    else:
+        chained = reduce(Effect.then, effects)
 
     actual, (*_, expected) = chained.nothing_before().then(chained), states(events, rules)
     assert actual.cold.tolist() == [expected.deadline if expected.waiting else NO_DEADLINE]

@@ -131,7 +131,8 @@ def test_prewarm_messages_serve_as_the_lookup_topic(spark, tmp_path):
         {**json.loads(payload), "message_id": at, "payload_time": json.loads(payload)["timestamp"], "event_time": EPOCH}
         for at, (_, payload) in enumerate(LOOKUPS)
     ]
-    run("publish-prewarm", f"{write_tables(tmp_path, lookup_archive=archive)}/lookup_archive.parquet", tmp_path / "lookups")
+    write_tables(tmp_path, lookup_archive=archive)
+    run("publish-prewarm", tmp_path / "lookup_archive.parquet", tmp_path / "lookups")
     topics = publish(tmp_path / "cores", CORES), tmp_path / "lookups"
     run("enrich-topics", *topics, tmp_path / "output", "--work-folder", tmp_path / "work", "--until", "finished")
     assert stored(spark, tmp_path / "output") == ENRICHED
@@ -150,7 +151,8 @@ def test_taps_add_up_over_micro_batches_and_pass_the_rows_on(spark, tmp_path):
     for messages in (CORES, LOOKUPS, TROUBLE):
         topic = publish(tmp_path / "topic", messages)
     table = AppendTable(spark, str(tmp_path / "output"))
-    job = ingest.split_with_taps(stream_files(spark, topic, BYTE_MESSAGES, maxFilesPerTrigger=1), table.append, str(tmp_path))
+    file_by_file = stream_files(spark, topic, BYTE_MESSAGES, maxFilesPerTrigger=1)
+    job = ingest.split_with_taps(file_by_file, table.append, str(tmp_path))
     with TapReport(spark) as report:
         totals = report.totals(job.catch_up())
     assert totals == {"read": 11, "decoded": 10, "core": 5, "lookup": 4, "merged": 9, "discarded": 2}

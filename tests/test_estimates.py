@@ -38,7 +38,8 @@ def has_rank(value: int, ascending: list[int], quantile: float) -> bool:
 
 
 def test_active_ids_are_within_five_percent(spark, folder):
-    days = exact(folder, "SELECT event_time::DATE, count(*), list(DISTINCT id) FROM feeds WHERE id IS NOT NULL GROUP BY 1")
+    per_day = "SELECT event_time::DATE, count(*), list(DISTINCT id) FROM feeds WHERE id IS NOT NULL GROUP BY 1"
+    days = exact(folder, per_day)
     rows = {row.event_date: row for row in sizing.approx_active_keys(spark, folder).collect()}
     assert len(rows) == len(days)
     for date, elements, ids in days:
@@ -59,15 +60,20 @@ def test_heavy_hitters_are_found_and_counted_closely(spark, folder):
 
 def test_wait_percentiles_have_the_right_ranks(spark, folder):
     first_lookups = "(SELECT id, min(event_us) AS first_us FROM lookups GROUP BY id)"
-    waits = exact(folder, f"SELECT first_us - event_us AS wait FROM cores JOIN {first_lookups} USING (id) WHERE wait > 0")
+    early = f"FROM cores JOIN {first_lookups} USING (id) WHERE event_us < first_us"
+    waits = exact(folder, f"SELECT first_us - event_us {early}")
     ascending, rows = sorted(wait for (wait,) in waits), sizing.approx_lookup_wait_quantiles(spark, folder).collect()
     assert sorted(row.percentile for row in rows) == list(sizing.WAIT_PERCENTILES)
     assert all(row.waits == len(waits) and has_rank(row.wait_us, ascending, row.percentile / 100) for row in rows)
 
 
 def test_delay_percentiles_have_the_right_ranks(spark, folder):
-    select = "SELECT publish_time::DATE, list_sort(list(epoch_us(publish_time) - epoch_us(event_time))) FROM {} GROUP BY 1"
-    delays = {(name, date): day for name in ("core_topic", "lookup_topic") for date, day in exact(folder, select.format(name))}
+    select = "SELECT publish_time::DATE, list_sort(list(epoch_us(publish_time) - epoch_us(event_time)))"
+    delays = {
+        (topic, date): day
+        for topic in ("core_topic", "lookup_topic")
+        for date, day in exact(folder, f"{select} FROM {topic} GROUP BY 1")
+    }
     rows = monitoring.approx_publish_delay_quantiles(spark, folder).collect()
     assert len(rows) == len(delays)
     for row in rows:
@@ -119,7 +125,8 @@ def test_a_backlog_on_the_real_clock_meets_the_newest_lookups(spark, folder):
 def test_the_load_forecast_beats_the_recent_mean(spark, data_root, scale, error_share):
     folder, cutoff = str(data_root / scale), f"TIMESTAMPTZ '{sizing.FORECAST_CUTOFF}'"
     recent = f"event_time >= {cutoff} - INTERVAL 14 DAYS AND event_time < {cutoff}"
-    counts = {row[:2]: row[2] for row in exact(folder, "SELECT kind, event_us // 3600000000, count(*) FROM feeds GROUP BY ALL")}
+    per_hour = exact(folder, "SELECT kind, event_us // 3600000000, count(*) FROM feeds GROUP BY ALL")
+    counts = {(kind, hour): count for kind, hour, count in per_hour}
     rows = sizing.forecast_hourly_load(spark, folder).withColumn("hour", F.unix_seconds("hour_start") / 3600).collect()
     assert all(row.actual_elements == counts.get((row.kind, row.hour), 0) for row in rows)
     for kind, mean in exact(folder, f"SELECT kind, count(*) / 336 FROM feeds WHERE {recent} GROUP BY kind"):
@@ -136,12 +143,16 @@ def test_return_probabilities_beat_the_best_constant(spark, data_root, scale):
         FROM feeds WHERE id IS NOT NULL GROUP BY id HAVING recent > 0 ORDER BY id"""
     rows = sizing.predict_key_return(spark, folder).collect()
     assert sorted(row[:3] for row in rows) == exact(folder, facts)
-    assert fmean((row.p_return - row.returned) ** 2 for row in rows) <= 0.95 * pvariance([int(row.returned) for row in rows])
+    best_constant_error = pvariance([int(row.returned) for row in rows])
+    assert fmean((row.p_return - row.returned) ** 2 for row in rows) <= 0.95 * best_constant_error
 
 
 @pytest.mark.parametrize(
     ("model", "cutoff", "outcome"),
-    [(hourly_load, sizing.FORECAST_CUTOFF, "actual_elements"), (return_probabilities, sizing.RETURN_CUTOFF, "returned")],
+    [
+        (hourly_load, sizing.FORECAST_CUTOFF, "actual_elements"),
+        (return_probabilities, sizing.RETURN_CUTOFF, "returned"),
+    ],
 )
 def test_models_do_not_see_past_the_cutoff(spark, data_root, model, cutoff, outcome):
     feeds = Feeds(spark, str(data_root / "sf0.01")).read_typed()

@@ -99,7 +99,8 @@ def test_only_exactly_one_strict_object_is_readable(spark):
         *(core().encode().replace(b"red", bad) for bad in (b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xe2\x82")),
         core().encode("utf-16"),
     ]
-    assert verdicts(spark, payloads, "kind", "reason", "member") == dict.fromkeys(payloads, [("unknown", "unreadable", None)])
+    expected = dict.fromkeys(payloads, [("unknown", "unreadable", None)])
+    assert verdicts(spark, payloads, "kind", "reason", "member") == expected
 
 
 def test_shape_goes_by_the_presence_of_top_level_members(spark):
@@ -134,12 +135,14 @@ def test_the_first_failing_member_is_named(spark):
 
 def test_serial_numbers_become_whole_numbers(spark):
     expected = {
-        **dict.fromkeys(["75", "75.9", "7.59e1", "7590E-2", '"75"', '" 75 "', '"+75"', '"0075"', f'"{"0" * 30}75"'], 75),
+        **dict.fromkeys(["75", "75.9", "7.59e1", "7590E-2"], 75),
+        **dict.fromkeys(['"75"', '" 75 "', '"+75"', '"0075"', f'"{75:032d}"'], 75),
         **dict.fromkeys(["-75", "-75.9", '"-75"'], -75),
         **dict.fromkeys(["0", "-0", "-0.5", "1e-400"], 0),
         **dict.fromkeys([str(2**63 - 1), f"{2**63 - 1}.9", f'"{2**63 - 1}"'], 2**63 - 1),
         **dict.fromkeys([str(-(2**63)), f'"{-(2**63)}"'], -(2**63)),
-        **dict.fromkeys(["null", "true", "[75]", "{}", '""', '"75.5"', '"7 5"', '"7_5"', '"1e3"', '"+"', r'"\t75"'], None),
+        **dict.fromkeys(["null", "true", "[75]", "{}"], None),
+        **dict.fromkeys(['""', '"75.5"', '"7 5"', '"7_5"', '"1e3"', '"+"', r'"\t75"'], None),
         **dict.fromkeys([str(2**63), str(-(2**63) - 1), f'"{2**63}"', "1e19", "-1e19", "1e400", "9" * 50], None),
     }
     actual = verdicts(spark, [lookup(text) for text in expected], "serial_number")
@@ -181,8 +184,10 @@ def test_messages_must_have_the_declared_columns(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "value binary, partition int, offset long, timestamp timestamp, headers array<struct<key string, value binary>>"
+    headers = "array<struct<key string, value binary>>"
+    schema = f"value binary, partition int, offset long, timestamp timestamp, headers {headers}"
     records = [(b"{}", 0, 1, NOW, None), (b"{}", 1, 1, NOW, [("event_time", b"2025-04-30T23:59:58Z")])]
     messages = kafka_messages(spark.createDataFrame(records, schema))
-    rows = from_mixed(messages).selectExpr("message_id", "unix_seconds(publish_time) - unix_seconds(event_time)").collect()
+    delay = F.unix_seconds("publish_time") - F.unix_seconds("event_time")
+    rows = from_mixed(messages).select("message_id", delay).collect()
     assert [delay for _, delay in sorted(rows)] == [0, 2] and rows[0].message_id != rows[1].message_id

@@ -51,7 +51,7 @@ def test_a_quiet_key_is_released_when_its_buffer_has_run_out(publish, job, table
 def test_waiting_cores_survive_a_restart_and_meet_a_later_lookup(publish, job, table):
     publish(core(1, 0), core(1, 0))
     job(Rules(300, 600, buffer_from=Clock.ARRIVAL)).catch_up()
-    assert table.deliveries() == 0
+    assert serials(table) == []
 
     # The first lookup sets the deadline anew, here with a buffer that the test can wait for.
     publish(lookup(7, 0), core(2, 0))
@@ -61,10 +61,10 @@ def test_waiting_cores_survive_a_restart_and_meet_a_later_lookup(publish, job, t
 
 def test_an_idle_key_forgets_its_lookup(publish, job, table):
     publish(core(1, 0), lookup(7, 0))
-    job(Rules(0, 1)).finish()
+    job(Rules(0, 1)).catch_up()
     time.sleep(1)
     publish(core(2, 0))
-    job(Rules(0, 1)).finish()
+    job(Rules(0, 1)).catch_up()
     assert serials(table) == [(1, 7), (2, None)]
 
 

@@ -35,14 +35,26 @@ EVENT_ORDER_CASES = {
     "the first lookup moves the deadline": ([core(1, 0), lookup(7, 20), core(2, 45)], [(7, 50), (7, 50)]),
     "later lookups do not": ([lookup(7, -100), core(1, 0), lookup(8, 20), lookup(9, 31)], [(8, 30)]),
     "a lone lookup's deadline does not bind the next core": ([lookup(7, 0), core(1, 20)], [(7, 50)]),
-    "a lookup after the release serves only later cores": ([core(1, 0), lookup(7, 31), core(2, 99)], [(None, 30), (7, 129)]),
-    "the payload time decides, not the order": ([lookup(7, 0, version=9), lookup(8, 1, version=8), core(1, 2)], [(7, 32)]),
-    "equal payload times go to the later row": ([lookup(8, 0, version=5), lookup(7, 1, version=5), core(1, 2)], [(7, 32)]),
+    "a lookup after the release serves only later cores": (
+        [core(1, 0), lookup(7, 31), core(2, 99)],
+        [(None, 30), (7, 129)],
+    ),
+    "the payload time decides, not the order": (
+        [lookup(7, 0, version=9), lookup(8, 1, version=8), core(1, 2)],
+        [(7, 32)],
+    ),
+    "equal payload times go to the later row": (
+        [lookup(8, 0, version=5), lookup(7, 1, version=5), core(1, 2)],
+        [(7, 32)],
+    ),
     "full ties go to the greater message id": ([lookup(8, 0), lookup(7, 0), core(1, 2)], [(8, 32)]),
     "copies all leave": ([lookup(7, 0), core(1, 0), core(1, 0)], [(7, 30), (7, 30)]),
     "exactly the retention keeps the lookup": ([lookup(7, 0), core(1, DAYS_30)], [(7, DAYS_30 + 30)]),
     "a microsecond more erases it": ([lookup(7, 0), core(1, DAYS_30 + 0.000001)], [(None, DAYS_30 + 30)]),
-    "cores keep a key alive": ([lookup(7, 0), core(1, DAYS_30), core(2, 2 * DAYS_30)], [(7, DAYS_30 + 30), (7, 2 * DAYS_30 + 30)]),
+    "cores keep a key alive": (
+        [lookup(7, 0), core(1, DAYS_30), core(2, 2 * DAYS_30)],
+        [(7, DAYS_30 + 30), (7, 2 * DAYS_30 + 30)],
+    ),
     "after the expiry a lookup is the first again": (
         [lookup(9, 0, version=10**9), core(1, 2 * DAYS_30), lookup(7, 2 * DAYS_30 + 10)],
         [(7, 2 * DAYS_30 + 40)],

@@ -42,17 +42,20 @@ def test_a_backfill_replaces_its_own_days_in_both_tables(spark, feeds, tmp_path)
     warehouse.backfill(cores, updates.limit(0), str(tmp_path))
     main(["backfill", feeds.path("core_events"), feeds.path("lookup_updates"), str(tmp_path)])
     first_days = is_before("event_time", MAY - timedelta(days=45))
-    check(feeds, warehouse.backfill(cores.where(first_days), updates, str(tmp_path)), warehouse_sql.ENRICH_BACKFILL_TABLE)
+    all_days = warehouse.backfill(cores.where(first_days), updates, str(tmp_path))
+    check(feeds, all_days, warehouse_sql.ENRICH_BACKFILL_TABLE)
 
     for table, matched in (("enriched", True), ("unmatched", False)):
         assert (tmp_path / f"table={table}" / "flush_date=2025-05-01").is_dir()
-        assert spark.read.parquet(str(tmp_path / f"table={table}")).select("matched").distinct().collect() == [(matched,)]
+        rows = spark.read.parquet(str(tmp_path / f"table={table}"))
+        assert rows.select("matched").distinct().collect() == [(matched,)]
 
 
 def test_a_day_whose_cores_all_changed_tables_is_emptied_in_the_other(feeds, tmp_path):
     cores, updates = feeds.read_typed()
     total = warehouse.backfill(cores, updates, str(tmp_path)).count()
-    assert warehouse.backfill(cores, updates.limit(0), str(tmp_path)).groupBy("matched").count().collect() == [(False, total)]
+    without_lookups = warehouse.backfill(cores, updates.limit(0), str(tmp_path))
+    assert without_lookups.groupBy("matched").count().collect() == [(False, total)]
 
 
 def test_a_backfill_checks_its_inputs(feeds, tmp_path):
@@ -90,7 +93,8 @@ def test_exported_lines_parse_back_to_the_rows(feeds, tmp_path):
     rows = warehouse.export_json(enriched, str(tmp_path)).collect()
 
     files = (tmp_path / "enriched_json").glob("part-*")
-    assert sorted(line for file in files for line in file.read_text("utf-8").splitlines()) == sorted(row.row_json for row in rows)
+    lines = [line for file in files for line in file.read_text("utf-8").splitlines()]
+    assert sorted(lines) == sorted(row.row_json for row in rows)
     members = ("id", "color", "can_dance", "current_serial")
     for row in rows:
         assert json.loads(row.row_json) == {"timestamp": row.payload_time, **{name: row[name] for name in members}}
@@ -103,16 +107,16 @@ def test_the_quarantine_keeps_each_payload_once_and_untouched(feeds, tmp_path):
     ingest.quarantine(messages.where(is_before("event_time", MAY)), str(tmp_path / "twice"))
     assert bag(ingest.quarantine(messages, str(tmp_path / "twice")).toArrow()) == bag(once)
 
-    sent = {(name, row["message_id"], row["payload"]) for name in ("core_topic", "lookup_topic") for row in TABLES[name]}
+    topics = ("core_topic", "lookup_topic")
+    sent = {(topic, row["message_id"], row["payload"]) for topic in topics for row in TABLES[topic]}
     assert once.num_rows and set(bag(once.select(["source", "message_id", "payload"]))) <= sent
 
 
 def test_compaction_sets_unusable_rows_aside_and_keeps_what_a_prewarm_loads(spark, feeds, tmp_path):
     archive = feeds.read("lookup_archive")
     compacted = lookups.compact_archive(archive, str(tmp_path))
-    before, after = (
-        lookups.publish_prewarm(rows, str(tmp_path / name)).read().toArrow() for name, rows in {"a": archive, "b": compacted}.items()
-    )
+    before = lookups.publish_prewarm(archive, str(tmp_path / "before")).read().toArrow()
+    after = lookups.publish_prewarm(compacted, str(tmp_path / "after")).read().toArrow()
     assert bag(before) == bag(after)
     skipped = spark.read.parquet(str(tmp_path / "skipped"))
     assert skipped.count() > 0 and skipped.join(compacted, "message_id").isEmpty()

@@ -51,7 +51,8 @@ class Drill:
                 is_stream = name in ("core_events", "lookup_updates")
                 part = [row for at, row in enumerate(rows) if (instalment_of(at, row) if is_stream else 0) == number]
                 Path(self.feeds.path(name)).mkdir(exist_ok=True)
-                pq.write_table(pa.Table.from_pylist(part, pa.schema(SCHEMAS[name])), f"{self.feeds.path(name)}/{number}.parquet")
+                table = pa.Table.from_pylist(part, pa.schema(SCHEMAS[name]))
+                pq.write_table(table, f"{self.feeds.path(name)}/{number}.parquet")
             job().catch_up()
         job().finish()
 
@@ -65,7 +66,10 @@ def drill(spark, tmp_path) -> Drill:
 
 
 def test_copies_are_recognised_across_restarts(drill):
-    drill.run(lambda: ingest.drop_copies(drill.feeds.stream("core_events"), drill.appended, drill.work), in_order_of("publish_time"))
+    def job():
+        return ingest.drop_copies(drill.feeds.stream("core_events"), drill.appended, drill.work)
+
+    drill.run(job, in_order_of("publish_time"))
     drill.check(drill.appended.read(), ingest_sql.DROP_REPEATED_CORES)
 
 
@@ -133,7 +137,8 @@ def test_a_lateness_limit_makes_the_watermark_exact_for_topics_in_publish_order(
         return enrichment.enrich_on_time(*drill.feeds.stream_typed(), drill.appended, drill.side_table, drill.work)
 
     drill.run(job, in_order_of("publish_time"))
-    all_cores = f"SELECT message_id, current_serial AS serial_number FROM ({enrichment_sql.ENRICH_WITHIN_LATENESS_LIMIT})"
+    statuses = enrichment_sql.ENRICH_WITHIN_LATENESS_LIMIT
+    all_cores = f"SELECT message_id, current_serial AS serial_number FROM ({statuses})"
     late = drill.side_table.read()
     drill.check(drill.appended.read().select("message_id", "serial_number"), f"{all_cores} WHERE status <> 'late'")
     drill.check(late.where("kind = 'core'").select("message_id", "serial_number"), f"{all_cores} WHERE status = 'late'")

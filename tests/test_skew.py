@@ -48,7 +48,8 @@ def test_sliced_windows_equal_plain_ones(skewed, keys):
     }
     doubled = ordered.Ordered(skewed.union(skewed), keys, ["place"], distinct=True)
     actual = doubled.with_running(**{name: sliced for name, (sliced, _) in columns.items()}).rows()
-    assert_same_rows(actual.toArrow(), skewed.withColumns({name: plain for name, (_, plain) in columns.items()}).toArrow())
+    expected = skewed.withColumns({name: plain for name, (_, plain) in columns.items()})
+    assert_same_rows(actual.toArrow(), expected.toArrow())
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

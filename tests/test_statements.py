@@ -30,7 +30,8 @@ def folder(request, spark, data_root, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """On tables this small, the queries mostly wait for their stages to start, so several run at once."""
-    selected = dict.fromkeys(test.callspec.params["name"] for test in request.session.items if test.module is request.module)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in selected}
         pool.shutdown(cancel_futures=True)
