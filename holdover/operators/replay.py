@@ -110,19 +110,20 @@ def _grain(rules: Rules) -> int:
 
 
 def _fire(rows: DataFrame, task: TimerTask, rules: Rules) -> DataFrame:
-    def fire_groups(sliced_rows: DataFrame) -> DataFrame:
+    sliced = slice_hot_keys(rows, [task.key], task.order)
+
+    def fire_groups(numbered: DataFrame) -> DataFrame:
         # Spark sorts by a single number much faster than by several columns. The task does the rest.
-        placed = sliced_rows.repartition(task.key, SLICE)
+        placed = sliced.placed(numbered, [task.key])
         grouped = placed.withColumn(GROUP, F.xxhash64(task.key, SLICE)).sortWithinPartitions(GROUP)
-        return grouped.mapInArrow(task.fire_partition, task.fired_schema(sliced_rows.schema))
+        return grouped.mapInArrow(task.fire_partition, task.fired_schema(numbered.schema))
 
-    sliced = slice_hot_keys(rows, [task.key], task.order)
     if sliced.hot is None:
         return fire_groups(sliced.rows).drop(SLICE)
 
     # A first lookup can double a core's wait. A deadline that is counted from another clock can lie anywhere.
     handover = Handover(task, _grain(rules), 2 * rules.buffer_micros if rules.order is rules.buffer_from else None)
-    hot = sliced.hot.select(*handover.columns)
+    hot = sliced.placed(sliced.hot.select(*handover.columns), [task.key])
     inherited = handover.inherited_rows(hot, sliced.slices)
     fired = fire_groups(sliced.rows.unionByName(inherited, allowMissingColumns=True))
     return handover.settle(fired, hot, inherited).drop(SLICE)

@@ -54,6 +54,16 @@ class Sliced:
     hot: DataFrame | None = None
     slices: int = 0
 
+    def placed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle rows by key and slice.
+
+        With hot keys the number of partitions is fixed. Adaptive execution goes by compressed size, and
+        would merge the slices of a large group of copies again.
+        """
+        if self.hot is None:
+            return rows.repartition(*keys, SLICE)
+        return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, SLICE)
+
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Sliced:
     """Sample ``rows`` and number the slices of their hot keys.

@@ -1,4 +1,4 @@
-"""What producers really send: the shapes, members and times of their messages."""
+"""What producers really send: the shapes, members, times and repeats of their messages."""
 
 from __future__ import annotations
 
@@ -54,3 +54,19 @@ def payload_times(cores: DataFrame, lookups: DataFrame) -> DataFrame:
         "payload_ts",
         F.when(valid, offset_minutes(F.col("payload_time"))).alias("offset_minutes"),
     )
+
+
+def repeat_counts(cores: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per kind and event date, how the deliveries divide into events, producer retries and broker redeliveries.
+
+    A redelivery repeats a message id. A retry repeats the content and event time under a new one.
+    """
+    rows = unite(cores, lookups)
+    content = rows.drop("message_id", "publish_time").columns
+    events = rows.groupBy(*content).agg(F.count("*").alias("rows"), F.count_distinct("message_id").alias("messages"))
+    return events.groupBy(KIND, utc_date("event_time").alias("event_date")).agg(
+        F.sum("rows").alias("deliveries"),
+        F.count("*").alias("events"),
+        (F.sum("messages") - F.count("*")).alias("retries"),
+        (F.sum("rows") - F.sum("messages")).alias("redeliveries"),
+    )

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdover.functions.times import DAY, HOUR, SECOND, micros_between, period_number
-from holdover.operators.events import dated, unite
-from holdover.operators.ordered import Ordered, highest_so_far, key_size, position
+from holdover.functions.times import DAY, HOUR, SECOND, micros_between, period_number, plus_seconds
+from holdover.operators.events import dated, unite, usable_events
+from holdover.operators.ordered import Ordered, following, highest_before, highest_so_far, key_size, position
 from holdover.rules import CORE, KIND, LOOKUP, Rules
 
 
@@ -51,6 +51,22 @@ def lateness_sweep(cores: DataFrame, lookups: DataFrame, allowed_seconds: Sequen
     )
 
 
+def early_expiries(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The late messages that make a job in arrival order forget an id which it would otherwise have kept.
+
+    Every row sets the expiry from its own event time, so a late one moves it back, from ``was_due_at`` to
+    ``expired_at``. That does harm if the id's next message is published between the two.
+    """
+    is_core = (F.col(KIND) == CORE).alias("is_core")
+    messages = usable_events(cores, lookups).select(KIND, "message_id", "id", "event_time", "publish_time", is_core)
+    expiry = plus_seconds("event_time", rules.retention_seconds)
+    ordered = Ordered(messages, ["id"], ["publish_time", "is_core", "message_id"], distinct=True)
+    timed = ordered.with_running(was_due_at=highest_before(expiry), next_publish_time=following(F.col("publish_time")))
+    harmful = (F.col("next_publish_time") > expiry) & (F.col("next_publish_time") <= F.col("was_due_at"))
+    columns = [KIND, "message_id", "id", expiry.alias("expired_at"), "was_due_at", "next_publish_time"]
+    return timed.rows().where(harmful).select(*columns)
+
+
 def clock_skew(cores: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per id, how far payload instants lie ahead of event times: the extremes and the exact lower median.
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdover.functions.times import DAY, SECOND, month_number, month_start, period_number, period_start, plus_seconds
+from holdover.functions.times import (
+    DAY,
+    SECOND,
+    floor_to,
+    month_number,
+    month_start,
+    period_number,
+    period_start,
+    plus_seconds,
+)
 from holdover.operators.events import usable_events
 from holdover.operators.lifetimes import holds_until, lifetimes, running_state, stretches
 from holdover.operators.replay import replay
@@ -44,6 +53,26 @@ def size_at_midnight(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules(
     )
 
 
+def waiting_peaks(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per date, the most cores that wait at once over all ids, and the first second at which they do.
+
+    Cores leave only at whole seconds, so only those are looked at. A date has one row for each at most.
+    """
+    released = replay(usable_events(cores, lookups), Layout(carry=("event_time",), take=()), rules)
+    first_second = -floor_to(-F.unix_micros("event_time"), SECOND)
+    waits = released.select(first_second.alias("first"), F.unix_micros("flushed_at").alias("last"))
+    first_day, last_day = (period_number(F.timestamp_micros(name), DAY) for name in ("first", "last"))
+    changes = _one_row_each(waits, "day", first_day, last_day).selectExpr(
+        "day", f"stack(2, greatest(first, day * {DAY}), 1, last + {SECOND}, -1) AS (time, change)"
+    )
+    level = F.sum(F.sum("change")).over(Window.partitionBy("day").orderBy("time"))
+    levels = changes.groupBy("day", "time").agg(level.alias("waiting"))
+    return levels.groupBy(F.date_from_unix_date("day").alias("date")).agg(
+        F.timestamp_micros(F.min_by("time", F.struct(-F.col("waiting"), "time"))).alias("peak_time"),
+        F.max("waiting").alias("waiting_cores"),
+    )
+
+
 def monthly_snapshots(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each live id's state at every month start within the input, after the rows and timers before it."""
     events = usable_events(cores, lookups)

@@ -33,9 +33,8 @@ def enrich_mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_two_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich the core topic from the lookup topic in arrival order, as the production job does."""
-    topics = Feeds(spark, folder).stream_topics()
-    return appended_by(spark, partial(enrichment.enrich_topics, *topics, watermark=ANY_ORDER)).read()
+    """Enrich the core topic from the lookup topic in arrival order, with the settings of the production job."""
+    return appended_by(spark, partial(enrichment.enrich_topics, *Feeds(spark, folder).stream_topics())).read()
 
 
 def enrich_prewarmed_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +66,7 @@ def enrich_within_lateness_limit(spark: SparkSession, folder: str) -> DataFrame:
     scratch = scratch_folder(spark)
     table, late = AppendTable(spark, scratch / "output"), AppendTable(spark, scratch / "late")
     feeds = Feeds(spark, folder).stream_typed()
-    enrichment.enrich_on_time(*feeds, table, late, scratch / "work", watermark=ANY_ORDER).finish()
+    enrichment.enrich_on_time(*feeds, table, late, scratch / "work").finish()
     on_time = table.read().withColumn("status", F.when(F.col("matched"), "matched").otherwise("unmatched"))
     late_cores = late.read().where(F.col(KIND) == CORE).withColumn("status", F.lit("late"))
     return _serials(on_time, "status").unionByName(_serials(late_cores, "status"))

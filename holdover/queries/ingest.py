@@ -72,6 +72,11 @@ def drop_repeated_cores(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_without_copies(appended_by(spark, partial(ingest.drop_copies, cores)))
 
 
+def repeat_rates_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's rows are retries or redeliveries, to see whether dropping them is worth its state."""
+    return formats.repeat_counts(*Feeds(spark, folder).read_typed())
+
+
 def _all_messages(spark: SparkSession, folder: str) -> DataFrame:
     read = Feeds(spark, folder).read
     return from_mixed(read("mixed_messages")).unionByName(from_topics(read("core_topic"), read("lookup_topic")))

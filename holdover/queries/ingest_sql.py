@@ -75,3 +75,10 @@ FROM feeds WHERE kind = 'core'
 QUALIFY row_number() OVER (
     PARTITION BY id, color, can_dance, payload_time, event_us ORDER BY publish_us, message_id
 ) = 1"""
+
+REPEAT_RATES_BY_DAY = f"""
+WITH {TYPED}
+SELECT kind, make_timestamp(event_us)::DATE AS event_date, count(*) AS deliveries,
+       count(DISTINCT (id, color, can_dance, serial_number, payload_time, event_us)) AS events,
+       count(DISTINCT message_id) - events AS retries, count(*) - count(DISTINCT message_id) AS redeliveries
+FROM feeds GROUP BY kind, event_date"""

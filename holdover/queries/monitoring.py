@@ -75,6 +75,11 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.later_than_buffer(*Feeds(spark, folder).read_typed())
 
 
+def premature_expiries(spark: SparkSession, folder: str) -> DataFrame:
+    """The late messages that make the live job forget an active id, by moving its expiry back."""
+    return lateness.early_expiries(*Feeds(spark, folder).read_typed())
+
+
 def clock_skew_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """How far each id's payload clock strays from its event times. That clock decides which lookup wins."""
     return lateness.clock_skew(*Feeds(spark, folder).read_typed())

@@ -43,6 +43,15 @@ SELECT kind, message_id, id, make_timestamp(event_us) AS event_time, make_timest
        lateness_us
 FROM lateness WHERE lateness_us > 30 * {SECOND}"""
 
+PREMATURE_EXPIRIES = f"""
+WITH {TYPED}
+SELECT kind, message_id, id, make_timestamp(event_us + 30 * {DAY}) AS expired_at,
+       make_timestamp(max(event_us) OVER arrivals + 30 * {DAY}) AS was_due_at,
+       make_timestamp(lead(publish_us) OVER arrivals) AS next_publish_time
+FROM (SELECT DISTINCT * FROM used)
+WINDOW arrivals AS (PARTITION BY id ORDER BY publish_us, kind = 'core', message_id)
+QUALIFY expired_at < next_publish_time AND next_publish_time <= was_due_at"""
+
 CLOCK_SKEW_BY_KEY = f"""
 WITH {TYPED}
 SELECT id, count(*) AS messages, min(skew) AS min_skew_us,

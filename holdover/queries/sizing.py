@@ -61,6 +61,11 @@ def state_size_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return state.size_at_midnight(*Feeds(spark, folder).read_typed())
 
 
+def peak_waiting_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """The most cores that the buffers hold at once on each day, which is the short-lived part of the state."""
+    return state.waiting_peaks(*Feeds(spark, folder).read_typed())
+
+
 def export_state_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Write each id's state at every month start to a table that is divided by ``snapshot_time``."""
     snapshots = state.monthly_snapshots(*Feeds(spark, folder).read_typed())

@@ -62,6 +62,13 @@ SELECT at_time, count(id) AS live_ids, count(*) FILTER (stored_rows > 0) AS ids_
        coalesce(sum(stored_rows), 0)::BIGINT AS stored_lookups
 FROM midnights LEFT JOIN live USING (at_time) GROUP BY at_time"""
 
+PEAK_WAITING_CORES = f"""
+WITH {REPLAYED},
+moments AS (SELECT make_timestamp(unnest(generate_series(flushed_us, event_us, -{SECOND}))) AS peak_time FROM released)
+SELECT peak_time::DATE AS date, peak_time, count(*) AS waiting_cores
+FROM moments GROUP BY peak_time
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY waiting_cores DESC, peak_time) = 1"""
+
 EXPORT_STATE_SNAPSHOTS = f"""
 WITH {REPLAYED},
 months AS (

@@ -114,6 +114,7 @@ class OrderedStream(StreamJob, ABC):
             self._inputs = {kind: F.col(KIND) == kind for kind in (CORE, LOOKUP)}
         self._held = Folder(self.spark, self._folder / "held")
         self._log = Folder(self.spark, self._folder / "progress")
+        self._is_finishing = False
 
     @abstractmethod
     def _apply(self, due: DataFrame, step: Step) -> None:
@@ -125,6 +126,7 @@ class OrderedStream(StreamJob, ABC):
 
     def finish(self) -> None:
         """Process a finite input, then apply all rows that are held. The job takes no more rows after that."""
+        self._is_finishing = True
         self.catch_up()
         progress = self._restore()
         if progress.watermark != END_OF_INPUT:
@@ -138,15 +140,16 @@ class OrderedStream(StreamJob, ABC):
         if progress.watermark == END_OF_INPUT:
             raise RuntimeError(f"the job in {self._folder.path} has finished; start a new one for further input")
 
+        self._move_watermark(progress)
         name = f"batch-{batch_id:010d}"
         arrived = self._hold(progress, name, batch)
         if self._diversion is not None:
             self._diversion.sink(arrived.where(self._diversion.condition).drop(TAKEN_AT), self._label(batch_id))
         if self._watermark.delay_seconds is not None:
             self._note_times(progress, name, self._undiverted(arrived))
-            until = min(progress.newest.values()) - self._watermark.delay_seconds * SECOND
-            if until > progress.watermark:
-                self._advance(progress, until)
+        # In a finite run the move waits for the next micro-batch, so the last one need not write any state.
+        if not self._is_finishing:
+            self._move_watermark(progress)
         progress.batch_id = batch_id
         self._save(progress)
 
@@ -171,6 +174,12 @@ class OrderedStream(StreamJob, ABC):
             source: max(time, progress.newest.get(source, EARLIEST)) for source, time in zip(self._inputs, newest)
         }
 
+    def _move_watermark(self, progress: _Progress) -> None:
+        if self._watermark.delay_seconds is not None and progress.newest:
+            until = min(progress.newest.values()) - self._watermark.delay_seconds * SECOND
+            if until > progress.watermark:
+                self._advance(progress, until)
+
     def _advance(self, progress: _Progress, until: int) -> None:
         paths = [self._held / name for name in progress.held]
         held = self.spark.read.schema(self._rows.schema).parquet(*paths) if paths else self._no_rows()

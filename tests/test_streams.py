@@ -64,7 +64,7 @@ def test_micro_batches_in_order_equal_one_replay(rig, rules):
     for batch in batched(events, len(events) // 6 + 1):
         rig.publish(*batch)
     rig.job(rules).finish()
-    assert rig.table.deliveries() == 7
+    assert rig.table.deliveries() == 6
     assert rig.output() == Counter(expected_rows(events, rules))
 
 
