@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from holdover.storage import Folder
 
 _FULL = "full"
 _CHANGES = "changes"
+_VERSION = "_table_version"
 
 
 class VersionedTable:
@@ -37,15 +37,13 @@ class VersionedTable:
         names = self._needed(version)
         if not names:
             raise FileNotFoundError(f"{self._folder.path} holds no complete version")
-        reader = self.spark.read.schema(self.spark.read.parquet(self._folder / names[0]).schema)
-        parts = [reader.parquet(self._folder / name).withColumn("_age", F.lit(age)) for age, name in enumerate(names)]
-        rows = reduce(DataFrame.unionByName, parts)
-        columns = rows.columns[:-1]
+        rows = self.spark.read.parquet(*[self._folder / name for name in names])
+        columns = rows.drop(_VERSION).columns
         if among is not None:
             rows = rows.join(among.select(*self.keys).distinct(), self.keys, "left_semi")
         if len(names) == 1:
             return rows.select(*columns)
-        return rows.groupBy(*self.keys).agg(F.min_by(F.struct(*columns), "_age").alias("row")).select("row.*")
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), _VERSION).alias("row")).select("row.*")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the content. They may be computed from the table itself."""
@@ -69,7 +67,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, extent: str) -> None:
         name = f"{version:012d}-{extent}"
-        self._folder.write_table(name, rows)
+        self._folder.write_table(name, rows.withColumn(_VERSION, F.lit(version)))
         # The version before stays readable, for readers at work and in case this update is repeated.
         self._folder.remove_created(keep=[name, *self._needed(version - 1)])
 
