@@ -1 +1 @@
-"""Column expressions: UTC arithmetic, payload decoding and the order of lookup versions."""
+"""Column expressions: UTC arithmetic and payload decoding."""

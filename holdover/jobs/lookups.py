@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.times import EARLIEST, plus_seconds
+from holdover.operators.bloom import build_filter
 from holdover.operators.events import dated, with_payload_ts
 from holdover.operators.lookups import (
     ARRIVAL_VERSION_ORDER,
@@ -16,6 +17,7 @@ from holdover.operators.lookups import (
     version,
 )
 from holdover.operators.ordered import Ordered, highest_before, position
+from holdover.plans.histories import version_periods
 from holdover.rules import Rules
 from holdover.sinks.delivery import Sink
 from holdover.sinks.versions import VersionedTable
@@ -117,3 +119,13 @@ def compact_archive(archive: DataFrame, output_folder: str, rules: Rules = Rules
     newest = newest_per_id(usable, *archive.drop("id").columns).withColumn("is_newest", F.lit(True))
     kept = recent.unionByName(newest).groupBy(*archive.columns).agg(F.bool_or("is_newest").alias("is_newest"))
     return output.create_table("compacted", kept)
+
+
+def write_history(lookups: DataFrame, table: VersionedTable) -> None:
+    """Replace the content of ``table`` with every lookup version and the period in which it was in force."""
+    table.replace(version_periods(lookups))
+
+
+def store_known_ids(lookups: DataFrame, archive: DataFrame, table: VersionedTable) -> None:
+    """Replace the content of ``table`` with a Bloom filter of the ids that have a usable lookup."""
+    table.replace(build_filter(dated(lookups.unionByName(archive, allowMissingColumns=True)), "id"))

@@ -10,8 +10,9 @@ from holdover.operators.events import dated, keyed, usable_events
 from holdover.operators.joins import as_of, attach
 from holdover.operators.lookups import MERGE_ORDER, prewarm_lookups, version
 from holdover.operators.replay import replay
+from holdover.plans.state import monthly_snapshots
 from holdover.rules import Layout, Rules
-from holdover.sinks.tables import append_new, replace_days
+from holdover.sinks.tables import append_new, replace_days, replace_partitions
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import CORES, LOOKUPS, require_schema
 from holdover.storage import Folder, cached
@@ -95,6 +96,11 @@ def export_json(enriched: DataFrame, output_folder: str) -> DataFrame:
     return rows
 
 
+def export_snapshots(cores: DataFrame, lookups: DataFrame, table: str, rules: Rules = Rules()) -> DataFrame:
+    """Write the state at each month start to a table that is divided by ``snapshot_time``, and return the table."""
+    return replace_partitions(monthly_snapshots(cores, lookups, rules), table, "snapshot_time")
+
+
 def _newest_versions(lookups: DataFrame, is_update: bool) -> DataFrame:
     newest = prewarm_lookups(lookups).withColumn("is_update", F.lit(is_update))
     return newest.select("id", version("serial_number", order=MERGE_ORDER).alias("lookup"))

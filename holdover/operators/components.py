@@ -18,7 +18,7 @@ from holdover.operators.slicing import reusable
 from holdover.storage import materialised
 
 
-def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
     """``node`` and ``component`` for every node that has an edge to another one.
 
     Args:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdover.functions.times import MINUTE, period_start, utc_date
+from holdover.operators.bloom import screen
 from holdover.operators.events import keyed, unite, with_payload_ts
 from holdover.operators.messages import accepted, validate
 from holdover.rules import CORE, KIND, LOOKUP
@@ -96,3 +97,8 @@ def ids_without_lookup(cores: DataFrame, lookups: DataFrame, archive: DataFrame)
         )
     )
     return per_id.where("cores > 0 AND usable_lookups = 0").drop("usable_lookups")
+
+
+def screened_senders(cores: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Each id that sends cores, with their number and whether the Bloom filter ``known_ids`` may hold it."""
+    return screen(keyed(cores).groupBy("id").agg(F.count("*").alias("cores")), "id", known_ids, "maybe_known")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdover.jobs import lookups
 from holdover.plans import histories
 from holdover.queries.running import appended_by, updated_by
+from holdover.sinks.versions import VersionedTable
 from holdover.sources.tables import Feeds
 from holdover.storage import scratch_folder
 from holdover.streaming.ordered import ANY_ORDER
@@ -47,8 +48,9 @@ def compact_lookup_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write each id's lookup versions, with the period in which each was in force, to a history table."""
-    history = histories.version_periods(Feeds(spark, folder).read("lookup_updates"))
-    return scratch_folder(spark).create_table("lookup_history", history)
+    table = VersionedTable(spark, scratch_folder(spark).path)
+    lookups.write_history(Feeds(spark, folder).read("lookup_updates"), table)
+    return table.read()
 
 
 def stale_lookup_arrivals(spark: SparkSession, folder: str) -> DataFrame:

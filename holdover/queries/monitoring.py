@@ -5,15 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdover.jobs import monitoring
-from holdover.operators.bloom import build_filter, screen
-from holdover.operators.events import dated, keyed
+from holdover.jobs.lookups import store_known_ids
 from holdover.operators.messages import from_topics
 from holdover.plans import keys, lateness, outcomes
 from holdover.queries.running import appended_by, updated_by
 from holdover.sinks.tables import AppendTable
+from holdover.sinks.versions import VersionedTable
 from holdover.sources.tables import Feeds
 from holdover.storage import scratch_folder
 from holdover.streaming.ordered import ANY_ORDER
@@ -58,11 +57,9 @@ def approx_publish_delay_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_unknown_key_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Screen the ids of cores against a stored Bloom filter of the ids that have a usable lookup."""
-    feeds = Feeds(spark, folder)
-    known = dated(feeds.read("lookup_updates").unionByName(feeds.read("lookup_archive"), allowMissingColumns=True))
-    stored_filter = scratch_folder(spark).create_table("known_ids", build_filter(known, "id"))
-    senders = keyed(feeds.read("core_events")).groupBy("id").agg(F.count("*").alias("cores"))
-    return screen(senders, "id", stored_filter, "maybe_known")
+    feeds, known_ids = Feeds(spark, folder), VersionedTable(spark, scratch_folder(spark).path)
+    store_known_ids(feeds.read("lookup_updates"), feeds.read("lookup_archive"), known_ids)
+    return keys.screened_senders(feeds.read("core_events"), known_ids.read())
 
 
 def hot_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdover.jobs.warehouse import export_snapshots
 from holdover.plans import forecasts, keys, lateness, outcomes, state, tuning
-from holdover.sinks.tables import replace_partitions
 from holdover.sources.tables import Feeds
 from holdover.storage import scratch_folder
 
@@ -68,8 +68,7 @@ def peak_waiting_cores(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_state_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Write each id's state at every month start to a table that is divided by ``snapshot_time``."""
-    snapshots = state.monthly_snapshots(*Feeds(spark, folder).read_typed())
-    return replace_partitions(snapshots, scratch_folder(spark).path, "snapshot_time")
+    return export_snapshots(*Feeds(spark, folder).read_typed(), scratch_folder(spark).path)
 
 
 def approx_active_keys(spark: SparkSession, folder: str) -> DataFrame:

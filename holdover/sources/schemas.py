@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STAMPS = "event_time timestamp, publish_time timestamp"
@@ -43,3 +44,9 @@ def require_messages(messages: DataFrame, label: str) -> DataFrame:
     """``require_schema`` for raw messages, whose payload may be text or bytes."""
     is_text = dict(messages.dtypes).get("payload") == "string"
     return require_schema(messages, TEXT_MESSAGES if is_text else BYTE_MESSAGES, label)
+
+
+def padded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, null where ``rows`` lack them."""
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns(missing).select(*schema.names)

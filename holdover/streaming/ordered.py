@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from holdover.functions.times import EARLIEST, END_OF_INPUT, SECOND
 from holdover.rules import CORE, KIND, LOOKUP
 from holdover.sinks.delivery import Sink
+from holdover.sources.schemas import padded
 from holdover.storage import Folder
 from holdover.streaming.job import StreamJob
 
@@ -90,8 +91,8 @@ class _Progress:
 class OrderedStream(StreamJob, ABC):
     """Calls ``_apply`` with the rows that the watermark has passed.
 
-    Progress is saved last, after the output and the state. A micro-batch that is run again therefore
-    either repeats its step from the same state, or is skipped.
+    Progress is saved after a micro-batch has been stored, and after a step has written its output and
+    state. Whichever of the two a failure interrupts is repeated from the same starting point.
 
     Args:
         clock: The timestamp column that orders the rows.
@@ -131,25 +132,25 @@ class OrderedStream(StreamJob, ABC):
         progress = self._restore()
         if progress.watermark != END_OF_INPUT:
             self._advance(progress, END_OF_INPUT)
-            self._save(progress)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         progress = self._restore()
-        if batch_id <= progress.batch_id:
-            return
+        if batch_id > progress.batch_id:
+            self._move_watermark(progress)
+            self._receive(progress, batch, batch_id)
+        # In a finite run the move waits for the next micro-batch, so the last one need not write any state.
+        if not self._is_finishing:
+            self._move_watermark(progress)
+
+    def _receive(self, progress: _Progress, batch: DataFrame, batch_id: int) -> None:
         if progress.watermark == END_OF_INPUT:
             raise RuntimeError(f"the job in {self._folder.path} has finished; start a new one for further input")
-
-        self._move_watermark(progress)
         name = f"batch-{batch_id:010d}"
         arrived = self._hold(progress, name, batch)
         if self._diversion is not None:
             self._diversion.sink(arrived.where(self._diversion.condition).drop(TAKEN_AT), self._label(batch_id))
         if self._watermark.delay_seconds is not None:
             self._note_times(progress, name, self._undiverted(arrived))
-        # In a finite run the move waits for the next micro-batch, so the last one need not write any state.
-        if not self._is_finishing:
-            self._move_watermark(progress)
         progress.batch_id = batch_id
         self._save(progress)
 
@@ -157,8 +158,7 @@ class OrderedStream(StreamJob, ABC):
         """Let a new job start with ``rows`` as if they had arrived, or at a watermark."""
         progress = _Progress(watermark=watermark)
         if rows is not None:
-            complete = self._no_rows().unionByName(rows, allowMissingColumns=True)
-            stored = self._hold(progress, "initial", complete.select(*self._rows.columns))
+            stored = self._hold(progress, "initial", padded(rows, self._rows.schema))
             if self._watermark.delay_seconds is not None:
                 (progress.held["initial"],) = _greatest_times(stored, F.col(TAKEN_AT))
         self._save(progress)
@@ -181,19 +181,16 @@ class OrderedStream(StreamJob, ABC):
                 self._advance(progress, until)
 
     def _advance(self, progress: _Progress, until: int) -> None:
-        paths = [self._held / name for name in progress.held]
-        held = self.spark.read.schema(self._rows.schema).parquet(*paths) if paths else self._no_rows()
+        held = self.spark.read.schema(self._rows.schema).parquet(*[self._held / name for name in progress.held])
         step = Step(progress.steps + 1, self._label(progress.steps + 1), progress.watermark, until)
         self._apply(self._undiverted(held).where(F.col(TAKEN_AT).between(step.since, step.until - 1)), step)
         progress.steps, progress.watermark = step.number, until
         progress.held = {name: last for name, last in progress.held.items() if last >= until}
+        self._save(progress)
 
     def _undiverted(self, rows: DataFrame) -> DataFrame:
         return rows if self._diversion is None else rows.where(~self._diversion.condition)
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self._rows.schema).limit(0)
-
     def _restore(self) -> _Progress:
         names = self._log.names()
         return _Progress(**json.loads(self._log.read_text(names[-1]))) if names else _Progress()

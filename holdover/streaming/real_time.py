@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from holdover.functions.times import EXACT_JSON_TIMES, SECOND, floor_to
 from holdover.rules import CORE, KIND, LOOKUP, Clock, Layout, Rules
 from holdover.sinks.delivery import Sink
+from holdover.sources.schemas import padded
 from holdover.storage import cached
 from holdover.streaming.job import LARGE_STATE, StreamJob
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.1
 
 _Release = Row("key", "deadline", "content", "lookup", "now")
 
@@ -60,13 +61,15 @@ class RealTimeEnrichment(StreamJob):
     ) -> None:
         self._layout, self._rules, self._hot_keys, self._shards = layout, rules, list(hot_keys), shards
         parcels = self._parcels(events).observe("timers", F.max("deadline").alias("last_deadline"))
-        status = parcels.select("deadline", "content", *self._rank).schema
+        initial_state = None
+        if known is not None:
+            initial_state = self._by_shard(self._parcels(padded(known.withColumn(KIND, F.lit(LOOKUP)), events.schema)))
         released = self._by_shard(parcels).transformWithState(
-            _Buffer(status, rules.retention_seconds * 1000),
-            parcels.select("key", "deadline", "content").schema.add("lookup", StringType()).add("now", LongType()),
+            _Buffer(parcels.select("deadline", "content", *self._rank).schema, rules.retention_seconds * 1000),
+            parcels.selectExpr("key", "deadline", "content", "content AS lookup", "deadline AS now").schema,
             outputMode="Append",
             timeMode="ProcessingTime",
-            initialState=None if known is None else self._by_shard(self._parcels(self._as_lookups(known, events))),
+            initialState=initial_state,
         )
         super().__init__(self._unpacked(released, events), sink, folder, settings=LARGE_STATE)
 
@@ -108,12 +111,8 @@ class RealTimeEnrichment(StreamJob):
         times = [F.unix_micros(name) for name in (self._layout.version, self._layout.event_time)]
         return {f"rank_{at}": column for at, column in enumerate([*times, *map(F.col, self._layout.sequence)])}
 
-    @staticmethod
-    def _as_lookups(known: DataFrame, events: DataFrame) -> DataFrame:
-        no_rows = events.sparkSession.createDataFrame([], events.schema).limit(0)
-        return no_rows.unionByName(known.withColumn(KIND, F.lit(LOOKUP)), allowMissingColumns=True)
-
     def _parcels(self, events: DataFrame) -> DataFrame:
+        """Carried and taken columns travel as JSON, so the state has one schema for any layout."""
         start = F.unix_micros(F.current_timestamp())
         if self._rules.buffer_from is Clock.EVENT:
             start = F.least(start, floor_to(F.unix_micros(self._layout.event_time), SECOND))
@@ -156,7 +155,7 @@ def _started_at(report: StreamingQueryProgress) -> float:
 
 def _last_deadline(report: StreamingQueryProgress) -> float:
     timers = report.observedMetrics.get("timers")
-    return (timers and timers.last_deadline or 0) / 1000
+    return 0 if timers is None or timers.last_deadline is None else timers.last_deadline / 1000
 
 
 def _pack(batches: Iterable[pa.RecordBatch], rank: Sequence[str]) -> Iterator[pa.RecordBatch]:
