@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,12 @@ from holdover import Clock, Rules
 
 SECOND = 1_000_000
 
+SHORT_RULES = {
+    "event order": Rules(5, 20),
+    "arrival order": Rules(5, 20, order=Clock.ARRIVAL),
+    "arrival clock": Rules(5, 20, order=Clock.ARRIVAL, buffer_from=Clock.ARRIVAL),
+}
+
 
 @dataclass(frozen=True)
 class Event:
@@ -114,8 +121,10 @@ def result_rows(released: DataFrame) -> list[tuple]:
 
 
 def event_frame(spark: SparkSession, events: list[Event]) -> DataFrame:
-    schema = "kind string, id long, message_id long, event long, arrival long, version long, serial_number long"
-    return spark.createDataFrame([astuple(event) for event in events], schema).select(
+    names = ["kind", "id", "message_id", "event", "arrival", "version", "serial_number"]
+    schema = pa.schema({name: pa.string() if name == "kind" else pa.int64() for name in names})
+    rows = pa.Table.from_pylist([dict(zip(names, astuple(event))) for event in events], schema)
+    return spark.createDataFrame(rows).coalesce(3).select(
         "kind",
         "id",
         "message_id",
@@ -129,7 +138,7 @@ def event_frame(spark: SparkSession, events: list[Event]) -> DataFrame:
 def random_events(seed: int, keys: int = 12, rows_per_key: int = 120, delays=(0, 0, 0, 0.25, 1, 3, 12, 45, -2, -40)):
     """Dense rows on a coarse grid, so that ties, boundaries, copies and expiries are all frequent.
 
-    They suit a buffer of 5 seconds and a retention of 20.
+    They suit the ``SHORT_RULES``.
     """
     pick = random.Random(seed)
     events = []

@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 from holdover import Clock, Layout, Rules, replay
 from holdover.operators import handover
 from holdover.operators.replay import advance, released, remaining, replay_lengths, timeline
+from holdover.operators.slicing import slice_hot_keys
 from holdover.operators.timers import CLOCK
 from holdover.session import temporary_settings
-from tests.model import SECOND, core, event_frame, expected_rows, lookup, random_events, releases, result_rows
+from tests.model import (
+    SECOND,
+    SHORT_RULES,
+    core,
+    event_frame,
+    expected_rows,
+    lookup,
+    random_events,
+    releases,
+    result_rows,
+)
 
 LAYOUT = Layout(carry=("message_id",))
 DAYS_30 = 30 * 86_400
 
-SHORT_RULES = {
-    "event order": Rules(5, 20),
-    "arrival order": Rules(5, 20, order=Clock.ARRIVAL),
-    "arrival clock": Rules(5, 20, order=Clock.ARRIVAL, buffer_from=Clock.ARRIVAL),
-}
-
 # Each case: the rows, then the serial number and release second of each core in message order.
 EVENT_ORDER_CASES = {
     "a lookup within the buffer serves an earlier core": ([core(1, 0), lookup(7, 0.5)], [(7, 30)]),
@@ -97,6 +102,11 @@ def test_many_slices_are_chained_as_a_tree(spark, tiny_slices, monkeypatch, rule
     assert Counter(actual) == Counter(expected_rows(events, rules))
 
 
+def test_tiny_slices_do_cut_the_random_rows(spark, tiny_slices):
+    rows = timeline(event_frame(spark, random_events(seed=1)), LAYOUT, Rules())
+    assert slice_hot_keys(rows, ["id"], [CLOCK, "message_id"]).slices > 100
+
+
 def test_groups_may_span_arrow_batches(spark):
     events, rules = random_events(seed=2), SHORT_RULES["arrival order"]
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):

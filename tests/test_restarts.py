@@ -21,6 +21,7 @@ from holdover.sources.tables import Feeds
 from holdover.streaming.job import StreamJob
 from tests.compare import assert_same_rows, database
 from tests.feeds import MAY, SCHEMAS, awkward_tables
+from tests.parallel import started
 
 TABLES = awkward_tables(seed=1)
 INSTALMENTS = 3
@@ -50,7 +51,7 @@ class Drill:
             for name, rows in TABLES.items():
                 is_stream = name in ("core_events", "lookup_updates")
                 part = [row for at, row in enumerate(rows) if (instalment_of(at, row) if is_stream else 0) == number]
-                Path(self.feeds.path(name)).mkdir(exist_ok=True)
+                Path(self.feeds.path(name)).mkdir(parents=True, exist_ok=True)
                 table = pa.Table.from_pylist(part, pa.schema(SCHEMAS[name]))
                 pq.write_table(table, f"{self.feeds.path(name)}/{number}.parquet")
             job().catch_up()
@@ -60,12 +61,7 @@ class Drill:
         assert_same_rows(result.toArrow(), database(self.folder).sql(statement).to_arrow_table())
 
 
-@pytest.fixture
-def drill(spark, tmp_path) -> Drill:
-    return Drill(spark, tmp_path)
-
-
-def test_copies_are_recognised_across_restarts(drill):
+def copies_are_recognised_across_restarts(drill: Drill) -> None:
     def job():
         return ingest.drop_copies(drill.feeds.stream("core_events"), drill.appended, drill.work)
 
@@ -73,22 +69,22 @@ def test_copies_are_recognised_across_restarts(drill):
     drill.check(drill.appended.read(), ingest_sql.DROP_REPEATED_CORES)
 
 
-def test_the_first_copy_wins_also_if_it_comes_last(drill):
+def the_first_copy_wins_also_if_it_comes_last(drill: Drill) -> None:
     drill.run(lambda: ingest.drop_copies(drill.feeds.stream("core_events"), drill.appended, drill.work), shuffled)
     drill.check(ingest.read_without_copies(drill.appended), ingest_sql.DROP_REPEATED_CORES)
 
 
-def test_newest_lookups(drill):
+def newest_lookups(drill: Drill) -> None:
     drill.run(lambda: lookups.track_newest(drill.feeds.stream("lookup_updates"), drill.by_id, drill.work), shuffled)
     drill.check(drill.by_id.read(), lookups_sql.LATEST_LOOKUP_PER_KEY)
 
 
-def test_running_counts(drill):
+def running_counts(drill: Drill) -> None:
     drill.run(lambda: monitoring.count_kinds(*drill.feeds.stream_typed(), drill.by_id, drill.work), shuffled)
     drill.check(drill.by_id.read(), monitoring_sql.COUNTS_BY_KIND)
 
 
-def test_current_lookups_also_when_all_updates_are_merged_again(drill):
+def current_lookups_also_when_all_updates_are_merged_again(drill: Drill) -> None:
     def job():
         archive, updates = drill.feeds.read("lookup_archive"), drill.feeds.stream("lookup_updates")
         return lookups.maintain_current(archive, updates, drill.by_id, drill.work)
@@ -99,7 +95,7 @@ def test_current_lookups_also_when_all_updates_are_merged_again(drill):
     drill.check(lookups.read_current(drill.by_id), lookups_sql.UPSERT_CURRENT_LOOKUPS)
 
 
-def test_no_change_is_repeated(drill):
+def no_change_is_repeated(drill: Drill) -> None:
     def job():
         return lookups.ChangeFeed(drill.feeds.stream("lookup_updates"), drill.appended.append, drill.work, Watermark(0))
 
@@ -107,7 +103,7 @@ def test_no_change_is_repeated(drill):
     drill.check(drill.appended.read(), lookups_sql.LOOKUP_CHANGE_FEED)
 
 
-def test_no_expiry_is_announced_twice(drill):
+def no_expiry_is_announced_twice(drill: Drill) -> None:
     def job():
         return monitoring.ExpiryNotices(*drill.feeds.stream_typed(), drill.appended.append, drill.work)
 
@@ -115,7 +111,7 @@ def test_no_expiry_is_announced_twice(drill):
     drill.check(drill.appended.read(), monitoring_sql.EXPIRED_KEY_NOTICES)
 
 
-def test_no_alert_is_raised_twice_and_the_dropped_cores_are_kept(drill):
+def no_alert_is_raised_twice_and_the_dropped_cores_are_kept(drill: Drill) -> None:
     def job():
         return monitoring.alert_unmatched(*drill.feeds.stream_typed(), drill.appended, drill.side_table, drill.work)
 
@@ -124,7 +120,7 @@ def test_no_alert_is_raised_twice_and_the_dropped_cores_are_kept(drill):
     assert drill.side_table.read().count() == drill.appended.read().groupBy().sum("cores").first()[0]
 
 
-def test_hourly_rates_add_up_over_deliveries(drill):
+def hourly_rates_add_up_over_deliveries(drill: Drill) -> None:
     def job():
         return monitoring.count_releases(*drill.feeds.stream_typed(), drill.appended, drill.work)
 
@@ -132,7 +128,7 @@ def test_hourly_rates_add_up_over_deliveries(drill):
     drill.check(match_rates(drill.appended.read()), monitoring_sql.HOURLY_MATCH_RATE)
 
 
-def test_a_lateness_limit_makes_the_watermark_exact_for_topics_in_publish_order(drill):
+def a_lateness_limit_makes_the_watermark_exact_for_topics_in_publish_order(drill: Drill) -> None:
     def job():
         return enrichment.enrich_on_time(*drill.feeds.stream_typed(), drill.appended, drill.side_table, drill.work)
 
@@ -145,10 +141,36 @@ def test_a_lateness_limit_makes_the_watermark_exact_for_topics_in_publish_order(
     assert late.where("kind = 'lookup'").count() > 0
 
 
-def test_enrichment_from_the_archive_doubles_no_row(drill):
+def enrichment_from_the_archive_doubles_no_row(drill: Drill) -> None:
     def job():
         cores, archive = drill.feeds.stream("core_events"), drill.feeds.read("lookup_archive")
         return enrichment.enrich_from_archive(cores, archive, drill.appended, drill.work)
 
     drill.run(job, shuffled)
     drill.check(drill.appended.read(), enrichment_sql.ENRICH_STREAM_FROM_ARCHIVE)
+
+
+@pytest.fixture(scope="module")
+def drills(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("drills")
+    yield from started(request, lambda case: case(Drill(spark, folder / case.__name__)))
+
+
+@pytest.mark.parametrize(
+    "case",
+    [
+        copies_are_recognised_across_restarts,
+        the_first_copy_wins_also_if_it_comes_last,
+        newest_lookups,
+        running_counts,
+        current_lookups_also_when_all_updates_are_merged_again,
+        no_change_is_repeated,
+        no_expiry_is_announced_twice,
+        no_alert_is_raised_twice_and_the_dropped_cores_are_kept,
+        hourly_rates_add_up_over_deliveries,
+        a_lateness_limit_makes_the_watermark_exact_for_topics_in_publish_order,
+        enrichment_from_the_archive_doubles_no_row,
+    ],
+)
+def test_restarts_change_no_result(case, drills):
+    drills[case].result()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from holdover.operators.slicing import SLICE_ROWS_SETTING
@@ -11,6 +9,7 @@ from holdover.queries.catalog import all_queries, all_statements
 from holdover.session import temporary_settings
 from tests.compare import assert_same_rows, database
 from tests.feeds import awkward_tables, write_tables
+from tests.parallel import started
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
 
@@ -29,14 +28,9 @@ def folder(request, spark, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
-    """On tables this small, the queries mostly wait for their stages to start, so several run at once."""
-    tests = [test for test in request.session.items if test.module is request.module]
-    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in selected}
-        pool.shutdown(cancel_futures=True)
+    yield from started(request, lambda name: QUERIES[name](spark, folder).toArrow())
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_statement(name, folder, results):
-    assert_same_rows(results[name].result(), database(folder).sql(STATEMENTS[name]).to_arrow_table())
+@pytest.mark.parametrize("case", STATEMENTS)
+def test_query_agrees_with_its_statement(case, folder, results):
+    assert_same_rows(results[case].result(), database(folder).sql(STATEMENTS[case]).to_arrow_table())

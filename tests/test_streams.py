@@ -14,9 +14,21 @@ from pyspark.sql import SparkSession
 from holdover import ANY_ORDER, AppendTable, Clock, EnrichmentStream, Layout, Rules, Watermark
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.topics import FolderTopic
-from tests.model import SECOND, core, event_frame, expected_rows, lookup, random_events, result_rows
+from tests.model import (
+    SECOND,
+    SHORT_RULES,
+    core,
+    event_frame,
+    expected_rows,
+    in_order,
+    lookup,
+    random_events,
+    result_rows,
+)
+from tests.parallel import started
 
 LAYOUT = Layout(carry=("message_id",))
+MANY_KEYS = random_events(seed=6, keys=60, rows_per_key=40)
 
 
 @dataclass
@@ -53,19 +65,25 @@ def rig(spark, tmp_path) -> Rig:
     return Rig(spark, tmp_path)
 
 
-@pytest.mark.parametrize(
-    "rules",
-    [Rules(5, 20), Rules(5, 20, order=Clock.ARRIVAL), Rules(5, 20, order=Clock.ARRIVAL, buffer_from=Clock.ARRIVAL)],
-    ids=["event order", "arrival order", "arrival clock"],
-)
-def test_micro_batches_in_order_equal_one_replay(rig, rules):
-    events = random_events(seed=6, keys=60, rows_per_key=40)
-    events.sort(key=lambda row: row.event if rules.order is Clock.EVENT else row.arrival)
-    for batch in batched(events, len(events) // 6 + 1):
-        rig.publish(*batch)
-    rig.job(rules).finish()
+@pytest.fixture(scope="module")
+def streamed(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streamed")
+
+    def in_six_batches(case: str) -> Rig:
+        rig, rules = Rig(spark, folder / case.replace(" ", "-")), SHORT_RULES[case]
+        for batch in batched(in_order(MANY_KEYS, rules), len(MANY_KEYS) // 6 + 1):
+            rig.publish(*batch)
+        rig.job(rules).finish()
+        return rig
+
+    yield from started(request, in_six_batches)
+
+
+@pytest.mark.parametrize("case", SHORT_RULES)
+def test_micro_batches_in_order_equal_one_replay(case, streamed):
+    rig = streamed[case].result()
     assert rig.table.deliveries() == 6
-    assert rig.output() == Counter(expected_rows(events, rules))
+    assert rig.output() == Counter(expected_rows(MANY_KEYS, SHORT_RULES[case]))
 
 
 def test_hot_keys_are_sliced_within_a_micro_batch(rig, tiny_slices):
