@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def once(value: Column) -> Column:
-    """``value``, computed once per row even if later steps filter on it.
+    """``value``, computed once per row however later steps use it.
 
     Catalyst copies the expression behind a column into every filter that it pushes down. It does
     not push a filter through a generator, so a one-element ``explode`` protects a costly parse.

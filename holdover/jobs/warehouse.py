@@ -66,8 +66,8 @@ def recover_cores(dropped: DataFrame, lookups: DataFrame, enriched_table: str, r
 
 def store_enriched(cores: DataFrame, archive: DataFrame, table: VersionedTable) -> None:
     """Fill ``table`` with every core message and the serial number of its id's newest archived lookup."""
-    messages = keyed(cores).select("message_id", "id", *_CORE_CONTENT).distinct()
-    stored = attach(messages, _newest_versions(archive, is_update=False), "id", "left")
+    messages = keyed(cores).select("message_id", "id", *_CORE_CONTENT)
+    stored = attach(messages, _newest_versions(archive, is_update=False), "id", "left").distinct()
     table.replace(stored.select(*messages.columns, F.col("lookup.serial_number").alias("previous_serial"), "lookup"))
 
 

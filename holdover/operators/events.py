@@ -23,12 +23,13 @@ def keyed(rows: DataFrame) -> DataFrame:
 
 def with_payload_ts(rows: DataFrame) -> DataFrame:
     """Add ``payload_ts``, the instant that ``payload_time`` names; null if the text is invalid."""
-    return rows.withColumn("payload_ts", once(payload_instant(F.col("payload_time"))))
+    return rows.withColumn("payload_ts", payload_instant(F.col("payload_time")))
 
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have an id and a valid payload time, with ``payload_ts``. Only such lookups are usable."""
-    return with_payload_ts(keyed(rows)).where(F.col("payload_ts").isNotNull())
+    parsed = keyed(rows).withColumn("payload_ts", once(payload_instant(F.col("payload_time"))))
+    return parsed.where(F.col("payload_ts").isNotNull())
 
 
 def usable_events(cores: DataFrame, lookups: DataFrame) -> DataFrame:

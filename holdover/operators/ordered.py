@@ -83,13 +83,14 @@ class Ordered:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> None:
-        self._keys, self._order, self._group = list(keys), list(order), [*keys, SLICE]
         sliced = slice_hot_keys(rows, keys, order, distinct=distinct)
-        self._rows, self._hot = sliced.rows, sliced.hot
+        self._keys, self._order, self._rows, self._hot = list(keys), list(order), sliced.rows, sliced.hot
+        # Spark does not reuse a partitioning that includes a constant, as the slice is without hot keys.
+        self._group = self._keys if keys and self._hot is None else [*keys, SLICE]
         if distinct:
             # No slice is large, so no group of copies is, and the shuffle for the windows serves both.
             self._rows = self._rows.repartition(*self._group).distinct()
-            self._hot = None if self._hot is None else self._hot.repartition(*self._group).distinct()
+            self._hot = None if self._hot is None else self._hot.distinct()
 
     def with_running(self, **columns: Running) -> Ordered:
         """Add one column per argument. A further call can build on these columns."""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType, TimestampType
 
+from holdover.functions.columns import once
 from holdover.functions.times import EXACT_JSON_TIMES
 from holdover.storage import cached, materialised
 
@@ -73,8 +74,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         order: The columns by which a key's rows are sorted, ascending.
         distinct: The caller counts identical rows once, so they must not end up in different slices.
     """
+    uncut = Sliced(rows.withColumn(SLICE, F.lit(WHOLE)))
     if keys and not _worth_sampling(rows):
-        return Sliced(rows.withColumn(SLICE, F.lit(WHOLE)))
+        return uncut
     place = [*keys, *order]
     is_hot, cuts = _sample_cuts(rows, keys, place)
     if any(cut == following for cut, following in pairwise(cuts)):
@@ -83,9 +85,10 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         rows = materialised(unnumbered.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
         place.append(_ROW_NUMBER)
         is_hot, cuts = _sample_cuts(rows, keys, place)
-
+    if not cuts:
+        return uncut
     sliced = _numbered(rows, is_hot, F.struct(*place), cuts).drop(_ROW_NUMBER)
-    return Sliced(sliced, sliced.where(is_hot) if cuts else None, len(cuts) + 1)
+    return Sliced(sliced, sliced.where(is_hot), len(cuts) + 1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -139,11 +142,12 @@ def _hot_keys(sample: DataFrame, keys: Sequence[str], limit: int) -> tuple[Colum
 def _numbered(rows: DataFrame, is_hot: Column, place: Column, cuts: list[dict]) -> DataFrame:
     """Give each hot row the number of cuts at or before it. Each step of the binary search adds one bit."""
     array_type = rows.select(F.array(place)).schema[0].dataType
-    rows = rows.withColumn(SLICE, F.when(is_hot & F.lit(bool(cuts)), 0))
+    own = F.col("_place")
+    rows = rows.withColumn("_place", once(F.when(is_hot, place))).withColumn(SLICE, F.when(own.isNotNull(), 0))
     for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         midpoints = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), array_type, EXACT_JSON_TIMES)
-        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(F.get(midpoints, SLICE) <= place, 1).otherwise(0))
-    return rows.withColumn(SLICE, F.coalesce(SLICE, F.lit(WHOLE)))
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(F.get(midpoints, SLICE) <= own, 1).otherwise(0))
+    return rows.withColumn(SLICE, F.coalesce(SLICE, F.lit(WHOLE))).drop("_place")
 
 
 def _has_fixed_width(data_type: DataType) -> bool:

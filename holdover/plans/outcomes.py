@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.times import HOUR, SECOND, micros_between, period_start, utc_date
-from holdover.operators.events import dated, keyed, unite, usable_events, with_payload_ts
+from holdover.operators.events import dated, keyed, unite, usable_events
 from holdover.operators.joins import as_of, attach
 from holdover.operators.lookups import first_lookup_times, newest_usable, prewarm_lookups, version
 from holdover.operators.replay import replay
@@ -80,9 +80,7 @@ def version_usage(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules())
 def serial_audit(cores: DataFrame, lookups: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Compare the serial number that each core left with and the one in force at its own payload instant."""
     released = replay(usable_events(cores, lookups), Layout(carry=("message_id", "payload_time")), rules)
-    checked = with_payload_ts(released).where(F.isnotnull("payload_ts")).select(
-        "message_id", "id", "payload_ts", F.col("serial_number").alias("current_serial")
-    )
+    checked = dated(released).select("message_id", "id", "payload_ts", F.col("serial_number").alias("current_serial"))
     instant = F.col("payload_ts")
     audited = as_of(checked, instant, dated(lookups), instant, version("serial_number"), "id")
     compared = audited.selectExpr("message_id", "id", "current_serial", "found.serial_number AS serial_in_force")

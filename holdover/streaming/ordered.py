@@ -189,7 +189,7 @@ class OrderedStream(StreamJob, ABC):
         self._save(progress)
 
     def _undiverted(self, rows: DataFrame) -> DataFrame:
-        return rows if self._diversion is None else rows.where(~self._diversion.condition)
+        return rows if self._diversion is None else rows.where(~self._diversion.condition.eqNullSafe(True))
 
     def _restore(self) -> _Progress:
         names = self._log.names()
