@@ -22,7 +22,6 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_IDENTITY = "identity"
 # Settings belong to the session, so jobs that start from several threads take turns.
 _STARTING = threading.Lock()
 
@@ -51,9 +50,7 @@ class StreamJob:
             # Adaptive execution does not merge the partitions of a state store.
             self._settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         self._folder = Folder(self.spark, folder)
-        if not self._folder.has(_IDENTITY):
-            self._folder.create_text(_IDENTITY, uuid.uuid4().hex[:12])
-        self._identity = self._folder.read_text(_IDENTITY)
+        self._identity = self._first_value("identity", uuid.uuid4().hex[:12])
 
     def start(self, every: str = "10 seconds") -> StreamingQuery:
         """Run in the background until the returned query is stopped."""
@@ -83,3 +80,14 @@ class StreamJob:
     def _label(self, number: int) -> str:
         """Numbers start afresh in every job. The identity keeps jobs apart that write to one table."""
         return f"job-{self._identity}-{number:010d}"
+
+    def _require_unchanged(self, name: str, value: str) -> None:
+        """Refuse to resume with another value of a setting that gives the stored state its meaning."""
+        if (first := self._first_value(name, value)) != value:
+            raise ValueError(f"the job in {self._folder.path} was started with {name} {first}, not {value}")
+
+    def _first_value(self, name: str, value: str) -> str:
+        """The value that the first job in this folder stored under ``name``."""
+        if not self._folder.has(name):
+            self._folder.create_text(name, value)
+        return self._folder.read_text(name)

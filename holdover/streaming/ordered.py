@@ -109,6 +109,7 @@ class OrderedStream(StreamJob, ABC):
         diversion: Diversion | None = None,
     ) -> None:
         super().__init__(rows.withColumn(TAKEN_AT, F.unix_micros(clock)), sink, folder)
+        self._require_unchanged("clock", clock)
         self._watermark, self._followed, self._diversion = watermark, watermark.follows or clock, diversion
         self._inputs = {"all": F.lit(True)}
         if watermark.follow_slowest and KIND in rows.columns:

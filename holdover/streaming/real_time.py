@@ -72,6 +72,7 @@ class RealTimeEnrichment(StreamJob):
             initialState=initial_state,
         )
         super().__init__(self._unpacked(released, events), sink, folder, settings=LARGE_STATE)
+        self._require_unchanged("shards", f"{shards} for {sorted(self._hot_keys)}")
 
     def catch_up(self) -> StreamingQuery:
         """Run until the input is idle. Cores whose timers are still ahead keep waiting for the next run."""

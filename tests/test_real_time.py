@@ -75,3 +75,10 @@ def test_every_shard_of_a_hot_key_knows_the_newest_lookup(spark, publish, job, t
     job(Rules(), known=known, hot_keys=[1, 2], shards=8).finish()
     rows = table.read().selectExpr("message_id", "unix_micros(event_time)", "serial_number").collect()
     assert sorted(map(tuple, rows)) == [(number, number * SECOND + 1, [8, 5][number % 2]) for number in range(200)]
+
+
+def test_a_job_cannot_be_resumed_with_other_hot_keys(job):
+    job(Rules(), hot_keys=[2, 1])
+    job(Rules(), hot_keys=[1, 2])
+    with pytest.raises(ValueError, match="started with shards"):
+        job(Rules(), hot_keys=[1])

@@ -194,3 +194,9 @@ def test_a_started_job_works_in_the_background(rig):
     finally:
         query.stop()
     assert rig.serials() == {1: 7}
+
+
+def test_a_job_cannot_be_resumed_in_another_order(rig):
+    rig.job(Rules())
+    with pytest.raises(ValueError, match="started with clock event_time, not publish_time"):
+        rig.job(Rules(order=Clock.ARRIVAL))
