@@ -26,6 +26,13 @@ def stream_files(spark: SparkSession, path: str, schema: str, file_format: str =
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out rows that are costly to process, if they come from a file that is too small to keep all cores busy."""
+    stored, cores = Folder(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    is_small_file = stored.is_file() and stored.stored_bytes() < cores * _LEAST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small_file else rows
+
+
 @dataclass(frozen=True)
 class Feeds:
     """A folder that holds the standard tables, each as ``<name>.parquet``."""
@@ -55,9 +62,5 @@ class Feeds:
         return self.stream("core_topic"), self.stream("lookup_topic")
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Decoding messages is costly, so spread those of a file that is too small to keep all cores busy."""
-        if TABLES[table] not in (TEXT_MESSAGES, BYTE_MESSAGES):
-            return rows
-        stored, cores = Folder(self.spark, self.path(table)), self.spark.sparkContext.defaultParallelism
-        is_small_file = stored.is_file() and stored.stored_bytes() < cores * _LEAST_SPLIT_BYTES
-        return rows.repartition(cores) if is_small_file else rows
+        is_costly_to_decode = TABLES[table] in (TEXT_MESSAGES, BYTE_MESSAGES)
+        return spread_small_file(rows, self.path(table)) if is_costly_to_decode else rows
