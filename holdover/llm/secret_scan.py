@@ -30,8 +30,8 @@ KINDS = (*(rule.kind for rule in RULES), "private_key", "signed_token")
 _TOKEN = re.compile(r"(?<![\w-])e[\w-]{15,}+\.[\w-]++\.[\w-]{40,}+", re.ASCII)
 # Encoded text may be wrapped into lines, by white space or by escapes as in a JSON string.
 _WRAP = re.compile(r"(?:\s|\\[rn])++", re.ASCII)
-_ENCODED = re.compile(rf"[\w+/-]{{40,}}+(?:{_WRAP.pattern}[\w+/-]{{40,}}+)*+=?=?", re.ASCII)
-_SHORT_LAST_LINE = re.compile(rf"{_WRAP.pattern}[\w+/-]++=?=?", re.ASCII)
+_FIRST_LINE = re.compile(r"(?<!\\)[\w+/-]{40,}+=?=?", re.ASCII)
+_NEXT_LINE = re.compile(rf"{_WRAP.pattern}([\w+/-]++=?=?)", re.ASCII)
 _HEXADECIMAL = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2})++)")
 _MOST_LAYERS = 3
 # Every finding contains a match of this, and Arrow can look for one far faster than Python.
@@ -64,13 +64,22 @@ def _confirmed(text: str, layers: int) -> Iterator[Span]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(match[0]):
             yield Span("signed_token", *match.span())
-    for match in _ENCODED.finditer(text) if layers else ():
-        # A short word after the full lines is either their remainder or the text going on.
-        last_line = _SHORT_LAST_LINE.match(text, match.end())
-        for end in (last_line.end(), match.end()) if last_line else (match.end(),):
-            if kind := _kind_inside(_decoded(text[match.start() : end]), layers - 1):
-                yield Span(kind, match.start(), end)
-                break
+    position = 0
+    while layers and (first := _FIRST_LINE.search(text, position)):
+        for start, end in _candidates(text, first):
+            if start >= position and (kind := _kind_inside(_decoded(text[start:end]), layers - 1)):
+                yield Span(kind, start, end)
+                position = end
+        position = max(position, end)
+
+
+def _candidates(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """The readings of a block of equally long lines: with the shorter word after it, without, and line by line."""
+    lines, width = [first.span()], len(first[0])
+    while (following := _NEXT_LINE.match(text, lines[-1][1])) and len(following[1]) == width:
+        lines.append(following.span(1))
+    with_remainder = [(first.start(), following.end())] if following and len(following[1]) < width else []
+    return list(dict.fromkeys([*with_remainder, (first.start(), lines[-1][1]), *lines]))
 
 
 def _decoded(encoded: str) -> bytes:
