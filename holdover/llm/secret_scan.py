@@ -33,6 +33,7 @@ _WRAP = re.compile(r"(?:\s|\\[rn])++", re.ASCII)
 _FIRST_LINE = re.compile(r"(?<!\\)[\w+/-]{40,}+=?=?", re.ASCII)
 _NEXT_LINE = re.compile(rf"{_WRAP.pattern}([\w+/-]++=?=?)", re.ASCII)
 _HEXADECIMAL = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2})++)")
+_WIDEST_WRAP = 80
 _MOST_LAYERS = 3
 # Every finding contains a match of this, and Arrow can look for one far faster than Python.
 _ANY_CANDIDATE = "|".join([*(rule.pattern.pattern for rule in RULES), r"[\w+/-]{40}"])
@@ -78,7 +79,8 @@ def _candidates(text: str, first: re.Match) -> list[tuple[int, int]]:
     lines, width = [first.span()], len(first[0])
     while (following := _NEXT_LINE.match(text, lines[-1][1])) and len(following[1]) == width:
         lines.append(following.span(1))
-    with_remainder = [(first.start(), following.end())] if following and len(following[1]) < width else []
+    may_go_on = following and len(following[1]) < width <= _WIDEST_WRAP
+    with_remainder = [(first.start(), following.end())] if may_go_on else []
     return list(dict.fromkeys([*with_remainder, (first.start(), lines[-1][1]), *lines]))
 
 
