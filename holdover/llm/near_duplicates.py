@@ -3,9 +3,10 @@
 Documents with equal shingle sets are first reduced to one. Sketches put the rest into buckets, and within a
 bucket each member is compared with one centre only: a star of n - 1 pairs instead of n^2 / 2. That settles
 groups of near copies. A bucket stays open if its other members still lie in different groups, for they may be
-similar to each other and not to the centre. Members that share too few shingles with other groups to reach the
-threshold are ruled out, which empties the buckets that stem from a common passage, and the rest get new stars.
-So no pair that shares a bucket is overlooked, and no bucket is capped or gathered in one task.
+similar to each other and not to the centre. The members of open buckets are dealt anew, by their rarest shingles
+(prefix filtering; Xiao et al., 2008). That parts documents which merely share a passage, and can part no similar
+pair. Further stars close what is left. So no pair that shares a bucket is overlooked, and no bucket is capped or
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -111,7 +112,9 @@ def _linked_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
         groups = _groups(reduce(DataFrame.unionByName, links))
         waiting = members.join(centres.select("bucket", "id"), ["bucket", "id"], "left_anti")
         members = _still_open(_regrouped(waiting, groups), similarity)
-        if members.isEmpty() or (members := _still_open(_recounted(members, texts, similarity), similarity)).isEmpty():
+        if len(links) == 1 and not members.isEmpty():
+            members = _still_open(_by_rare_shingles(members, texts, similarity), similarity)
+        if members.isEmpty():
             return groups
         n_outsiders = min(max(8, 8 * n_outsiders), _MOST_CENTRES)
 
@@ -161,24 +164,28 @@ def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _still_open(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could be similar to the smallest set of their bucket, where that holds several groups."""
-    members = members.where(similarity.is_reached(F.col("shared"), F.col("size"), F.col("shared")))
     is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
     mixed = members.groupBy("bucket").agg(is_mixed, F.min("size").alias("least_size")).where("is_mixed")
     could_link = similarity.is_reached(F.col("shared"), F.col("size"), F.col("least_size"))
     return materialised(_with_summary(members, mixed, "bucket").where(could_link).select(*members.columns))
 
 
-def _recounted(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Set ``shared`` to the number of a member's shingles that some member of another group has too.
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put the members into one bucket for each of their rarest shingles that another group has too.
 
-    No new link can have more shingles in common than that.
+    Take all shingles from the rarest to the commonest. Two sets meet in the bucket of the first one that they have
+    in common, and can have no more ``shared`` than either has from there on. Where that is too few to reach the
+    threshold, a set needs no bucket.
     """
-    docs = texts.join(members.select("id", "group").distinct(), "id")
+    docs = texts.join(members.select("id", "size", "group", "group_size").distinct(), "id")
     hashed = annotate(docs, partial(_shingle_hashes, similarity), "shingles array<long>", "text")
-    shingles = materialised(hashed.drop("text")).select("id", "group", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared")).where("is_shared")
-    counts = _with_summary(shingles.drop("group"), spread, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
-    return materialised(members.drop("shared").join(counts, "id"))
+    shingles = materialised(hashed.drop("text")).withColumn("bucket", F.explode("shingles")).drop("shingles")
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    holders = shingles.groupBy("bucket").agg(is_mixed, F.count("*").alias("holders")).where("is_mixed")
+    from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "bucket")).cast("long")
+    ranked = _with_summary(shingles, holders, "bucket").withColumn("shared", from_here_on)
+    could_link = similarity.is_reached(F.col("shared"), F.col("size"), F.col("shared"))
+    return materialised(ranked.where(could_link).select(*members.columns))
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
