@@ -6,12 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdover.session import temporary_settings
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
 class Folder:
@@ -36,6 +38,16 @@ class Folder:
     def stored_bytes(self) -> int:
         return self._files.getContentSummary(self._at("")).getLength()
 
+    def parquet_rows(self) -> int:
+        """The number of rows, if this is a Parquet file. Only its footer is read."""
+        context = self.spark.sparkContext
+        open_file = getattr(context._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+        reader = open_file(context._jsc.hadoopConfiguration(), self._at(""))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -72,6 +84,11 @@ class Folder:
         """Store ``rows`` as a new table in this folder, and return them as stored."""
         return self._write(name, rows, "errorifexists")
 
+    def create_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+        """Store ``rows`` as a new table with a subfolder for each value of ``column``. A small one gets one file."""
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(self / name)
+        self._created.add(name)
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """``create_table`` for a step that may be repeated: the table takes the place of an earlier attempt."""
         return self._write(name, rows, "overwrite")
@@ -81,12 +98,14 @@ class Folder:
         name = f"{label}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._at(name))
         self._files.deleteOnExit(self._at(name))
+        self._created.add(name)
         return self / name
 
     def remove_created(self, keep: Collection[str] = ()) -> None:
         """Remove the files and tables that this object created, except those named in ``keep``."""
         for name in self._created - set(keep):
             self._files.delete(self._at(name), True)
+            self._files.cancelDeleteOnExit(self._at(name))
             self._created.remove(name)
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
@@ -124,8 +143,27 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 
 def materialised(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a scratch table. It cuts their lineage and survives lost executors."""
-    return scratch_folder(rows.sparkSession).create_table("rows", rows)
+    """Compute rows once, into a scratch table. It cuts their lineage and survives lost executors.
+
+    The table lasts to the end of the innermost ``scratch_scope``, or else as long as the application.
+    """
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(shared)
+    return Folder(rows.sparkSession, shared.create_temporary("holdover")).create_table("rows", rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the tables that this thread has ``materialised`` meanwhile."""
+    folders: list[Folder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove_created()
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdover.session import temporary_settings
 from holdover.sinks.delivery import Sink
-from holdover.storage import Folder, is_local
+from holdover.storage import Folder, is_local, scratch_scope
 
 # For state that grows with the number of keys: keep it on disk, upload only its changes, and write without reading.
 LARGE_STATE = {
@@ -70,7 +70,11 @@ class StreamJob:
         self.catch_up()
 
     def _start(self, **trigger) -> StreamingQuery:
-        writer = self._rows.writeStream.outputMode(self._output_mode).foreachBatch(self._process).trigger(**trigger)
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self._process(batch, batch_id)
+
+        writer = self._rows.writeStream.outputMode(self._output_mode).foreachBatch(process).trigger(**trigger)
         with _STARTING, temporary_settings(self.spark, self._settings):
             return writer.option("checkpointLocation", self._folder / "checkpoint").start()
 
