@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from holdover.functions.times import DAY, HOUR, micros_of, period_number
 from holdover.operators.events import keyed, unite
 from holdover.rules import CORE, KIND, LOOKUP
-from holdover.storage import cached
+from holdover.storage import cached, materialised
 
 _WEEK_HOURS = 7 * 24
-_HISTORY_WEEKS = 12
-_LEVEL_WEEKS = 2
+# An hour counts half as much for every so many weeks of its age.
+_RHYTHM_HALF_LIFE_WEEKS = 8
+_LEVEL_HALF_LIFE_WEEKS = 1
 
 _RETURN_FEATURES = ["activity", "earlier_activity", "idle", "overdue"]
 
@@ -24,28 +25,34 @@ _RETURN_FEATURES = ["activity", "earlier_activity", "idle", "overdue"]
 def hourly_load(cores: DataFrame, lookups: DataFrame, cutoff: datetime, hours: int = 2 * _WEEK_HOURS) -> DataFrame:
     """Forecast each kind's rows per clock hour from ``cutoff`` on, which must be the start of an hour.
 
-    The forecast is the level of the last two weeks times a factor for the hour of the day and one for
-    the day of the week, both from the last twelve. The rows are first reduced to one count per kind and
-    hour, so the model works on a fixed number of rows.
+    The forecast is the present level times a factor for the hour of the day and one for the day of the week.
+    All three are means over every earlier hour, weighted by age. The rows are first reduced to one count per
+    kind and hour, so the model's work follows the length of the history and not the traffic.
     """
     start = micros_of(cutoff) // HOUR
-    counts = _hourly_counts(unite(cores, lookups), start - _HISTORY_WEEKS * _WEEK_HOURS, start + hours)
+    counts = _hourly_counts(unite(cores, lookups), start, start + hours)
     hour, elements = F.col("hour"), F.col("elements")
     hour_of_day, day_of_week = F.pmod(hour, F.lit(24)), F.pmod(F.floor(hour / 24), F.lit(7))
 
+    def weight(half_life_weeks: int) -> Column:
+        return F.when(F.isnotnull("past"), F.pow(0.5, (start - hour) / (half_life_weeks * _WEEK_HOURS)))
+
+    def mean(half_life_weeks: int, *season: Column) -> Column:
+        alike, own = Window.partitionBy(KIND, *season), weight(half_life_weeks)
+        return F.try_divide(F.sum(own * F.col("usual")).over(alike), F.sum(own).over(alike))
+
+    def factor(season: Column) -> Column:
+        relative = F.try_divide(mean(_RHYTHM_HALF_LIFE_WEEKS, season), mean(_RHYTHM_HALF_LIFE_WEEKS))
+        return F.coalesce(relative, F.lit(1.0))
+
     began = F.min(F.when(elements > 0, hour)).over(Window.partitionBy(KIND))
     past = counts.withColumn("past", F.when(hour.between(began, start - 1), elements))
     # A lone spike, such as a storm of redeliveries, is cut back to the usual range of its hour of the day.
-    ceiling = 2 * F.percentile("past", 0.9).over(Window.partitionBy(KIND, hour_of_day)) + 1
+    frequency = F.coalesce((weight(_RHYTHM_HALF_LIFE_WEEKS) * 1e9).cast("long"), F.lit(0))
+    ceiling = 2 * F.percentile("past", 0.9, frequency).over(Window.partitionBy(KIND, hour_of_day)) + 1
     history = past.withColumn("usual", F.when(F.col("past") > ceiling, ceiling).otherwise(F.col("past")))
 
-    def factor(season: Column) -> Column:
-        mean = F.avg("usual")
-        relative = F.try_divide(mean.over(Window.partitionBy(KIND, season)), mean.over(Window.partitionBy(KIND)))
-        return F.coalesce(relative, F.lit(1.0))
-
-    level = F.avg(F.when(hour >= start - _LEVEL_WEEKS * _WEEK_HOURS, F.col("usual"))).over(Window.partitionBy(KIND))
-    forecast = F.coalesce(level, F.lit(0.0)) * factor(hour_of_day) * factor(day_of_week)
+    forecast = F.coalesce(mean(_LEVEL_HALF_LIFE_WEEKS), F.lit(0.0)) * factor(hour_of_day) * factor(day_of_week)
     return history.select(
         KIND,
         F.timestamp_micros(hour * HOUR).alias("hour_start"),
@@ -68,11 +75,12 @@ def return_probabilities(cores: DataFrame, lookups: DataFrame, cutoff: datetime,
 
 
 def _hourly_counts(events: DataFrame, start: int, end: int) -> DataFrame:
-    """``elements`` per kind and numbered hour from ``start`` to before ``end``, also for the hours without any."""
-    rows = events.select(KIND, period_number("event_time", HOUR).alias("hour"), F.lit(1).alias("elements"))
-    empty_hours = events.sparkSession.range(start, end).select(F.explode(F.lit([CORE, LOOKUP])), "id", F.lit(0))
-    within = rows.where(F.col("hour").between(start, end - 1)).union(empty_hours)
-    return within.groupBy(KIND, "hour").agg(F.sum("elements").alias("elements"))
+    """``elements`` per kind and numbered hour, from the first row or ``start`` to before ``end``, also where 0."""
+    hours = events.groupBy(KIND, period_number("event_time", HOUR).alias("hour")).agg(F.count("*").alias("elements"))
+    counts = materialised(hours.where(F.col("hour") < end))
+    (first,) = counts.select(F.least(F.min("hour"), F.lit(start))).first()
+    empty_hours = events.sparkSession.range(first, end).select(F.explode(F.lit([CORE, LOOKUP])), "id", F.lit(0))
+    return counts.union(empty_hours).groupBy(KIND, "hour").agg(F.sum("elements").alias("elements"))
 
 
 def _return_examples(events: DataFrame, cutoff: datetime, days: int) -> DataFrame:

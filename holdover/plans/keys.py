@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from holdover.functions.times import MINUTE, period_start, utc_date
 from holdover.operators.bloom import screen
 from holdover.operators.events import keyed, unite, with_payload_ts
-from holdover.operators.messages import accepted, validate
 from holdover.rules import CORE, KIND, LOOKUP
+from holdover.storage import materialised
 
 # Sketches of 2^14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -32,7 +32,7 @@ def busiest_ids(cores: DataFrame, lookups: DataFrame, top: int = 20) -> DataFram
     """The ``top`` ids by number of rows, with their share of the traffic and their busiest clock minute."""
     events = keyed(unite(cores, lookups))
     ranking = [F.desc("elements"), F.asc("id")]
-    counts = kind_counts(cores, lookups).withColumn("elements", F.col("cores") + F.col("lookups"))
+    counts = materialised(kind_counts(cores, lookups)).withColumn("elements", F.col("cores") + F.col("lookups"))
     leaders = counts.orderBy(*ranking).limit(top).withColumn("position", F.row_number().over(Window.orderBy(*ranking)))
 
     facts = ["position", "id", "elements", "cores", "lookups"]
@@ -42,21 +42,10 @@ def busiest_ids(cores: DataFrame, lookups: DataFrame, top: int = 20) -> DataFram
         F.min_by("minute", F.struct(-F.col("count"), "minute")).alias("peak_minute"),
         F.max("count").alias("peak_elements"),
     )
-    share = F.col("elements") / events.select(F.count("*")).scalar()
+    share = F.col("elements") / counts.select(F.sum("elements")).scalar()
     return peaks.select(*facts, share.alias("share"), "peak_minute", "peak_elements")
 
 
-def dominant_senders(messages: DataFrame, share: float = 0.01, sample_rows: int = 10_000) -> list[int]:
-    """The ids with about ``share`` or more of stored, labelled messages. Only a sample is decoded.
-
-    The answer is meant to steer the distribution of work, where a miss costs time but changes no result.
-    """
-    total = max(messages.count(), 1)
-    fraction = min(1.0, sample_rows / total)
-    counts = accepted(validate(messages.sample(fraction, seed=0))).groupBy("id").count()
-    return [row.id for row in counts.where(F.col("count") >= share * fraction * total).collect()]
-
-
 def active_ids(cores: DataFrame, lookups: DataFrame, trailing_days: int = 30) -> DataFrame:
     """Per event date with rows, estimates of the distinct ids on that date and in the days up to it.
 
