@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECOND = 1_000_000
@@ -77,6 +77,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def sortable(rows: DataFrame, name: str) -> Column:
+    """A column that Python can compare: as microseconds if it holds timestamps, else as it is."""
+    return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
+
+
 def plus_seconds(time: Column | str, seconds: int) -> Column:
     """A timestamp moved by an exact number of seconds, whatever daylight saving does."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * SECOND)

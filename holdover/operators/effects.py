@@ -32,14 +32,15 @@ class Effect:
 
     Attributes:
         row, version: The newest of their lookups that is remembered at the end; any row and None without one.
-        start, expiry: The clock of the first row, and the expiry that the last one sets.
+        start, expiry: The time that expiries are held against at the first row,
+            and the expiry that the last one sets.
         one_lifetime: The state does not expire between the rows.
         cases: Ascending lower bounds of the inherited deadlines that must be told apart.
         cold, warm: Per case, the deadline that is passed on if no lookup is inherited, and if one is.
     """
 
     row: pa.Table
-    version: int | None
+    version: int | tuple | None
     start: int
     expiry: int
     one_lifetime: bool
@@ -63,8 +64,8 @@ class Effect:
         newest = int(cold.newest[-1])
         return cls(
             row=rows.take([max(newest, 0)]),
-            version=rows[VERSION][newest].as_py() if newest >= 0 else None,
-            start=cold.clock[0],
+            version=_comparable(rows[VERSION][newest]) if newest >= 0 else None,
+            start=cold.expiry_clock[0],
             expiry=cold.expiry[-1],
             one_lifetime=cold.life_end[0] == cold.size,
             **_without_repeats(cases, _passed_on(cold, cases), _passed_on(warm, cases)),
@@ -102,7 +103,7 @@ class Effect:
             self.row,
             {
                 SLICE: pa.array([slice_number], pa.int32()),
-                VERSION: pa.array([self.version], pa.int64()),
+                VERSION: pa.array([self.version], self.row[VERSION].type),
                 **{name: [value] for name, value in facts.items()},
                 "_one_lifetime": [self.one_lifetime],
             },
@@ -110,13 +111,18 @@ class Effect:
 
     @classmethod
     def from_row(cls, row: pa.Table) -> Effect:
-        facts = [row[name][0].as_py() for name in (VERSION, CLOCK, EXPIRY, "_one_lifetime")]
+        facts = [_comparable(row[name][0]) for name in (VERSION, CLOCK, EXPIRY, "_one_lifetime")]
         return cls(row, *facts, *[row[name][0].values.to_numpy() for name in ("_cases", "_cold", "_warm")])
 
     def _passes(self, inherited: np.ndarray, warm: bool) -> np.ndarray:
         return (self.warm if warm else self.cold)[np.searchsorted(self.cases, inherited, "right") - 1]
 
 
+def _comparable(value: pa.Scalar):
+    plain = value.as_py()
+    return tuple(plain.values()) if isinstance(plain, dict) else plain
+
+
 def _without_repeats(cases: np.ndarray, cold: np.ndarray, warm: np.ndarray) -> dict[str, np.ndarray]:
     differs = np.append(True, (cold[1:] != cold[:-1]) | (warm[1:] != warm[:-1]))
     return {"cases": cases[differs], "cold": cold[differs], "warm": warm[differs]}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.columns import once
@@ -16,6 +16,13 @@ def unite(cores: DataFrame, lookups: DataFrame) -> DataFrame:
     return tagged_cores.unionByName(lookups.withColumn(KIND, F.lit(LOOKUP)), allowMissingColumns=True)
 
 
+def is_core() -> Column:
+    """True for a core and false for a lookup. A row of another kind fails the job."""
+    kind = F.col(KIND)
+    unknown = F.raise_error(F.format_string("neither a core nor a lookup: %s", kind))
+    return F.when(kind == CORE, True).when(kind == LOOKUP, False).otherwise(unknown)
+
+
 def keyed(rows: DataFrame) -> DataFrame:
     """The rows that have an id."""
     return rows.where(F.col("id").isNotNull())

@@ -12,6 +12,7 @@ Each slice needs the state that the slices before it leave. That is a prefix com
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -23,7 +24,19 @@ from pyspark.sql.types import StructType
 
 from holdover.operators.effects import BEFORE_ALL, EFFECT_COLUMNS, Effect
 from holdover.operators.slicing import SLICE, WHOLE, join_slice_facts
-from holdover.operators.timers import CLOCK, DEADLINE, EXPIRY, IS_CORE, KEPT, LENGTH, MATCHED, VERSION, TimerTask
+from holdover.operators.timers import (
+    CLOCK,
+    DEADLINE,
+    EXPIRY,
+    EXPIRY_CLOCK,
+    IS_CORE,
+    KEPT,
+    LENGTH,
+    MATCHED,
+    VERSION,
+    TimerTask,
+    with_columns,
+)
 from holdover.storage import materialised
 
 # The most effects that one task chains. More are chained as a tree.
@@ -37,11 +50,17 @@ class Handover:
     task: TimerTask
     grain: int
     reach: int | None
+    has_expiry_clock: bool = False
 
     @property
     def columns(self) -> list[str]:
         """The columns that the timers and the lookups need; carried ones are not among them."""
-        return list(dict.fromkeys([*self._run, SLICE, *self.task.order, DEADLINE, EXPIRY, VERSION, *self.task.take]))
+        timers = [*self._clocks, DEADLINE, EXPIRY]
+        return list(dict.fromkeys([*self._run, SLICE, *self.task.order, *timers, VERSION, *self.task.take]))
+
+    @property
+    def _clocks(self) -> list[str]:
+        return [CLOCK, EXPIRY_CLOCK] if self.has_expiry_clock else [CLOCK]
 
     @property
     def _run(self) -> list[str]:
@@ -49,26 +68,19 @@ class Handover:
 
     def inherited_rows(self, hot: DataFrame, slices: int) -> DataFrame:
         """Steps 1 and 2. The state after a key's last slice goes to the extra slice ``WHOLE``."""
-
-        def effect_rows(rows: pa.Table) -> pa.Table:
-            effects = (Effect.of(run, self.grain, self.reach) for run in self.task.runs(rows))
-            return pa.concat_tables(effect.to_row(rows[SLICE][0].as_py()) for effect in effects)
-
+        task, grain, reach = self.task, self.grain, self.reach
         schema = StructType([*hot.schema.toNullable(), *StructType.fromDDL(EFFECT_COLUMNS)])
-        states = self._states_before(hot.groupBy(self.task.key, SLICE).applyInArrow(effect_rows, schema), slices)
+        effects = hot.groupBy(task.key, SLICE).applyInArrow(lambda rows: _effects(rows, task, grain, reach), schema)
+        states = self._states_before(effects, slices)
         kinds = F.when(F.isnull(VERSION), F.lit([True])).otherwise(F.lit([False, True]))
-        rows = states.withColumns({CLOCK: F.lit(BEFORE_ALL), DEADLINE: F.col("_cold")[0]})
+        rows = states.withColumns({**dict.fromkeys(self._clocks, F.lit(BEFORE_ALL)), DEADLINE: F.col("_cold")[0]})
         return rows.withColumn(IS_CORE, F.explode(kinds)).select(*self.columns)
 
     def settle(self, fired: DataFrame, hot: DataFrame, inherited: DataFrame) -> DataFrame:
         """Step 3: complete the cores that ``fired`` left waiting at the end of a slice."""
-
-        def fire_stand_in(rows: pa.Table, state: pa.Table) -> pa.Table:
-            runs = self.task.runs(pa.concat_tables([state, rows], promote_options="default"))
-            return pa.concat_tables(self.task.fire(run).take([0]) for run in runs)
-
-        slices = hot.groupBy(self.task.key, SLICE).cogroup(inherited.groupBy(self.task.key, SLICE))
-        stand_ins = slices.applyInArrow(fire_stand_in, self.task.fired_schema(hot.schema))
+        task, schema = self.task, self.task.fired_schema(hot.schema)
+        slices = hot.groupBy(task.key, SLICE).cogroup(inherited.groupBy(task.key, SLICE))
+        stand_ins = slices.applyInArrow(lambda rows, state: _fired_stand_ins(rows, state, task), schema)
         outcome = [DEADLINE, EXPIRY, MATCHED, KEPT, *self.task.take]
         settled = F.when(~F.col(KEPT) | (F.col(SLICE) == WHOLE), F.struct(*outcome))
         later = Window.partitionBy(*self._run).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,6 +106,16 @@ class Handover:
         return inner.applyInArrow(_prefixes, effects.schema).unionByName(outer.where(F.col(SLICE) == WHOLE))
 
 
+def _effects(rows: pa.Table, task: TimerTask, grain: int, reach: int | None) -> pa.Table:
+    effects = (Effect.of(run, grain, reach) for run in task.runs(rows))
+    return _in_utc(effect.to_row(rows[SLICE][0].as_py()) for effect in effects)
+
+
+def _fired_stand_ins(rows: pa.Table, state: pa.Table, task: TimerTask) -> pa.Table:
+    runs = task.runs(pa.concat_tables([state, rows], promote_options="default"))
+    return _in_utc(task.fire(run).take([0]) for run in runs)
+
+
 def _in_order(rows: pa.Table) -> tuple[list[int], list[Effect]]:
     rows = rows.sort_by(SLICE).select([name for name in rows.column_names if name != "_block"])
     return rows[SLICE].to_pylist(), [Effect.from_row(rows.slice(at, 1)) for at in range(rows.num_rows)]
@@ -112,4 +134,11 @@ def _prefixes(rows: pa.Table, before: pa.Table | None) -> pa.Table:
     else:
         first = Effect.from_row(before)
     states = accumulate(effects, Effect.then, initial=first)
-    return pa.concat_tables(state.to_row(number) for number, state in zip(numbers, states))
+    return _in_utc(state.to_row(number) for number, state in zip(numbers, states))
+
+
+def _in_utc(tables: Iterable[pa.Table]) -> pa.Table:
+    """One table. Spark gives a group its timestamps in the session's time zone, but takes them back only in UTC."""
+    rows = pa.concat_tables(tables)
+    zoned = [field.name for field in rows.schema if pa.types.is_timestamp(field.type) and field.type.tz]
+    return with_columns(rows, {name: rows[name].cast(pa.timestamp("us", "UTC")) for name in zoned})

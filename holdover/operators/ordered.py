@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdover.operators.slicing import SLICE, join_slice_facts, slice_hot_keys
+from holdover.storage import materialised
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,8 @@ class Ordered:
             # No slice is large, so no group of copies is, and the shuffle for the windows serves both.
             self._rows = self._rows.repartition(*self._group).distinct()
             self._hot = None if self._hot is None else self._hot.distinct()
+        if keys and self._hot is not None:
+            self._hot = materialised(self._hot)
 
     def with_running(self, **columns: Running) -> Ordered:
         """Add one column per argument. A further call can build on these columns."""
@@ -103,7 +106,7 @@ class Ordered:
         if self._hot is None:
             extended._rows = self._rows.withColumns(values)
         else:
-            received = self._received(columns)
+            received = materialised(self._received(columns))
             extended._rows, extended._hot = (
                 join_slice_facts(rows, received, self._keys).withColumns(values).select(*rows.columns, *columns)
                 for rows in (self._rows, self._hot)

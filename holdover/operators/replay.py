@@ -12,13 +12,15 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdover.functions.times import END_OF_INPUT, SECOND, floor_to
+from holdover.functions.times import END_OF_INPUT, SECOND, floor_to, sortable
+from holdover.operators.events import is_core
 from holdover.operators.handover import Handover
 from holdover.operators.slicing import SLICE, slice_hot_keys
 from holdover.operators.timers import (
     CLOCK,
     DEADLINE,
     EXPIRY,
+    EXPIRY_CLOCK,
     FLAGS,
     GROUP,
     IS_CORE,
@@ -29,7 +31,8 @@ from holdover.operators.timers import (
     VERSION,
     TimerTask,
 )
-from holdover.rules import CORE, KIND, LOOKUP, Clock, Layout, Rules
+from holdover.rules import KIND, LOOKUP, Clock, Layout, Rules
+from holdover.storage import materialised
 
 
 def replay(events: DataFrame, layout: Layout = Layout(), rules: Rules = Rules()) -> DataFrame:
@@ -53,35 +56,50 @@ def replay_lengths(events: DataFrame, layout: Layout, rules: Rules, lengths: Seq
     return released(fired, layout, F.col(LENGTH), F.col(OPENS).alias("opened_buffer"))
 
 
-def timeline(events: DataFrame, layout: Layout, rules: Rules, clock: Column | None = None) -> DataFrame:
+def timeline(
+    events: DataFrame, layout: Layout, rules: Rules, clock: Column | None = None, expiry_clock: Column | None = None
+) -> DataFrame:
     """Reduce cores and lookups to the columns that ``advance`` works on.
 
     A row of another kind fails the job, and so does a null key, time or lookup version.
 
     Args:
-        clock: The time at which a row is taken, in microseconds, if that is not its own stamp.
+        clock: The time at which a row is taken, in microseconds. It stands in for the row's own stamp on the
+            clock of ``rules.order``, also in the timers that count from that stamp.
+        expiry_clock: The time that expiries are held against before the row, if not ``clock``. It must never fall.
     """
-    kind = F.col(KIND)
-    unknown = F.raise_error(F.format_string("neither a core nor a lookup: %s", kind))
-    start = floor_to(F.unix_micros(_required(layout.stamp(rules.buffer_from))), _grain(rules))
+
+    def micros(which: Clock) -> Column:
+        return clock if which is rules.order and clock is not None else F.unix_micros(_required(layout.stamp(which)))
+
+    version = F.unix_micros(_required(layout.version))
+    if layout.ties:
+        version = F.struct(version, *[_required(name, sortable(events, name)) for name in layout.ties])
+    # The key is checked in another column, so that a filter on it can still reach the scan.
+    checked_kind = _required(layout.key, F.when(F.isnotnull(layout.key), is_core()))
     return events.select(
-        _required(layout.key).alias(layout.key),
-        *[name for name in dict.fromkeys([*layout.sequence, *layout.carry, *layout.take]) if name != layout.key],
-        F.when(kind == CORE, True).when(kind == LOOKUP, False).otherwise(unknown).alias(IS_CORE),
-        F.when(kind == LOOKUP, F.unix_micros(_required(layout.version))).alias(VERSION),
-        (F.unix_micros(_required(layout.stamp(rules.order))) if clock is None else clock).alias(CLOCK),
-        (start + rules.buffer_micros).alias(DEADLINE),
-        (F.unix_micros(_required(layout.event_time)) + rules.retention_micros).alias(EXPIRY),
+        *dict.fromkeys([layout.key, *layout.sequence, *layout.carry, *layout.take]),
+        checked_kind.alias(IS_CORE),
+        F.when(F.col(KIND) == LOOKUP, version).alias(VERSION),
+        micros(rules.order).alias(CLOCK),
+        (floor_to(micros(rules.buffer_from), _grain(rules)) + rules.buffer_micros).alias(DEADLINE),
+        (micros(Clock.EVENT) + rules.retention_micros).alias(EXPIRY),
+        *[] if expiry_clock is None else [expiry_clock.alias(EXPIRY_CLOCK)],
     )
 
 
-def advance(rows: DataFrame, layout: Layout, rules: Rules, until: int = END_OF_INPUT) -> DataFrame:
+def advance(
+    rows: DataFrame, layout: Layout, rules: Rules, until: int = END_OF_INPUT, expire_before: int | None = None
+) -> DataFrame:
     """Apply timeline rows, which must all lie before ``until``, and fire the timers before ``until``.
 
     ``released`` and ``remaining`` split the result. To continue later, unite the remaining rows
     with the timeline rows from ``until`` on.
+
+    Args:
+        expire_before: How far the expiries' own clock has come, if they have one.
     """
-    return _fire(rows, TimerTask(layout.key, layout.sequence, layout.take, until), rules)
+    return _fire(rows, TimerTask(layout.key, layout.sequence, layout.take, until, expire_before=expire_before), rules)
 
 
 def released(fired: DataFrame, layout: Layout, *also: Column) -> DataFrame:
@@ -101,8 +119,8 @@ def remaining(fired: DataFrame) -> DataFrame:
     return fired.where(KEPT).drop(*FLAGS)
 
 
-def _required(name: str) -> Column:
-    return F.coalesce(name, F.raise_error(f"{name} is null in a row of the enrichment"))
+def _required(name: str, value: Column | None = None) -> Column:
+    return F.coalesce(name if value is None else value, F.raise_error(f"{name} is null in a row of the enrichment"))
 
 
 def _grain(rules: Rules) -> int:
@@ -122,8 +140,9 @@ def _fire(rows: DataFrame, task: TimerTask, rules: Rules) -> DataFrame:
         return fire_groups(sliced.rows).drop(SLICE)
 
     # A first lookup can double a core's wait. A deadline that is counted from another clock can lie anywhere.
-    handover = Handover(task, _grain(rules), 2 * rules.buffer_micros if rules.order is rules.buffer_from else None)
-    hot = sliced.placed(sliced.hot.select(*handover.columns), [task.key])
-    inherited = handover.inherited_rows(hot, sliced.slices)
+    reach = 2 * rules.buffer_micros if rules.order is rules.buffer_from else None
+    handover = Handover(task, _grain(rules), reach, EXPIRY_CLOCK in rows.columns)
+    hot = sliced.placed(materialised(sliced.hot.select(*handover.columns)), [task.key])
+    inherited = materialised(handover.inherited_rows(hot, sliced.slices))
     fired = fire_groups(sliced.rows.unionByName(inherited, allowMissingColumns=True))
     return handover.settle(fired, hot, inherited).drop(SLICE)

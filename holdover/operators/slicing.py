@@ -12,14 +12,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, NumericType, StructType, TimestampType
 
 from holdover.functions.columns import once
 from holdover.functions.times import EXACT_JSON_TIMES
-from holdover.storage import cached, materialised
+from holdover.storage import Folder, cached, materialised
 
 SLICE_ROWS_SETTING = "spark.holdover.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -36,8 +37,8 @@ MAX_CUTS = 131_072
 # Cutting a key costs extra passes over it, which fewer slices than this do not repay.
 _LEAST_SLICES = 4
 _SAMPLED_PER_SLICE = 16
-# Input that takes less storage than a hot key of such rows is not worth a sampling job.
-_STORED_BYTES_PER_ROW = 32
+# Reading the row counts of more files than this takes longer than a sampling job.
+_MOST_FOOTERS = 64
 _ROW_NUMBER = "_row_number"
 
 
@@ -133,10 +134,15 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Sequence[str]) ->
 
 def _hot_keys(sample: DataFrame, keys: Sequence[str], limit: int) -> tuple[Column, int]:
     """A test for the keys with more than ``limit`` rows in the sample, and the number of those rows."""
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = sample.groupBy(F.expr(key_hash)).count().where(F.col("count") > limit)
+    # A test on the key itself reaches the scan of a table, which a test on its hash cannot.
+    is_plain = len(keys) == 1 and isinstance(sample.schema[keys[0]].dataType, IntegralType)
+    key = f"`{keys[0]}`" if is_plain else f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = sample.groupBy(F.expr(key)).count().where(F.col("count") > limit)
     hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})" if hot else "false"), sum(hot.values())
+    values = ", ".join(map(str, sorted(hot.keys() - {None})))
+    is_listed = f"{key} IN ({values})" if values else "false"
+    null_case = f"{key} IS NULL OR" if None in hot else f"{key} IS NOT NULL AND"
+    return F.expr(f"{null_case} {is_listed}"), sum(hot.values())
 
 
 def _numbered(rows: DataFrame, is_hot: Column, place: Column, cuts: list[dict]) -> DataFrame:
@@ -161,7 +167,18 @@ def _slice_rows(rows: DataFrame) -> int:
 
 
 def _worth_sampling(rows: DataFrame) -> bool:
-    """Goes by the size of the tables that ``rows`` come from, which is huge where Spark does not know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = {int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())}
-    return sum(sizes) > _LEAST_SLICES * _slice_rows(rows) * _STORED_BYTES_PER_ROW
+    """False only if the tables that ``rows`` come from are known to hold fewer rows than one hot key."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    files, n_rows = set(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "Parquet":
+            own_files = leaf.relation().inputFiles()
+            if len(files) + len(own_files) > _MOST_FOOTERS:
+                return True
+            files.update(own_files)
+        elif leaf.maxRows().isDefined():
+            n_rows += leaf.maxRows().get()
+        else:
+            return True
+    n_rows += sum(Folder(rows.sparkSession, unquote(file)).parquet_rows() for file in files)
+    return n_rows > _LEAST_SLICES * _slice_rows(rows)

@@ -26,7 +26,10 @@ IS_CORE = "_is_core"
 CLOCK = "_clock"
 DEADLINE = "_deadline"
 EXPIRY = "_expiry"
+# A number, or a struct where further columns decide between equal versions.
 VERSION = "_version"
+# Present where expiries pass by another clock than the one by which rows are taken.
+EXPIRY_CLOCK = "_expiry_clock"
 # A hash of the key and the slice. The rows of a task come sorted by it.
 GROUP = "_group"
 # The buffer length that a row belongs to, where several are tried. Null in rows that belong to all.
@@ -61,7 +64,8 @@ class Timers:
         self.size = rows.num_rows
         self.is_core, self.clock, self.expiry = (rows[name].to_numpy() for name in (IS_CORE, CLOCK, EXPIRY))
 
-        begins = starts | np.append(False, self.clock[1:] > self.expiry[:-1])
+        self.expiry_clock = rows[EXPIRY_CLOCK].to_numpy() if EXPIRY_CLOCK in rows.column_names else self.clock
+        begins = starts | np.append(False, self.expiry_clock[1:] > self.expiry[:-1])
         life = np.cumsum(begins) - 1
         bounds = np.append(np.flatnonzero(begins), self.size)
         self.life_end = bounds[life + 1]
@@ -73,7 +77,7 @@ class Timers:
         # Added to ranks, this lets one search, or one running maximum, serve all lifetimes at once.
         offset = life * (self.size + 1)
         self.deadline, self.stop = self._buffers(rows[DEADLINE].to_numpy(), offset)
-        self.newest = self._newest(rows[VERSION].fill_null(0).to_numpy(), offset)
+        self.newest = self._newest(rows[VERSION], offset)
 
     def openers(self) -> np.ndarray:
         """The cores that find none waiting."""
@@ -93,10 +97,12 @@ class Timers:
         setter = np.where((at < self.first_lookup) & (self.first_lookup < own_stop), self.first_lookup, at)
         return own_deadline[setter], own_stop[setter]
 
-    def _newest(self, versions: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    def _newest(self, versions: pa.ChunkedArray, offset: np.ndarray) -> np.ndarray:
         """The sort is stable, so of equal versions the one taken last ranks highest. Cores have rank 0."""
         lookups = np.flatnonzero(~self.is_core)
-        by_rank = np.append(-1, lookups[np.argsort(versions[lookups], kind="stable")])
+        parts = pa.table({VERSION: versions.take(lookups)}).flatten()
+        ascending = pc.sort_indices(parts, [(name, "ascending") for name in parts.column_names])
+        by_rank = np.append(-1, lookups[ascending.to_numpy()])
         rank = np.zeros(self.size, np.int64)
         rank[by_rank[1:]] = np.arange(1, len(by_rank))
         return by_rank[np.maximum.accumulate(offset + rank) - offset]
@@ -110,6 +116,7 @@ class TimerTask:
         key, sequence, take: Column names, as in ``Layout``.
         until: The timers before this time fire.
         lengths: Buffer lengths to try, in seconds. Each is added to the rows' deadlines in a run of its own.
+        expire_before: Takes the place of ``until`` for the expiries, if they have their own clock.
     """
 
     key: str
@@ -117,6 +124,7 @@ class TimerTask:
     take: Sequence[str]
     until: int = END_OF_INPUT
     lengths: Sequence[int] = ()
+    expire_before: int | None = None
 
     @property
     def order(self) -> list[str]:
@@ -154,13 +162,14 @@ class TimerTask:
         ends = np.append(starts[1:], True)
         is_whole = rows[SLICE].to_numpy() == WHOLE
         timers = Timers(rows, starts)
+        is_alive = timers.expiry >= (self.until if self.expire_before is None else self.expire_before)
 
         cores, openers = np.flatnonzero(timers.is_core), timers.openers()
         opener = openers[np.searchsorted(openers, cores, "right") - 1]
         last, deadline = timers.stop[opener] - 1, timers.deadline[opener]
-        waiting = ends[last] & (~is_whole[last] | (np.minimum(deadline, timers.expiry[last]) >= self.until))
+        waiting = ends[last] & (~is_whole[last] | ((deadline >= self.until) & is_alive[last]))
 
-        remembering = np.flatnonzero(ends & is_whole & (timers.newest >= 0) & (timers.expiry >= self.until))
+        remembering = np.flatnonzero(ends & is_whole & (timers.newest >= 0) & is_alive)
         in_front, yes = np.full(len(remembering), EARLIEST), np.ones(len(remembering), bool)
         state_at = np.append(last, remembering)
         newest = timers.newest[state_at]

@@ -65,7 +65,8 @@ class Layout:
         key: The column that cores and lookups share.
         event_time: The producer's stamp.
         arrival_time: When the message reached the broker.
-        version: The timestamp that says which lookup is newer. Ties go to the one taken last.
+        version: The timestamp that says which lookup is newer.
+        ties: Columns without nulls that decide between equal versions. Then the one taken last wins.
         sequence: Orders the rows of one kind that tie on the clock.
         carry: Core columns that are passed on unchanged.
         take: Lookup columns that are attached to the cores.
@@ -78,6 +79,7 @@ class Layout:
     sequence: tuple[str, ...] = ("message_id",)
     carry: tuple[str, ...] = ()
     take: tuple[str, ...] = ("serial_number",)
+    ties: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         names = (self.key, *self.carry, *self.take)
@@ -91,7 +93,7 @@ class Layout:
     def columns(self, rules: Rules) -> set[str]:
         """The columns that an enrichment under these rules reads."""
         stamps = (self.event_time, self.stamp(rules.order), self.stamp(rules.buffer_from), self.version)
-        return {KIND, self.key, *stamps, *self.sequence, *self.carry, *self.take}
+        return {KIND, self.key, *stamps, *self.ties, *self.sequence, *self.carry, *self.take}
 
 
 # The typed feeds, with every column of a core passed on.

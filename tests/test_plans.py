@@ -11,8 +11,12 @@ from holdover import replay
 from holdover.functions.times import is_before
 from holdover.operators.events import usable_events
 from holdover.operators.messages import accepted, from_mixed, validate
+from holdover.operators.slicing import SLICE_ROWS_SETTING
+from holdover.plans.histories import event_timeline
 from holdover.queries import audits, lookups, monitoring, sizing, warehouse
+from holdover.session import temporary_settings
 from holdover.sources.tables import Feeds
+from holdover.storage import Folder
 from tests.feeds import MAY
 
 
@@ -41,6 +45,21 @@ def test_a_replay_shuffles_once_and_reads_only_what_it_carries(feeds, plan):
     assert text.count("PushedFilters: [IsNotNull(id)]") == 2
 
 
+@pytest.mark.parametrize("operator", [lambda *typed: replay(usable_events(*typed)), event_timeline])
+def test_with_hot_keys_each_source_is_read_for_their_rows_and_once_more(feeds, plan, monkeypatch, operator):
+    def storing(folder, name, rows):
+        plans.append(plan(rows))
+        return create_table(folder, name, rows)
+
+    plans, create_table = [], Folder.create_table
+    monkeypatch.setattr(Folder, "create_table", storing)
+    with temporary_settings(feeds.spark, {SLICE_ROWS_SETTING: "30"}):
+        plans.append(plan(operator(*feeds.read_typed())))
+    for table in ("core_events", "lookup_updates"):
+        hot_rows, all_rows = re.findall(rf"{table}\.parquet\]\nPushedFilters: (.*)", "".join(plans))
+        assert re.search(r"(In|EqualTo)\(id", hot_rows) and all_rows == "[IsNotNull(id)]"
+
+
 def test_a_cutover_reaches_both_scans(feeds, plan):
     text = plan(usable_events(*feeds.read_typed()).where(is_before("event_time", MAY)))
     assert len(re.findall(r"PushedFilters: .*LessThan\(event_time", text)) == 2

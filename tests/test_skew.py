@@ -13,6 +13,7 @@ from holdover.operators.components import connected_components
 from holdover.operators.joins import attach
 from holdover.operators.slicing import SLICE, SLICE_ROWS_SETTING, WHOLE, slice_hot_keys
 from holdover.session import temporary_settings
+from holdover.storage import Folder
 from tests.compare import assert_same_rows
 
 ROWS, SLICE_ROWS = 60_000, 1000
@@ -35,6 +36,13 @@ def test_only_the_hot_key_is_cut_and_no_slice_is_large(skewed, place):
     assert sum(count for *_, count in sizes) == ROWS and max(count for *_, count in sizes) < 2.5 * SLICE_ROWS
 
 
+def test_a_hot_key_is_cut_however_well_it_compresses(spark, tmp_path):
+    path = str(tmp_path / "two words")
+    spark.range(600_000, numPartitions=1).selectExpr("0 AS key", "id DIV 100 AS place").write.parquet(path)
+    assert Folder(spark, path).stored_bytes() < 100_000
+    assert slice_hot_keys(spark.read.parquet(path), ["key"], ["place"]).slices >= 4
+
+
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "all rows"])
 def test_sliced_windows_equal_plain_ones(skewed, keys):
     value, window = F.col("value"), Window.partitionBy(*keys).orderBy("place")
