@@ -2,6 +2,7 @@
 
 A sink is called with a frame and a label. The label is unique to that delivery and stays the same
 when the delivery is repeated after a failure, so a sink that writes under it is exactly-once.
+The frame can be read only until the sink returns.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdover.sinks.tables import AppendTable
 from holdover.storage import cached
@@ -19,9 +21,13 @@ Sink = Callable[[DataFrame, str], object]
 _log = logging.getLogger(__name__)
 
 
-def console(shown_rows: int = 100) -> Sink:
-    """Print the first rows of each delivery, as Spark's console sink does."""
-    return lambda rows, _: rows.show(shown_rows, truncate=False)
+def console(rows: DataFrame, _: str) -> None:
+    """Print every row under a line of column names. The rows are fetched one small partition at a time."""
+    values = [F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("NULL")) for name in rows.columns]
+    line = F.replace(F.concat_ws("|", *values), F.lit("\n"), F.lit("\\n"))
+    print(f"|{'|'.join(rows.columns)}|")
+    for (text,) in rows.select(line).hint("rebalance").toLocalIterator(prefetchPartitions=True):
+        print(f"|{text}|")
 
 
 def through(step: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:

@@ -1,88 +1,171 @@
-"""Updates to a plain Parquet table, which cannot be changed in place or overwritten while it is read."""
+"""Updates to a partitioned Parquet table, which cannot be changed in place or overwritten while it is read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdover.storage import Folder
+from holdover.storage import Folder, materialised, scratch_scope
 
-_FULL = "full"
-_CHANGES = "changes"
-_VERSION = "_table_version"
+BUCKET = "bucket"
+MAX_BUCKETS = 16_384
+_BUCKET_BYTES = 32 << 20
+_LISTING = ".json"
+
+
+@dataclass
+class _Listing:
+    """One version: its columns, and the folder of each bucket that has rows."""
+
+    schema: dict
+    n_buckets: int
+    folders: dict[str, str] = field(default_factory=dict)
+    note: dict = field(default_factory=dict)
+
+    @property
+    def entries(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders.values()}
 
 
 class VersionedTable:
-    """A table whose every update is a new numbered folder, with all rows or only the changed ones.
+    """A table that is partitioned into buckets by a hash of its key. An update rewrites the buckets that it touches.
 
-    A folder counts once Spark has marked it as complete, so a failed update leaves the table as it
-    was. Outdated folders are removed if this object wrote them; those of earlier runs stay.
+    It writes them to a new folder, and then lists where every bucket is. So a failed update leaves the table as it
+    was. Outdated folders are removed if this object wrote them; ``outdated`` names those of earlier runs.
 
     Args:
-        keys: The columns that identify a row. Only ``upsert`` and reading ``among`` need them.
-        compact_every: ``upsert`` writes all rows again when a reader would need more folders than this.
+        keys: The columns that identify a row. The first decides its bucket. Without any, the table is one bucket.
+        n_buckets: The number to begin with. It rises when the buckets outgrow 64 MB.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_every: int = 16) -> None:
-        self.spark, self.keys, self._compact_every = spark, list(keys), compact_every
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), n_buckets: int = 8) -> None:
+        self.spark, self.keys, self._first_buckets = spark, list(keys), n_buckets
         self._folder = Folder(spark, path)
 
     def exists(self, version: int | None = None) -> bool:
-        return bool(self._needed(version))
+        return bool(self._listings(version))
+
+    def note(self, version: int | None = None) -> dict:
+        """What the writer of a version stored with it."""
+        return self._listing(version).note if self.exists(version) else {}
 
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the last; with ``among``, only those whose keys it holds."""
-        names = self._needed(version)
-        if not names:
-            raise FileNotFoundError(f"{self._folder.path} holds no complete version")
-        rows = self.spark.read.parquet(*[self._folder / name for name in names])
-        columns = rows.drop(_VERSION).columns
-        if among is not None:
-            rows = rows.join(among.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(names) == 1:
-            return rows.select(*columns)
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), _VERSION).alias("row")).select("row.*")
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the content. They may be computed from the table itself."""
-        self._write(rows, self._next_version() if version is None else version, _FULL)
+        """The rows as of ``version``, by default the last.
+
+        Args:
+            among: Only the rows whose first key occurs here are returned, and only their buckets are read.
+        """
+        listing = self._listing(version)
+        if among is None:
+            return self._scan(listing, list(listing.folders))
+        rows = self._scan(listing, self._touched(among, listing))
+        return rows.join(among.select(self.keys[0]).distinct(), self.keys[0], "left_semi").select(*rows.columns)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, *, keep: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, note: Mapping | None = None) -> None:
+        """Make ``rows`` the content. They may be computed from the table itself."""
+        self._write(rows, _Listing(rows.schema.jsonValue(), self._first_buckets, note=dict(note or {})), version)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        *,
+        instead_of: DataFrame | None = None,
+        keep: Column | None = None,
+        note: Mapping | None = None,
+    ) -> None:
         """Insert or update the keys in ``rows``, which has one row for each.
 
         Args:
             version: The number of the update. Repeating a number repeats that update.
-            keep: Rows that do not meet this condition are left out whenever all rows are written.
+            instead_of: Further keys whose rows are deleted.
+            keep: Rows that do not meet this condition are left out of the buckets that are rewritten.
         """
-        version = self._next_version() if version is None else version
-        earlier = self._needed(version - 1)
-        if 0 < len(earlier) < self._compact_every:
-            self._write(rows, version, _CHANGES)
+        before = None if version is None else version - 1
+        keep = F.lit(True) if keep is None else keep
+        if not self.exists(before):
+            self.replace(rows.where(keep), version, note)
             return
-        if earlier:
-            rows = rows.unionByName(self.read(version - 1).join(rows, self.keys, "left_anti"))
-        self._write(rows if keep is None else rows.where(keep), version, _FULL)
-
-    def _write(self, rows: DataFrame, version: int, extent: str) -> None:
-        name = f"{version:012d}-{extent}"
-        self._folder.write_table(name, rows.withColumn(_VERSION, F.lit(version)))
-        # The version before stays readable, for readers at work and in case this update is repeated.
-        self._folder.remove_created(keep=[name, *self._needed(version - 1)])
-
-    def _needed(self, version: int | None) -> list[str]:
-        """The folders that make up a version, newest first."""
-        needed = []
-        for name in reversed(self._folder.names()):
-            if (version is None or _number(name) <= version) and self._folder.has(f"{name}/_SUCCESS"):
-                needed.append(name)
-                if name.endswith(_FULL):
-                    break
+        listing = self._listing(before)
+        with scratch_scope():
+            rows = materialised(rows)
+            changed = rows.select(*self.keys)
+            if instead_of is not None:
+                changed = changed.union(instead_of.select(*self.keys))
+            touched = self._touched(changed, listing)
+            others = self._scan(listing, touched).join(changed, self.keys, "left_anti")
+            untouched = {bucket: listing.folders[bucket] for bucket in listing.folders.keys() - set(touched)}
+            updated = _Listing(listing.schema, listing.n_buckets, untouched, dict(note or {}))
+            self._write(others.unionByName(rows).where(keep), updated, version)
+
+    def outdated(self) -> list[str]:
+        """The paths that the last two versions do not need."""
+        needed = self._needed(self._next_version() - 1)
+        return [self._folder / name for name in self._folder.names() if name not in needed]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets))
+
+    def _touched(self, rows: DataFrame, listing: _Listing) -> list[str]:
+        return [str(bucket) for (bucket,) in rows.select(self._bucket(listing.n_buckets)).distinct().collect()]
+
+    def _scan(self, listing: _Listing, buckets: Sequence[str]) -> DataFrame:
+        paths = [self._folder / listing.folders[bucket] for bucket in buckets if bucket in listing.folders]
+        return self.spark.read.schema(StructType.fromJson(listing.schema)).parquet(*paths)
+
+    def _write(self, rows: DataFrame, listing: _Listing, version: int | None) -> None:
+        version = self._next_version() if version is None else version
+        bucket_bytes = self._write_buckets(rows, listing)
+        if self.keys and bucket_bytes > 2 * _BUCKET_BYTES and listing.n_buckets < MAX_BUCKETS:
+            everything = self._scan(listing, list(listing.folders))
+            listing.n_buckets = min(listing.n_buckets * math.ceil(bucket_bytes / _BUCKET_BYTES), MAX_BUCKETS)
+            listing.folders = {}
+            self._write_buckets(everything, listing)
+
+        last = (self._listings(version) or [""])[-1].removesuffix(_LISTING).split("-")
+        attempt = int(last[1]) + 1 if last[0] == f"{version:012d}" else 0
+        self._folder.create_text(f"{version:012d}-{attempt:04d}{_LISTING}", json.dumps(asdict(listing)))
+        self._folder.remove_created(keep=self._needed(version))
+
+    def _write_buckets(self, rows: DataFrame, listing: _Listing) -> float:
+        """Enter the new buckets in ``listing``, and return their mean size in bytes."""
+        name = f"rows-{uuid.uuid4().hex}"
+        if not self.keys:
+            self._folder.create_table(name, rows)
+            listing.folders["0"] = name
+            return 0
+        self._folder.create_partitions(name, rows.withColumn(BUCKET, self._bucket(listing.n_buckets)), BUCKET)
+        written = Folder(self.spark, self._folder / name)
+        parts = written.names()
+        listing.folders |= {part.removeprefix(f"{BUCKET}="): f"{name}/{part}" for part in parts}
+        return written.stored_bytes() / max(len(parts), 1)
+
+    def _needed(self, version: int) -> set[str]:
+        """The version before stays readable, for readers at work and in case the update is repeated."""
+        needed = set()
+        for number in (version - 1, version):
+            if listings := self._listings(number):
+                needed |= {listings[-1], *self._listing(number).entries}
         return needed
 
+    def _listings(self, version: int | None) -> list[str]:
+        names = [name for name in self._folder.names() if name.endswith(_LISTING)]
+        return [name for name in names if version is None or _number(name) <= version]
+
+    def _listing(self, version: int | None) -> _Listing:
+        if not (listings := self._listings(version)):
+            raise FileNotFoundError(f"{self._folder.path} holds no complete version")
+        return _Listing(**json.loads(self._folder.read_text(listings[-1])))
+
     def _next_version(self) -> int:
-        return max(map(_number, self._needed(None)), default=-1) + 1
+        return max(map(_number, self._listings(None)), default=-1) + 1
 
 
 def _number(name: str) -> int:
