@@ -8,6 +8,7 @@ from holdover.operators.events import unite
 from holdover.operators.replay import replay
 from holdover.rules import Clock, Layout, Rules
 from holdover.sinks.tables import AppendTable
+from holdover.streaming.arrivals import BoundedWaitStream, TwoClockStream
 from holdover.streaming.enrichment import EnrichmentStream
 from holdover.streaming.ordered import ANY_ORDER, Watermark
 from holdover.streaming.real_time import RealTimeEnrichment
@@ -15,11 +16,13 @@ from holdover.streaming.real_time import RealTimeEnrichment
 __all__ = [
     "ANY_ORDER",
     "AppendTable",
+    "BoundedWaitStream",
     "Clock",
     "EnrichmentStream",
     "Layout",
     "RealTimeEnrichment",
     "Rules",
+    "TwoClockStream",
     "Watermark",
     "replay",
     "unite",

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.functions.times import SECOND, micros_between
+from holdover.functions.times import SECOND, micros_between, micros_of
 from holdover.jobs.ingest import quarantine_sink
 from holdover.operators.events import keyed, usable_events
 from holdover.operators.joins import attach
 from holdover.operators.lookups import prewarm_lookups
-from holdover.operators.messages import accepted, from_mixed, from_topics, is_rejected, rejected, validate
-from holdover.rules import Clock, Layout, Rules
+from holdover.operators.messages import from_mixed, from_topics, is_rejected, rejected, validate
+from holdover.rules import WHOLE_CORES, Clock, Layout, Rules
 from holdover.sinks.delivery import Sink, console, refuse, tee, through, with_warning
 from holdover.sinks.tables import AppendTable
+from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import ARCHIVE, require_schema
-from holdover.storage import materialised
+from holdover.storage import scratch_folder
+from holdover.streaming.arrivals import BoundedWaitStream, TwoClockStream
 from holdover.streaming.enrichment import EnrichmentStream
 from holdover.streaming.job import StreamJob
 from holdover.streaming.ordered import Diversion, Watermark
-from holdover.streaming.real_time import RealTimeEnrichment
-from holdover.streaming.taps import tap
+from holdover.streaming.real_time import RealTimeEnrichment, with_watermark
 
 ARRIVAL_ORDER = Rules(order=Clock.ARRIVAL)
+# A broker stamps messages in order, so a few seconds cover the differences between its partitions.
+LIVE_TOPICS = Watermark(delay_seconds=5, idle_seconds=30, wall_clock=True)
 
 _MESSAGES = Layout(carry=("message_id", "color", "can_dance", "timestamp"))
 
@@ -33,7 +36,7 @@ _MESSAGES = Layout(carry=("message_id", "color", "can_dance", "timestamp"))
 def enrich_mixed(
     messages: DataFrame,
     work_folder: str,
-    sink: Sink | None = None,
+    sink: Sink = console,
     *,
     strict: bool = False,
     rules: Rules = Rules(),
@@ -49,7 +52,7 @@ def enrich_mixed(
             cores. The default is the console.
         strict: Stop at the first bad message instead.
     """
-    return _enrich(validate(from_mixed(messages)), sink or console(), work_folder, _MESSAGES, rules, watermark, strict)
+    return _enrich(validate(from_mixed(messages)), sink, work_folder, _MESSAGES, rules, watermark, strict)
 
 
 def enrich_topics(
@@ -79,6 +82,32 @@ def enrich_topics(
     return _enrich(live, table.append, work_folder, layout, rules, watermark, strict).prewarm(known)
 
 
+def enrich_topics_on_both_clocks(
+    archive: DataFrame | None,
+    core_messages: DataFrame,
+    lookup_messages: DataFrame,
+    work_folder: str,
+    sink: Sink = console,
+    *,
+    strict: bool = False,
+    rules: Rules = Rules(),
+    arrivals: Watermark = LIVE_TOPICS,
+) -> TwoClockStream:
+    """Enrich a core topic with buffers that fire on publish time, and ids that expire by event time.
+
+    A new job starts with each id's newest lookup in ``archive``, as of its original event time. ``sink`` also gets
+    each core's ``message_id`` and ``watermark``. The rest is as in ``enrich_mixed``.
+
+    Args:
+        arrivals: By default, the wall clock stands in for the publish time while both topics are silent.
+    """
+    validated = validate(from_topics(core_messages, lookup_messages))
+    outputs = _matched_and_unmatched(validated.sparkSession, sink, work_folder, "message_id", "watermark")
+    bad_messages = _bad_messages(validated, work_folder, strict)
+    job = TwoClockStream(validated, outputs, work_folder, _MESSAGES, rules, arrivals, bad_messages)
+    return job if archive is None else job.prewarm(prewarm_lookups(require_schema(archive, ARCHIVE, "archive")))
+
+
 def enrich_topics_in_real_time(
     core_messages: DataFrame,
     lookup_messages: DataFrame,
@@ -86,18 +115,76 @@ def enrich_topics_in_real_time(
     work_folder: str,
     *,
     archive: DataFrame | None = None,
+    strict: bool = False,
     rules: Rules = Rules(),
-    hot_ids: Collection[int] = (),
+    watermark_seconds: int = 60,
 ) -> RealTimeEnrichment:
-    """Enrich a core topic with timers on the real clock. Rows in ``table`` are stamped with ``emitted_at``.
+    """Enrich a core topic with Spark's timers on the real clock. Rows in ``table`` are stamped with ``emitted_at``.
+
+    Ids expire by the event-time watermark of the slower topic. The rest is as in ``enrich_topics``.
+    """
+    topics = [with_watermark(topic, _MESSAGES, watermark_seconds) for topic in (core_messages, lookup_messages)]
+    validated = validate(from_topics(*topics))
+    return RealTimeEnrichment(
+        validated,
+        _matched_and_unmatched(validated.sparkSession, table.append, work_folder, "emitted_at"),
+        work_folder,
+        _MESSAGES,
+        rules,
+        known=None if archive is None else prewarm_lookups(require_schema(archive, ARCHIVE, "archive")),
+        diversion=_bad_messages(validated, work_folder, strict),
+        watermark_seconds=None,
+    )
+
+
+def enrich_after_bounded_wait(
+    cores: DataFrame,
+    lookups: DataFrame,
+    table: AppendTable,
+    work_folder: str,
+    wait_seconds: int = 60,
+    *,
+    rules: Rules = Rules(),
+    arrivals: Watermark = Watermark(follow_slowest=False),
+) -> BoundedWaitStream:
+    """Enrich typed feeds in event order, taking a row that is over ``wait_seconds`` behind at the watermark.
 
-    Cores that leave without a lookup go to ``unmatched`` in the work folder. Bad messages are only counted,
-    by the tap ``rejected``; ``ingest.quarantine`` collects them.
+    ``table`` gets every core with its ``taken_at``. In the work folder, the table ``late`` lists the rows that were
+    re-timed, and ``unmatched`` the cores without a lookup; both cause a warning.
     """
-    events = accepted(tap(validate(from_topics(core_messages, lookup_messages)), rejected=is_rejected()))
-    known = None if archive is None else prewarm_lookups(require_schema(archive, ARCHIVE, "archive"))
-    outputs = _matched_and_unmatched(events.sparkSession, table.append, work_folder, "emitted_at")
-    return RealTimeEnrichment(events, outputs, work_folder, _MESSAGES, rules, known=known, hot_keys=hot_ids)
+    late = with_warning(AppendTable(cores.sparkSession, f"{work_folder}/late"), "late rows taken at their watermark")
+    events, outputs = usable_events(cores, lookups), _all_and_unmatched(table, work_folder)
+    return BoundedWaitStream(events, outputs, late, work_folder, wait_seconds, WHOLE_CORES, rules, arrivals)
+
+
+def enrich_from_current_lookups(
+    current: VersionedTable,
+    start: datetime,
+    cores: DataFrame,
+    lookups: DataFrame,
+    table: AppendTable,
+    work_folder: str,
+    *,
+    rules: Rules = Rules(),
+    watermark: Watermark = Watermark(),
+) -> EnrichmentStream:
+    """Enrich typed feeds in a job that knows every lookup in ``current`` as if it had come at ``start``.
+
+    A pre-warm at the original times loses the ids whose lookup is older than the retention; this one keeps them for
+    a full retention. ``table`` gets every core, with its lookup's original time as ``lookup_event_time``.
+
+    Args:
+        current: A table from ``lookups.store_current`` or ``lookups.maintain_current``. It is only read.
+    """
+
+    def with_origin(rows: DataFrame, is_live: bool) -> DataFrame:
+        return rows.withColumns({"is_live": F.lit(is_live), "lookup_event_time": F.col("event_time")})
+
+    ties = ("is_live", "lookup_event_time", "message_id")
+    layout = replace(WHOLE_CORES, take=("serial_number", "lookup_event_time"), ties=ties)
+    events, outputs = usable_events(cores, with_origin(lookups, True)), _all_and_unmatched(table, work_folder)
+    known = with_origin(current.read(), False).withColumn("event_time", F.timestamp_micros(F.lit(micros_of(start))))
+    return EnrichmentStream(events, outputs, work_folder, layout, rules, watermark).prewarm(known)
 
 
 def enrich_on_time(
@@ -127,10 +214,11 @@ def enrich_on_time(
 def enrich_from_archive(cores: DataFrame, archive: DataFrame, table: AppendTable, work_folder: str) -> StreamJob:
     """Enrich a core stream at once from the archive as it is when the job starts. No core waits or is dropped."""
     known = prewarm_lookups(archive).select("id", "serial_number", F.col("event_time").alias("lookup_event_time"))
-    snapshot = materialised(known)
+    snapshot = VersionedTable(cores.sparkSession, scratch_folder(cores.sparkSession).path, ["id"])
+    snapshot.replace(known)
 
     def enriched(batch: DataFrame) -> DataFrame:
-        return attach(batch, snapshot, "id", "left").select(
+        return attach(batch, snapshot.read(among=batch), "id", "left").select(
             "message_id",
             "id",
             "color",
@@ -141,22 +229,36 @@ def enrich_from_archive(cores: DataFrame, archive: DataFrame, table: AppendTable
             "lookup_event_time",
         )
 
-    return StreamJob(keyed(cores), through(enriched, table.append), work_folder)
+    return StreamJob(keyed(cores), tee(through(enriched, table.append)), work_folder)
+
+
+def unmatched_cores(spark: SparkSession, work_folder: str) -> AppendTable:
+    """Where a job lists the cores that it released without a lookup."""
+    return AppendTable(spark, f"{work_folder}/unmatched")
 
 
 def _enrich(
     validated: DataFrame, sink: Sink, work_folder: str, layout: Layout, rules: Rules, watermark: Watermark, strict: bool
 ) -> EnrichmentStream:
-    bad_messages = refuse("bad message") if strict else quarantine_sink(validated, work_folder)
-    diversion = Diversion(is_rejected(), through(rejected, bad_messages))
     outputs = _matched_and_unmatched(validated.sparkSession, sink, work_folder)
-    return EnrichmentStream(validated, outputs, work_folder, layout, rules, watermark, diversion)
+    bad_messages = _bad_messages(validated, work_folder, strict)
+    return EnrichmentStream(validated, outputs, work_folder, layout, rules, watermark, bad_messages)
+
+
+def _bad_messages(validated: DataFrame, work_folder: str, strict: bool) -> Diversion:
+    sink = refuse("bad message") if strict else quarantine_sink(validated, work_folder)
+    return Diversion(is_rejected(), through(rejected, sink))
 
 
 def _matched_and_unmatched(spark: SparkSession, sink: Sink, work_folder: str, *also: str) -> Sink:
     columns = ["id", "color", "can_dance", F.col("serial_number").alias("current_serial"), "timestamp", *also]
-    warn = with_warning(AppendTable(spark, f"{work_folder}/unmatched"), "cores released without a lookup")
-    return tee(
-        through(lambda released: released.where("matched").select(*columns), sink),
-        through(lambda released: released.where("NOT matched").drop("serial_number", "matched"), warn),
-    )
+    return tee(through(lambda released: released.where("matched").select(*columns), sink), _warning(spark, work_folder))
+
+
+def _all_and_unmatched(table: AppendTable, work_folder: str) -> Sink:
+    return tee(table.append, _warning(table.spark, work_folder))
+
+
+def _warning(spark: SparkSession, work_folder: str) -> Sink:
+    warn = with_warning(unmatched_cores(spark, work_folder), "cores released without a lookup")
+    return through(lambda released: released.where("NOT matched").drop("serial_number", "matched"), warn)

@@ -20,6 +20,7 @@ from holdover.operators.ordered import Ordered, highest_before, position
 from holdover.plans.histories import version_periods
 from holdover.rules import Rules
 from holdover.sinks.delivery import Sink
+from holdover.sinks.tables import append_new
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import ARCHIVE, BYTE_MESSAGES, require_schema
 from holdover.sources.topics import FolderTopic
@@ -36,11 +37,16 @@ def track_newest(lookups: DataFrame, table: VersionedTable, work_folder: str) ->
     return StreamJob(newest, lambda changed, _: table.upsert(changed), work_folder, "update", LARGE_STATE)
 
 
+def store_current(archive: DataFrame, table: VersionedTable) -> None:
+    """Fill a table that is keyed by ``id`` with each id's newest archived lookup, with its original timestamps."""
+    archived = newest_usable(archive, *_STORED)
+    table.replace(archived.withColumns({"is_update": F.lit(False), "archived_serial": F.col("serial_number")}))
+
+
 def maintain_current(archive: DataFrame, updates: DataFrame, table: VersionedTable, work_folder: str) -> StreamJob:
     """Merge a lookup stream into a table that is keyed by ``id``. If it is new, it starts from the archive."""
     if not table.exists():
-        archived = newest_usable(archive, *_STORED)
-        table.replace(archived.withColumns({"is_update": F.lit(False), "archived_serial": F.col("serial_number")}))
+        store_current(archive, table)
     return StreamJob(updates, lambda batch, _: merge_updates(table, batch), work_folder)
 
 
@@ -70,7 +76,7 @@ class ChangeFeed(OrderedStream):
     def __init__(self, lookups: DataFrame, sink: Sink, work_folder: str, watermark: Watermark = Watermark()) -> None:
         rows = dated(lookups).select("id", "serial_number", *ARRIVAL_VERSION_ORDER)
         super().__init__(rows, sink, work_folder, "publish_time", watermark)
-        self._current = VersionedTable(self.spark, self._folder / "current", ["id"])
+        self._current = VersionedTable(self.spark, self._folder / "state/current", ["id"])
 
     def _apply(self, due: DataFrame, step: Step) -> None:
         rows = due
@@ -94,31 +100,36 @@ def publish_prewarm(archive: DataFrame, destination: str) -> FolderTopic:
     """Publish each id's newest archived lookup to a folder that a new job can read as its lookup topic.
 
     A message has its original event time as both of its stamps, so a job takes it before the live
-    messages on either clock. The message ids number them in that order, from 1.
+    messages on either clock. The message ids number them in that order, from 1. Messages that are in
+    the folder already are not published again.
     """
     newest = newest_usable(require_schema(archive, ARCHIVE, "archive"), "serial_number", "payload_time", "event_time")
     numbered = Ordered(materialised(newest), [], ["event_time", "id"]).with_running(message_id=position()).rows()
     payload = F.to_json(F.struct("id", "serial_number", F.col("payload_time").alias("timestamp")))
     topic = FolderTopic(archive.sparkSession, destination, f"{BYTE_MESSAGES}, id bigint")
-    topic.publish(numbered.withColumns({"payload": payload.cast("binary"), "publish_time": F.col("event_time")}))
+    messages = numbered.withColumns({"payload": payload.cast("binary"), "publish_time": F.col("event_time")})
+    append_new(require_schema(messages, topic.schema, destination), destination, ["payload", "event_time"])
     return topic
 
 
 def compact_archive(archive: DataFrame, output_folder: str, rules: Rules = Rules()) -> DataFrame:
-    """Create and return the table ``compacted``: each id's newest lookup, and all from the last retention period.
+    """Write and return a new version of the table ``compacted``: each id's newest lookup, and all recent ones.
 
-    Rows without an id or a valid payload time go to the table ``skipped``. The archive is not changed.
+    Recent means within the last retention period. Rows without an id or a valid payload time are added to the
+    table ``skipped``, unless an earlier run put them there. The archive is not changed.
     """
     archive, output = require_schema(archive, ARCHIVE, "archive"), Folder(archive.sparkSession, output_folder)
     skipped = with_payload_ts(archive).where("id IS NULL OR payload_ts IS NULL")
-    output.create_table("skipped", skipped.drop("payload_ts"))
+    append_new(skipped.drop("payload_ts"), output / "skipped", ["message_id"])
 
     usable = dated(archive)
     horizon = usable.select(plus_seconds(F.max("event_time"), -rules.retention_seconds)).scalar()
     recent = usable.where(F.col("event_time") >= horizon).select(*archive.columns, F.lit(False).alias("is_newest"))
     newest = newest_per_id(usable, *archive.drop("id").columns).withColumn("is_newest", F.lit(True))
     kept = recent.unionByName(newest).groupBy(*archive.columns).agg(F.bool_or("is_newest").alias("is_newest"))
-    return output.create_table("compacted", kept)
+    compacted = VersionedTable(archive.sparkSession, output / "compacted")
+    compacted.replace(kept)
+    return compacted.read()
 
 
 def write_history(lookups: DataFrame, table: VersionedTable) -> None:

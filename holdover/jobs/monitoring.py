@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdover.functions.times import micros_between, utc_date
+from holdover.functions.times import DAY, micros_between, period_number, utc_date
 from holdover.operators.events import keyed, unite, usable_events
 from holdover.operators.lifetimes import STRETCH_COLUMNS, lifetimes, stretches
 from holdover.operators.lookups import VERSION_ORDER
@@ -17,6 +17,7 @@ from holdover.rules import KIND, WHOLE_CORES, Layout, Rules
 from holdover.sinks.delivery import Sink, through
 from holdover.sinks.tables import AppendTable
 from holdover.sinks.versions import VersionedTable
+from holdover.storage import cached
 from holdover.streaming.enrichment import EnrichmentStream
 from holdover.streaming.job import LARGE_STATE, StreamJob
 from holdover.streaming.ordered import TAKEN_AT, OrderedStream, Step, Watermark
@@ -61,8 +62,9 @@ def count_releases(
 class ExpiryNotices(OrderedStream):
     """Delivers a notice for each id whose state expires, with the lookups that are forgotten.
 
-    The state is one row per live id. Time goes on only with the rows, so the end of the input expires
-    nothing past the last of them. Every step looks at all live ids; a trigger of an hour is plenty.
+    The state is one row per live id, and a calendar of the days on which ids are due. A step looks only at the ids
+    that have new rows or are due. Time goes on only with the rows, so the end of the input expires nothing past
+    the last of them.
     """
 
     def __init__(
@@ -76,23 +78,30 @@ class ExpiryNotices(OrderedStream):
     ) -> None:
         events = usable_events(cores, lookups).select(KIND, "id", "serial_number", *VERSION_ORDER)
         super().__init__(events, sink, work_folder, "event_time", watermark)
-        self._rules, self._live = rules, VersionedTable(self.spark, self._folder / "live")
+        self._rules, self._live = rules, VersionedTable(self.spark, self._folder / "state/live", ["id"])
+        self._calendar = VersionedTable(self.spark, self._folder / "state/calendar", ["day", "id"], n_buckets=64)
 
     def _apply(self, due: DataFrame, step: Step) -> None:
-        parts = stretches(due, F.timestamp_micros(TAKEN_AT))
-        if self._live.exists(step.number - 1):
-            parts = parts.unionByName(self._live.read(step.number - 1))
-        lives = lifetimes(parts, self._rules)
+        parts, before = stretches(due, F.timestamp_micros(TAKEN_AT)), step.number - 1
+        if self._live.exists(before):
+            ids = None if step.is_last else due.select("id").union(self._ids_due(step))
+            parts = parts.unionByName(self._live.read(before, among=ids))
         now = parts.select(F.max("last_event_time")).scalar() if step.is_last else F.timestamp_micros(F.lit(step.until))
-        notices = lives.where(F.col("expires_at") < now).selectExpr(
-            "id",
-            "expires_at AS expired_at",
-            "lookups AS erased_lookups",
-            "newest_lookup.serial_number AS erased_serial",
-        )
-        self._sink(notices, step.label)
-        if not step.is_last:
-            self._live.replace(lives.where(F.col("expires_at") >= now).select(*STRETCH_COLUMNS), step.number)
+        is_alive = F.col("expires_at") >= now
+        with cached(lifetimes(parts, self._rules)) as lives:
+            erased = "lookups AS erased_lookups", "newest_lookup.serial_number AS erased_serial"
+            self._sink(lives.where(~is_alive).selectExpr("id", "expires_at AS expired_at", *erased), step.label)
+            if not step.is_last:
+                self._live.upsert(lives.where(is_alive).select(*STRETCH_COLUMNS), step.number, instead_of=lives)
+                entries = lives.where(is_alive).select(period_number("expires_at", DAY).alias("day"), "id", "expires_at")
+                self._calendar.upsert(entries, step.number, keep=is_alive)
+
+    def _ids_due(self, step: Step) -> DataFrame:
+        """An id keeps its entries on earlier days when its expiry moves on. They only cause a second look."""
+        last = min(step.until, step.since + self._rules.retention_micros)
+        days = self.spark.range(step.since // DAY, last // DAY + 1, numPartitions=1).toDF("day")
+        entries = self._calendar.read(step.number - 1, among=days)
+        return entries.where(F.unix_micros("expires_at").between(step.since, step.until - 1)).select("id")
 
 
 def count_kinds(cores: DataFrame, lookups: DataFrame, table: VersionedTable, work_folder: str) -> StreamJob:

@@ -7,22 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdover.functions.times import EARLIEST, micros_of
-from holdover.operators.replay import advance, released, remaining, timeline
-from holdover.operators.timers import EXPIRY, IS_CORE
+from holdover.functions.times import micros_of
+from holdover.operators.replay import timeline
 from holdover.rules import KIND, LOOKUP, Layout, Rules
 from holdover.sinks.delivery import Sink
-from holdover.sinks.versions import VersionedTable
-from holdover.storage import cached
+from holdover.streaming.buffers import Buffers
 from holdover.streaming.ordered import TAKEN_AT, Diversion, OrderedStream, Step, Watermark
 
 
 class EnrichmentStream(OrderedStream):
     """Enriches a streaming union of cores and lookups.
 
-    A step works only on the keys that have new rows or waiting cores, and writes only their state.
-    An idle key costs nothing: its lookup is ignored once it has expired, and dropped at compaction.
-
     Args:
         sink: Gets the released cores, in the form that ``replay`` returns.
         folder: Holds the checkpoint, and the waiting cores, lookups and timers.
@@ -40,12 +35,10 @@ class EnrichmentStream(OrderedStream):
         diversion: Diversion | None = None,
     ) -> None:
         if diversion is None:
-            needed = {*layout.columns(rules), watermark.follows}
+            needed = {*layout.columns(rules), layout.arrival_time, watermark.follows}
             events = events.select(*[name for name in events.columns if name in needed])
-        super().__init__(events, sink, folder, layout.stamp(rules.order), watermark, diversion)
-        self._layout, self._rules = layout, rules
-        self._waiting = VersionedTable(self.spark, self._folder / "waiting")
-        self._lookups = VersionedTable(self.spark, self._folder / "lookups", [layout.key])
+        super().__init__(events, sink, folder, layout.stamp(rules.order), watermark, diversion, layout.arrival_time)
+        self._layout, self._rules, self._buffers = layout, rules, Buffers(self._folder, sink, layout, rules)
 
     def prewarm(self, lookups: DataFrame) -> EnrichmentStream:
         """Let a new job know ``lookups`` from the start. They count as of their own times, so they can expire.
@@ -62,30 +55,9 @@ class EnrichmentStream(OrderedStream):
     def take_over(self, state: DataFrame, cutover: datetime) -> EnrichmentStream:
         """Let a new job continue from the ``remaining`` rows of a batch that was advanced until ``cutover``."""
         if self.is_new():
-            self._waiting.replace(state.where(IS_CORE), version=0)
-            self._lookups.replace(state.where(~F.col(IS_CORE)), version=0)
+            self._buffers.load(state)
             self._begin(watermark=micros_of(cutover))
         return self
 
     def _apply(self, due: DataFrame, step: Step) -> None:
-        rows = timeline(due, self._layout, self._rules, clock=F.col(TAKEN_AT))
-        before = step.number - 1
-        if not self._waiting.exists(before):
-            self._fire(rows, rows.limit(0), step)
-            return
-        rows = rows.unionByName(self._waiting.read(before))
-        with cached(self._lookups.read(before, among=rows).where(F.col(EXPIRY) >= step.since)) as recalled:
-            self._fire(rows, recalled, step)
-
-    def _fire(self, rows: DataFrame, recalled: DataFrame, step: Step) -> None:
-        fired = advance(rows.unionByName(recalled), self._layout, self._rules, step.until)
-        if step.is_last:
-            self._sink(released(fired, self._layout), step.label)
-            return
-        with cached(fired):
-            self._sink(released(fired, self._layout), step.label)
-            self._waiting.replace(remaining(fired).where(IS_CORE), step.number)
-            remembered = remaining(fired).where(~F.col(IS_CORE))
-            # A late row can move an expiry back, so an erased lookup must be marked, or it would be recalled.
-            erased = recalled.join(remembered, self._layout.key, "left_anti").withColumn(EXPIRY, F.lit(EARLIEST))
-            self._lookups.upsert(remembered.unionByName(erased), step.number, keep=F.col(EXPIRY) >= step.until)
+        self._buffers.apply(timeline(due, self._layout, self._rules, F.col(TAKEN_AT)), step, step.until)

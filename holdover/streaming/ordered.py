@@ -9,17 +9,20 @@ over many tasks. Their state is a table.
 from __future__ import annotations
 
 import json
+import time
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.functions.times import EARLIEST, END_OF_INPUT, SECOND
 from holdover.rules import CORE, KIND, LOOKUP
-from holdover.sinks.delivery import Sink
+from holdover.sinks.delivery import Sink, with_warning
+from holdover.sinks.tables import AppendTable
+from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import padded
-from holdover.storage import Folder
+from holdover.storage import Folder, scratch_scope
 from holdover.streaming.job import StreamJob
 
 # The time at which a row is applied, in microseconds: its own, or the watermark if it came too late.
@@ -30,21 +33,26 @@ TAKEN_AT = "_taken_at"
 class Watermark:
     """How long a stream waits for rows that come out of order.
 
-    A row that comes later still is not dropped: it is taken at the watermark, after the rows that
-    were applied already.
+    A row that comes later still is not dropped. It is taken at the watermark, after the rows that were applied
+    already, and is listed in the table ``retimed`` in the work folder. No row moves the watermark past its own
+    arrival time, so a stamp in the future does not make other rows late.
 
     Attributes:
         delay_seconds: The watermark trails the newest row by this much. With None it stays put
             until the input ends, so the result is the same for any order and batching.
-        follows: The timestamp column that it trails, if not the one that orders the rows. The
-            arrival time suits producers whose clocks may run ahead.
-        follow_slowest: Trail the input that is furthest behind, as Spark does by default. Turn this
-            off to keep going while one input is silent.
+        follows: The timestamp column that it trails, if not the one that orders the rows.
+        follow_slowest: Trail the input that is furthest behind, as Spark does by default.
+        idle_seconds: An input counts as idle while it is this far behind the other, and holds the watermark back
+            no further. With None, an outage of one input stops the job for as long as it lasts.
+        wall_clock: Whenever a micro-batch brings no rows, trail the present time. Then timers also fire while all
+            inputs are silent. This is for live sources, whose rows are read soon after they arrive.
     """
 
     delay_seconds: int | None = 60
     follows: str | None = None
     follow_slowest: bool = True
+    idle_seconds: int | None = 1800
+    wall_clock: bool = False
 
     def __post_init__(self) -> None:
         if self.delay_seconds is not None and self.delay_seconds < 0:
@@ -78,14 +86,14 @@ class Step:
 
 @dataclass
 class _Progress:
-    """How far a job has come. ``newest`` has a time per input, ``held`` the last time in each stored batch."""
+    """How far a job has come. ``newest`` has a time per input, ``held`` the tables of rows that wait."""
 
     revision: int = 0
     batch_id: int = -1
     steps: int = 0
     watermark: int = EARLIEST
     newest: dict[str, int] = field(default_factory=dict)
-    held: dict[str, int] = field(default_factory=dict)
+    held: list[str] = field(default_factory=list)
 
 
 class OrderedStream(StreamJob, ABC):
@@ -97,6 +105,7 @@ class OrderedStream(StreamJob, ABC):
     Args:
         clock: The timestamp column that orders the rows.
         watermark: If the rows are tagged by ``kind``, cores and lookups count as two inputs.
+        arrival_time: The column that bounds the watermark, if the rows have it.
     """
 
     def __init__(
@@ -107,16 +116,21 @@ class OrderedStream(StreamJob, ABC):
         clock: str,
         watermark: Watermark,
         diversion: Diversion | None = None,
+        arrival_time: str = "publish_time",
     ) -> None:
+        if watermark.wall_clock:
+            rows = _with_heartbeat(rows)
         super().__init__(rows.withColumn(TAKEN_AT, F.unix_micros(clock)), sink, folder)
         self._require_unchanged("clock", clock)
-        self._watermark, self._followed, self._diversion = watermark, watermark.follows or clock, diversion
+        self._watermark, self._diversion = watermark, diversion
+        self._followed = F.unix_micros(progress_time(rows, watermark.follows or clock, arrival_time))
+        self._is_retimed = F.col(TAKEN_AT) > F.unix_micros(clock)
         self._inputs = {"all": F.lit(True)}
         if watermark.follow_slowest and KIND in rows.columns:
             self._inputs = {kind: F.col(KIND) == kind for kind in (CORE, LOOKUP)}
         self._held = Folder(self.spark, self._folder / "held")
         self._log = Folder(self.spark, self._folder / "progress")
-        self._is_finishing = False
+        self._is_finishing = self._holds_all = False
 
     @abstractmethod
     def _apply(self, due: DataFrame, step: Step) -> None:
@@ -126,19 +140,29 @@ class OrderedStream(StreamJob, ABC):
         """Whether the job has neither run nor been given anything to start from."""
         return not self._log.names()
 
-    def finish(self) -> None:
-        """Process a finite input, then apply all rows that are held. The job takes no more rows after that."""
-        self._is_finishing = True
+    def finish(self, instalments: int | None = 1) -> None:
+        """Process a finite input to its end. The job takes no more rows after that.
+
+        Args:
+            instalments: All input is read first, so its order and batching do not matter, and is then applied in
+                so many steps of about equal size. With None, the watermark makes the steps, as in an endless run.
+        """
+        self._is_finishing, self._holds_all = True, instalments is not None
         self.catch_up()
         progress = self._restore()
-        if progress.watermark != END_OF_INPUT:
-            self._advance(progress, END_OF_INPUT)
+        shares = [number / instalments for number in range(1, instalments or 1)]
+        cuts = self._held_rows(progress).approxQuantile(TAKEN_AT, shares, 0.01) if shares else []
+        for until in [*map(int, cuts), END_OF_INPUT]:
+            self._advance(progress, until)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         progress = self._restore()
         if batch_id > progress.batch_id:
             self._move_watermark(progress)
-            self._receive(progress, batch, batch_id)
+            if self._watermark.wall_clock and batch.isEmpty():
+                progress.newest = dict.fromkeys(self._inputs, time.time_ns() // 1000)
+            else:
+                self._receive(progress, batch, batch_id)
         # In a finite run the move waits for the next micro-batch, so the last one need not write any state.
         if not self._is_finishing:
             self._move_watermark(progress)
@@ -146,12 +170,11 @@ class OrderedStream(StreamJob, ABC):
     def _receive(self, progress: _Progress, batch: DataFrame, batch_id: int) -> None:
         if progress.watermark == END_OF_INPUT:
             raise RuntimeError(f"the job in {self._folder.path} has finished; start a new one for further input")
-        name = f"batch-{batch_id:010d}"
-        arrived = self._hold(progress, name, batch)
+        arrived = self._hold(progress, f"batch-{batch_id:010d}", batch)
         if self._diversion is not None:
             self._diversion.sink(arrived.where(self._diversion.condition).drop(TAKEN_AT), self._label(batch_id))
-        if self._watermark.delay_seconds is not None:
-            self._note_times(progress, name, self._undiverted(arrived))
+        if self._moves or progress.watermark > EARLIEST:
+            self._note_times(progress, self._undiverted(arrived), self._label(batch_id))
         progress.batch_id = batch_id
         self._save(progress)
 
@@ -159,42 +182,57 @@ class OrderedStream(StreamJob, ABC):
         """Let a new job start with ``rows`` as if they had arrived, or at a watermark."""
         progress = _Progress(watermark=watermark)
         if rows is not None:
-            stored = self._hold(progress, "initial", padded(rows, self._rows.schema))
-            if self._watermark.delay_seconds is not None:
-                (progress.held["initial"],) = _greatest_times(stored, F.col(TAKEN_AT))
+            self._hold(progress, "initial", padded(rows, self._rows.schema))
         self._save(progress)
 
     def _hold(self, progress: _Progress, name: str, rows: DataFrame) -> DataFrame:
-        progress.held[name] = END_OF_INPUT - 1
+        progress.held.append(name)
         return self._held.write_table(name, rows.withColumn(TAKEN_AT, F.greatest(TAKEN_AT, F.lit(progress.watermark))))
 
-    def _note_times(self, progress: _Progress, name: str, arrived: DataFrame) -> None:
-        followed = [F.when(condition, F.unix_micros(self._followed)) for condition in self._inputs.values()]
-        progress.held[name], *newest = _greatest_times(arrived, F.col(TAKEN_AT), *followed)
-        progress.newest = {
-            source: max(time, progress.newest.get(source, EARLIEST)) for source, time in zip(self._inputs, newest)
-        }
+    def _note_times(self, progress: _Progress, arrived: DataFrame, label: str) -> None:
+        newest = [
+            F.greatest(F.max(F.when(condition, self._followed)), F.lit(progress.newest.get(source, EARLIEST)))
+            for source, condition in self._inputs.items()
+        ]
+        any_retimed, *times = arrived.agg(F.bool_or(self._is_retimed), *newest).first()
+        progress.newest = dict(zip(self._inputs, times))
+        if any_retimed:
+            retimed = arrived.where(self._is_retimed).withColumn("taken_at", F.timestamp_micros(TAKEN_AT))
+            warn = with_warning(AppendTable(self.spark, self._folder / "retimed"), "rows taken at the watermark")
+            warn(retimed.drop(TAKEN_AT), label)
+
+    @property
+    def _moves(self) -> bool:
+        return self._watermark.delay_seconds is not None and not self._holds_all
 
     def _move_watermark(self, progress: _Progress) -> None:
-        if self._watermark.delay_seconds is not None and progress.newest:
-            until = min(progress.newest.values()) - self._watermark.delay_seconds * SECOND
-            if until > progress.watermark:
-                self._advance(progress, until)
+        if self._moves and progress.newest:
+            followed = min(progress.newest.values())
+            if self._watermark.idle_seconds is not None:
+                followed = max(followed, max(progress.newest.values()) - self._watermark.idle_seconds * SECOND)
+            self._advance(progress, followed - self._watermark.delay_seconds * SECOND)
 
     def _advance(self, progress: _Progress, until: int) -> None:
-        held = self.spark.read.schema(self._rows.schema).parquet(*[self._held / name for name in progress.held])
+        if until <= progress.watermark:
+            return
+        held = self._held_rows(progress)
         step = Step(progress.steps + 1, self._label(progress.steps + 1), progress.watermark, until)
-        self._apply(self._undiverted(held).where(F.col(TAKEN_AT).between(step.since, step.until - 1)), step)
-        progress.steps, progress.watermark = step.number, until
-        progress.held = {name: last for name, last in progress.held.items() if last >= until}
+        with scratch_scope():
+            self._apply(held.where(F.col(TAKEN_AT) < until), step)
+        progress.steps, progress.watermark, progress.held = step.number, until, []
+        if not step.is_last:
+            self._hold(progress, f"rest-{step.number:010d}", held.where(F.col(TAKEN_AT) >= until).hint("rebalance"))
         self._save(progress)
 
+    def _held_rows(self, progress: _Progress) -> DataFrame:
+        paths = [self._held / name for name in progress.held]
+        return self._undiverted(self.spark.read.schema(self._rows.schema).parquet(*paths))
+
     def _undiverted(self, rows: DataFrame) -> DataFrame:
         return rows if self._diversion is None else rows.where(~self._diversion.condition.eqNullSafe(True))
 
     def _restore(self) -> _Progress:
-        names = self._log.names()
-        return _Progress(**json.loads(self._log.read_text(names[-1]))) if names else _Progress()
+        return _last_progress(self._log)
 
     def _save(self, progress: _Progress) -> None:
         progress.revision += 1
@@ -204,5 +242,31 @@ class OrderedStream(StreamJob, ABC):
         self._held.remove_created(keep=progress.held)
 
 
-def _greatest_times(rows: DataFrame, *times: Column) -> tuple[int, ...]:
-    return tuple(rows.agg(*[F.coalesce(F.max(time), F.lit(EARLIEST)) for time in times]).first())
+def progress_time(rows: DataFrame, stamp: str, arrival_time: str) -> Column:
+    """How far a row shows time to have come: its ``stamp``, but not past its arrival, if that is known."""
+    return F.least(stamp, arrival_time) if arrival_time in rows.columns else F.col(stamp)
+
+
+def outdated_paths(spark: SparkSession, work_folder: str) -> list[str]:
+    """What earlier runs of a stopped job left in its work folder, and no later run will read.
+
+    A run removes only what it wrote itself. So the state that was current when a run ended stays behind.
+    """
+    log, held, state = (Folder(spark, f"{work_folder}/{name}") for name in ("progress", "held", "state"))
+    waiting = _last_progress(log).held
+    return [
+        *[log / name for name in log.names()[:-1]],
+        *[held / name for name in held.names() if name not in waiting],
+        *[path for name in state.names() for path in VersionedTable(spark, state / name).outdated()],
+    ]
+
+
+def _last_progress(log: Folder) -> _Progress:
+    names = log.names()
+    return _Progress(**json.loads(log.read_text(names[-1]))) if names else _Progress()
+
+
+def _with_heartbeat(rows: DataFrame) -> DataFrame:
+    """Spark starts a micro-batch only for new input. A source that ticks, but adds no row, makes every trigger one."""
+    ticks = rows.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return rows.unionByName(padded(ticks.where("value < 0").select(), rows.schema))

@@ -1,50 +1,75 @@
 """The buffered enrichment on the real clock, in Spark's keyed state with processing-time timers.
 
-Timers fire whether or not further rows come, so a quiet key is released on time. In return the result
-depends on when rows are processed: all rows of a micro-batch count as simultaneous, lookups first.
+Timers fire whether or not further rows come, so a quiet key is released on time. In return the result depends
+on when rows are processed.
 
-Before the shuffle, each task packs a key's cores into one *parcel* and reduces its lookups to the
-newest. The parcels of a hot key are spread over several shards, each of which gets all its lookups.
+Only timers and lookups live in the keyed state. Each task reduces a key's rows to a few *stretches* before the
+shuffle, and the key answers with *releases*. The cores themselves wait in a table and are joined with those.
+So a key has one deadline and one expiry, yet its cores stay spread over the cluster however many they are.
 """
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
 from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import StringType, StructType
-
-from holdover.functions.times import EXACT_JSON_TIMES, SECOND, floor_to
+from pyspark.sql.types import StructType
+
+from holdover.functions.times import (
+    EARLIEST,
+    END_OF_INPUT,
+    EXACT_JSON_TIMES,
+    SECOND,
+    floor_to,
+    period_number,
+    sortable,
+)
+from holdover.operators.events import is_core
+from holdover.operators.joins import attach
 from holdover.rules import CORE, KIND, LOOKUP, Clock, Layout, Rules
 from holdover.sinks.delivery import Sink
+from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import padded
 from holdover.storage import cached
 from holdover.streaming.job import LARGE_STATE, StreamJob
+from holdover.streaming.ordered import Diversion, progress_time
 
 _POLL_SECONDS = 0.1
+_MILLISECOND = 1000
+# An idle key whose expiry the watermark is slow to reach is looked at no more often than this per retention.
+_SWEEPS_PER_RETENTION = 30
+
+# A release covers the waiting cores of earlier micro-batches, and those of this one up to the time ``through``.
+_Release = Row("key", "through", "deadline", "now", "lookup")
+
 
-_Release = Row("key", "deadline", "content", "lookup", "now")
+def with_watermark(rows: DataFrame, layout: Layout, delay_seconds: int) -> DataFrame:
+    """Give a stream the event-time watermark by which keys expire. Of several streams, Spark follows the slowest."""
+    timed = rows.withColumn("_progress", progress_time(rows, layout.event_time, layout.arrival_time))
+    return timed.withWatermark("_progress", f"{delay_seconds} seconds").drop("_progress")
 
 
 class RealTimeEnrichment(StreamJob):
     """Enriches a streaming union of cores and lookups.
 
-    The deadline counts from the event time, or with ``rules.buffer_from`` set to the arrival clock,
-    from the moment of processing. A key's state is erased ``rules.retention_seconds`` after its last use.
+    The deadline counts from the event time, or with ``rules.buffer_from`` set to the arrival clock, from the moment
+    of processing. It passes on the real clock. The expiry counts from the event time, and passes when the watermark
+    or the key's next row is beyond it. No row is dropped as late.
 
     Args:
         sink: Gets the released cores in the form that ``replay`` returns, and ``emitted_at``.
-        known: A table of lookups that a new job is pre-warmed with.
-        hot_keys: The keys to spread over ``shards`` buffers each. Neither may change during the life
-            of a checkpoint.
+        known: A table of lookups that a new job is pre-warmed with, as of their event times.
+        diversion: Rows to set aside before the enrichment.
+        watermark_seconds: The delay of the watermark; None if ``events`` have been given one already.
     """
 
     def __init__(
@@ -56,30 +81,39 @@ class RealTimeEnrichment(StreamJob):
         rules: Rules = Rules(),
         *,
         known: DataFrame | None = None,
-        hot_keys: Collection[object] = (),
-        shards: int = 64,
+        diversion: Diversion | None = None,
+        watermark_seconds: int | None = 60,
     ) -> None:
-        self._layout, self._rules, self._hot_keys, self._shards = layout, rules, list(hot_keys), shards
-        parcels = self._parcels(events).observe("timers", F.max("deadline").alias("last_deadline"))
-        initial_state = None
+        self._layout, self._rules, self._diversion = layout, rules, diversion
+        self._is_diverted = F.lit(False) if diversion is None else diversion.condition.eqNullSafe(True)
+        self._time = progress_time(events, layout.event_time, layout.arrival_time)
+        self._taken_schema = events.select(*layout.take).schema
+
+        timed = events.where(~self._is_diverted)
+        if watermark_seconds is not None:
+            timed = with_watermark(timed, layout, watermark_seconds)
+        stretches = self._stretches(timed).observe("timers", F.max("deadline").alias("last_deadline"))
         if known is not None:
-            initial_state = self._by_shard(self._parcels(padded(known.withColumn(KIND, F.lit(LOOKUP)), events.schema)))
-        released = self._by_shard(parcels).transformWithState(
-            _Buffer(parcels.select("deadline", "content", *self._rank).schema, rules.retention_seconds * 1000),
-            parcels.selectExpr("key", "deadline", "content", "content AS lookup", "deadline AS now").schema,
+            known = self._stretches(padded(known.withColumn(KIND, F.lit(LOOKUP)), events.schema)).groupBy("key")
+        outcome = StructType.fromDDL("through long, deadline long, now long, lookup string")
+        releases = stretches.groupBy("key").transformWithState(
+            _KeyTimers(rules.retention_seconds * 1000),
+            StructType([stretches.schema["key"], *outcome]),
             outputMode="Append",
             timeMode="ProcessingTime",
-            initialState=initial_state,
+            initialState=known,
         )
-        super().__init__(self._unpacked(released, events), sink, folder, settings=LARGE_STATE)
-        self._require_unchanged("shards", f"{shards} for {sorted(self._hot_keys)}")
+        passing = events.where((F.col(KIND) == CORE) | self._is_diverted).select(F.struct("*").alias("row"))
+        both = passing.unionByName(releases.select(F.struct("*").alias("release")), allowMissingColumns=True)
+        super().__init__(both, sink, folder, settings=LARGE_STATE)
+        self._waiting = VersionedTable(self.spark, self._folder / "state/waiting")
 
     def catch_up(self) -> StreamingQuery:
         """Run until the input is idle. Cores whose timers are still ahead keep waiting for the next run."""
         return self._run_until_idle(wait_for_timers=False)
 
     def finish(self) -> None:
-        """Run until the input is idle and every timer has fired."""
+        """Run until the input is idle and every buffer has been released."""
         self._run_until_idle(wait_for_timers=True)
 
     def _run_until_idle(self, wait_for_timers: bool) -> StreamingQuery:
@@ -100,53 +134,58 @@ class RealTimeEnrichment(StreamJob):
             query.stop()
         return query
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        """Micro-batches also run only to check the timers. After the first, empty ones are not delivered."""
-        with cached(batch):
-            if batch.count() or batch_id == 0:
-                super()._process(batch, batch_id)
-
-    @property
-    def _rank(self) -> dict[str, Column]:
-        """The columns that say which of two lookups wins."""
-        times = [F.unix_micros(name) for name in (self._layout.version, self._layout.event_time)]
-        return {f"rank_{at}": column for at, column in enumerate([*times, *map(F.col, self._layout.sequence)])}
-
-    def _parcels(self, events: DataFrame) -> DataFrame:
-        """Carried and taken columns travel as JSON, so the state has one schema for any layout."""
-        start = F.unix_micros(F.current_timestamp())
+    def _stretches(self, events: DataFrame) -> DataFrame:
+        """Per Arrow batch, key, kind and retention-long period, one row. No state expires within such a period."""
+        layout, start = self._layout, F.unix_micros(F.current_timestamp())
         if self._rules.buffer_from is Clock.EVENT:
-            start = F.least(start, floor_to(F.unix_micros(self._layout.event_time), SECOND))
-        is_core = F.col(KIND) == CORE
-        carried = F.to_json(F.struct(*self._layout.carry), EXACT_JSON_TIMES)
-        taken = F.to_json(F.struct(*self._layout.take), EXACT_JSON_TIMES)
+            start = F.least(start, floor_to(F.unix_micros(layout.event_time), SECOND))
+        ties = layout.ties or (layout.event_time, *layout.sequence)
+        ranks = [sortable(events, name) for name in (layout.version, *ties)]
         rows = events.select(
-            F.col(self._layout.key).alias("key"),
-            is_core.alias("is_core"),
+            F.col(layout.key).alias("key"),
+            is_core().alias("is_core"),
+            period_number(self._time, self._rules.retention_micros).alias("period"),
+            F.unix_micros(self._time).alias("first"),
+            F.unix_micros(self._time).alias("last"),
             F.unix_millis(F.timestamp_micros(start + self._rules.buffer_micros)).alias("deadline"),
-            F.when(is_core, carried).otherwise(taken).alias("content"),
-            *[column.alias(name) for name, column in self._rank.items()],
+            (F.unix_micros(layout.event_time) + self._rules.retention_micros).alias("expiry"),
+            # As JSON, the state has one schema for any layout.
+            F.when(~is_core(), F.to_json(F.struct(*layout.take), EXACT_JSON_TIMES)).alias("lookup"),
+            *[rank.alias(f"rank_{place}") for place, rank in enumerate(ranks)],
         )
-        return rows.mapInArrow(partial(_pack, rank=list(self._rank)), rows.schema.toNullable())
-
-    def _by_shard(self, parcels: DataFrame) -> GroupedData:
-        shards = F.when(F.col("key").isin(self._hot_keys), self._shards).otherwise(1)
-        one_shard, all_shards = F.array(F.pmod(F.hash("content"), shards)), F.sequence(F.lit(0), shards - 1)
-        shard = F.explode(F.when(F.col("is_core"), one_shard).otherwise(all_shards))
-        return parcels.withColumn("shard", shard).groupBy("key", "shard")
-
-    def _unpacked(self, released: DataFrame, events: DataFrame) -> DataFrame:
-        layout = self._layout
-        core = F.from_json("core", events.select(*layout.carry).schema, EXACT_JSON_TIMES)
-        lookup = F.from_json("lookup", events.select(*layout.take).schema, EXACT_JSON_TIMES)
-        cores = released.withColumn("taken", lookup).withColumn("core", F.explode(F.split("content", "\n")))
-        return cores.withColumn("carried", core).select(
-            F.col("key").alias(layout.key),
-            "carried.*",
-            "taken.*",
-            F.isnotnull("lookup").alias("matched"),
-            F.timestamp_millis("deadline").alias("flushed_at"),
-            F.timestamp_millis("now").alias("emitted_at"),
+        return rows.mapInArrow(partial(_reduced, ranks=rows.columns[-len(ranks) :]), rows.schema.toNullable())
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        """Micro-batches also run only to check the timers. After the first, empty ones are not delivered."""
+        with cached(batch):
+            if not batch.count() and batch_id:
+                return
+            arrived = batch.where(F.isnotnull("row")).select("row.*")
+            if self._diversion is not None:
+                self._diversion.sink(arrived.where(self._is_diverted), self._label(batch_id))
+            columns = [self._layout.key, *self._layout.carry]
+            cores = arrived.where(~self._is_diverted).select(*columns, F.unix_micros(self._time).alias("_time"))
+            if self._waiting.exists(batch_id - 1):
+                cores = cores.unionByName(self._waiting.read(batch_id - 1).withColumn("_time", F.lit(EARLIEST)))
+            with cached(self._with_release(cores, batch.where(F.isnotnull("release")).select("release.*"))) as answered:
+                self._sink(self._released(answered.where(F.isnotnull("_release"))), self._label(batch_id))
+                self._waiting.replace(answered.where(F.isnull("_release")).select(*columns), batch_id)
+
+    def _with_release(self, cores: DataFrame, releases: DataFrame) -> DataFrame:
+        """A key has one release per lifetime that ends in the micro-batch, and one more if its deadline passes."""
+        in_order = F.sort_array(F.collect_list(F.struct("through", "deadline", "now", "lookup"))).alias("_releases")
+        per_key = releases.groupBy(F.col("key").alias(self._layout.key)).agg(in_order)
+        own = F.get(F.filter("_releases", lambda release: release["through"] >= F.col("_time")), 0)
+        return attach(cores, per_key, self._layout.key, "left").withColumn("_release", own).drop("_releases")
+
+    def _released(self, cores: DataFrame) -> DataFrame:
+        return cores.withColumn("_taken", F.from_json("_release.lookup", self._taken_schema, EXACT_JSON_TIMES)).select(
+            self._layout.key,
+            *self._layout.carry,
+            "_taken.*",
+            F.isnotnull("_release.lookup").alias("matched"),
+            F.timestamp_millis("_release.deadline").alias("flushed_at"),
+            F.timestamp_millis("_release.now").alias("emitted_at"),
         )
 
 
@@ -159,71 +198,125 @@ def _last_deadline(report: StreamingQueryProgress) -> float:
     return 0 if timers is None or timers.last_deadline is None else timers.last_deadline / 1000
 
 
-def _pack(batches: Iterable[pa.RecordBatch], rank: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Per batch, key and kind: the earliest deadline, with all cores as JSON lines or with the newest lookup."""
-    reductions = [("deadline", "min"), ("content", "list"), *[(name, "last") for name in ("content", *rank)]]
+def _reduced(batches: Iterable[pa.RecordBatch], ranks: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    newest = [(name, "last") for name in ("lookup", *ranks)]
+    reductions = [("first", "min"), ("last", "max"), ("deadline", "min"), ("expiry", "max"), *newest]
     for batch in batches:
-        rows = pa.table(batch).sort_by([(name, "ascending") for name in rank])
-        groups = rows.group_by(["key", "is_core"], use_threads=False).aggregate(reductions)
-        content = pc.if_else(groups["is_core"], pc.binary_join(groups["content_list"], "\n"), groups["content_last"])
-        columns = [groups["key"], groups["is_core"], groups["deadline_min"], content]
-        yield from pa.table([*columns, *[groups[f"{name}_last"] for name in rank]], batch.schema.names).to_batches()
+        rows = pa.table(batch).sort_by([(name, "ascending") for name in ranks])
+        groups = rows.group_by(["key", "is_core", "period"], use_threads=False).aggregate(reductions)
+        yield from groups.rename_columns(batch.schema.names).to_batches()
+
+
+@dataclass
+class _Stretch:
+    """Rows of one key and kind: the span of their times, the timers that they would set, and their newest lookup."""
+
+    is_core: bool
+    first: int
+    last: int
+    deadline: int
+    expiry: int
+    lookup: str | None
+    rank: list
+
+    @classmethod
+    def of(cls, row: Row) -> _Stretch:
+        _, is_core, _, first, last, deadline, expiry, lookup, *rank = row
+        return cls(is_core, first, last, deadline, expiry, lookup, [] if is_core else rank)
+
+    def absorb(self, other: _Stretch) -> None:
+        self.first, self.deadline = min(self.first, other.first), min(self.deadline, other.deadline)
+        self.last, self.expiry = max(self.last, other.last), max(self.expiry, other.expiry)
+        if other.rank > self.rank:
+            self.lookup, self.rank = other.lookup, other.rank
+
+
+@dataclass
+class _Status:
+    """A key's state. ``deadline`` is set while cores wait, and ``sweep_at`` is when its expiry is next looked at."""
+
+    expiry: int | None = None
+    deadline: int | None = None
+    sweep_at: int | None = None
+    lookup: str | None = None
+    rank: str = "[]"
+
+    def remember(self, stretch: _Stretch) -> None:
+        if stretch.rank >= json.loads(self.rank):
+            self.lookup, self.rank = stretch.lookup, json.dumps(stretch.rank)
+
+    def release(self, key: tuple, through: int, now: int) -> Iterator[Row]:
+        if self.deadline is not None:
+            yield _Release(key[0], through, min(self.deadline, now), now, self.lookup)
+            self.deadline = None
 
 
-class _Buffer(StatefulProcessor):
-    """One shard of a key. Its status is the deadline of the waiting cores, the newest lookup and that lookup's rank."""
+class _KeyTimers(StatefulProcessor):
+    """Spark's timers have no names. One that no longer matches the status is stale, and does nothing."""
 
-    def __init__(self, status: StructType, retention_ms: int) -> None:
-        self._status_schema, self._retention_ms = status, retention_ms
+    def __init__(self, retention_ms: int) -> None:
+        self._retention_ms = retention_ms
+        self._schema = StructType.fromDDL("expiry long, deadline long, sweep_at long, lookup string, rank string")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._timers = handle
-        self._waiting = handle.getListState("waiting", StructType().add("content", StringType()))
-        self._status = handle.getValueState("status", self._status_schema, ttlDurationMs=self._retention_ms)
+        self._timers, self._state = handle, handle.getValueState("status", self._schema)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        _, *newest = self._read_status()
-        self._status.update((None, *self._newer(newest, initialState)))
+        status, stretch = self._read(), _Stretch.of(initialState)
+        status.remember(stretch)
+        status.expiry = max(stretch.expiry, EARLIEST if status.expiry is None else status.expiry)
+        self._write(status, timerValues)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        armed, *newest = self._read_status()
-        had_lookup, cores, lookup_deadlines = newest[0] is not None, [], []
-        for parcel in rows:
-            if parcel.is_core:
-                cores.append(parcel)
-            else:
-                lookup_deadlines.append(parcel.deadline)
-                newest = self._newer(newest, parcel)
-
-        if armed is None:
-            deadline = min((parcel.deadline for parcel in cores), default=None)
-        else:
-            deadline = armed if had_lookup else min(lookup_deadlines, default=armed)
-
-        now = timerValues.getCurrentProcessingTimeInMs()
-        if armed is None and cores and deadline <= now:
-            # Cores that are overdue on arrival, as in a backlog, need not be stored first.
-            yield from (_Release(key[0], deadline, parcel.content, newest[0], now) for parcel in cores)
-            deadline = None
-        elif cores:
-            self._waiting.appendList([(parcel.content,) for parcel in cores])
-
-        if deadline != armed:
-            self._timers.registerTimer(deadline)
-            if armed is not None:
-                self._timers.deleteTimer(armed)
-        self._status.update((deadline, *newest))
+        stretches: dict[tuple, _Stretch] = {}
+        for row in rows:
+            stretches.setdefault((row.period, row.is_core), _Stretch.of(row)).absorb(_Stretch.of(row))
+
+        status, now = self._read(), timerValues.getCurrentProcessingTimeInMs()
+        armed, through = status.deadline, EARLIEST
+        for place, stretch in enumerate(sorted(stretches.values(), key=lambda each: (each.first, each.is_core))):
+            event_clock = stretch.first if place else max(stretch.first, _watermark(timerValues))
+            if status.expiry is not None and status.expiry < event_clock:
+                yield from status.release(key, through, now)
+                status = _Status(status.expiry, sweep_at=status.sweep_at)
+            if status.deadline is None if stretch.is_core else status.deadline is not None and status.lookup is None:
+                status.deadline = stretch.deadline
+            if not stretch.is_core:
+                status.remember(stretch)
+            status.expiry = max(status.expiry, stretch.expiry) if place else stretch.expiry
+            through = max(through, stretch.last)
+        if status.deadline not in (None, armed):
+            self._timers.registerTimer(status.deadline)
+        self._write(status, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        _, *newest = self._read_status()
-        deadline, now = expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentProcessingTimeInMs()
-        yield from (_Release(key[0], deadline, content, newest[0], now) for (content,) in self._waiting.get())
-        self._waiting.clear()
-        self._status.update((None, *newest))
-
-    def _read_status(self) -> Sequence:
-        return self._status.get() or [None] * len(self._status_schema)
-
-    def _newer(self, newest: list, parcel: Row) -> list:
-        arrived = [parcel[name] for name in self._status_schema.names[1:]]
-        return arrived if newest[0] is None or arrived[1:] >= newest[1:] else newest
+        status, fired = self._read(), expiredTimerInfo.getExpiryTimeInMs()
+        if fired not in (status.deadline, status.sweep_at):
+            return
+        has_expired = status.expiry < _watermark(timerValues)
+        if has_expired or fired == status.deadline:
+            yield from status.release(key, END_OF_INPUT, timerValues.getCurrentProcessingTimeInMs())
+        if has_expired:
+            self._state.clear()
+            return
+        if fired == status.sweep_at:
+            status.sweep_at = None
+        self._write(status, timerValues)
+
+    def _read(self) -> _Status:
+        return _Status(*self._state.get() or ())
+
+    def _write(self, status: _Status, timer_values) -> None:
+        """The watermark moves about as fast as the real clock, which tells when to look at the expiry again."""
+        if status.sweep_at is None:
+            remaining_ms = min((status.expiry - _watermark(timer_values)) // _MILLISECOND, self._retention_ms)
+            wait_ms = max(remaining_ms, self._retention_ms // _SWEEPS_PER_RETENTION) + 1
+            status.sweep_at = timer_values.getCurrentProcessingTimeInMs() + wait_ms
+            self._timers.registerTimer(status.sweep_at)
+        self._state.update(astuple(status))
+
+
+def _watermark(timer_values) -> int:
+    """In microseconds. Spark reports 0 or less until there is one."""
+    milliseconds = timer_values.getCurrentWatermarkInMs()
+    return milliseconds * _MILLISECOND if milliseconds > 0 else EARLIEST

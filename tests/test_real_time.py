@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from holdover import AppendTable, Clock, Layout, RealTimeEnrichment, Rules
 from holdover.sources.topics import FolderTopic
@@ -59,26 +62,42 @@ def test_waiting_cores_survive_a_restart_and_meet_a_later_lookup(publish, job, t
     assert serials(table) == [(1, 7), (1, 7), (2, 7)]
 
 
-def test_an_idle_key_forgets_its_lookup(publish, job, table):
-    publish(core(1, 0), lookup(7, 0))
-    job(Rules(0, 1)).catch_up()
-    time.sleep(1)
-    publish(core(2, 0))
-    job(Rules(0, 1)).catch_up()
-    assert serials(table) == [(1, 7), (2, None)]
+def test_keys_expire_by_event_time_also_if_they_were_prewarmed(spark, publish, job, table):
+    known = event_frame(spark, [lookup(5, 1, id=2), lookup(6, 950, id=3)]).drop("kind", "publish_time")
+    publish(core(1, 1), lookup(7, 2), core(2, 1000), core(3, 1000, id=2), core(4, 1000, id=3), lookup(8, 5, id=4))
+    job(Rules(0, 100), known=known).catch_up()
+    # Its own times are close, but the watermark has passed this key's expiry meanwhile.
+    publish(core(5, 10, id=4), core(6, 990, id=3))
+    job(Rules(0, 100), known=known).catch_up()
+    assert serials(table) == [(1, 7), (2, None), (3, None), (4, 6), (5, None), (6, 6)]
 
 
-def test_every_shard_of_a_hot_key_knows_the_newest_lookup(spark, publish, job, table):
+def test_a_hot_key_has_one_deadline_and_knows_the_newest_lookup(spark, publish, job, table, tiny_slices):
     known = event_frame(spark, [lookup(6, 0, version=1), lookup(5, 0, version=9, id=2)]).drop("kind", "publish_time")
     cores = [core(number, number + 0.000001, id=1 + number % 2) for number in range(200)]
     publish(*cores, lookup(8, 0, version=5), lookup(7, 1, version=4), lookup(9, 1, version=8, id=2))
-    job(Rules(), known=known, hot_keys=[1, 2], shards=8).finish()
-    rows = table.read().selectExpr("message_id", "unix_micros(event_time)", "serial_number").collect()
-    assert sorted(map(tuple, rows)) == [(number, number * SECOND + 1, [8, 5][number % 2]) for number in range(200)]
+    job(Rules(), known=known).finish()
+    times = "unix_micros(event_time)", "unix_seconds(flushed_at)"
+    rows = table.read().selectExpr("message_id", *times, "serial_number").collect()
+    assert sorted(rows) == [(n, n * SECOND + 1, 30 + n % 2, [8, 5][n % 2]) for n in range(200)]
+
+
+def test_late_cores_of_a_hot_key_join_its_open_buffer(publish, job, table, tiny_slices):
+    now, rules = int(time.time()), Rules(3600)
+    publish(core(0, now))
+    job(rules).catch_up()
+    publish(*[core(number, now - 7200, arrives=now) for number in range(1, 100)])
+    job(rules).catch_up()
+    assert serials(table) == []
+
+    # The first lookup sets the deadline anew, here to a time that has passed.
+    publish(lookup(7, now - 5000, arrives=now))
+    job(rules).catch_up()
+    released = table.read().groupBy("serial_number", F.unix_seconds("flushed_at")).count()
+    assert released.collect() == [(7, now - 1400, 100)]
 
 
-def test_a_job_cannot_be_resumed_with_other_hot_keys(job):
-    job(Rules(), hot_keys=[2, 1])
-    job(Rules(), hot_keys=[1, 2])
-    with pytest.raises(ValueError, match="started with shards"):
-        job(Rules(), hot_keys=[1])
+def test_a_row_of_an_unknown_kind_stops_the_job(publish, job):
+    publish(replace(lookup(7, 0), kind="heartbeat"))
+    with pytest.raises(StreamingQueryException, match="neither a core nor a lookup: heartbeat"):
+        job(Rules()).catch_up()

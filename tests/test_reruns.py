@@ -19,9 +19,11 @@ from holdover.plans.outcomes import with_newest_serial
 from holdover.queries import warehouse_sql
 from holdover.rules import WHOLE_CORES
 from holdover.session import temporary_settings
+from holdover.sinks import versions
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.tables import Feeds
 from holdover.storage import Folder, materialised
+from holdover.streaming.job import StreamJob
 from tests.compare import assert_same_rows, bag, database
 from tests.feeds import MAY, awkward_tables, write_tables
 
@@ -122,30 +124,49 @@ def test_compaction_sets_unusable_rows_aside_and_keeps_what_a_prewarm_loads(spar
     assert skipped.count() > 0 and skipped.join(compacted, "message_id").isEmpty()
 
 
+def test_compacting_and_publishing_twice_give_the_same_tables(spark, feeds, tmp_path):
+    def run() -> list:
+        compacted = lookups.compact_archive(feeds.read("lookup_archive"), str(tmp_path))
+        topic = lookups.publish_prewarm(feeds.read("lookup_archive"), str(tmp_path / "topic"))
+        tables = compacted, spark.read.parquet(str(tmp_path / "skipped")), topic.read()
+        return [bag(table.toArrow()) for table in tables]
+
+    assert run() == run()
+
+
 def pairs(spark, **values):
     return spark.createDataFrame(list(values.items()), "key string, value int")
 
 
-def test_upserts_are_compacted_and_the_version_before_stays_readable(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], compact_every=2)
+def test_upserts_leave_only_the_last_two_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
     for values in ({"a": 1, "b": 1}, {"b": -1}, {"c": 3}, {"a": 4}):
         table.upsert(pairs(spark, **values), keep=F.col("value") > 0)
     assert dict(table.read().collect()) == {"a": 4, "c": 3}
     assert dict(table.read(version=2).collect()) == {"a": 1, "c": 3}
     assert dict(table.read(among=pairs(spark, a=0, z=0)).collect()) == {"a": 4}
-    assert len(list(tmp_path.iterdir())) == 2
+    assert not table.exists(version=1) and not table.outdated()
 
 
 def test_an_unfinished_version_is_ignored(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, a=1))
     table.upsert(pairs(spark, a=2))
-    next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
+    max(tmp_path.glob("*.json")).unlink()
     assert dict(table.read().collect()) == {"a": 1}
     table.upsert(pairs(spark, b=3))
     assert dict(table.read().collect()) == {"a": 1, "b": 3}
 
 
+def test_buckets_are_divided_when_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_BUCKET_BYTES", 10_000)
+    table = VersionedTable(spark, str(tmp_path), ["id"], n_buckets=2)
+    table.replace(spark.range(10_000).withColumn("value", F.xxhash64("id")))
+    table.upsert(spark.range(1).withColumn("value", F.col("id")))
+    assert len(table.read(among=spark.range(1)).inputFiles()) == 1 and len(table.read().inputFiles()) > 10
+    assert table.read().count() == 10_000 and table.read(among=spark.range(1)).collect() == [(0, 0)]
+
+
 def test_a_folder_removes_only_what_it_created(spark, tmp_path):
     Folder(spark, str(tmp_path)).create_text("earlier", "kept")
     folder = Folder(spark, str(tmp_path))
@@ -161,3 +182,9 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     with temporary_settings(spark, settings), temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         files = materialised(spark.range(3)).inputFiles()
     assert files and all(Path(file.removeprefix("file://")).is_relative_to(tmp_path) for file in files)
+
+
+def test_a_micro_batch_frees_its_scratch_tables(feeds, tmp_path):
+    events, files = feeds.stream("events"), []
+    StreamJob(events, lambda rows, _: files.extend(materialised(rows).inputFiles()), str(tmp_path)).finish()
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from dataclasses import dataclass
 from itertools import batched
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 from holdover import ANY_ORDER, AppendTable, Clock, EnrichmentStream, Layout, Rules, Watermark
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.topics import FolderTopic
+from holdover.streaming.ordered import outdated_paths
+from tests.buckets import only_bucket_of
 from tests.model import (
     SECOND,
     SHORT_RULES,
@@ -73,7 +76,7 @@ def streamed(request, spark, tmp_path_factory):
         rig, rules = Rig(spark, folder / case.replace(" ", "-")), SHORT_RULES[case]
         for batch in batched(in_order(MANY_KEYS, rules), len(MANY_KEYS) // 6 + 1):
             rig.publish(*batch)
-        rig.job(rules).finish()
+        rig.job(rules).finish(instalments=None)
         return rig
 
     yield from started(request, in_six_batches)
@@ -90,7 +93,7 @@ def test_hot_keys_are_sliced_within_a_micro_batch(rig, tiny_slices):
     rules, events = Rules(5, 20), sorted(random_events(seed=7, keys=8), key=lambda row: row.event)
     for batch in batched(events, len(events) // 2 + 1):
         rig.publish(*batch)
-    rig.job(rules).finish()
+    rig.job(rules).finish(instalments=None)
     assert rig.output() == Counter(expected_rows(events, rules))
 
 
@@ -136,11 +139,28 @@ def test_a_failed_micro_batch_is_repeated_without_doubling_rows(rig, monkeypatch
     assert rig.output() == Counter(expected_rows(events))
 
 
-def test_a_row_behind_the_watermark_is_still_enriched(rig):
-    rig.publish(lookup(7, 0), core(1, 1000))
-    rig.publish(core(2, 5), lookup(6, 4, version=-1))
-    rig.job().finish()
-    assert rig.serials() == {1: 7, 2: 7}
+def test_a_row_behind_the_watermark_is_still_enriched_and_reported(rig, caplog):
+    rig.publish(lookup(7, 950), core(1, 1000))
+    rig.publish(core(2, 5), lookup(6, 4, version=-1), core(3, 1040))
+    rig.job(Rules(30, 100)).finish(instalments=None)
+    assert rig.output() == Counter([(1, 1, 7, 1030 * SECOND), (1, 2, 7, 1030 * SECOND), (1, 3, 7, 1070 * SECOND)])
+    retimed = AppendTable(rig.spark, str(rig.folder / "work" / "retimed")).read()
+    assert sorted(retimed.selectExpr("message_id", "unix_seconds(taken_at)").collect()) == [(2, 1000), (6, 1000)]
+    assert "rows taken at the watermark: 2" in caplog.text
+
+
+def test_a_stamp_in_the_future_makes_no_other_row_late(rig):
+    events = [core(9, 40 * 86_400, arrives=0, id=2), lookup(7, 10), core(1, 20), core(2, 100)]
+    rig.publish(*events[:1])
+    rig.publish(*events[1:])
+    rig.job().finish(instalments=None)
+    assert rig.output() == Counter(expected_rows(events)) and not (rig.folder / "work" / "retimed").exists()
+
+
+def test_cores_keep_leaving_during_a_day_without_lookups(rig):
+    rig.publish(lookup(7, 0), *[core(hour, hour * 3600) for hour in range(1, 25)])
+    rig.job(watermark=Watermark()).catch_up()
+    assert rig.serials() == dict.fromkeys(range(1, 24), 7)
 
 
 def test_the_watermark_waits_for_the_slower_input(rig):
@@ -157,16 +177,32 @@ def test_a_lookup_that_a_very_late_row_erased_is_not_recalled(rig):
     batches = [[lookup(7, 0), core(9, 1, id=2)], [core(1, -500, arrives=10), core(8, 20, id=2)], [core(2, 30)]]
     for batch in batches:
         rig.publish(*batch)
-    rig.job(rules).finish()
+    rig.job(rules).finish(instalments=None)
     assert rig.serials() == {1: 7, 2: None, 8: None, 9: None}
 
 
-def test_a_step_writes_only_the_state_of_the_keys_that_it_touches(rig):
-    rig.publish(*[lookup(key, 0, id=key) for key in range(100)], core(1, 1, id=500))
-    rig.publish(core(2, 50, id=3), core(3, 200, id=500))
+def test_a_step_reads_and_writes_only_the_bucket_of_its_key(rig):
+    rig.publish(*[lookup(key, 0, id=key) for key in range(100)], core(1, 1, id=3))
     rig.job().catch_up()
-    (changes,) = (rig.folder / "work" / "lookups").glob("*-changes")
-    assert [row.id for row in rig.spark.read.parquet(str(changes)).collect()] == [3]
+    rig.publish(core(2, 50, id=3), core(3, 200, id=3))
+    with only_bucket_of(3, rig.folder / "work" / "state" / "lookups"):
+        rig.job().catch_up()
+    assert rig.serials() == {1: 3, 2: 3}
+
+
+def test_what_restarts_leave_behind_is_small_and_can_be_deleted(rig):
+    events = [lookup(7, 0), *[core(number, 10 * number) for number in range(1, 300)]]
+    work = rig.folder / "work"
+    for batch in batched(events, 100):
+        rig.publish(*batch)
+        rig.job().catch_up()
+    assert rig.spark.read.parquet(*map(str, (work / "held").iterdir())).count() == 3
+
+    for path in map(Path, outdated_paths(rig.spark, str(work))):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert [len(list((work / name).glob("[!.]*"))) for name in ("held", "progress", "state/waiting")] == [1, 1, 4]
+    rig.job().finish()
+    assert rig.output() == Counter(expected_rows(events))
 
 
 def test_a_prewarm_counts_once_and_can_expire(rig):
