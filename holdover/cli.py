@@ -5,22 +5,33 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdover.jobs.enrichment import enrich_mixed, enrich_topics, enrich_topics_in_real_time
+from holdover.jobs.enrichment import (
+    LIVE_TOPICS,
+    enrich_mixed,
+    enrich_topics,
+    enrich_topics_in_real_time,
+    enrich_topics_on_both_clocks,
+)
 from holdover.jobs.lookups import publish_prewarm
+from holdover.jobs.restatement import ENRICHED_KEYS, restate
 from holdover.jobs.warehouse import backfill
 from holdover.queries.catalog import all_queries
 from holdover.rules import Clock, Rules
 from holdover.session import get_session
+from holdover.sinks.delivery import Sink, console
 from holdover.sinks.tables import AppendTable
+from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import BYTE_MESSAGES
 from holdover.sources.tables import stream_files
 from holdover.sources.topics import subscribe_kafka
 from holdover.streaming.job import StreamJob
-from holdover.streaming.ordered import ANY_ORDER, Watermark
+from holdover.streaming.ordered import ANY_ORDER, Watermark, outdated_paths
 
 _SOURCE_HELP = "a folder of Parquet messages, or kafka://host:port/topic"
 
@@ -38,7 +49,7 @@ def _enrich_mixed(options: argparse.Namespace) -> None:
     job = enrich_mixed(
         _subscribe(spark, options.source, options),
         options.work_folder,
-        AppendTable(spark, options.output).append if options.output else None,
+        _sink(spark, options),
         strict=options.strict,
         rules=_rules(options, order=options.order),
         watermark=_watermark(options, follow_slowest=False),
@@ -62,6 +73,22 @@ def _enrich_topics(options: argparse.Namespace) -> None:
     _run(job, options)
 
 
+def _enrich_live(options: argparse.Namespace) -> None:
+    """Enrich live topics: buffers fire on publish time or the wall clock, and ids expire by event time."""
+    spark = get_session()
+    job = enrich_topics_on_both_clocks(
+        spark.read.parquet(options.archive) if options.archive else None,
+        _subscribe(spark, options.cores, options),
+        _subscribe(spark, options.lookups, options),
+        options.work_folder,
+        _sink(spark, options),
+        strict=options.strict,
+        rules=_rules(options),
+        arrivals=replace(LIVE_TOPICS, delay_seconds=options.delay_seconds, idle_seconds=options.idle_seconds),
+    )
+    _run(job, options)
+
+
 def _enrich_real_time(options: argparse.Namespace) -> None:
     """Enrich a core topic from a lookup topic, with timers on the real clock."""
     spark = get_session()
@@ -71,8 +98,8 @@ def _enrich_real_time(options: argparse.Namespace) -> None:
         AppendTable(spark, options.output),
         options.work_folder,
         archive=spark.read.parquet(options.archive) if options.archive else None,
+        strict=options.strict,
         rules=_rules(options, buffer_from=options.buffer_from),
-        hot_ids=options.hot_ids,
     )
     _run(job, options)
 
@@ -83,6 +110,20 @@ def _backfill(options: argparse.Namespace) -> None:
     backfill(read(options.cores), read(options.lookups), options.output, _rules(options))
 
 
+def _restate(options: argparse.Namespace) -> None:
+    """Merge the arrivals since the last run into an enriched table, and log what changed."""
+    spark = get_session()
+    enriched, log = VersionedTable(spark, options.enriched, ENRICHED_KEYS), AppendTable(spark, options.change_log)
+    cores, lookups = spark.read.parquet(options.cores), spark.read.parquet(options.lookups)
+    restate(cores, lookups, enriched, log, options.period_end, _rules(options))
+
+
+def _outdated(options: argparse.Namespace) -> None:
+    """List what earlier runs of a stopped job left in its work folder, and that may be deleted."""
+    for path in outdated_paths(get_session(), options.work_folder):
+        print(path)
+
+
 def _publish_prewarm(options: argparse.Namespace) -> None:
     """Publish the archive's newest lookups to a folder that a new job reads as its lookup topic."""
     publish_prewarm(get_session().read.parquet(options.archive), options.destination)
@@ -106,9 +147,18 @@ def _list(_: argparse.Namespace) -> None:
 def _subscribe(spark: SparkSession, source: str, options: argparse.Namespace) -> DataFrame:
     address = urlsplit(source)
     if address.scheme == "kafka":
-        return subscribe_kafka(spark, address.netloc, address.path.lstrip("/"))
-    limit = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
-    return stream_files(spark, source, BYTE_MESSAGES, **limit)
+        limits = _given(maxOffsetsPerTrigger=options.messages_per_batch)
+        return subscribe_kafka(spark, address.netloc, address.path.lstrip("/"), **limits)
+    limits = _given(maxFilesPerTrigger=options.files_per_batch, maxBytesPerTrigger=options.bytes_per_batch)
+    return stream_files(spark, source, BYTE_MESSAGES, **limits)
+
+
+def _given(**limits: int | None) -> dict[str, int]:
+    return {name: limit for name, limit in limits.items() if limit}
+
+
+def _sink(spark: SparkSession, options: argparse.Namespace) -> Sink:
+    return AppendTable(spark, options.output).append if options.output else console
 
 
 def _rules(options: argparse.Namespace, **clocks: str) -> Rules:
@@ -117,7 +167,9 @@ def _rules(options: argparse.Namespace, **clocks: str) -> Rules:
 
 
 def _watermark(options: argparse.Namespace, follow_slowest: bool) -> Watermark:
-    return ANY_ORDER if options.any_order else Watermark(options.delay_seconds, follow_slowest=follow_slowest)
+    if options.any_order:
+        return ANY_ORDER
+    return Watermark(options.delay_seconds, follow_slowest=follow_slowest, idle_seconds=options.idle_seconds)
 
 
 def _run(job: StreamJob, options: argparse.Namespace) -> None:
@@ -154,7 +206,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_order_options(topics, Clock.ARRIVAL)
     topics.add_argument("--follow-fastest", action="store_true", help="keep releasing while one topic is silent")
     real_time.add_argument("--buffer-from", choices=[clock.value for clock in Clock], default=Clock.EVENT.value)
-    real_time.add_argument("--hot-ids", type=int, nargs="*", default=[], help="ids to spread over several tasks")
+
+    live = add("enrich-live", _enrich_live)
+    live.add_argument("cores", help=_SOURCE_HELP)
+    live.add_argument("lookups", help=_SOURCE_HELP)
+    live.add_argument("--output", help="the table to append to (default: the console)")
+    live.add_argument("--archive", help="a table of earlier lookups to pre-warm a new job with")
+    _add_stream_options(live)
+    _add_wait_options(live, LIVE_TOPICS)
 
     batch = add("backfill", _backfill)
     batch.add_argument("cores", help="a Parquet table of typed cores")
@@ -162,6 +221,16 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("output", help="the folder for the enriched and the unmatched table")
     _add_timer_options(batch)
 
+    restating = add("restate", _restate)
+    restating.add_argument("cores", help="a Parquet table of typed cores")
+    restating.add_argument("lookups", help="a Parquet table of typed lookups")
+    restating.add_argument("enriched", help="the table to keep up to date")
+    restating.add_argument("change_log", help="the table to append the changes to")
+    restating.add_argument("period_end", type=datetime.fromisoformat, help="such as 2025-04-01T00:00Z")
+    _add_timer_options(restating)
+
+    add("outdated", _outdated).add_argument("work_folder")
+
     prewarm = add("publish-prewarm", _publish_prewarm)
     prewarm.add_argument("archive", help="a Parquet table of earlier lookups")
     prewarm.add_argument("destination", help="the folder to add the messages to")
@@ -190,11 +259,19 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
         help="run for good, stop after the present input and keep the state, or also release all waiting cores",
     )
     parser.add_argument("--every", default="10 seconds", help="the interval between micro-batches")
-    parser.add_argument("--files-per-batch", type=int, help="the most files that a micro-batch takes from a folder")
+    parser.add_argument("--strict", action="store_true", help="stop at a bad message instead of quarantining it")
+    parser.add_argument("--messages-per-batch", type=int, help="the most messages that a micro-batch takes from Kafka")
+    folder_limit = parser.add_mutually_exclusive_group()
+    folder_limit.add_argument("--files-per-batch", type=int, help="the most files that it takes from a folder")
+    folder_limit.add_argument("--bytes-per-batch", type=int, help="the most bytes that it takes from a folder")
 
 
 def _add_order_options(parser: argparse.ArgumentParser, default: Clock) -> None:
     parser.add_argument("--order", choices=[clock.value for clock in Clock], default=default.value)
-    parser.add_argument("--delay-seconds", type=int, default=Watermark.delay_seconds, help="the wait for stragglers")
     parser.add_argument("--any-order", action="store_true", help="release nothing before the input has finished")
-    parser.add_argument("--strict", action="store_true", help="stop at a bad message instead of quarantining it")
+    _add_wait_options(parser, Watermark())
+
+
+def _add_wait_options(parser: argparse.ArgumentParser, default: Watermark) -> None:
+    parser.add_argument("--delay-seconds", type=int, default=default.delay_seconds, help="the wait for stragglers")
+    parser.add_argument("--idle-seconds", type=int, default=default.idle_seconds, help="the wait for a silent topic")

@@ -1,8 +1,8 @@
 """Every job and report, ready to run on a folder that holds the standard tables.
 
 Each function takes ``(spark, folder)`` and returns a DataFrame. Jobs write to a scratch folder and
-return what they wrote. Nothing bounds how late a stored row is, so the streaming jobs that take every
-row in event order run with the watermark ``ANY_ORDER`` here.
+return what they wrote. The streaming jobs are run to the end of their input, so the order and batching of
+the stored rows do not matter.
 
 Beside each module, ``<module>_sql.py`` states the same results in DuckDB's SQL, as a second opinion.
 """

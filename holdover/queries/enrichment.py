@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.jobs import deployments, enrichment
+from holdover.jobs.lookups import store_current
 from holdover.operators.events import unite, usable_events
-from holdover.operators.messages import from_source
-from holdover.plans.keys import dominant_senders
 from holdover.queries.running import appended_by
 from holdover.rules import CORE, KIND, Clock, Layout, Rules
 from holdover.sinks.tables import AppendTable
+from holdover.sinks.versions import VersionedTable
 from holdover.sources.tables import Feeds
 from holdover.storage import scratch_folder
 from holdover.streaming.enrichment import EnrichmentStream
 from holdover.streaming.ordered import ANY_ORDER
 
+START = datetime(2025, 3, 1, tzinfo=UTC)
 CUTOVER = datetime(2025, 5, 1, tzinfo=UTC)
 
 _MESSAGE_IDS = Layout(carry=("message_id",))
@@ -28,8 +29,7 @@ _MESSAGE_IDS = Layout(carry=("message_id",))
 def enrich_mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the cores in the mixed JSON stream from the lookups in it, in event order."""
     messages = Feeds(spark, folder).stream("mixed_messages")
-    job = partial(enrichment.enrich_mixed, messages, watermark=ANY_ORDER)
-    return appended_by(spark, lambda table, work: job(work, table.append)).read()
+    return appended_by(spark, lambda table, work: enrichment.enrich_mixed(messages, work, table.append)).read()
 
 
 def enrich_two_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,18 +40,46 @@ def enrich_two_topics(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_prewarmed_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the core topic in event order, starting with the archive's newest lookups, so early cores find one."""
     feeds = Feeds(spark, folder)
-    options = {"archive": feeds.read("lookup_archive"), "rules": Rules(), "watermark": ANY_ORDER}
+    options = {"archive": feeds.read("lookup_archive"), "rules": Rules()}
     return appended_by(spark, partial(enrichment.enrich_topics, *feeds.stream_topics(), **options)).read()
 
 
-def enrich_live_real_time(spark: SparkSession, folder: str) -> DataFrame:
+def prewarm_from_current_lookups(spark: SparkSession, folder: str, start: datetime = START) -> DataFrame:
+    """Start from the table of current lookups with fresh timers, so that ids with an old lookup are known too."""
+    feeds, current = Feeds(spark, folder), VersionedTable(spark, scratch_folder(spark).path, ["id"])
+    store_current(feeds.read("lookup_archive"), current)
+    job = partial(enrichment.enrich_from_current_lookups, current, start, *feeds.stream_typed())
+    released = appended_by(spark, job).read()
+    return released.selectExpr("message_id", "id", "serial_number AS current_serial", "lookup_event_time")
+
+
+def enrich_on_both_clocks(spark: SparkSession, folder: str, instalments: int = 3) -> DataFrame:
+    """Replay the pre-warmed live job: buffers fire on publish time, and ids expire by the event-time watermark."""
+    feeds, scratch = Feeds(spark, folder), scratch_folder(spark)
+    table, inputs = AppendTable(spark, scratch / "output"), (feeds.read("lookup_archive"), *feeds.stream_topics())
+    job = enrichment.enrich_topics_on_both_clocks(*inputs, scratch / "work", table.append, arrivals=ANY_ORDER)
+    job.finish(instalments)
+    unmatched = enrichment.unmatched_cores(spark, scratch / "work").read()
+    cores = table.read().unionByName(unmatched, allowMissingColumns=True)
+    return cores.select("message_id", "id", "color", "can_dance", "current_serial", "timestamp", "watermark")
+
+
+def enrich_with_bounded_wait(spark: SparkSession, folder: str, instalments: int = 3) -> DataFrame:
+    """Enrich in event order, but take a row that is over a minute behind the feeds at the watermark."""
+    scratch = scratch_folder(spark)
+    table, feeds = AppendTable(spark, scratch / "output"), Feeds(spark, folder).stream_typed()
+    enrichment.enrich_after_bounded_wait(*feeds, table, scratch / "work").finish(instalments)
+    return _serials(table.read(), "taken_at", "flushed_at")
+
+
+def enrich_live_real_time(spark: SparkSession, folder: str, buffer_seconds: int = 2) -> DataFrame:
     """Enrich the core topic with timers on the real clock, and stamp each row with ``emitted_at``.
 
-    Stored messages are a backlog that arrives at once, so each core meets its id's newest lookup in it.
+    Stored messages are a backlog that arrives at once. Each core waits ``buffer_seconds`` from then, and meets the
+    newest lookup that no silence of a whole retention parts from it.
     """
-    feeds = Feeds(spark, folder)
-    hot_ids = dominant_senders(from_source(feeds.read("core_topic"), "core_topic", CORE))
-    job = partial(enrichment.enrich_topics_in_real_time, *feeds.stream_topics(), hot_ids=hot_ids)
+    rules = Rules(buffer_seconds, buffer_from=Clock.ARRIVAL)
+    job = partial(enrichment.enrich_topics_in_real_time, *Feeds(spark, folder).stream_topics(), rules=rules)
     return appended_by(spark, job).read()
 
 
@@ -108,7 +136,7 @@ def enrich_across_redeploy(spark: SparkSession, folder: str, cutover: datetime =
     """Replace the job without keeping its state: drain the old one and pre-warm the new one."""
     feeds = Feeds(spark, folder)
     inputs = usable_events(*feeds.stream_typed()), feeds.read("lookup_updates")
-    job = partial(deployments.redeploy, *inputs, cutover, layout=_MESSAGE_IDS, watermark=ANY_ORDER)
+    job = partial(deployments.redeploy, *inputs, cutover, layout=_MESSAGE_IDS)
     return _serials(appended_by(spark, job).read(), "deployment")
 
 
@@ -116,13 +144,13 @@ def backfill_then_stream(spark: SparkSession, folder: str, cutover: datetime = C
     """Process history in batch up to a cutover, and continue as a stream from the batch's full state."""
     feeds = Feeds(spark, folder)
     inputs = usable_events(*feeds.read_typed()), usable_events(*feeds.stream_typed())
-    job = partial(deployments.stream_after_backfill, *inputs, cutover, layout=_MESSAGE_IDS, watermark=ANY_ORDER)
+    job = partial(deployments.stream_after_backfill, *inputs, cutover, layout=_MESSAGE_IDS)
     return _serials(appended_by(spark, job).read(), "stage")
 
 
 def _streamed(events: DataFrame, layout: Layout, rules: Rules) -> DataFrame:
     def job(table: AppendTable, work_folder: str) -> EnrichmentStream:
-        return EnrichmentStream(events, table.append, work_folder, layout, rules, ANY_ORDER)
+        return EnrichmentStream(events, table.append, work_folder, layout, rules)
 
     return appended_by(events.sparkSession, job).read()
 

@@ -60,3 +60,43 @@ SELECT message_id, id, run AS deployment, current_serial FROM released"""
 BACKFILL_THEN_STREAM = f"""
 WITH {REPLAYED}
 SELECT message_id, id, if(flushed_us < {_CUTOVER}, 'batch', 'stream') AS stage, current_serial FROM released"""
+
+_EARLIER_ARRIVALS = "OVER (ORDER BY publish_us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+ENRICH_ON_BOTH_CLOCKS = f"""
+WITH RECURSIVE {MESSAGES}, {TYPED},
+marked AS (
+    SELECT *, publish_us AS place, max(event_us) FILTER (kind = 'core') {_EARLIER_ARRIVALS} AS cores_at,
+           max(event_us) FILTER (kind = 'lookup') {_EARLIER_ARRIVALS} AS lookups_at,
+           if(cores_at IS NULL OR lookups_at IS NULL, NULL, least(publish_us, cores_at, lookups_at)) AS watermark_us
+    FROM {_TOPICS}
+    UNION ALL BY NAME SELECT *, -(1::BIGINT << 62) AS place FROM {newest_per_id("archived")}
+),
+{released(run("marked", clock="place", expiry_clock="watermark_us"))}
+SELECT message_id, id, color, can_dance, current_serial, payload_time AS "timestamp",
+       make_timestamp(watermark_us) AS watermark
+FROM released"""
+
+_TAKEN_SECOND = "epoch_us(date_trunc('second', make_timestamp(taken_us)))"
+_BY_STAMPS = "payload_us, event_us, message_id"
+
+ENRICH_WITH_BOUNDED_WAIT = f"""
+WITH RECURSIVE {TYPED},
+retimed AS (
+    SELECT *, greatest(event_us, max(least(event_us, publish_us)) {_EARLIER_ARRIVALS} - 60 * {SECOND}) AS taken_us
+    FROM used
+),
+{released(run("retimed", clock="taken_us", start=_TAKEN_SECOND, retained_from="taken_us", version=_BY_STAMPS))}
+SELECT message_id, id, make_timestamp(taken_us) AS taken_at, make_timestamp(flushed_us) AS flushed_at, current_serial
+FROM released"""
+
+PREWARM_FROM_CURRENT_LOOKUPS = f"""
+WITH RECURSIVE {TYPED},
+prewarmed AS (
+    SELECT *, 1 AS is_live, event_us AS original_us FROM used
+    UNION ALL BY NAME
+    SELECT * REPLACE (epoch_us(TIMESTAMP '2025-03-01') AS event_us), 0 AS is_live, epoch_us(event_time) AS original_us
+    FROM {newest_per_id("archived")}
+),
+{released(run("prewarmed", version="payload_us, is_live, original_us, message_id"))}
+SELECT message_id, id, current_serial, make_timestamp(lookup_newness[3]) AS lookup_event_time FROM released"""

@@ -118,11 +118,15 @@ def run(
     start: str = "epoch_us(date_trunc('second', make_timestamp(event_us)))",
     buffer_seconds: int = 30,
     retention_seconds: int = 30 * 86_400,
+    retained_from: str = "event_us",
+    expiry_clock: str = "clock",
+    version: str = "payload_us",
 ) -> str:
     """Cores and lookups with the timers that they would set. ``released`` takes one or more of these."""
     return f"""
         SELECT {name} AS run, *, {clock} AS clock, {start} + {buffer_seconds} * {SECOND} AS own_deadline,
-               event_us + {retention_seconds} * {SECOND} AS own_expiry
+               {retained_from} + {retention_seconds} * {SECOND} AS own_expiry, {expiry_clock} AS expiry_clock,
+               [{version}]::BIGINT[] AS newness
         FROM {rows}"""
 
 
@@ -138,27 +142,27 @@ taken AS MATERIALIZED (
 ),
 walk AS (
     SELECT run, id, 0::BIGINT AS n, 0 AS buffer, 0 AS waiting, NULL::BIGINT AS deadline, NULL::BIGINT AS expiry,
-           NULL::STRUCT(payload_us BIGINT, message_id BIGINT, serial_number BIGINT) AS newest
+           NULL::STRUCT(newness BIGINT[], message_id BIGINT, serial_number BIGINT) AS newest
     FROM taken WHERE n = 1
     UNION ALL
     SELECT run, id, n, buffer + (is_core AND found_waiting = 0)::INT, found_waiting + is_core::INT,
            if(if(is_core, found_waiting = 0, remembered IS NULL), own_deadline, deadline), own_expiry,
-           if(is_core OR own.payload_us < remembered.payload_us, remembered, own)
+           if(is_core OR own.newness < remembered.newness, remembered, own)
     FROM (
         SELECT t.run, t.id, t.n, w.buffer, w.deadline, t.own_deadline, t.own_expiry, t.kind = 'core' AS is_core,
-               struct_pack(t.payload_us, t.message_id, t.serial_number) AS own,
-               if(t.clock > least(w.deadline, w.expiry), 0, w.waiting) AS found_waiting,
-               if(t.clock > w.expiry, NULL, w.newest) AS remembered
+               struct_pack(t.newness, t.message_id, t.serial_number) AS own,
+               if(t.clock > w.deadline OR t.expiry_clock > w.expiry, 0, w.waiting) AS found_waiting,
+               if(t.expiry_clock > w.expiry, NULL, w.newest) AS remembered
         FROM walk w JOIN taken t ON t.run = w.run AND t.id = w.id AND t.n = w.n + 1
     )
 ),
 flushes AS (
     SELECT run, id, buffer, least(deadline, expiry) AS flushed_us, newest.message_id AS lookup_id,
-           newest.serial_number AS current_serial
+           newest.serial_number AS current_serial, newest.newness AS lookup_newness
     FROM walk WHERE waiting > 0 QUALIFY row_number() OVER (PARTITION BY run, id, buffer ORDER BY n DESC) = 1
 ),
 released AS (
-    SELECT taken.*, flushed_us, lookup_id, current_serial, lookup_id IS NOT NULL AS matched
+    SELECT taken.*, flushed_us, lookup_id, current_serial, lookup_newness, lookup_id IS NOT NULL AS matched
     FROM taken JOIN walk USING (run, id, n) JOIN flushes USING (run, id, buffer) WHERE kind = 'core'
 )"""
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdover.functions.times import EPOCH, month_number, month_start, utc_date
 from holdover.jobs import warehouse
-from holdover.operators.events import usable_events
+from holdover.jobs.restatement import ENRICHED_KEYS, restate
+from holdover.operators.events import unite, usable_events
 from holdover.operators.replay import replay
 from holdover.plans import outcomes
 from holdover.rules import WHOLE_CORES
+from holdover.sinks.tables import AppendTable
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.tables import Feeds
 from holdover.storage import scratch_folder
@@ -49,6 +55,17 @@ def refresh_enriched_table(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_enriched(table)
 
 
+def restate_after_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the enriched table by one run per month of arrivals, and list the cores that each run changed."""
+    (cores, lookups), scratch = Feeds(spark, folder).read_typed(), scratch_folder(spark)
+    enriched, log = VersionedTable(spark, scratch / "enriched", ENRICHED_KEYS), AppendTable(spark, scratch / "changes")
+    month_end = F.unix_micros(month_start(month_number("publish_time") + 1))
+    for (end,) in sorted(unite(cores, lookups).select(month_end).distinct().collect()) or [(0,)]:
+        restate(cores, lookups, enriched, log, EPOCH + timedelta(microseconds=end))
+    run_month = F.add_months(utc_date("period_end"), -1).alias("run_month")
+    return log.read().select(run_month, "message_id", "id", "change", "flushed_at", "current_serial")
+
+
 def daily_color_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched cores by day and color, with daily totals."""
     return outcomes.color_summary(*Feeds(spark, folder).read_typed())

@@ -1,6 +1,6 @@
 """The results of ``warehouse`` in DuckDB's SQL."""
 
-from holdover.queries.shared_sql import REPLAYED, TYPED, newest_per_id
+from holdover.queries.shared_sql import REPLAYED, TYPED, newest_per_id, released, run
 
 ENRICH_BACKFILL_TABLE = f"""
 WITH {REPLAYED}
@@ -34,3 +34,15 @@ WITH {REPLAYED}
 SELECT make_timestamp(event_us)::DATE AS event_date, grouping(color) = 1 AS is_total, color, count(*) AS cores,
        count(*) FILTER (can_dance) AS dancing, count(DISTINCT current_serial) AS serials
 FROM released WHERE matched GROUP BY GROUPING SETS ((event_date, color), (event_date))"""
+
+RESTATE_AFTER_LATE_ARRIVALS = f"""
+WITH RECURSIVE {TYPED},
+arrivals AS (SELECT DISTINCT *, date_trunc('month', make_timestamp(publish_us))::DATE AS month FROM used),
+covered AS (FROM arrivals JOIN (SELECT DISTINCT month AS run_month FROM arrivals) ON month <= run_month),
+{released(run("covered", name="run_month"))},
+compared AS (
+    SELECT *, lag((flushed_us, current_serial)) OVER (PARTITION BY message_id ORDER BY run_month) AS before FROM released
+)
+SELECT run_month, message_id, id, if(before IS NULL, 'inserted', 'restated') AS change,
+       make_timestamp(flushed_us) AS flushed_at, current_serial
+FROM compared WHERE before IS DISTINCT FROM (flushed_us, current_serial)"""

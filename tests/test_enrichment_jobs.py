@@ -102,6 +102,36 @@ def test_the_default_sink_is_the_console(spark, tmp_path, capsys):
     assert f"|123|gold|true|322|{stamp(27)}|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_console_prints_every_row(spark, tmp_path, capsys):
+    cores = [(1, core(123, f"shade {number}", True, 27)) for number in range(1500)]
+    run("enrich-mixed", publish(tmp_path / "topic", cores + LOOKUPS), "--work-folder", tmp_path, "--until", "finished")
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|123|")]
+    assert sorted(printed) == sorted(f"|123|shade {number}|true|322|{stamp(27)}|" for number in range(1500))
+
+
+def test_a_kafka_batch_can_be_bounded(spark, tmp_path, monkeypatch):
+    def without_broker(_, *address, **options):
+        raise ConnectionError(address, options)
+
+    monkeypatch.setattr("holdover.cli.subscribe_kafka", without_broker)
+    with pytest.raises(ConnectionError) as refusal:
+        run("enrich-mixed", "kafka://broker:9092/mixed", "--work-folder", tmp_path, "--messages-per-batch", 500)
+    assert refusal.value.args == (("broker:9092", "mixed"), {"maxOffsetsPerTrigger": 500})
+
+
+def test_the_job_on_both_clocks_gives_the_same_rows(spark, tmp_path):
+    topics = publish(tmp_path / "cores", CORES + TROUBLE), publish(tmp_path / "lookups", LOOKUPS)
+    run("enrich-live", *topics, "--output", tmp_path / "output", "--work-folder", tmp_path, "--until", "finished")
+    assert [row[:5] for row in stored(spark, tmp_path / "output")] == ENRICHED
+    assert stored(spark, tmp_path / "quarantine", "reason") == [("unreadable",)]
+
+
+def test_strict_mode_stops_the_real_time_job(spark, tmp_path):
+    topics = publish(tmp_path / "cores", TROUBLE), publish(tmp_path / "lookups", LOOKUPS)
+    with pytest.raises(StreamingQueryException, match="bad message.*unreadable"):
+        run("enrich-real-time", *topics, tmp_path / "out", "--strict", "--work-folder", tmp_path, "--until", "finished")
+
+
 def test_strict_mode_stops_at_a_bad_message(spark, tmp_path):
     topic = publish(tmp_path / "topic", CORES + TROUBLE)
     with pytest.raises(StreamingQueryException, match="bad message.*unreadable"):
@@ -124,6 +154,7 @@ def test_the_real_time_job_gives_the_same_rows_with_a_stamp(spark, tmp_path):
     rows = stored(spark, tmp_path / "output")
     assert [row[:-1] for row in rows] == ENRICHED and all(row[-1].year > 2023 for row in rows)
     assert stored(spark, tmp_path / "work" / "unmatched", "id") == [(999,)]
+    assert stored(spark, tmp_path / "work" / "quarantine", "reason") == [("unreadable",)]
 
 
 def test_prewarm_messages_serve_as_the_lookup_topic(spark, tmp_path):

@@ -13,7 +13,7 @@ from holdover.functions.times import is_before
 from holdover.operators.bloom import build_filter, screen
 from holdover.plans.forecasts import hourly_load, return_probabilities
 from holdover.queries import enrichment, monitoring, sizing, warehouse
-from holdover.queries.shared_sql import MESSAGES, TYPED, newest_per_id
+from holdover.queries.shared_sql import DAY, MESSAGES, NEWEST_FIRST, TYPED
 from holdover.sources.tables import Feeds
 from tests.compare import assert_same_rows, database
 from tests.feeds import awkward_tables, write_tables
@@ -111,12 +111,22 @@ def test_the_buffer_search_ends_where_the_target_is_just_reached(spark, folder):
     assert length == 1 or matches(length - 1) < target
 
 
-def test_a_backlog_on_the_real_clock_meets_the_newest_lookups(spark, folder):
+def test_a_backlog_on_the_real_clock_meets_the_newest_lookups_that_have_not_expired(spark, folder):
     statement = f"""
-        WITH {MESSAGES}
-        SELECT id, c.color, c.can_dance, l.serial_number AS current_serial, c.payload_time AS "timestamp"
-        FROM valid_messages c JOIN {newest_per_id("valid_messages WHERE source = 'lookup_topic'")} l USING (id)
-        WHERE c.source = 'core_topic'"""
+        WITH {MESSAGES},
+        timed AS (SELECT *, least(event_us, publish_us) AS time FROM valid_messages WHERE source <> 'mixed_messages'),
+        gaps AS (
+            SELECT *, time - max(event_us) OVER (
+                PARTITION BY id ORDER BY time RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            ) AS gap FROM timed
+        ),
+        lives AS (SELECT *, count(*) FILTER (gap > 30 * {DAY}) OVER (PARTITION BY id ORDER BY time) AS life FROM gaps),
+        newest AS (
+            SELECT id, life, first(serial_number ORDER BY {NEWEST_FIRST}) AS current_serial
+            FROM lives WHERE kind = 'lookup' GROUP BY id, life
+        )
+        SELECT id, color, can_dance, current_serial, payload_time AS "timestamp"
+        FROM lives JOIN newest USING (id, life) WHERE kind = 'core'"""
     result = enrichment.enrich_live_real_time(spark, folder).where("emitted_at <= current_timestamp()")
     assert_same_rows(result.drop("emitted_at").toArrow(), database(folder).sql(statement).to_arrow_table())
 
