@@ -93,8 +93,8 @@ class ExpiryNotices(OrderedStream):
             self._sink(lives.where(~is_alive).selectExpr("id", "expires_at AS expired_at", *erased), step.label)
             if not step.is_last:
                 self._live.upsert(lives.where(is_alive).select(*STRETCH_COLUMNS), step.number, instead_of=lives)
-                entries = lives.where(is_alive).select(period_number("expires_at", DAY).alias("day"), "id", "expires_at")
-                self._calendar.upsert(entries, step.number, keep=is_alive)
+                day = period_number("expires_at", DAY).alias("day")
+                self._calendar.upsert(lives.where(is_alive).select(day, "id", "expires_at"), step.number, keep=is_alive)
 
     def _ids_due(self, step: Step) -> DataFrame:
         """An id keeps its entries on earlier days when its expiry moves on. They only cause a second look."""

@@ -41,7 +41,8 @@ arrivals AS (SELECT DISTINCT *, date_trunc('month', make_timestamp(publish_us)):
 covered AS (FROM arrivals JOIN (SELECT DISTINCT month AS run_month FROM arrivals) ON month <= run_month),
 {released(run("covered", name="run_month"))},
 compared AS (
-    SELECT *, lag((flushed_us, current_serial)) OVER (PARTITION BY message_id ORDER BY run_month) AS before FROM released
+    SELECT *, lag((flushed_us, current_serial)) OVER (PARTITION BY message_id ORDER BY run_month) AS before
+    FROM released
 )
 SELECT run_month, message_id, id, if(before IS NULL, 'inserted', 'restated') AS change,
        make_timestamp(flushed_us) AS flushed_at, current_serial

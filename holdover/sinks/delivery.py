@@ -25,8 +25,9 @@ def console(rows: DataFrame, _: str) -> None:
     """Print every row under a line of column names. The rows are fetched one small partition at a time."""
     values = [F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("NULL")) for name in rows.columns]
     line = F.replace(F.concat_ws("|", *values), F.lit("\n"), F.lit("\\n"))
-    print(f"|{'|'.join(rows.columns)}|")
-    for (text,) in rows.select(line).hint("rebalance").toLocalIterator(prefetchPartitions=True):
+    for number, (text,) in enumerate(rows.select(line).hint("rebalance").toLocalIterator(prefetchPartitions=True)):
+        if not number:
+            print(f"|{'|'.join(rows.columns)}|")
         print(f"|{text}|")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -147,10 +147,14 @@ def materialised(rows: DataFrame) -> DataFrame:
 
     The table lasts to the end of the innermost ``scratch_scope``, or else as long as the application.
     """
-    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
-    if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(shared)
-    return Folder(rows.sparkSession, shared.create_temporary("holdover")).create_table("rows", rows)
+    return _scoped_folder(rows.sparkSession).create_table("rows", rows)
+
+
+def result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The ``materialised`` result of a computation, whose own scratch tables are removed at once."""
+    folder = _scoped_folder(spark)
+    with scratch_scope():
+        return folder.create_table("rows", compute())
 
 
 @contextmanager
@@ -176,3 +180,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _scoped_folder(spark: SparkSession) -> Folder:
+    shared = Folder(spark, shared_folder(spark))
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(shared)
+    return Folder(spark, shared.create_temporary("holdover"))
