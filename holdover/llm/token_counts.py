@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,8 +34,9 @@ _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens l
 MAX_VOCABULARY_BYTES = 128 << 20
 # How byte-level BPE vocabularies that come as ranks cut a text before merging.
 RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The pattern matcher of tiktoken runs out of stack on a piece of a million characters.
-_SAFE_LENGTH = 500_000
+_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_REMEMBERED_WORDS = 500_000
+_REMEMBERED_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -152,17 +154,30 @@ def _counts(vocabulary: Vocabulary, texts: pa.Array) -> dict[str, list[int]]:
     return {"n_tokens": list(map(vocabulary.count, texts.to_pylist()))}
 
 
-def _ranks_counter(content: bytes) -> Callable[[str], int]:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={})
+class _RanksCounter(dict):
+    """Counts word by word, and remembers the counts of short words, which a corpus repeats all the time.
 
-    def count(text: str) -> int:
-        if len(text) <= _SAFE_LENGTH:
-            return len(encoding.encode_ordinary(text))
-        whole_pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        return sum(len(whole_pieces.encode_ordinary(piece[0])) for piece in regex.finditer(RANKS_PATTERN, text))
+    No match of ``RANKS_PATTERN`` reaches from a word into the space after it, so the counts add up exactly.
+    """
+
+    def __init__(self, content: bytes) -> None:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        # The pattern is applied here, because tiktoken's own matcher runs out of stack on very long pieces.
+        self._merges = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._pieces = regex.compile(RANKS_PATTERN).findall
+
+    def __call__(self, text: str) -> int:
+        first, *others = _SPACE_AFTER_WORD.split(text)
+        return self._count(first) + sum(map(self.__getitem__, others))
+
+    def __missing__(self, word: str) -> int:
+        count = self._count(f" {word}")
+        if len(word) <= _REMEMBERED_LENGTH and len(self) < _REMEMBERED_WORDS:
+            self[word] = count
+        return count
 
-    return count
+    def _count(self, text: str) -> int:
+        return sum(map(len, map(self._merges.encode_ordinary, self._pieces(text))))
 
 
 def _json_counter(content: bytes) -> Callable[[str], int]:
@@ -178,4 +193,4 @@ def _piece_counter(content: bytes) -> Callable[[str], int]:
     return lambda text: len(processor.encode(text))
 
 
-_COUNTERS = {".tiktoken": _ranks_counter, ".json": _json_counter, ".model": _piece_counter}
+_COUNTERS = {".tiktoken": _RanksCounter, ".json": _json_counter, ".model": _piece_counter}

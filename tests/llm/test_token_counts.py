@@ -27,7 +27,8 @@ def counted(spark):
 
 
 def test_two_libraries_agree_on_one_vocabulary_also_for_odd_rows(spark):
-    texts = [*ODD_TEXTS, "Hello world", "Hello world", "<|endoftext|>", prose(RNG, 70_000)]
+    noise = ["".join(RNG.choices([*"  \n\t\x1c\x85\xa0a1.é", "'s", " the"], k=40)) for _ in range(500)]
+    texts = [*ODD_TEXTS, *noise, "Hello world", "Hello world", "<|endoftext|>", prose(RNG, 70_000)]
     docs = documents(spark, texts, n_tokens=["clash"] * len(texts), tokenizer=["clash"] * len(texts))
     counts = by_id(count_tokens(docs, vocabulary("byte_bpe_50k.tiktoken")), "n_tokens")
     assert counts == list(map(vocabulary("byte_bpe_50k.json").count, [text or "" for text in texts]))
