@@ -51,10 +51,9 @@ class LanguageModel:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         grams, bounds = _grams(texts)
         lengths = np.maximum(np.diff(bounds), 1)[:, None]
-        sums = np.zeros((len(texts), len(self.languages)))
-        for language, table in enumerate(self._bucket_logits):
-            sums[:, language] = run_sums(table.take(grams).sum(axis=0), bounds)
-        chances = self.calibrated(sums / (lengths * _GRAMS_PER_PLACE), lengths)
+        tables, to_logits = self._factors
+        sums = np.stack([run_sums(table.take(grams).sum(axis=0), bounds) for table in tables], axis=1)
+        chances = self.calibrated(sums @ to_logits / (lengths * _GRAMS_PER_PLACE), lengths)
         has_letter = np.diff(bounds) > 0
         likeliest = np.array(self.languages)[chances.argmax(axis=1)]
         return np.where(has_letter, likeliest, UNDETERMINED), chances.max(axis=1) * has_letter
@@ -63,9 +62,11 @@ class LanguageModel:
         return _softmax(logits / (self.temperature * (1 + self.short_length / lengths)))
 
     @cached_property
-    def _bucket_logits(self) -> np.ndarray:
-        """The output layer is linear, so it can be applied to each embedding before they are averaged."""
-        return self.weights.T @ self.embeddings.T
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The output layer is linear. With fewer languages than dimensions, it is cheaper to apply before averaging."""
+        if len(self.languages) < len(self.weights):
+            return self.weights.T @ self.embeddings.T, np.eye(len(self.languages))
+        return np.ascontiguousarray(self.embeddings.T), self.weights.astype(np.float64)
 
 
 def train_language_model(

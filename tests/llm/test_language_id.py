@@ -33,7 +33,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, data_root
     result = sorted(queries.document_languages(spark, folder).collect())
     languages = by_id(docs.drop("text"), "lang")
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in result)
-    assert np.mean([row.lang_pred == languages[row.doc_id] and not row.rejected for row in result if row.held_out]) > 0.98
+    held_out = [row for row in result if row.held_out]
+    assert np.mean([row.lang_pred == languages[row.doc_id] and not row.rejected for row in held_out]) > 0.98
 
     relabelled = docs.withColumn("lang", F.when(is_held_out("doc_id"), "xx").otherwise(F.col("lang"))).repartition(3)
     assert sorted(queries.document_languages(spark, stored(tmp_path, documents=relabelled)).collect()) == result
@@ -56,6 +57,13 @@ def test_rare_languages_are_learned_and_unknown_scripts_rejected(spark, model):
     assert by_id(identified, "rejected") == [False, False, False, True, True]
 
 
+def test_there_can_be_as_many_languages_as_dimensions(spark):
+    languages = list(SYLLABLES) * 30
+    docs = documents(spark, [prose(RNG, 20, language) for language in languages], lang=languages)
+    predicted, _ = train_language_model(docs, dimensions=3).predict(pa.array([prose(RNG, 20, n) for n in languages]))
+    assert predicted.tolist() == languages
+
+
 def test_odd_rows(spark, model):
     long = f"{prose(RNG, 20_000, 'south')} {prose(RNG, 150_000, 'north')}"
     docs = documents(spark, [None, "", "12 ... ́ \U0001f600", long, long], score=["clash"] * 5, lang=[None] * 5)
