@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdover.llm.quota_tree import split_quotas
@@ -112,8 +112,8 @@ class Mix:
         """Per document: its ``size``, its source's size and ``target``, the words ``taken`` and their ``shards``."""
         document = "source_number", "rank", "key", "source", "size", "source_size", "target"
         used = F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
-        totals = self.placements().groupBy(*document).agg(*used)
-        return totals.select(F.col("key").alias(self._key), "size", "source_size", "target", "taken", "source", "shards")
+        totals = self.placements().groupBy(*document).agg(*used).withColumnRenamed("key", self._key)
+        return totals.select(self._key, "size", "source_size", "target", "taken", "source", "shards")
 
     def documents(self) -> DataFrame:
         """The mixed documents, each shard in one partition and in the order of ``position``.
@@ -130,7 +130,8 @@ class Mix:
 
         text = F.col("document")[self._text]
         first_words = F.regexp_substr(text, F.format_string(r"\A(?:\s*+\S++){%d}+", "taken"))
-        cut = F.col("document").withField(f"`{self._text}`", F.when(F.expr("taken < size"), first_words).otherwise(text))
+        taken_text = F.when(F.col("taken") < F.col("size"), first_words).otherwise(text)
+        cut = F.col("document").withField(f"`{self._text}`", taken_text)
         order = uniform(F.lit(self._recipe.seed), "source_number", "rank", "epoch").alias("order")
         placed = docs.join(plan, "identity").select(cut.alias("document"), "epoch", "taken", "shard", order)
         position = F.row_number().over(Window.partitionBy("shard").orderBy("order")) - 1
@@ -140,7 +141,8 @@ class Mix:
         """Where on its source's tape each copy of a document begins, and how much of it lies before the end."""
         size, length, period = F.col("size"), F.col("tape_length"), F.col("source_size")
         n_copies = F.when(size > 0, F.ceil((length - F.col("offset")) / period))
-        copies = self._laid_out().withColumn("epoch", F.explode_outer(F.when(n_copies > 0, F.sequence(F.lit(0), n_copies - 1))))
+        epochs = F.when(n_copies > 0, F.sequence(F.lit(0), n_copies - 1))
+        copies = self._laid_out().withColumn("epoch", F.explode_outer(epochs))
         start = F.col("epoch") * period + F.col("offset")
         # Documents that are not taken get distinct blocks that do not exist, so they do not gather in one task.
         block = F.coalesce(F.floor(start / self._recipe.block_words), -1 - F.col("rank"))
@@ -160,19 +162,13 @@ class Mix:
         docs = docs.withColumns({"draw": draw, "bucket": F.floor(draw * n_buckets)})
 
         bucket = "source_number", "bucket"
-        earlier_buckets = before(Window.partitionBy("source_number").orderBy("bucket"))
-        earlier_docs = before(Window.partitionBy(*bucket).orderBy("draw", "fingerprint", "key"))
-        starts = (
-            docs.groupBy(*bucket)
-            .agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
-            .select(*bucket, *[F.zeroifnull(F.sum(name).over(earlier_buckets)).alias(name) for name in ("docs", "words")])
-        )
-        return docs.join(F.broadcast(starts), list(bucket)).withColumns(
-            {
-                "rank": F.col("docs") + F.count("*").over(earlier_docs),
-                "offset": F.col("words") + F.zeroifnull(F.sum("size").over(earlier_docs)),
-            }
-        )
+        in_source = Window.partitionBy("source_number").orderBy("bucket")
+        in_bucket = Window.partitionBy(*bucket).orderBy("draw", "fingerprint", "key")
+        steps = {"rank": F.lit(1), "offset": F.col("size")}
+        sums = docs.groupBy(*bucket).agg(*[F.sum(step).alias(name) for name, step in steps.items()])
+        starts = sums.withColumns({name: _sum_before(F.col(name), in_source) for name in steps})
+        places = {name: F.col(name) + _sum_before(step, in_bucket) for name, step in steps.items()}
+        return docs.join(F.broadcast(starts), list(bucket)).withColumns(places)
 
     def _blocks(self) -> DataFrame:
         """The ``shard`` of each ``block`` of each source."""
@@ -195,10 +191,14 @@ def _with_targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
     weight = F.col("weight")
     capacity = F.when(weight > 0, F.col("source_size") * recipe.max_epochs).otherwise(0)
     filling, everything = Window.orderBy(F.try_divide(capacity, weight), "source_number"), Window.partitionBy()
-    unshared = recipe.volume * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(capacity).over(before(filling)))
-    open_weight = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(before(filling)))
+    unshared = recipe.volume * F.sum("source_size").over(everything) - _sum_before(capacity, filling)
+    open_weight = F.sum(weight).over(everything) - _sum_before(weight, filling)
     levelled = weighted.withColumn("level", F.try_divide(unshared, open_weight))
     target = F.least(capacity.cast("double"), weight * F.max("level").over(everything))
     length = F.round("target").cast("long")
     quotas = {"tape_length": length, "quota": F.ceil(length / recipe.block_words)}
     return levelled.withColumn("target", target).withColumns(quotas).drop("level")
+
+
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(before(window)), F.lit(0))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from holdover.llm.minhash import ShingleSets, shingles_of
 from holdover.llm.texts import annotate, as_lists, bounds_of, whole_text
 from holdover.operators.components import connected_components
-from holdover.storage import materialised
+from holdover.storage import materialised, result_of
 
 # So many 8-byte ids may be broadcast. More are joined by a shuffle.
 _BROADCAST_IDS = 2_000_000
@@ -58,22 +58,7 @@ def find_near_duplicates(
     integers that name one document each: repeated rows get equal results, and a row with a null key takes
     no part and is kept. An empty table gives an empty result. Other columns are ignored, whatever their names.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    schema = "size long, digest binary, buckets array<long>"
-    signed = materialised(annotate(texts, partial(_signatures, similarity), schema, "text").drop("text"))
-    signed = signed.withColumn("takes_part", (F.col("size") > 0) & F.col("id").isNotNull())
-    any_copy = [F.first(name).alias(name) for name in ("size", "buckets")]
-    originals = materialised(signed.where("takes_part").groupBy("digest").agg(F.min("id").alias("id"), *any_copy))
-
-    groups = originals.join(_linked_groups(_shared_buckets(originals), texts, similarity), "id", "left")
-    grouped = signed.join(groups.select("digest", F.coalesce("group", "id").alias("group")), "digest", "left")
-    component = F.when(F.col("takes_part"), F.col("group")).otherwise(F.col("id"))
-    return grouped.select(
-        F.col("id").alias(key),
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
-    )
+    return result_of(docs.sparkSession, lambda: _verdicts(docs, similarity, key, text)).withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(
@@ -83,9 +68,12 @@ def drop_near_duplicates(
 
     Of rows that repeat both a key and its text, one stays.
     """
-    found = find_near_duplicates(docs, similarity, key, text).select(F.col(key).alias("id"), "kept").dropna()
-    verdicts = found.groupBy("id", "kept").count()
-    affected = materialised(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+
+    def dropped_or_repeated() -> DataFrame:
+        verdicts = _verdicts(docs, similarity, key, text).groupBy("id", "kept").count().dropna()
+        return verdicts.where(~F.col("kept") | (F.col("count") > 1))
+
+    affected = result_of(docs.sparkSession, dropped_or_repeated)
     boxed = docs.select(F.col(key).cast("long").alias("id"), F.struct("*").alias("row"))
     kept = _among(boxed, affected, "left_anti")
     if not (repeated := affected.where("kept")).isEmpty():
@@ -94,6 +82,25 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    schema = "size long, digest binary, buckets array<long>"
+    signed = materialised(annotate(texts, partial(_signatures, similarity), schema, "text").drop("text"))
+    signed = signed.withColumn("takes_part", (F.col("size") > 0) & F.col("id").isNotNull())
+    any_copy = [F.first(name).alias(name) for name in ("size", "buckets")]
+    originals = materialised(signed.where("takes_part").groupBy("digest").agg(F.min("id").alias("id"), *any_copy))
+
+    groups = originals.join(_linked_groups(_shared_buckets(originals), texts, similarity), "id", "left")
+    grouped = signed.join(groups.select("digest", F.coalesce("group", "id").alias("group")), "digest", "left")
+    component = F.when(F.col("takes_part"), F.col("group")).otherwise(F.col("id"))
+    return grouped.select(
+        "id",
+        F.col("size").alias("n_shingles"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
+    )
+
+
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of buckets that have several. Each is its own ``group`` yet, and may have all shingles ``shared``."""
     members = signed.select(F.explode("buckets").alias("bucket"), "id", "size")

@@ -56,7 +56,7 @@ def test_several_automata_give_the_result_of_one(spark, items):
 
 
 def test_passages_point_into_the_original_text(spark):
-    exam = spark.createDataFrame([("q1", "What is the tallest tree?", "The café oak")], "name string, q string, a string")
+    exam = spark.createDataFrame([("q1", "What is the tallest tree?", "The café oak")], ["name", "q", "a"])
     text = "\U0001f600 Quiz: WHAT -- is\nthe tallest... bush? the Café oak!"
     found = find_contamination(documents(spark, [text]), exam, window=4, item_id="name", item_texts=["q", "a"]).first()
     assert [text[each.start : each.end] for each in found.passages] == ["WHAT -- is\nthe tallest", "the Café oak"]

@@ -18,10 +18,11 @@ from holdover.llm.lstm_crf import Network
 from holdover.llm.personal_data import KINDS, RULES, find_personal_data
 from holdover.llm.personal_data_examples import made_up_examples
 from holdover.llm.span_tagger import train_tagger
-from holdover.llm.spans import matched, redact, summary
+from holdover.llm.spans import SPANS, matched, redact, summary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 RNG = random.Random(0)
+PIECES = [*"a_@.-+ (é٣", "b.c", "1", "0025.", "255.", "256.", "4242", "4242 4242"]
 CLEAN = [prose(RNG, 200, language) for language in ("north", "south", "east") * 10]
 
 
@@ -43,10 +44,10 @@ def plainly_matched(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value) % 10 == 0),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (shape, holds) in kinds.items() for m in re.finditer(shape, text) if holds(m[0])]
+    return [(kind, *m.span()) for kind, (form, fits) in kinds.items() for m in re.finditer(form, text) if fits(m[0])]
 
 
-@given(st.lists(st.sampled_from([*"a_@.-+ (é٣", "b.c", "1", "0025.", "255.", "256.", "4242", "4242 4242"]), max_size=30))
+@given(st.lists(st.sampled_from(PIECES), max_size=30))
 @settings(deadline=None, database=None, max_examples=400)
 def test_the_rules_equal_their_plain_patterns(pieces):
     text = "".join(pieces)
@@ -142,5 +143,5 @@ def test_odd_rows(spark, tagger):
 
 
 def test_without_labelled_text_only_the_rules_find_anything(spark):
-    unlabelled = spark.createDataFrame([(None, None)], "text string, spans array<struct<kind string, start int, end int>>")
+    unlabelled = spark.createDataFrame([(None, None)], f"text string, {SPANS}")
     assert train_tagger(unlabelled, KINDS).tag(pa.array(["555-010-4477"])) == [[]]

@@ -47,7 +47,8 @@ def test_held_out_quality_is_predicted_without_its_labels(spark, data_root, tmp_
     docs, labels = (queries.stored_table(spark, folder, name) for name in ("documents", "labels"))
     result, truth = sorted(queries.quality_scores(spark, folder).collect()), dict(labels.drop("toxic").collect())
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in result if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        held_out = [row for row in result if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.9
 
     flipped = labels.withColumn("quality", F.abs(F.col("quality") - is_held_out("doc_id").cast("int")))
     changed = stored(tmp_path, documents=docs.select("doc_id", "text").repartition(3), labels=flipped)
@@ -59,7 +60,7 @@ def test_a_word_can_be_good_in_one_source_and_bad_in_another(spark):
     texts = [f"{['offer', 'proof'][word]} {prose(RNG, 2)}" for word, _ in cases]
     docs = documents(spark, texts, source=[["shop", None][source] for _, source in cases])
     truth = [int(word == source) for word, source in cases]
-    labels, metadata = spark.createDataFrame(list(enumerate(truth[:500])), "doc_id long, quality int"), [F.col("source")]
+    labels, metadata = spark.createDataFrame(list(enumerate(truth[:500])), ["doc_id", "quality"]), [F.col("source")]
     scores = by_id(score_quality(docs, train_quality_model(docs, labels, metadata=metadata), metadata), "score")
     assert np.mean(np.round(scores[500:]) == truth[500:]) > 0.95
 

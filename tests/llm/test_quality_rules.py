@@ -46,7 +46,8 @@ def test_the_prior_is_recovered_from_simulated_hosts(spark):
 
 def test_odd_rows(spark):
     clashes = dict.fromkeys(["host", "kept", "n_words", "id"], ["clash"] * 4)
-    docs = documents(spark, [None, "", *[prose(RNG, 200_000)] * 2], doc_id=[None, 1, 2, 2], source=[None] * 4, **clashes)
+    texts = [None, "", *[prose(RNG, 200_000)] * 2]
+    docs = documents(spark, texts, doc_id=[None, 1, 2, 2], source=[None] * 4, **clashes)
     judged = apply_quality_rules(docs, F.col("source")).orderBy("doc_id")
     assert judged.select("doc_id", "n_words", "failed_rules", "kept").collect() == [
         (None, 0, ["short"], False),
