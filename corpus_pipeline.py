@@ -18,7 +18,7 @@ from holdover.llm.queries import SOURCE_WEIGHTS, stored_table, text_table
 from holdover.llm.sampling import is_held_out
 from holdover.llm.secret_scan import find_secrets
 from holdover.llm.spans import redact
-from holdover.storage import scratch_folder
+from holdover.storage import scratch_folder, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored in the shared folder until the next one is."""
     docs, results = text_table(spark, sf_dir), scratch_folder(spark)
     for name, stage in STAGES:
-        docs = results.create_table(name, stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = results.create_table(name, stage(spark, docs, sf_dir))
         results.remove_created(keep=[name])
     return docs
 
