@@ -106,7 +106,8 @@ class Mix:
 
         A document that is not taken has one row, without a shard and with 0 words.
         """
-        return self._copies().join(self._blocks(), ["source_number", "block"], "left")
+        # The blocks grow out of a single row, so Spark would take them for few and broadcast them.
+        return self._copies().join(self._blocks().hint("merge"), ["source_number", "block"], "left")
 
     def usage(self) -> DataFrame:
         """Per document: its ``size``, its source's size and ``target``, the words ``taken`` and their ``shards``."""
