@@ -8,6 +8,7 @@ keeps the headings and short paragraphs between the dense lines.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from holdover.llm.texts import annotate, bounds_of
 _RADIUS = 3
 _BELL = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2)
 _REGION_SHARE = 0.6
+_PARAGRAPH_CHARS = 80
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -98,14 +100,39 @@ def _region(elements: list[Element], prose: np.ndarray, is_dense: np.ndarray) ->
     if article := next((each for each in reversed(holders) if each.tag == "article"), None):
         return [article]
     core = holders[-1]
+    titles = (each for each in reversed(elements) if each.tag == "h1" and each.first < core.end)
+    if title := next((each for each in titles if allowed[each.first : each.end].any()), None):
+        core = _titled_story(title, elements, allowed, core) or core
     if core.tag == "section":
         return [core.parent]
     # An article that adverts interrupt comes as several containers of one kind.
     is_part = core.classes or core.end - core.first == 1
     kind = core.parent, core.tag, core.classes
     parts = [each for each in elements if (each.parent, each.tag, each.classes) == kind] if is_part else [core]
-    titles = [each for each in elements if each.tag == "h1" and each.first < core.end]
-    return parts + [title for title in titles[-1:] if np.count_nonzero(prose[title.end : parts[0].first]) <= 1]
+    is_title_near = title and np.count_nonzero(prose[title.end : parts[0].first]) <= 1
+    return [*parts, replace(title, end=max(title.end, parts[0].first))] if is_title_near else parts
+
+
+def _titled_story(title: Element, elements: list[Element], prose: np.ndarray, core: Element) -> Element | None:
+    """The container of the title and its first paragraphs, if the rest of the page is only scattered paragraphs.
+
+    Notices and comments that bear no marks can outweigh a short article. But each has a box of its own, whereas
+    the paragraphs of an article follow one another.
+    """
+    is_paragraph = prose >= _PARAGRAPH_CHARS
+    is_paragraph[title.first : title.end] = False
+    before = bounds_of(is_paragraph)
+    story = next((each for each in _lineage(title) if before[each.end] > before[each.first]), None)
+    if story is None or (story.first <= core.first and core.end <= story.end):
+        return None
+    # A box of one line is a paragraph, and a subheading leads on to what follows it.
+    is_edge = np.zeros(len(prose) + 1, bool)
+    leads_on = is_paragraph | _inside((each for each in elements if each.tag == "h2"), len(prose))
+    for element in elements:
+        if element.tag in CONTAINERS and element.end - element.first > 1:
+            is_edge[[element.first, element.end]] = True
+    continues = is_paragraph[1:] & leads_on[:-1] & ~is_edge[1:-1]
+    return None if continues[story.end :].any() else story
 
 
 def _marked_as_content(elements: list[Element], prose: np.ndarray) -> list[Element]:

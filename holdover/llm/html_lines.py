@@ -106,6 +106,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do. The parser would search its end again and again."""
+        if self.rawdata.startswith("<") and self.rawdata != "<":
+            self.rawdata = ""
         super().close()
         self._end_line()
         while self._open is not None:

@@ -26,6 +26,7 @@ LAYOUTS = {
         {FIRST_PART}<div class="ad">{NOTE}</div>{SECOND_PART}</div><div class="comments">{CHATTER * 3}</div>""",
     "bare divs": f"""<div>{NOTE}</div><div>{MENU}</div><div><div>{TITLE}{BODY}</div><div>{MENU}<p>{NOTE}</p></div></div>
         <div><div><b>ann</b><p>{NOTE}</p></div><div><b>bo</b><p>{NOTE}</p></div></div><div>{NOTE}</div>""",
+    "bare sections": f"{MENU}<div><div>{TITLE}{PARAGRAPHS[0]}</div><div>{''.join(PARAGRAPHS[1:])}</div></div>{MENU}",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<td>{NOTE}<tr><td colspan=3>{NOTE}</table>",
     "title apart": f'<div>{MENU}</div><div>{TITLE}<div class="x1">{BODY}</div></div><div>{NOTE}</div>',
     "split article": f"""{MENU}<div>{TITLE}<div class="x1">{FIRST_PART}</div><div class="x2">{NOTE}</div>
@@ -44,6 +45,12 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- {NOTE} -->{LAYOUTS[layout]}").split("\n\n") == BLOCKS
 
 
+def test_a_short_article_is_told_from_longer_comments_that_bear_no_marks():
+    comments = f"<div><b>ann</b>{CHATTER}</div>" * 3
+    page = f"<div>{NOTE}</div><div><div>{TITLE}{PARAGRAPHS[0]}</div><div>{comments}</div></div><div>{NOTE}</div>"
+    assert main_text(page).split("\n\n") == BLOCKS[:2]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> caf&eacute; &amp;amp;\n\t&#x1F600;&nbsp;&lt;b&gt; un<i>bro</i>ken <a href='/'>link</a><br>on </p>"
     assert main_text(page) == "café &amp; \U0001f600 <b> unbroken link on"
@@ -69,6 +76,7 @@ def test_odd_rows(spark):
         "": "",
         f"<nav>{MENU}</nav>": "",
         "no markup": "no markup",
+        "cut off" + "<!--" * 50_000: "cut off",
         f"&#{'0' * 5000}65;&#{'9' * 5000};": "A�",
         "<div>" * 20_000 + "deep": "deep",
         "".join(f"<p>{block}" for block in long): "\n\n".join(long),
