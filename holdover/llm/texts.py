@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from holdover.functions.columns import once
 
 WHITE_SPACE = b" \t\n\v\f\r"
+# Spark's default of 64 MB is held several times over, outside the heap and in the Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Kernel = Callable[..., Mapping[str, Sequence]]
 
@@ -32,12 +34,16 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema`` to every row, without a shuffle. They replace columns of the same name.
 
+    Unless the session sets the size of Arrow batches, this sets it to 4 MB.
+
     Args:
         kernel: Gets an Arrow array of whole texts, null as empty, and one array for each of ``others``.
             It returns the values of each new column. Spark broadcasts a kernel that holds a large model.
         chunk_bytes: The kernel gets about this much text at a time, or one longer text. So its memory
             does not depend on the size of a partition.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
