@@ -12,7 +12,7 @@ from holdover.operators.timers import EXPIRY, IS_CORE
 from holdover.rules import Layout, Rules
 from holdover.sinks.delivery import Sink
 from holdover.sinks.versions import VersionedTable
-from holdover.storage import Folder, cached
+from holdover.storage import Folder, cached, materialised
 from holdover.streaming.ordered import Step
 
 
@@ -44,7 +44,7 @@ class Buffers:
         recalled = rows.limit(0)
         if self._waiting.exists(before):
             rows = rows.unionByName(self._waiting.read(before))
-            recalled = self._lookups.read(before, among=rows)
+            recalled = materialised(self._lookups.read(before, among=rows))
         fired = advance(rows.unionByName(recalled), self._layout, self._rules, until, expire_before)
         if step.is_last:
             self._sink(released(fired, self._layout), step.label)
@@ -53,5 +53,5 @@ class Buffers:
             self._sink(released(fired, self._layout), step.label)
             self._waiting.replace(remaining(fired).where(IS_CORE), step.number, note)
             is_alive = F.col(EXPIRY) >= (until if expire_before is None else expire_before)
-            remembered, keys = remaining(fired).where(~F.col(IS_CORE)), rows.select(self._layout.key).distinct()
-            self._lookups.upsert(remembered, step.number, instead_of=keys, keep=is_alive)
+            remembered = remaining(fired).where(~F.col(IS_CORE))
+            self._lookups.upsert(remembered, step.number, instead_of=recalled, keep=is_alive)
