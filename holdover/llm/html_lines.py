@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Elements by what they mean for the text. Containers hold blocks; both end the line before and after them.
 CONTAINERS = frozenset("html body main article section div td center form header footer nav aside".split())
@@ -32,6 +33,11 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo recommended related replies reply respond responses "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
+# What follows one of these in a name tells what an element has or is about, as in "has-sidebar" or "tag-cookies".
+_QUALIFIERS = frozenset("has with without no tag category".split())
+# A header with one of these words in its name belongs to the article.
+_STORY_WORDS = frozenset("article entry post story".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a very long number, so such references are shortened to an equivalent first.
@@ -68,6 +74,12 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     return reader.lines, reader.blocks
 
 
+def _naming_words(names: str) -> set[str]:
+    """The words of class names and ids that tell what their element is."""
+    spelled = (map(str.lower, _NAME_WORD.findall(name)) for name in names.split())
+    return {word for words in spelled for word in takewhile(lambda word: word not in _QUALIFIERS, words)}
+
+
 class _LineReader(HTMLParser):
     """Forgives broken markup: stray end tags are ignored, and an end tag also closes what is open inside it."""
 
@@ -128,12 +140,15 @@ class _LineReader(HTMLParser):
         self._open_tags[tag] += 1
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = _FURNITURE_TAGS & {tag}
+        marks, words = _FURNITURE_TAGS & {tag}, set()
         if attributes and tag not in ("html", "body", "main"):
-            names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            marks |= _FURNITURE_WORDS.intersection(map(str.lower, names)) | _FURNITURE_ROLES & {attributes.get("role")}
+            # The id of a heading is an anchor that is made of its text.
+            anchor = "" if tag in _HEADINGS else attributes.get("id", "")
+            words = _naming_words(f"{attributes.get('class', '')} {anchor}")
+            marks |= _FURNITURE_WORDS & words | _FURNITURE_ROLES & {attributes.get("role")}
         # The header of an article holds its title.
-        return bool(marks - {"header"} if self._open_tags["article"] else marks)
+        is_in_story = self._open_tags["article"] or words & _STORY_WORDS
+        return bool(marks - {"header"} if is_in_story else marks)
 
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:

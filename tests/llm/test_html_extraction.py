@@ -85,3 +85,23 @@ def test_odd_rows(spark):
     extracted = extract_main_text(rows.coalesce(2))
     assert extracted.collect() == [(html, None, text) for html, text in pages.items()] * 2
     assert extract_main_text(rows.limit(0)).isEmpty()
+
+
+SENTENCES = "The river rose overnight and covered the lower road, so the market moved uphill. " * 3 + "All came."
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "contentWithSidebar", "tag-cookies category-legal", "no-ads"])
+def test_a_name_that_only_mentions_furniture_marks_none(name):
+    page = f'<div class="{name}"><div><p>{SENTENCES}</p></div><div class="sidebar has-icons">Read on.</div></div>'
+    assert main_text(page) == SENTENCES
+
+
+def test_the_anchor_of_a_heading_and_the_head_of_a_table_are_not_furniture():
+    table = '<table><tr class="header"><th>Depth</th></tr><tr><td>2 m</td></tr></table>'
+    page = f'<article><p>{SENTENCES}</p><h2 id="related-work">Related work</h2>{table}</article>'
+    assert main_text(page).split("\n\n") == [SENTENCES, "Related work", "Depth", "2 m"]
+
+
+def test_the_header_of_a_post_stays_and_that_of_the_site_goes():
+    post = f'<div class="post"><header class="entry-header"><h1>Flood</h1></header><p>{SENTENCES}</p></div>'
+    assert main_text(f'<header class="site-header"><h1>Valley News</h1></header>{post}') == f"Flood\n\n{SENTENCES}"
