@@ -56,9 +56,12 @@ def find_near_duplicates(
     ``component_id`` is the least key that links lead to, and that document is the one ``kept``. Links are
     confirmed on the shingles of the whole texts. A null or wordless text is linked with nothing. Keys are
     integers that name one document each: repeated rows get equal results, and a row with a null key takes
-    no part and is kept. An empty table gives an empty result. Other columns are ignored, whatever their names.
+    no part and is kept. If a key does have several texts, each is matched with its own exact copies, but a link
+    to a near copy counts for the key. An empty table gives an empty result. Other columns are ignored, whatever
+    their names.
     """
-    return result_of(docs.sparkSession, lambda: _verdicts(docs, similarity, key, text)).withColumnRenamed("id", key)
+    verdicts = result_of(docs.sparkSession, lambda: _verdicts(docs, similarity, key, text).drop("text_hash"))
+    return verdicts.withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(
@@ -68,24 +71,24 @@ def drop_near_duplicates(
 
     Of rows that repeat both a key and its text, one stays.
     """
-
-    def dropped_or_repeated() -> DataFrame:
-        verdicts = _verdicts(docs, similarity, key, text).groupBy("id", "kept").count().dropna()
-        return verdicts.where(~F.col("kept") | (F.col("count") > 1))
-
-    affected = result_of(docs.sparkSession, dropped_or_repeated)
+    verdicts = result_of(docs.sparkSession, lambda: _verdicts(docs, similarity, key, text))
+    per_key = verdicts.groupBy("id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows")).dropna()
+    affected = materialised(per_key.where("NOT kept OR n_rows > 1"))
     boxed = docs.select(F.col(key).cast("long").alias("id"), F.struct("*").alias("row"))
     kept = _among(boxed, affected, "left_anti")
     if not (repeated := affected.where("kept")).isEmpty():
-        rows = _among(boxed, repeated, "left_semi").withColumn("text", F.col("row")[text])
-        kept = kept.unionByName(rows.dropDuplicates(["id", "text"]).drop("text"))
+        version = ["id", "text_hash"]
+        rows = _among(boxed, repeated, "left_semi").withColumn("text_hash", F.xxhash64(F.col("row")[text]))
+        staying = rows.dropDuplicates(version).join(verdicts.where("kept").select(version).distinct(), version)
+        kept = kept.unionByName(staying.drop("text_hash"))
     return kept.select("row.*")
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     schema = "size long, digest binary, buckets array<long>"
-    signed = materialised(annotate(texts, partial(_signatures, similarity), schema, "text").drop("text"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    signed = materialised(annotate(hashed, partial(_signatures, similarity), schema, "text").drop("text"))
     signed = signed.withColumn("takes_part", (F.col("size") > 0) & F.col("id").isNotNull())
     any_copy = [F.first(name).alias(name) for name in ("size", "buckets")]
     originals = materialised(signed.where("takes_part").groupBy("digest").agg(F.min("id").alias("id"), *any_copy))
@@ -98,6 +101,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
+        "text_hash",
     )
 
 

@@ -112,3 +112,11 @@ def test_large_groups_and_common_passages_cost_few_comparisons(spark, monkeypatc
     texts = [edited(rng, base, 1) for _ in range(1000)] + [f"{passage} {prose(rng, 20)}" for _ in range(1000)]
     assert by_id(find_near_duplicates(documents(spark, texts)), "component_id") == [0] * 1000 + list(range(1000, 2000))
     assert sum(compared) < 10 * len(texts)
+
+
+def test_a_text_of_its_own_stays_although_a_copy_under_the_same_key_goes(spark):
+    texts = ["one two three", "one two three", "four five six", "four five six", None]
+    kept = drop_near_duplicates(documents(spark, texts, doc_id=[1, 2, 2, 2, 2])).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "one two three"), (2, "four five six"), (2, None)]
+    kept = drop_near_duplicates(documents(spark, texts[:3], doc_id=[1, 2, 2])).collect()
+    assert sorted(map(tuple, kept)) == [(1, "one two three"), (2, "four five six")]
