@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from holdover.llm.key_formats import from_base64, is_private_key, is_signed_token
-from holdover.llm.spans import SPANS, Rule, Span, in_order, matched
+from holdover.llm.spans import SPANS, Rule, Span, find_and_redact, in_order, matched
 from holdover.llm.texts import annotate
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -49,16 +49,29 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return annotate(docs, _spans, SPANS, text, chunk_bytes=8 << 20)
 
 
+def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Replace what ``find_secrets`` finds in each whole text by its kind in brackets, such as ``[PRIVATE_KEY]``.
+
+    Every row stays, also a repeated one, and an empty table stays empty. Null, empty and clean texts are
+    unchanged, and so are all other columns, whatever their names.
+    """
+    return find_and_redact(docs, _secrets_of_each, text)
+
+
 def secrets_in(text: str) -> list[Span]:
     """The credentials in one text."""
     return in_order([*matched(RULES, text), *_confirmed(text, _MOST_LAYERS)], KINDS)
 
 
 def _spans(texts: pa.Array) -> dict[str, list]:
+    return {"spans": _secrets_of_each(texts)}
+
+
+def _secrets_of_each(texts: pa.Array) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_CANDIDATE)):
         spans[row] = secrets_in(texts[row].as_py())
-    return {"spans": spans}
+    return spans
 
 
 def _confirmed(text: str, layers: int) -> Iterator[Span]:

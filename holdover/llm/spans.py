@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdover.llm.texts import whole_text
+from holdover.llm.texts import annotate, whole_text
 
 SPANS = "spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 
@@ -73,15 +74,29 @@ def redact(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFra
     return docs.withColumn(text, F.when(has_spans, blanked).otherwise(F.col(text)))
 
 
+def find_and_redact(docs: DataFrame, find: Callable[[pa.Array], list[list[Span]]], text: str = "text") -> DataFrame:
+    """``redact`` the spans that ``find`` gives for each text of a batch. No other column is added or changed.
+
+    Finding and blanking out in separate steps would keep two Python workers for every task.
+    """
+    blanked = f"blanked_{uuid.uuid4().hex}"
+
+    def kernel(texts: pa.Array) -> dict[str, list[str | None]]:
+        return {blanked: [_blanked(own.as_py(), found) if found else None for own, found in zip(texts, find(texts))]}
+
+    annotated = annotate(docs, kernel, f"{blanked} string", text)
+    return annotated.withColumn(text, F.coalesce(blanked, text)).drop(blanked)
+
+
 def _blanked_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([text and _blanked(text, found) for text, found in pairs], pa.string())
+    listed = ([Span(span["kind"], span["start"], span["end"]) for span in own or ()] for own in spans.to_pylist())
+    return pa.array([text and _blanked(text, found) for text, found in zip(texts.to_pylist(), listed)], pa.string())
 
 
-def _blanked(text: str, spans: list[dict]) -> str:
+def _blanked(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if span["start"] >= done:
-            pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.start >= done:
+            pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
+        done = max(done, span.end)
     return "".join([*pieces, text[done:]])

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdover.llm.key_formats import is_private_key
-from holdover.llm.secret_scan import RULES, find_secrets, secrets_in
+from holdover.llm.secret_scan import RULES, find_secrets, redact_secrets, secrets_in
 from holdover.llm.spans import redact, summary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
@@ -134,3 +134,14 @@ def test_odd_rows(spark):
     docs = documents(spark, texts, spans=["clash"] * len(texts), source=[None] * len(texts))
     assert by_id(redact(find_secrets(docs)), "text") == [*ODD_TEXTS, *[long[:-19] + "[ASSIGN]"] * 2]
     assert redact(find_secrets(docs.limit(0))).isEmpty()
+
+
+def test_redacting_in_one_step_equals_finding_and_then_redacting(spark):
+    leak = f'\U0001f600 token = "{"ab" * 16}" and {wrapped(PKCS1)} end'
+    texts = [*ODD_TEXTS, leak, leak, "word " * 500_000 + leak]
+    docs = documents(spark, texts, spans=["clash"] * len(texts), source=[None] * len(texts))
+    redacted = redact_secrets(docs)
+    assert by_id(redacted, "text") == by_id(redact(find_secrets(docs)), "text")
+    assert redacted.columns == docs.columns and set(by_id(redacted, "spans")) == {"clash"}
+    assert redact_secrets(docs)._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert redact_secrets(docs.limit(0)).isEmpty()
