@@ -16,8 +16,7 @@ from holdover.llm.mixing import Mix, Recipe, repeating_weights
 from holdover.llm.near_duplicates import drop_near_duplicates
 from holdover.llm.queries import SOURCE_WEIGHTS, stored_table, text_table
 from holdover.llm.sampling import is_held_out
-from holdover.llm.secret_scan import find_secrets
-from holdover.llm.spans import redact
+from holdover.llm.secret_scan import redact_secrets
 from holdover.storage import scratch_folder, scratch_scope
 
 
@@ -50,9 +49,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _unpacked(found.where(F.col("n_hit") == 0))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by placeholders. Every row stays, also repeated ones; a null text stays null."""
-    return _remeasured(_unpacked(redact(find_secrets(_packed(docs)))))
+    return _remeasured(redact_secrets(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ STAGES = [
     ("language_id", keep_identified_languages),
     ("near_dedup", keep_one_of_near_duplicates),
     ("decontamination", drop_benchmark_leaks),
-    ("secret_scan", redact_secrets),
+    ("secret_scan", blank_out_secrets),
     ("mixing", mix_sources),
 ]
 
