@@ -179,14 +179,22 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def fit(network: Network, symbols: np.ndarray, tags: np.ndarray, steps: int, rng: np.random.Generator) -> None:
-    """Train in place on random batches of windows, with Adam and a learning rate that falls to zero."""
+    """Train in place on random batches of windows, with Adam and a learning rate that falls to zero.
+
+    Gradients are clipped to length 1 (Pascanu, Mikolov and Bengio, 2013), so one steep batch cannot undo the others.
+    """
     batch_size, first_rate, mean_decay, square_decay = 32, 0.03, 0.9, 0.98
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network.weights]
     for step in range(1, steps + 1):
         batch = rng.integers(symbols.shape[1], size=batch_size)
         rate = first_rate * min(1, 2 * (1 - step / steps)) * np.sqrt(1 - square_decay**step) / (1 - mean_decay**step)
-        gradients = network.gradients(symbols[:, batch], tags[:, batch])
+        gradients = _clipped(network.gradients(symbols[:, batch], tags[:, batch]))
         for weights, gradient, (mean, square) in zip(network.weights, gradients, moments):
             mean += (1 - mean_decay) * (gradient - mean)
             square += (1 - square_decay) * (gradient**2 - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-6)
+
+
+def _clipped(gradients: list[np.ndarray]) -> list[np.ndarray]:
+    length = np.sqrt(sum((gradient**2).sum() for gradient in gradients))
+    return [gradient / max(length, 1) for gradient in gradients]
