@@ -7,6 +7,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -164,8 +165,10 @@ def _candidates(tags: np.ndarray, leads: np.ndarray, offset: int, text_length: i
 def _reconciled(candidates: list[_Candidate]) -> list[_Candidate]:
     """Among the spans of all windows, the set without overlaps that has the greatest score.
 
-    A span that a window's edge has cut also competes together with its other part from the next window.
+    A span that a window's edge has cut gives way to one that another window saw whole. Otherwise it also competes
+    together with its other part from the next window.
     """
+    candidates = _without_fragments(candidates)
     by_start = sorted(candidates)
     rejoined = [
         left._replace(end=right.end, score=left.score + right.score)
@@ -185,3 +188,10 @@ def _reconciled(candidates: list[_Candidate]) -> list[_Candidate]:
             chosen.append(by_end[count - 1])
             count = bisect_right(ends, chosen[-1].start)
     return chosen[::-1]
+
+
+def _without_fragments(candidates: list[_Candidate]) -> list[_Candidate]:
+    """All but the cut spans that lie within an uncut one."""
+    whole = sorted(each for each in candidates if not each.is_cut)
+    starts, reaches = [each.start for each in whole], [0, *accumulate((each.end for each in whole), max)]
+    return whole + [each for each in candidates if each.is_cut and reaches[bisect_right(starts, each.start)] < each.end]
