@@ -48,13 +48,17 @@ _OUTLINES = {
     "card": re.compile(r"\d([\s.-]?\d){12,18}"),
     "phone": re.compile(r"[+(]{0,2}\d([\s()./-]{0,3}\d){8,14}"),
 }
+# A value without the punctuation around it. Only a phone number's plus or bracketed area code may precede a digit.
+_BARE_VALUE = re.compile(r"(?:\((?=\+?\d+\)))?\+?\w(?:.*\w)?", re.DOTALL)
+_MORE_DIGITS = re.compile(r"(?<=\d)(?:[./-]?\d)+|")
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:
     """Add ``spans``: the personal data in each whole text, by start. ``spans.redact`` blanks them out.
 
-    All matches of ``RULES`` are kept. A span of the tagger is added if it overlaps none of them, does not
-    begin or end inside a word, and has the outline of its kind.
+    All matches of ``RULES`` are kept. A span of the tagger is added if it overlaps none of them, does not begin or
+    end inside a word, and has the outline of its kind. Punctuation around it is left out first, and a number that
+    was tagged only in part is completed.
 
     Null and empty texts have no spans. A long text is tagged a bounded number of windows at a time. Rows are
     treated one by one, so repeated rows get equal spans and an empty table stays empty. All other columns
@@ -75,7 +79,24 @@ def _combined(text: str, tagged: list[Span]) -> list[Span]:
     is_taken = bytearray(len(text))
     for span in by_rule:
         is_taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    return by_rule + [span for span in tagged if not any(is_taken[span.start : span.end]) and _is_credible(text, span)]
+    added = []
+    for span in tagged:
+        for reading in _readings(text, span):
+            if not any(is_taken[reading.start : reading.end]) and _is_credible(text, reading):
+                is_taken[reading.start : reading.end] = b"\1" * (reading.end - reading.start)
+                added.append(reading)
+    return by_rule + added
+
+
+def _readings(text: str, span: Span) -> list[Span]:
+    """The bare value, and the same with the digits that continue it on either side, up to its own length."""
+    value = span.kind in _OUTLINES and _BARE_VALUE.search(text, span.start, span.end)
+    if not value:
+        return [span]
+    (start, end), reach = value.span(), len(value[0])
+    sides = text[max(start - reach, 0) : start + 1][::-1], text[end - 1 : end + reach]
+    before, after = (len(_MORE_DIGITS.match(side, 1)[0]) for side in sides)
+    return [Span(span.kind, start, end), Span(span.kind, start - before, end + after)]
 
 
 def _is_credible(text: str, span: Span) -> bool:

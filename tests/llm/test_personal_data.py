@@ -18,7 +18,7 @@ from holdover.llm.lstm_crf import Network
 from holdover.llm.personal_data import KINDS, RULES, find_personal_data
 from holdover.llm.personal_data_examples import made_up_examples
 from holdover.llm.span_tagger import train_tagger
-from holdover.llm.spans import SPANS, matched, redact, summary
+from holdover.llm.spans import SPANS, Span, matched, redact, summary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 RNG = random.Random(0)
@@ -131,6 +131,27 @@ def test_rules_and_tagger_together_and_redaction(spark, tagger):
     assert second == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "email:5:31,phone:37:49,card:55:71")
 
 
+def test_a_value_whose_ends_the_tagger_misplaces_is_still_redacted(spark):
+    cases = {
+        "(ann[at]example[dot]com)": (Span("email", 0, 24), "([EMAIL])"),
+        "(555) 010-4477.": (Span("phone", 0, 15), "[PHONE]."),
+        "(555-010-4477)": (Span("phone", 0, 14), "([PHONE])"),
+        "555-010-4477, 12": (Span("phone", 0, 8), "[PHONE], 12"),
+        "12 555.010.4477": (Span("phone", 6, 15), "12 [PHONE]"),
+        "123456789012": (Span("phone", 0, 3), "123456789012"),
+        "...": (Span("card", 0, 3), "..."),
+    }
+
+    class ScriptedTagger:
+        kinds = KINDS
+
+        def tag(self, texts: pa.Array) -> list[list[Span]]:
+            return [[cases[text][0]] for text in texts.to_pylist()]
+
+    redacted = redact(find_personal_data(documents(spark, cases), ScriptedTagger()))
+    assert by_id(redacted, "text") == [expected for _, expected in cases.values()]
+
+
 def test_odd_rows(spark, tagger):
     long = f"{'a' * 300_000} {'1' * 20_000} @ kato ann@example.com"
     texts = [*ODD_TEXTS, long, long]
