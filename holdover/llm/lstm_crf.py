@@ -14,6 +14,8 @@ import numpy as np
 
 PADDING = 0
 _FORBIDDEN = np.float32(-1e4)
+_WINDOWS_IN_CACHE = 512
+_CACHE_LINE = 64
 
 
 @dataclass
@@ -52,26 +54,39 @@ class Network:
         No other path can beat "outside" throughout unless, somewhere, a tag's score and its best
         transitions together outweigh those of "outside". Only such windows need the Viterbi search.
         """
-        scores, transitions = self.scores(symbols), self.allowed_transitions()
+        transitions = self.allowed_transitions()
         gains = transitions - transitions[0, 0]
         best_gain = gains[:, 1:].max(axis=0) + np.maximum(gains[1:, 0], 0)
-        rivals = zip(scores.swapaxes(0, 1)[1:], best_gain)
-        is_contested = reduce(np.logical_or, (rival + gain > scores[:, 0] for rival, gain in rivals))
-        windows = np.flatnonzero((is_contested & (symbols != PADDING)).any(axis=0))
-        leads = scores[:, :, windows] - scores[:, :1, windows]
-        leads[:, 1:] += _FORBIDDEN * (symbols[:, None, windows] == PADDING)
+        contested, parts = [], []
+        for first in range(0, symbols.shape[1], _WINDOWS_IN_CACHE):
+            leads = self.leads(symbols[:, first : first + _WINDOWS_IN_CACHE])
+            found = np.flatnonzero((leads.max(axis=0).T + best_gain > 0).any(axis=1))
+            contested.append(first + found)
+            parts.append(leads.take(found, axis=2))
+        windows, leads = np.concatenate(contested), np.concatenate(parts, axis=2)
+        leads += _FORBIDDEN * (symbols.take(windows, axis=1)[:, None] == PADDING)
+        leads = np.pad(leads, [(0, 0), (1, 0), (0, 0)])
         tags = viterbi(leads, transitions)
         return windows, tags, np.take_along_axis(leads, tags[:, None], axis=1)[:, 0]
 
+    def leads(self, symbols: np.ndarray) -> np.ndarray:
+        """By how much each other tag outscores "outside", at each step of each window.
+
+        Padding clears the state, so the steps after the end of the longest window need only the bias.
+        """
+        leads = np.empty((len(symbols), len(self.bias) - 1, symbols.shape[1]), self.bias.dtype)
+        leads[:] = self.bias[1:] - self.bias[0]
+        is_live = symbols != PADDING
+        length = np.flatnonzero(is_live.any(axis=1)).max(initial=-1) + 1
+        embedded = np.ascontiguousarray(self.embeddings.T).take(symbols[:length], axis=0).mT
+        steps = list(zip(embedded, np.multiply(is_live, 0.5, dtype=leads.dtype), leads))
+        self._add_leads(0, steps, symbols.shape[1])
+        self._add_leads(1, steps[::-1], symbols.shape[1])
+        return leads
+
     def scores(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each step of each window."""
-        scores = np.empty((len(symbols), len(self.bias), symbols.shape[1]), self.bias.dtype)
-        scores[:] = self.bias
-        for from_left, from_right, (*_, state) in zip(scores, scores[::-1], self._run(symbols)):
-            forward, backward = self.output @ state
-            from_left += forward
-            from_right += backward
-        return scores
+        return self._scores_of(np.array([state.copy() for *_, state in self._run(symbols)]))
 
     def allowed_transitions(self) -> np.ndarray:
         """``transitions``, with a span forbidden to continue anything but itself."""
@@ -87,8 +102,7 @@ class Network:
         """
         tape = [[array.copy() for array in step] for step in self._run(symbols)]
         inputs, gates, cells, states = map(np.array, zip(*tape))
-        scores = self.output[0] @ states[:, 0] + self.output[1] @ states[::-1, 1] + self.bias
-        by_score, by_transition = _loss_gradients(scores, self.allowed_transitions(), tags)
+        by_score, by_transition = _loss_gradients(self._scores_of(states), self.allowed_transitions(), tags)
         both_ways = np.stack([by_score, by_score[::-1]], axis=1)
         by_gate = self._run_back(self.output.mT @ both_ways, gates, cells, _both_ways(symbols)[:, :, None] != PADDING)
 
@@ -103,6 +117,36 @@ class Network:
             by_transition,
         ]
 
+    def _scores_of(self, states: np.ndarray) -> np.ndarray:
+        return self.output[0] @ states[:, 0] + self.output[1] @ states[::-1, 1] + self.bias
+
+    def _add_leads(self, direction: int, steps: list[tuple[np.ndarray, ...]], n_windows: int) -> None:
+        """``_run`` in one direction, in place and without what only training needs.
+
+        Gates and state are kept at twice their value. The weights that read the state are halved instead, and
+        one product both halves the cell and clears it at padding.
+        """
+        width, hidden = len(self.embeddings), self.output.shape[2]
+        to_leads = (self.output[direction, 1:] - self.output[direction, 0]) / 2
+        to_gates = self.recurrent[direction].copy()
+        to_gates[:, width + 1 :] /= 2
+        sizes = width + 1 + hidden, 4 * hidden, hidden, len(to_leads)
+        given, gates, cell, share = (_aligned_zeros(size, n_windows, to_gates.dtype) for size in sizes)
+        given[width] = 1
+        symbol, state = given[:width], given[width + 1 :]
+        sigmoids, (admit, retain, show, candidate) = gates[: 3 * hidden], np.split(gates, 4)
+        for embedded, half_if_live, leads in steps:
+            symbol[:] = embedded
+            np.tanh(np.matmul(to_gates, given, out=gates), out=gates)
+            sigmoids += 1
+            candidate *= admit
+            cell *= retain
+            cell += candidate
+            cell *= half_if_live
+            np.tanh(cell, out=state)
+            state *= show
+            leads += np.matmul(to_leads, state, out=share)
+
     def _run(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Each step's input, gates, cell and state, in both directions. Padding clears the state.
 
@@ -143,6 +187,14 @@ class Network:
         return by_gate
 
 
+def _aligned_zeros(n_rows: int, n_columns: int, dtype: np.dtype) -> np.ndarray:
+    """A matrix that begins on a cache line, so that vector instructions need not straddle two."""
+    size = n_rows * n_columns * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + size].view(dtype).reshape(n_rows, n_columns)
+
+
 def _both_ways(symbols: np.ndarray) -> np.ndarray:
     return np.stack([symbols, symbols[::-1]], axis=1)
 

@@ -10,6 +10,7 @@ import re
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from holdover.llm.span_tagger import SpanTagger
@@ -40,6 +41,8 @@ RULES = (
     Rule("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match[0])) <= 15),
 )
 KINDS = tuple(rule.kind for rule in RULES)
+# Whatever a rule accepts contains a match of this, and Arrow can look for one far faster than Python.
+_ANY_CANDIDATE = r"@[A-Za-z0-9-]+\.|([0-9][ ().-]*){4}"
 
 # The least that a tagged span of a kind must look like. Spans of kinds that are not listed are taken on trust.
 _OUTLINES = {
@@ -68,12 +71,13 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text")
 
 
 def _spans(tagger: SpanTagger, texts: pa.Array) -> dict[str, list]:
-    pairs = zip(texts.to_pylist(), tagger.tag(texts))
-    return {"spans": [in_order(_combined(text, tagged), KINDS + tagger.kinds) for text, tagged in pairs]}
+    may_match = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
+    found = map(_combined, texts.to_pylist(), may_match, tagger.tag(texts))
+    return {"spans": [in_order(spans, KINDS + tagger.kinds) for spans in found]}
 
 
-def _combined(text: str, tagged: list[Span]) -> list[Span]:
-    by_rule = matched([rule for rule in RULES if rule.kind != "email" or "@" in text], text)
+def _combined(text: str, may_match: bool, tagged: list[Span]) -> list[Span]:
+    by_rule = matched([rule for rule in RULES if rule.kind != "email" or "@" in text], text) if may_match else []
     if not tagged:
         return by_rule
     is_taken = bytearray(len(text))

@@ -24,7 +24,7 @@ from holdover.llm.texts import annotate, bounds_of, code_points, owners_of, plac
 _OTHER_LETTER, _OTHER_SIGN, _N_SYMBOLS = 1, 2, 128
 _EMBEDDING_WIDTH = 8
 _TRAINING_WINDOW = 64
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 2048
 
 
 class _Candidate(NamedTuple):
@@ -51,9 +51,12 @@ class SpanTagger:
         symbols, bounds = _symbols(texts)
         lengths = np.diff(bounds)
         owners, starts = _window_starts(lengths, self.window, self.overlap)
+        # The short last windows of the texts go together, so that few steps are spent on padding.
+        longest_first = np.argsort(starts - lengths[owners], kind="stable")
         candidates: list[list[_Candidate]] = [[] for _ in lengths]
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-            owner, start = owners[first : first + _WINDOWS_AT_ONCE], starts[first : first + _WINDOWS_AT_ONCE]
+            batch = longest_first[first : first + _WINDOWS_AT_ONCE]
+            owner, start = owners[batch], starts[batch]
             found, tags, leads = self.network.decode(_windows(symbols, bounds, owner, start, self.window))
             for text, offset, path, lead in zip(owner[found], start[found], tags.T, leads.T):
                 candidates[text] += _candidates(path, lead, int(offset), int(lengths[text]))
@@ -102,9 +105,9 @@ def _first_embeddings(rng: np.random.Generator) -> np.ndarray:
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points, bounds = code_points(texts)
-    counts = np.bincount(points)
-    table = np.zeros(len(counts), np.uint8)
-    table[counts > 0] = [_symbol(chr(point)) for point in np.flatnonzero(counts)]
+    present = np.union1d(np.arange(_N_SYMBOLS), points[points >= _N_SYMBOLS])
+    table = np.zeros(present[-1] + 1, np.uint8)
+    table[present] = [_symbol(chr(point)) for point in present]
     return table[points], bounds
 
 

@@ -54,6 +54,21 @@ def test_the_rules_equal_their_plain_patterns(pieces):
     assert [span[:3] for span in matched(RULES, text)] == plainly_matched(text)
 
 
+def test_texts_are_spared_the_rules_only_if_nothing_would_match(spark):
+    class SilentTagger:
+        kinds = ()
+
+        def tag(self, texts: pa.Array) -> list[list[Span]]:
+            return [[] for _ in texts]
+
+    rng = random.Random(1)
+    shortest = ["a@b.c", "1.2.3.4", "+1 (2) 3. 4 - 5 (6) 7. 8 - 9 (0", "0-0 0-0 0-0 0-0 0-0 0-0 0-0"]
+    texts = shortest + ["".join(rng.choices(PIECES, k=rng.randrange(12))) for _ in range(2000)]
+    found = by_id(find_personal_data(documents(spark, texts), SilentTagger()), "spans")
+    assert all(found[: len(shortest)])
+    assert [{span[:3] for span in spans} for spans in found] == [set(plainly_matched(text)) for text in texts]
+
+
 def path_scores(network: Network, symbols: np.ndarray) -> dict[tuple, np.ndarray]:
     scores, moves = network.scores(symbols), network.allowed_transitions()
     paths = itertools.product(range(len(moves)), repeat=len(symbols))
@@ -93,6 +108,23 @@ def test_decoding_finds_the_best_path_also_where_it_skips_the_search():
     assert (decoded.T == np.array(list(paths))[np.argmax(list(paths.values()), axis=0)]).all()
 
 
+@pytest.mark.parametrize("longest", [0, 5, 8])
+def test_tagging_computes_the_scores_that_training_does(longest):
+    rng = np.random.default_rng(2)
+    network = Network.random(rng.normal(0, 3, (3, 9)), hidden=4, n_kinds=2, rng=rng)
+    network.bias[:] = rng.normal(size=network.bias.shape)
+    symbols = rng.integers(1, 9, (8, 50)) * (np.arange(8)[:, None] < rng.integers(longest + 1, size=50))
+    scores = network.scores(symbols)
+    assert network.leads(symbols) == pytest.approx(scores[:, 1:] - scores[:, :1], abs=1e-5)
+
+
+def test_spans_do_not_depend_on_the_other_texts_of_a_large_batch(tagger):
+    texts = [f"{CLEAN[0][:length]} (555) 010-4477 {CLEAN[1][:length]}" for length in range(0, 900, 100)] + CLEAN[:3]
+    alone = [tagger.tag(pa.array([text]))[0] for text in texts]
+    assert any(alone)
+    assert tagger.tag(pa.array(texts * 150)) == alone * 150
+
+
 def test_the_tagger_finds_most_held_out_spans_exactly(spark, tagger):
     examples = made_up_examples(documents(spark, CLEAN), n_examples=300, seed=1).toArrow()
     labels = enumerate(examples["spans"].to_pylist())
