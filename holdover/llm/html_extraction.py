@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -71,20 +72,42 @@ def _main_texts(pages: pa.Array) -> dict[str, list[str]]:
     return {"text": [main_text(html) for html in pages.to_pylist()]}
 
 
-def _furniture(elements: list[Element], prose: np.ndarray) -> Iterator[Element]:
-    """The elements that are marked as furniture, except wrappers of the whole layout, like a page-wide form."""
-    before = bounds_of(prose)
-    wrappers: set[Element] = set()
-    for element in elements:
-        if element.tag in ("main", "h1"):
-            for ancestor in _lineage(element):
-                if ancestor in wrappers:
-                    break
-                wrappers.add(ancestor)
-    for element in elements:
-        is_wrapper = element in wrappers and 2 * (before[element.end] - before[element.first]) > before[-1]
-        if element.is_furniture and not (is_wrapper and element.tag != "header"):
-            yield element
+def _furniture(elements: list[Element], prose: np.ndarray) -> list[Element]:
+    """The elements that are marked as furniture and the headings over them, except wrappers of the whole layout.
+
+    A wrapper, like a page-wide form, has most of the page's text. Long comments can outweigh it, so it is enough
+    to have a paragraph's worth that is most of the text outside other furniture.
+    """
+    candidates = _possible_wrappers(elements)
+    marked = [element for element in elements if element.is_furniture]
+    is_certain = _inside((element for element in marked if element not in candidates), len(prose))
+    all_before, rest_before = bounds_of(prose), bounds_of(prose * ~is_certain)
+
+    def is_wrapper(element: Element) -> bool:
+        held, of_rest = (before[element.end] - before[element.first] for before in (all_before, rest_before))
+        return 2 * held > all_before[-1] or (of_rest >= _PARAGRAPH_CHARS and 2 * of_rest > rest_before[-1])
+
+    furniture = [element for element in marked if not (element in candidates and is_wrapper(element))]
+    return [*furniture, *_headings_over(furniture, elements)]
+
+
+def _possible_wrappers(elements: list[Element]) -> set[Element]:
+    """What holds the title or ``main``; or else a box with an article and its navigation, or a page-wide form."""
+    if holders := _holding(elements, "main", "h1"):
+        return {each for each in holders if each.tag != "header"}
+    page, layouts = elements[0], _holding(elements, "article") & _holding(elements, "nav", "aside")
+    page_wide = {each for each in _holding(elements, "article", "h2") if each.end - each.first == page.end}
+    return {each for each in layouts if each.tag == "div"} | {each for each in page_wide if each.tag == "form"}
+
+
+def _headings_over(furniture: list[Element], elements: list[Element]) -> list[Element]:
+    """The headings of sections that hold nothing else but furniture, like the count above a list of comments."""
+    headings = [each for each in elements if each.tag in ("h2", "h3", "h4") and each.parent.tag == "section"]
+    if not headings:
+        return []
+    before = bounds_of(_inside(furniture, elements[0].end))
+    spans = ((heading, heading.parent.first, heading.parent.end) for heading in headings)
+    return [heading for heading, first, end in spans if 0 < before[end] - before[heading.end] == end - first - 1]
 
 
 def _region(elements: list[Element], prose: np.ndarray, is_dense: np.ndarray) -> list[Element]:
@@ -98,7 +121,7 @@ def _region(elements: list[Element], prose: np.ndarray, is_dense: np.ndarray) ->
 
     holders = [each for each in elements if each.tag in CONTAINERS and weight(each) >= _REGION_SHARE * before[-1]]
     if article := next((each for each in reversed(holders) if each.tag == "article"), None):
-        return [article]
+        return [article, *(each for each in elements if _is_title_of(article, each))]
     core = holders[-1]
     titles = (each for each in reversed(elements) if each.tag == "h1" and each.first < core.end)
     if title := next((each for each in titles if allowed[each.first : each.end].any()), None):
@@ -113,6 +136,12 @@ def _region(elements: list[Element], prose: np.ndarray, is_dense: np.ndarray) ->
     return [*parts, replace(title, end=max(title.end, parts[0].first))] if is_title_near else parts
 
 
+def _is_title_of(article: Element, element: Element) -> bool:
+    """Whether it is a title right before the article, in a container that they share below the page's body."""
+    is_adjacent = element.end == article.first and element.parent is article.parent
+    return element.tag == "h1" and is_adjacent and element.parent.tag not in ("html", "body")
+
+
 def _titled_story(title: Element, elements: list[Element], prose: np.ndarray, core: Element) -> Element | None:
     """The container of the title and its first paragraphs, if the rest of the page is only scattered paragraphs.
 
@@ -141,6 +170,15 @@ def _marked_as_content(elements: list[Element], prose: np.ndarray) -> list[Eleme
     return marked if 10 * prose[_inside(marked, len(prose))].sum() >= prose.sum() else []
 
 
+def _holding(elements: list[Element], *tags: str) -> set[Element]:
+    """The elements with one of these tags, and all that they lie in."""
+    holders: set[Element] = set()
+    for element in elements:
+        if element.tag in tags:
+            holders.update(takewhile(lambda ancestor: ancestor not in holders, _lineage(element)))
+    return holders
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element

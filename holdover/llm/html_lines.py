@@ -55,6 +55,7 @@ class Element:
     end: int = 0
     is_furniture: bool = False
     is_unread: bool = False
+    is_link: bool = False
 
 
 @dataclass
@@ -111,7 +112,7 @@ class _LineReader(HTMLParser):
         if not self._open.is_unread:
             self._pieces.append(data)
             self._follows_break &= data.isspace()
-            if self._open_tags["a"]:
+            if self._open.is_link:
                 self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -131,6 +132,7 @@ class _LineReader(HTMLParser):
         is_furniture = self._is_furniture(tag, attributes)
         is_hidden = "hidden" in attributes or ("style" in attributes and _HIDDEN_STYLE.search(attributes["style"]))
         element.is_unread = bool(self._open.is_unread or tag in _UNREAD or is_hidden)
+        element.is_link = self._leads_away(attributes) if tag == "a" else self._open.is_link
         if tag in _BLOCKS:
             element.is_furniture = is_furniture
             self.blocks.append(element)
@@ -139,7 +141,18 @@ class _LineReader(HTMLParser):
         self._open = element
         self._open_tags[tag] += 1
 
+    def _leads_away(self, attributes: dict[str, str]) -> bool:
+        """False for an anchor that only names a place, or by which a heading or an article's title links to itself."""
+        if "href" not in attributes:
+            return "name" not in attributes and "id" not in attributes
+        if self._open.tag not in _HEADINGS:
+            return True
+        return not (attributes["href"].startswith("#") or (self._open.tag == "h1" and self._open_tags["article"]))
+
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+        # Articles in a section of another article are the standard markup for comments on it.
+        if tag == "article" and self._open.tag == "section" and self._open_tags["article"]:
+            return True
         marks, words = _FURNITURE_TAGS & {tag}, set()
         if attributes and tag not in ("html", "body", "main"):
             # The id of a heading is an anchor that is made of its text.
@@ -147,7 +160,7 @@ class _LineReader(HTMLParser):
             words = _naming_words(f"{attributes.get('class', '')} {anchor}")
             marks |= _FURNITURE_WORDS & words | _FURNITURE_ROLES & {attributes.get("role")}
         # The header of an article holds its title.
-        is_in_story = self._open_tags["article"] or words & _STORY_WORDS
+        is_in_story = self._open_tags["article"] or self._open_tags["main"] or words & _STORY_WORDS
         return bool(marks - {"header"} if is_in_story else marks)
 
     def _close(self, tag: str) -> None:

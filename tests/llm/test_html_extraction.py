@@ -35,6 +35,17 @@ LAYOUTS = {
     "comments as articles": f'<article>{TITLE}{BODY}</article><section id="comments"><article>{CHATTER}</article>',
     "links and forms inside": f"<article>{TITLE}{BODY}{MENU}<form><label>{NOTE}</label></form><p hidden>{NOTE}</p>",
     "unclosed": f"<nav>{MENU}</nav><article>{TITLE}" + "".join(f"<p><b>{block}<br>" for block in BLOCKS[1:]),
+    "wrapper and long comments": f"""<div class="layout sidebar-left"><main>{TITLE}{BODY}</main></div>
+        <section id="comments">{CHATTER * 3}</section>""",
+    "open for comments": f'<article class="comments-open">{TITLE}{BODY}</article><div id="comments">{CHATTER * 3}',
+    "form without h1": f'<form><div class="menu">{MENU}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div></form>',
+    "wrapper without h1": f"""<div class="content-sidebar-wrap"><article><h2>{BLOCKS[0]}</h2>{BODY}</article>
+        <aside>{CHATTER}</aside></div><footer>{NOTE}</footer>""",
+    "comments inside": f"<article>{TITLE}{BODY}<section><h2>2 replies</h2>{f'<article>{CHATTER}</article>' * 2}",
+    "header of main": f"<header>{NOTE}</header><main><header>{TITLE}</header>{BODY}</main>",
+    "title before article": f"<nav>{MENU}</nav><main>{TITLE}<article>{BODY}</article></main>",
+    "linked title": f'<article><h1><a href="/story">{BLOCKS[0]}</a></h1>{BODY}</article>',
+    "named anchor": f'<div>{MENU}</div><div><h1><a name="top">{BLOCKS[0]}</a></h1>{BODY}</div>',
     "double breaks": f"<div>{MENU}</div><div>{'<br> <br/>'.join(BLOCKS)}</div>",
 }
 
@@ -51,6 +62,12 @@ def test_a_short_article_is_told_from_longer_comments_that_bear_no_marks():
     assert main_text(page).split("\n\n") == BLOCKS[:2]
 
 
+def test_a_page_without_an_article_stays_empty_although_its_furniture_has_titles():
+    comments = f'<section id="comments"><h2>Replies</h2><article>{CHATTER}</article></section>'
+    assert main_text(f'<div class="masthead"><h1>Site</h1></div><nav>{MENU}</nav>{comments}') == ""
+    assert main_text(f"<nav>{MENU}</nav>{comments}<form><h2>Write to us</h2><p>{NOTE}</p></form>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> caf&eacute; &amp;amp;\n\t&#x1F600;&nbsp;&lt;b&gt; un<i>bro</i>ken <a href='/'>link</a><br>on </p>"
     assert main_text(page) == "café &amp; \U0001f600 <b> unbroken link on"
