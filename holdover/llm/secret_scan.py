@@ -28,8 +28,9 @@ RULES = (
 KINDS = (*(rule.kind for rule in RULES), "private_key", "signed_token")
 
 _TOKEN = re.compile(r"(?<![\w-])e[\w-]{15,}+\.[\w-]++\.[\w-]{40,}+", re.ASCII)
-# Encoded text may be wrapped into lines, by white space or by escapes as in a JSON string.
-_WRAP = re.compile(r"(?:\s|\\[rn])++", re.ASCII)
+# What may part the lines of encoded text: the seam of two string literals, the margin of a comment or of quoted
+# mail, white space, and escapes as in a JSON string.
+_WRAP = re.compile(r"""(?:["']\s*+[+,]?\s*+["']|\n[ \t#>*]*+|\s|\\[rn])++""", re.ASCII)
 _FIRST_LINE = re.compile(r"(?<!\\)[\w+/-]{40,}+=?=?", re.ASCII)
 _NEXT_LINE = re.compile(rf"{_WRAP.pattern}([\w+/-]++=?=?)", re.ASCII)
 _HEXADECIMAL = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2})++)")

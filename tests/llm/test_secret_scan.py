@@ -81,6 +81,12 @@ def test_a_private_key_is_confirmed_in_every_encoding(name):
         assert confirmed(f"é key={encoded} and so on") == [("private_key", encoded)]
 
 
+@pytest.mark.parametrize("line_break", ['\\n" +\n    "', '"\n  + "', "',\n  '", '\\n"\n"', "\n# ", "\r\n> > ", "\n * "])
+def test_a_key_is_confirmed_across_string_literals_comments_and_quoted_mail(line_break):
+    encoded, harmless = wrapped(PKCS1, line_break), wrapped(HARMLESS["public key"], line_break)
+    assert confirmed(f'private = "{encoded}"; public = "{harmless}";') == [("private_key", encoded)]
+
+
 @pytest.mark.parametrize("name", HARMLESS)
 def test_other_encoded_data_is_not_reported(name):
     assert not confirmed(f"{wrapped(HARMLESS[name])}, {HARMLESS[name].hex().upper()}")
