@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdover.functions.times import is_before, micros_of
+from holdover.functions.times import is_before, micros_between, micros_of, period_number
 from holdover.operators.events import usable_events
 from holdover.operators.joins import attach
 from holdover.operators.replay import replay
-from holdover.rules import WHOLE_CORES, Rules
+from holdover.rules import CORE, KIND, LOOKUP, WHOLE_CORES, Clock, Layout, Rules
 from holdover.sinks.tables import AppendTable
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import CORES, LOOKUPS, require_schema
@@ -19,6 +20,10 @@ from holdover.storage import materialised, scratch_scope
 
 ENRICHED_KEYS = ("id", "message_id")
 
+# A replayed core carries its stored outcome, if it has one, and whether it is there only to keep the timers right.
+_REPLAYED = replace(WHOLE_CORES, carry=(*WHOLE_CORES.carry, "_before", "_is_landmark"))
+_OUTCOME = "struct<flushed_at: timestamp, current_serial: bigint>"
+
 
 def restate(
     cores: DataFrame,
@@ -30,36 +35,89 @@ def restate(
 ) -> bool:
     """Apply the rows that were published before ``period_end`` and since the last run. Redeliveries count once.
 
-    Only the ids with such rows are replayed, from their whole history. The table records the end of the period in
-    the same commit as its rows, so a run that is repeated changes nothing, and returns False.
+    Only the ids with such rows are replayed, with all of their history that bears on the result. Earlier cores are
+    taken from ``enriched``. The table records the end of the period in the same commit as its rows, so a run that is
+    repeated changes nothing, and returns False.
 
     Args:
         enriched: A table with the ``ENRICHED_KEYS``. It gets every core with ``flushed_at`` and ``current_serial``.
         change_log: Gets the cores that are ``inserted`` or ``restated``, with that ``change`` and ``period_end``.
     """
-    applied_until = enriched.note().get("applied_until")
-    if applied_until and datetime.fromisoformat(applied_until) >= period_end:
+    note = enriched.note()
+    period_start = datetime.fromisoformat(note["applied_until"]) if "applied_until" in note else None
+    if period_start and period_start >= period_end:
         return False
     events = usable_events(require_schema(cores, CORES, "cores"), require_schema(lookups, LOOKUPS, "lookups"))
-    history = events.where(is_before("publish_time", period_end))
-    outcome = F.struct("flushed_at", "current_serial")
+    unstored = {"_before": F.lit(None).cast(_OUTCOME), "_is_landmark": F.lit(False)}
+    rows = events.where(is_before("publish_time", period_end)).withColumns(unstored)
+    # The payload time of a lookup is needed only as an instant.
+    rows = rows.withColumn("payload_time", F.when(F.col(KIND) == CORE, F.col("payload_time")))
+    same_rules = period_start is None or note.get("rules") == repr(rules)
     with scratch_scope():
-        if applied_until:
-            arrived = history.where(~is_before("publish_time", datetime.fromisoformat(applied_until)))
-            touched = materialised(arrived.select("id").distinct())
-            history = attach(history, touched, "id")
-        results = replay(materialised(history.distinct()), WHOLE_CORES, rules)
-        results = results.withColumnRenamed("serial_number", "current_serial").drop("matched")
-        stored = enriched.read(among=touched) if applied_until else results.limit(0)
-
-        compared = results.join(stored.select(*ENRICHED_KEYS, outcome.alias("before")), list(ENRICHED_KEYS), "left")
-        changes = compared.where(~outcome.eqNullSafe(F.col("before"))).select(
-            *results.columns,
-            F.when(F.isnull("before"), "inserted").otherwise("restated").alias("change"),
+        if period_start:
+            rows = _arrivals_in_context(rows, period_start, enriched, rules, same_rules)
+        results = replay(rows, _REPLAYED, rules, distinct=True).withColumnRenamed("serial_number", "current_serial")
+        columns = results.drop("matched", *unstored).columns
+        changes = results.where(~F.col("_is_landmark") & ~_outcome().eqNullSafe(F.col("_before"))).select(
+            *columns,
+            F.when(F.isnull("_before"), "inserted").otherwise("restated").alias("change"),
             F.timestamp_micros(F.lit(micros_of(period_end))).alias("period_end"),
         )
         # The label follows the start of the period, so a run that broke off is replaced even by a longer one.
-        since = micros_of(datetime.fromisoformat(applied_until)) if applied_until else "start"
-        logged = change_log.append(changes, f"since-{since}")
-        enriched.upsert(logged.select(*results.columns), note={"applied_until": period_end.isoformat()})
+        logged = change_log.append(changes, f"since-{micros_of(period_start) if period_start else 'start'}")
+        # A first run has not looked at the table, so it cannot tell which keys are new to it.
+        is_new = (F.col("change") == "inserted") & F.lit(period_start is not None)
+        enriched.upsert(
+            logged.where(~is_new).select(*columns),
+            new=logged.where(is_new).select(*columns),
+            note={"applied_until": period_end.isoformat(), "rules": repr(rules) if same_rules else None},
+        )
     return True
+
+
+def _outcome() -> Column:
+    return F.struct("flushed_at", "current_serial")
+
+
+def _arrivals_in_context(
+    rows: DataFrame, period_start: datetime, enriched: VersionedTable, rules: Rules, same_rules: bool
+) -> DataFrame:
+    """The rows published from ``period_start`` on, their ids' earlier lookups, and the stored cores that matter.
+
+    In event order, no row changes a core that left before its event time, so ``_landmarks`` stand for those cores.
+    Under other clocks, or unless all runs had the ``same_rules``, all stored cores of the ids are replayed.
+    """
+    is_earlier = is_before("publish_time", period_start)
+    arrived = rows.where(~is_earlier)
+    touched = materialised(arrived.groupBy("id").agg(F.min("event_time").alias("_since")))
+    stored = enriched.read_buckets(touched)
+    lookups = rows.where(is_earlier & (F.col(KIND) == LOOKUP)).select(*sorted(Layout().columns(rules)))
+    context, reached, is_open = attach(lookups, touched.select("id"), "id"), touched, F.lit(True)
+    if same_rules and rules.order is rules.buffer_from is Clock.EVENT:
+        landmarks = materialised(_landmarks(stored, rules).join(touched, "id"))
+        # A buffer of no length is flushed at the whole second before its core.
+        is_open = F.greatest("flushed_at", "event_time") >= F.col("_since")
+        reached = materialised(landmarks.where(is_open).select("id", "_since").distinct())
+        marks = landmarks.select(F.lit(CORE).alias(KIND), "id", F.explode("_times").alias("event_time"))
+        context = context.unionByName(marks.withColumn("_is_landmark", F.lit(True)), allowMissingColumns=True)
+    reopened = attach(stored, reached, "id").where(is_open)
+    reopened = reopened.withColumns({KIND: F.lit(CORE), "_before": _outcome(), "_is_landmark": F.lit(False)})
+    context = context.unionByName(reopened.select(KIND, "id", *_REPLAYED.carry), allowMissingColumns=True)
+    return arrived.unionByName(materialised(context), allowMissingColumns=True)
+
+
+def _landmarks(stored: DataFrame, rules: Rules) -> DataFrame:
+    """Per id and stretch of time: the last ``event_time`` and ``flushed_at``, and the ``_times`` of up to three cores.
+
+    Replayed in place of all the stretch's cores, those leave the same timers. A stretch is too short for an expiry,
+    so its first and last core show every silence, and the core that opened its last buffer gives that its deadline.
+    """
+    # A first lookup can double a core's wait.
+    stretch = period_number("flushed_at", max(rules.retention_micros - 2 * rules.buffer_micros, 1))
+    wait = micros_between("event_time", "flushed_at")
+    last_opener = F.max(F.struct("flushed_at", wait, "event_time"))["event_time"]
+    return stored.groupBy("id", stretch.alias("_stretch")).agg(
+        F.max("event_time").alias("event_time"),
+        F.max("flushed_at").alias("flushed_at"),
+        F.array_distinct(F.array(F.min("event_time"), last_opener, F.max("event_time"))).alias("_times"),
+    )

@@ -35,14 +35,19 @@ from holdover.rules import KIND, LOOKUP, Clock, Layout, Rules
 from holdover.storage import materialised
 
 
-def replay(events: DataFrame, layout: Layout = Layout(), rules: Rules = Rules()) -> DataFrame:
+def replay(
+    events: DataFrame, layout: Layout = Layout(), rules: Rules = Rules(), *, distinct: bool = False
+) -> DataFrame:
     """Enrich the cores of a finite union of cores and lookups. The end of the input fires all timers.
 
+    Args:
+        distinct: Rows that are identical in the columns of ``layout`` count once. This costs no further shuffle.
+
     Returns:
         One row per core: the key, the carried columns, the taken columns (null without a lookup),
         ``matched``, and ``flushed_at``, the time of the timer that released it.
     """
-    return released(advance(timeline(events, layout, rules), layout, rules), layout)
+    return released(advance(timeline(events, layout, rules), layout, rules, distinct=distinct), layout)
 
 
 def replay_lengths(events: DataFrame, layout: Layout, rules: Rules, lengths: Sequence[int]) -> DataFrame:
@@ -89,7 +94,13 @@ def timeline(
 
 
 def advance(
-    rows: DataFrame, layout: Layout, rules: Rules, until: int = END_OF_INPUT, expire_before: int | None = None
+    rows: DataFrame,
+    layout: Layout,
+    rules: Rules,
+    until: int = END_OF_INPUT,
+    expire_before: int | None = None,
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Apply timeline rows, which must all lie before ``until``, and fire the timers before ``until``.
 
@@ -98,8 +109,10 @@ def advance(
 
     Args:
         expire_before: How far the expiries' own clock has come, if they have one.
+        distinct: Count identical rows once.
     """
-    return _fire(rows, TimerTask(layout.key, layout.sequence, layout.take, until, expire_before=expire_before), rules)
+    task = TimerTask(layout.key, layout.sequence, layout.take, until, expire_before=expire_before, distinct=distinct)
+    return _fire(rows, task, rules)
 
 
 def released(fired: DataFrame, layout: Layout, *also: Column) -> DataFrame:
@@ -128,7 +141,7 @@ def _grain(rules: Rules) -> int:
 
 
 def _fire(rows: DataFrame, task: TimerTask, rules: Rules) -> DataFrame:
-    sliced = slice_hot_keys(rows, [task.key], task.order)
+    sliced = slice_hot_keys(rows, [task.key], task.order, distinct=task.distinct)
 
     def fire_groups(numbered: DataFrame) -> DataFrame:
         # Spark sorts by a single number much faster than by several columns. The task does the rest.

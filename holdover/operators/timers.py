@@ -117,6 +117,7 @@ class TimerTask:
         until: The timers before this time fire.
         lengths: Buffer lengths to try, in seconds. Each is added to the rows' deadlines in a run of its own.
         expire_before: Takes the place of ``until`` for the expiries, if they have their own clock.
+        distinct: Identical rows count once.
     """
 
     key: str
@@ -125,6 +126,7 @@ class TimerTask:
     until: int = END_OF_INPUT
     lengths: Sequence[int] = ()
     expire_before: int | None = None
+    distinct: bool = False
 
     @property
     def order(self) -> list[str]:
@@ -137,7 +139,8 @@ class TimerTask:
     def fire_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``fire`` over a partition, a few groups at a time."""
         for groups in _whole_groups(batches):
-            for rows in self.runs(groups.drop_columns(GROUP)):
+            groups = groups.drop_columns(GROUP)
+            for rows in self.runs(_without_copies(groups) if self.distinct else groups):
                 yield from self.fire(rows).to_batches(_OUTPUT_BATCH_ROWS)
 
     def runs(self, rows: pa.Table) -> Iterator[pa.Table]:
@@ -213,6 +216,12 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def _without_copies(rows: pa.Table) -> pa.Table:
+    fields = rows.flatten()
+    numbered = fields.append_column("_at", pa.array(np.arange(rows.num_rows)))
+    return rows.take(numbered.group_by(fields.column_names, use_threads=False).aggregate([("_at", "min")])["_at_min"])
+
+
 def _next_true(flags: np.ndarray) -> np.ndarray:
     marks = np.append(np.where(flags, np.arange(len(flags)), len(flags)), len(flags))
     return np.minimum.accumulate(marks[::-1])[::-1]

@@ -17,6 +17,8 @@ from holdover.storage import Folder, materialised, scratch_scope
 BUCKET = "bucket"
 MAX_BUCKETS = 16_384
 _BUCKET_BYTES = 32 << 20
+# Smaller files are merged when their buckets are rewritten. Larger ones are copied without a shuffle.
+_SMALL_FILE_BYTES = 2 << 20
 _LISTING = ".json"
 
 
@@ -62,12 +64,17 @@ class VersionedTable:
         Args:
             among: Only the rows whose first key occurs here are returned, and only their buckets are read.
         """
-        listing = self._listing(version)
         if among is None:
+            listing = self._listing(version)
             return self._scan(listing, list(listing.folders))
-        rows = self._scan(listing, self._touched(among, listing))
+        rows = self.read_buckets(among, version)
         return rows.join(among.select(self.keys[0]).distinct(), self.keys[0], "left_semi").select(*rows.columns)
 
+    def read_buckets(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """All rows of the buckets that the first key of ``keys`` falls in."""
+        listing = self._listing(version)
+        return self._scan(listing, self._touched(keys, listing))
+
     def replace(self, rows: DataFrame, version: int | None = None, note: Mapping | None = None) -> None:
         """Make ``rows`` the content. They may be computed from the table itself."""
         self._write(rows, _Listing(rows.schema.jsonValue(), self._first_buckets, note=dict(note or {})), version)
@@ -77,6 +84,7 @@ class VersionedTable:
         rows: DataFrame,
         version: int | None = None,
         *,
+        new: DataFrame | None = None,
         instead_of: DataFrame | None = None,
         keep: Column | None = None,
         note: Mapping | None = None,
@@ -85,13 +93,14 @@ class VersionedTable:
 
         Args:
             version: The number of the update. Repeating a number repeats that update.
+            new: Further stored rows, whose keys are known not to be in the table and so are not looked for.
             instead_of: Further keys whose rows are deleted.
             keep: Rows that do not meet this condition are left out of the buckets that are rewritten.
         """
         before = None if version is None else version - 1
         keep = F.lit(True) if keep is None else keep
         if not self.exists(before):
-            self.replace(rows.where(keep), version, note)
+            self.replace((rows if new is None else rows.unionByName(new)).where(keep), version, note)
             return
         listing = self._listing(before)
         with scratch_scope():
@@ -99,11 +108,17 @@ class VersionedTable:
             changed = rows.select(*self.keys)
             if instead_of is not None:
                 changed = changed.union(instead_of.select(*self.keys))
-            touched = self._touched(changed, listing)
-            others = self._scan(listing, touched).join(changed, self.keys, "left_anti")
+            rows = rows if new is None else rows.unionByName(new)
+            touched = self._touched(changed if new is None else changed.union(new.select(*self.keys)), listing)
+            stored = self._scan(listing, touched)
+            others = stored.join(changed, self.keys, "left_anti")
             untouched = {bucket: listing.folders[bucket] for bucket in listing.folders.keys() - set(touched)}
             updated = _Listing(listing.schema, listing.n_buckets, untouched, dict(note or {}))
-            self._write(others.unionByName(rows).where(keep), updated, version)
+            if self._bytes(listing, touched) > len(stored.inputFiles()) * _SMALL_FILE_BYTES:
+                # The union gives the key the table's type, on which its bucket depends.
+                self._write(stored.limit(0).unionByName(rows).where(keep), updated, version, placed=others.where(keep))
+            else:
+                self._write(others.unionByName(rows).where(keep), updated, version)
 
     def outdated(self) -> list[str]:
         """The paths that the last two versions do not need."""
@@ -120,28 +135,34 @@ class VersionedTable:
         paths = [self._folder / listing.folders[bucket] for bucket in buckets if bucket in listing.folders]
         return self.spark.read.schema(StructType.fromJson(listing.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, listing: _Listing, version: int | None) -> None:
+    def _bytes(self, listing: _Listing, buckets: Sequence[str]) -> int:
+        return sum(self._folder.stored_bytes(listing.folders[bucket]) for bucket in listing.folders.keys() & buckets)
+
+    def _write(self, rows: DataFrame, listing: _Listing, version: int | None, placed: DataFrame | None = None) -> None:
         version = self._next_version() if version is None else version
-        bucket_bytes = self._write_buckets(rows, listing)
+        bucket_bytes = self._write_buckets(rows, listing, placed)
         if self.keys and bucket_bytes > 2 * _BUCKET_BYTES and listing.n_buckets < MAX_BUCKETS:
             everything = self._scan(listing, list(listing.folders))
             listing.n_buckets = min(listing.n_buckets * math.ceil(bucket_bytes / _BUCKET_BYTES), MAX_BUCKETS)
             listing.folders = {}
-            self._write_buckets(everything, listing)
+            # Each bucket falls into a few of the new ones, so its files are split where they are read.
+            self._write_buckets(everything.limit(0), listing, everything)
 
         last = (self._listings(version) or [""])[-1].removesuffix(_LISTING).split("-")
         attempt = int(last[1]) + 1 if last[0] == f"{version:012d}" else 0
         self._folder.create_text(f"{version:012d}-{attempt:04d}{_LISTING}", json.dumps(asdict(listing)))
         self._folder.remove_created(keep=self._needed(version))
 
-    def _write_buckets(self, rows: DataFrame, listing: _Listing) -> float:
+    def _write_buckets(self, rows: DataFrame, listing: _Listing, placed: DataFrame | None) -> float:
         """Enter the new buckets in ``listing``, and return their mean size in bytes."""
         name = f"rows-{uuid.uuid4().hex}"
         if not self.keys:
             self._folder.create_table(name, rows)
             listing.folders["0"] = name
             return 0
-        self._folder.create_partitions(name, rows.withColumn(BUCKET, self._bucket(listing.n_buckets)), BUCKET)
+        bucket = self._bucket(listing.n_buckets)
+        placed = None if placed is None else placed.withColumn(BUCKET, bucket)
+        self._folder.create_partitions(name, rows.withColumn(BUCKET, bucket), BUCKET, placed)
         written = Folder(self.spark, self._folder / name)
         parts = written.names()
         listing.folders |= {part.removeprefix(f"{BUCKET}="): f"{name}/{part}" for part in parts}

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from holdover.session import temporary_settings
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For the tables that only this library reads.
+_CODEC = "zstd"
 _scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -35,8 +37,8 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._at(""))
 
-    def stored_bytes(self) -> int:
-        return self._files.getContentSummary(self._at("")).getLength()
+    def stored_bytes(self, name: str = "") -> int:
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def parquet_rows(self) -> int:
         """The number of rows, if this is a Parquet file. Only its footer is read."""
@@ -82,11 +84,17 @@ class Folder:
 
     def create_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a new table in this folder, and return them as stored."""
-        return self._write(name, rows, "errorifexists")
+        return self._write(name, rows, "errorifexists", compression=_CODEC)
 
-    def create_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Store ``rows`` as a new table with a subfolder for each value of ``column``. A small one gets one file."""
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(self / name)
+    def create_partitions(self, name: str, rows: DataFrame, column: str, placed: DataFrame | None = None) -> None:
+        """Store ``rows`` as a new table with a subfolder for each value of ``column``. A small one gets one file.
+
+        Args:
+            placed: Further rows, from files that are divided by ``column`` already. They are not shuffled.
+        """
+        rows = rows.hint("rebalance", column)
+        rows = rows if placed is None else placed.unionByName(rows)
+        rows.write.partitionBy(column).parquet(self / name)
         self._created.add(name)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -108,8 +116,9 @@ class Folder:
             self._files.cancelDeleteOnExit(self._at(name))
             self._created.remove(name)
 
-    def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
-        rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self / name)
+    def _write(self, name: str, rows: DataFrame, mode: str, **options: str) -> DataFrame:
+        writer = rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.options(**options).parquet(self / name)
         self._created.add(name)
         return self.spark.read.schema(rows.schema).parquet(self / name)
 
