@@ -88,10 +88,12 @@ class Ordered:
         self._keys, self._order, self._rows, self._hot = list(keys), list(order), sliced.rows, sliced.hot
         # Spark does not reuse a partitioning that includes a constant, as the slice is without hot keys.
         self._group = self._keys if keys and self._hot is None else [*keys, SLICE]
+        if distinct or keys and sliced.n_rows:
+            self._rows = sliced.shuffled(self._rows, self._group)
         if distinct:
             # No slice is large, so no group of copies is, and the shuffle for the windows serves both.
-            self._rows = self._rows.repartition(*self._group).distinct()
-            self._hot = None if self._hot is None else self._hot.distinct()
+            self._rows = self._rows.distinct()
+            self._hot = None if self._hot is None else sliced.shuffled(self._hot, self._group).distinct()
         if keys and self._hot is not None:
             self._hot = materialised(self._hot)
 

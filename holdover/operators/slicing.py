@@ -2,7 +2,8 @@
 
 A sample finds the keys with several times ``spark.holdover.sliceRows`` rows, and cut points that
 spread their rows evenly. It only steers the distribution of work: any choice of keys and cuts gives
-the same results.
+the same results. The same sample tells how many rows there are, so that shuffles get one partition for
+every ``spark.holdover.taskRows`` of them and a task's memory does not grow with the input.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from holdover.storage import Folder, cached, materialised
 
 SLICE_ROWS_SETTING = "spark.holdover.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.holdover.taskRows"
+DEFAULT_TASK_ROWS = 200_000
 
 SLICE = "_slice"
 # The slice number of keys that are not cut. It sorts after all others.
@@ -50,21 +53,32 @@ class Sliced:
         rows: All rows.
         hot: Only those of the keys that were cut, or None if there are no such keys.
         slices: The slices of those keys have numbers below this.
+        n_rows: About how many rows there are, or 0 if they were too few to be sampled.
     """
 
     rows: DataFrame
     hot: DataFrame | None = None
     slices: int = 0
+    n_rows: int = 0
 
     def placed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Shuffle rows by key and slice.
+        """Shuffle rows by key and slice."""
+        return self.shuffled(rows, [*keys, SLICE])
 
-        With hot keys the number of partitions is fixed. Adaptive execution goes by compressed size, and
-        would merge the slices of a large group of copies again.
+    def shuffled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Shuffle rows into partitions of a bounded size.
+
+        With hot keys or many rows the number of partitions is fixed. Adaptive execution goes by compressed size,
+        which says little about memory, and would merge the slices of a large group of copies again.
         """
-        if self.hot is None:
-            return rows.repartition(*keys, SLICE)
-        return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, SLICE)
+        spark = rows.sparkSession
+        needed = math.ceil(self.n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.hot is not None:
+            return rows.repartition(max(needed, configured), *columns)
+        if needed > min(configured, spark.sparkContext.defaultParallelism):
+            return rows.repartition(needed, *columns)
+        return rows.repartition(*columns)
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Sliced:
@@ -79,17 +93,17 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     if keys and not _worth_sampling(rows):
         return uncut
     place = [*keys, *order]
-    is_hot, cuts = _sample_cuts(rows, keys, place)
+    is_hot, cuts, n_rows = _sample_cuts(rows, keys, place)
     if any(cut == following for cut, following in pairwise(cuts)):
         # Rows that tie on the whole order fill more than a slice. A stored number tells them apart.
         unnumbered = rows.distinct() if distinct else rows
         rows = materialised(unnumbered.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
         place.append(_ROW_NUMBER)
-        is_hot, cuts = _sample_cuts(rows, keys, place)
+        is_hot, cuts, _ = _sample_cuts(rows, keys, place)
     if not cuts:
-        return uncut
+        return Sliced(rows.drop(_ROW_NUMBER).withColumn(SLICE, F.lit(WHOLE)), n_rows=n_rows)
     sliced = _numbered(rows, is_hot, F.struct(*place), cuts).drop(_ROW_NUMBER)
-    return Sliced(sliced, sliced.where(is_hot), len(cuts) + 1)
+    return Sliced(sliced, sliced.where(is_hot), len(cuts) + 1, n_rows)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -117,19 +131,21 @@ def reusable(rows: DataFrame) -> DataFrame:
     return materialised(rows) if _worth_sampling(rows) else rows
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Sequence[str]) -> tuple[Column, list[dict]]:
-    """A test for the hot keys, and evenly spaced values of the ``place`` columns among their rows."""
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Sequence[str]) -> tuple[Column, list[dict], int]:
+    """A test for the hot keys, evenly spaced values of ``place`` among their rows, and about how many rows all have."""
     slice_rows = _slice_rows(rows)
     if not keys:
         slice_rows = min(slice_rows, rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1)
     per_slice = min(slice_rows, _SAMPLED_PER_SLICE)
     with cached(rows.select(*place).sample(per_slice / slice_rows, seed=0)) as sample:
-        is_hot, sampled = _hot_keys(sample, keys, _LEAST_SLICES * per_slice) if keys else (F.lit(True), sample.count())
+        size = sample.count()
+        n_rows = size * slice_rows // per_slice
+        is_hot, sampled = _hot_keys(sample, keys, _LEAST_SLICES * per_slice) if keys else (F.lit(True), size)
         if not sampled:
-            return is_hot, []
+            return is_hot, [], n_rows
         thinned = sample.where(is_hot).sample(1 / math.ceil(sampled / per_slice / MAX_CUTS), seed=1)
         cuts = F.filter(F.sort_array(F.collect_list(F.struct(*place))), lambda _, at: at % per_slice == per_slice - 1)
-        return is_hot, json.loads(thinned.select(F.to_json(cuts, EXACT_JSON_TIMES)).first()[0])
+        return is_hot, json.loads(thinned.select(F.to_json(cuts, EXACT_JSON_TIMES)).first()[0]), n_rows
 
 
 def _hot_keys(sample: DataFrame, keys: Sequence[str], limit: int) -> tuple[Column, int]:
