@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -9,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdover.functions.times import EARLIEST
-from holdover.operators.ordered import so_far
-from holdover.storage import materialised
+from holdover.operators.slicing import SLICE, slice_instants
 
 
 def with_frontiers(
@@ -18,28 +18,28 @@ def with_frontiers(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add, for each of ``times``, its greatest value among the rows that are strictly earlier in ``order``.
 
-    The rows are cut into ranges, and one summary of each range carries the frontiers to the next. The rows of one
-    instant are followed by one row that tells their times, so any number of them can be spread over ranges.
+    The rows are cut into slices, and one summary of each slice carries the frontiers to the next. The summaries are
+    taken where the rows are stored, so the rows are shuffled once. Those of one instant do not depend on each other,
+    so any number of them can be spread over tasks.
 
     Args:
         rows: Stored rows, which are read more than once.
+        order: An integer column without nulls.
         start: The frontiers before all rows. Without one, a frontier begins at ``EARLIEST``.
 
     Returns:
         The rows, and the frontiers after all of them.
     """
-    asking = rows.withColumns({"_tells": F.lit(False), "_copy": F.monotonically_increasing_id()})
-    telling = rows.groupBy(order).agg(F.lit(True).alias("_tells"), *[F.max(times[name]).alias(name) for name in times])
-    ranges = asking.unionByName(telling, allowMissingColumns=True).repartitionByRange(order, "_tells", "_copy")
-    ranges = materialised(ranges.drop("_copy").withColumn("_range", F.spark_partition_id()))
-    highest = [F.coalesce(F.max(name), F.lit(EARLIEST)).alias(name) for name in times]
-    summaries = {row["_range"]: row for row in ranges.groupBy("_range").agg(*highest).collect()}
-
-    in_range = so_far(Window.partitionBy("_range").orderBy(order, "_tells"))
+    sliced, part = slice_instants(rows, order)
+    highest = [F.coalesce(F.max(time), F.lit(EARLIEST)).alias(name) for name, time in times.items()]
+    summaries = {row[SLICE]: row for row in sliced.rows.groupBy(SLICE).agg(*highest).collect()}
+
+    earlier = Window.partitionBy(SLICE, "_part").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     frontiers, end = {}, {}
-    for name in times:
-        own = [summaries[at][name] if at in summaries else EARLIEST for at in range(max(summaries, default=0) + 1)]
+    for name, time in times.items():
+        own = [summaries[at][name] if at in summaries else EARLIEST for at in range(sliced.slices)]
         *inherited, end[name] = accumulate(own, max, initial=start.get(name, EARLIEST))
-        inherited_by_range = F.expr(f"array({', '.join(map(str, inherited))})[_range]")
-        frontiers[name] = F.greatest(F.max(name).over(in_range), inherited_by_range)
-    return ranges.withColumns(frontiers).where("NOT _tells").select(*rows.columns, *times), end
+        inherited_by_slice = F.get(F.from_json(F.lit(json.dumps(inherited)), "array<bigint>"), SLICE)
+        frontiers[name] = F.greatest(F.max(time).over(earlier), inherited_by_slice)
+    placed = sliced.shuffled(sliced.rows.withColumn("_part", part), [SLICE, "_part"])
+    return placed.withColumns(frontiers).select(*rows.columns, *times), end

@@ -106,6 +106,22 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return Sliced(sliced, sliced.where(is_hot), len(cuts) + 1, n_rows)
 
 
+def slice_instants(rows: DataFrame, order: str) -> tuple[Sliced, Column]:
+    """Cut stored rows into slices along an integer column, keeping the rows of one value in one slice.
+
+    A value that fills more than a slice gets one to itself. The returned column divides those slices into parts of
+    the usual size, and is the same in all rows of any other slice.
+    """
+    is_hot, sampled, n_rows = _sample_cuts(rows, [], [order])
+    values = [cut[order] for cut in sampled]
+    crowded = {value for value, following in pairwise(values) if value == following}
+    cuts = sorted({*values, *[value + 1 for value in crowded]})
+    sliced = _numbered(rows, is_hot, F.struct(order), [{order: cut} for cut in cuts])
+    is_crowded = F.col(SLICE).isin([number for number, cut in enumerate(cuts, 1) if cut in crowded] or [WHOLE])
+    part = F.when(is_crowded, F.floor(F.monotonically_increasing_id() / _slice_rows(rows))).otherwise(0)
+    return Sliced(sliced, slices=len(cuts) + 1, n_rows=n_rows), part
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that ``slice_hot_keys`` would cut, or None if there are none."""
     if not _worth_sampling(rows):

@@ -14,7 +14,7 @@ from holdover.session import temporary_settings
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # For the tables that only this library reads.
-_CODEC = "zstd"
+PRIVATE_CODEC = "zstd"
 _scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -84,7 +84,7 @@ class Folder:
 
     def create_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a new table in this folder, and return them as stored."""
-        return self._write(name, rows, "errorifexists", compression=_CODEC)
+        return self._write(name, rows, "errorifexists", compression=PRIVATE_CODEC)
 
     def create_partitions(self, name: str, rows: DataFrame, column: str, placed: DataFrame | None = None) -> None:
         """Store ``rows`` as a new table with a subfolder for each value of ``column``. A small one gets one file.
@@ -97,9 +97,9 @@ class Folder:
         rows.write.partitionBy(column).parquet(self / name)
         self._created.add(name)
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """``create_table`` for a step that may be repeated: the table takes the place of an earlier attempt."""
-        return self._write(name, rows, "overwrite")
+        return self._write(name, rows, "overwrite", **options)
 
     def create_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""

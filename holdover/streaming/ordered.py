@@ -22,7 +22,7 @@ from holdover.sinks.delivery import Sink, with_warning
 from holdover.sinks.tables import AppendTable
 from holdover.sinks.versions import VersionedTable
 from holdover.sources.schemas import padded
-from holdover.storage import Folder, scratch_scope
+from holdover.storage import PRIVATE_CODEC, Folder, scratch_scope
 from holdover.streaming.job import StreamJob
 
 # The time at which a row is applied, in microseconds: its own, or the watermark if it came too late.
@@ -187,7 +187,8 @@ class OrderedStream(StreamJob, ABC):
 
     def _hold(self, progress: _Progress, name: str, rows: DataFrame) -> DataFrame:
         progress.held.append(name)
-        return self._held.write_table(name, rows.withColumn(TAKEN_AT, F.greatest(TAKEN_AT, F.lit(progress.watermark))))
+        taken = rows.withColumn(TAKEN_AT, F.greatest(TAKEN_AT, F.lit(progress.watermark)))
+        return self._held.write_table(name, taken, compression=PRIVATE_CODEC)
 
     def _note_times(self, progress: _Progress, arrived: DataFrame, label: str) -> None:
         newest = [
@@ -219,14 +220,19 @@ class OrderedStream(StreamJob, ABC):
         step = Step(progress.steps + 1, self._label(progress.steps + 1), progress.watermark, until)
         with scratch_scope():
             self._apply(held.where(F.col(TAKEN_AT) < until), step)
-        progress.steps, progress.watermark, progress.held = step.number, until, []
-        if not step.is_last:
+        progress.steps, progress.watermark = step.number, until
+        if step.is_last:
+            progress.held = []
+        elif not self._holds_all:
+            # Only a job that goes on taking rows has to free the applied ones. Instalments read theirs in place.
+            progress.held = []
             self._hold(progress, f"rest-{step.number:010d}", held.where(F.col(TAKEN_AT) >= until).hint("rebalance"))
         self._save(progress)
 
     def _held_rows(self, progress: _Progress) -> DataFrame:
         paths = [self._held / name for name in progress.held]
-        return self._undiverted(self.spark.read.schema(self._rows.schema).parquet(*paths))
+        stored = self.spark.read.schema(self._rows.schema).parquet(*paths)
+        return self._undiverted(stored.where(F.col(TAKEN_AT) >= progress.watermark))
 
     def _undiverted(self, rows: DataFrame) -> DataFrame:
         return rows if self._diversion is None else rows.where(~self._diversion.condition.eqNullSafe(True))
